@@ -1,0 +1,22 @@
+"""Approximate distinct customers, from small sketches that can be stored and combined."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A HyperLogLog sketch with 2^14 registers takes at most 16 KB and has a standard error of 0.8%.
+SKETCH_BITS = 14
+
+
+def customer_sketches(sales: DataFrame) -> DataFrame:
+    """Exact orders and a sketch of the customers, per city and month."""
+    return sales.groupBy("city", "year_month").agg(
+        F.expr("count(*) AS orders"), F.expr(f"hll_sketch_agg(customer_id, {SKETCH_BITS}) AS customers")
+    )
+
+
+def approx_customer_counts(sketches: DataFrame) -> DataFrame:
+    """Orders and estimated customers per city for each month, each year and 'all', from the sketches alone."""
+    periods = sketches.withColumn("period", F.expr("explode(array(year_month, left(year_month, 4), 'all'))"))
+    return periods.groupBy("city", "period").agg(
+        F.expr("sum(orders) AS orders"), F.expr("hll_sketch_estimate(hll_union_agg(customers)) AS approx_customers")
+    )
