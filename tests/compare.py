@@ -8,6 +8,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tillroll.queries.shared_sql import WITH_SALES
+
 TABLES = (
     "retail_data1",
     "retail_data2",
@@ -44,6 +46,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def select(data_dir: str, statement: str) -> list[tuple]:
+    """Rows from DuckDB. The statement may use the shared subqueries, such as ``raw``, ``listed`` and ``fact``."""
+    with connect(data_dir) as database:
+        return database.sql(f"{WITH_SALES} {statement}").fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     with connect(data_dir) as database:
         expected = database.sql(sql)

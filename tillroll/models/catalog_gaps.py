@@ -23,7 +23,7 @@ PRICE_VOCABULARY = 50_000
 RIDGE_PENALTY = 0.1
 
 # Up to this many words, solving the normal equations in one pass is cheaper than iterating.
-_ONE_PASS_WORDS = 1000
+ONE_PASS_WORDS = 1000
 
 
 def predict_missing_category(fact: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def regress_price(examples: DataFrame, questions: DataFrame) -> DataFrame:
     regression = LinearRegression(
         regParam=RIDGE_PENALTY / size,
         standardization=False,
-        solver="normal" if len(vocabulary) <= _ONE_PASS_WORDS else "l-bfgs",
+        solver="normal" if len(vocabulary) <= ONE_PASS_WORDS else "l-bfgs",
         maxIter=50,
     )
     fitted = regression.fit(vectorizer.transform(labelled))

@@ -1,5 +1,8 @@
 """Cutting a backlog of messages into loads."""
 
+from datetime import datetime
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 
 
@@ -11,18 +14,13 @@ def split_backlog(backlog: DataFrame, time_column: str, loads: int) -> dict[str,
     """
     if loads < 1:
         raise ValueError("A backlog needs at least one load")
-    second = f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {time_column})"
-    first, last, size = backlog.selectExpr(
-        f"coalesce(min({second}), 0)", f"coalesce(max({second}), 0)", "count(*)"
-    ).first()
-    cuts = [first + (last + 1 - first) * load // loads for load in range(loads + 1)]
-
-    def moment(cut: int) -> str:
-        return f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL '{cut}' SECOND"
-
+    first, last, size = backlog.selectExpr(f"min({time_column})", f"max({time_column})", "count(*)").first()
+    if size == 0:
+        first = last = datetime(1970, 1, 1)
+    cuts = [f"TIMESTAMP_NTZ '{first + (last - first) * load // loads}'" for load in range(loads + 1)]
     return {
-        f"{start}..{end} of {size} rows": backlog.where(
-            f"{time_column} >= {moment(start)} AND {time_column} < {moment(end)}"
+        f"{number}/{loads} of {size} rows from {first} to {last}": backlog.where(
+            f"{time_column} >= {start} AND {time_column} {'<=' if number == loads else '<'} {end}"
         )
-        for start, end in zip(cuts, cuts[1:])
+        for number, (start, end) in enumerate(pairwise(cuts), start=1)
     }

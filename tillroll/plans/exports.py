@@ -20,7 +20,8 @@ FILE_REPORT_TABLE = "export_file_report"
 _LINE = ("file_name", "line_no")
 
 
-def _lines(spark: SparkSession, exports: DataFrame | str) -> DataFrame:
+def export_lines(spark: SparkSession, exports: DataFrame | str) -> DataFrame:
+    """The exports as a table of lines, reading them first if they are given as a folder."""
     return exports if isinstance(exports, DataFrame) else read_export_folder(spark, str(exports))
 
 
@@ -29,7 +30,7 @@ def ingest_exports(spark: SparkSession, exports: DataFrame | str, output_dir: st
 
     Together the two tables account for every line below a header. Both hold raw contacts.
     """
-    parsed = parse_export_lines(_lines(spark, exports))
+    parsed = parse_export_lines(export_lines(spark, exports))
     tables = {
         RAW_TABLE: parsed.where("reason IS NULL").selectExpr(*_LINE, *schemas.SALE.names),
         QUARANTINE_TABLE: parsed.where("reason IS NOT NULL").selectExpr(*_LINE, "status", "reason", "line_text"),
@@ -48,7 +49,7 @@ def curate_exports(
 
     Each file is one feed, and files take precedence in the order of their names.
     """
-    lines = _lines(spark, exports)
+    lines = export_lines(spark, exports)
     parsed = materialize(mask_contacts(parse_export_lines(lines)).drop("reason", "line_text"))
     readable = parsed.where("status = 'ok'").withColumn("source", F.expr("file_name"))
     fact = fact_table(spark, output_dir)

@@ -16,6 +16,7 @@ from tillroll.sources.readers import number_text_rows
 from tillroll.sources.scratch import materialize
 
 _EXPECTED_NAMES = f"array{tuple(schemas.SALE.names)}"
+_WITHOUT_MARK = r"regexp_replace(line_text, r'^\x{FEFF}', '')"
 
 # Why a line yields no sale, in the order in which it is checked: reason, status and condition.
 _PROBLEMS = (
@@ -31,11 +32,12 @@ _PROBLEMS = (
 
 def read_export_folder(spark: SparkSession, path: str, pattern: str = "*.[cC][sS][vV]") -> DataFrame:
     """The CSV files directly in a folder as ``file_name``, ``line_no`` and ``line_text``."""
-    lines = spark.read.text(path, pathGlobFilter=pattern).selectExpr("_metadata.file_name", "value AS line_text")
-    # Spark reports file names as they stand in a URI.
-    readable_name = F.expr("url_decode(replace(file_name, '+', '%2B'))")
-    numbered = number_text_rows(lines, "line_no", per_file=True)
-    return numbered.withColumn("file_name", readable_name).to(schemas.EXPORT_LINES)
+    scan = spark.read.text(path, pathGlobFilter=pattern).selectExpr("_metadata.file_name", "value AS line_text")
+    # Spark gives names as they stand in a URI, and drops a byte order mark from the first line only.
+    # A header that is repeated further down must lose its mark too, to be recognised.
+    return number_text_rows(scan, "line_no", per_file=True).selectExpr(
+        "url_decode(replace(file_name, '+', '%2B')) AS file_name", "line_no", f"{_WITHOUT_MARK} AS line_text"
+    )
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     """
     return (
         dedup_keep_first(lines, "file_name", ["line_no"])
-        .withColumn("fields", split_record(r"regexp_replace(line_text, r'^\x{FEFF}', '')"))
+        .withColumn("fields", split_record(_WITHOUT_MARK))
         .selectExpr(
             "file_name",
             "line_no AS header_no",

@@ -32,7 +32,7 @@ class KeyedTable(StoredTable):
 
     def read(self, commit: Commit | None = None) -> DataFrame:
         commit = commit or self.require_current()
-        base = super().read(commit)
+        base = self._read_base(commit)
         if not commit.inserts and not commit.updates:
             return base
         loaded = self._read_loaded(commit, [*commit.inserts, *commit.updates])

@@ -72,6 +72,11 @@ class StoredTable:
     def read(self, commit: Commit | None = None) -> DataFrame:
         """The rows of the current version, or of the given one, with the columns and types that were written."""
         commit = commit or self.require_current()
+        if commit.inserts or commit.updates:
+            raise ValueError(f"{self.name} has taken in loads and must be read as a KeyedTable")
+        return self._read_base(commit)
+
+    def _read_base(self, commit: Commit) -> DataFrame:
         # A folder never changes, so the listing of its files can be kept.
         if self._last_read is None or self._last_read[0] != commit.folder:
             schema = StructType.fromJson(commit.schema)
