@@ -46,7 +46,9 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
         | {"update_id": update_id, "changed_at": pick.choice(moments), "is_deleted": pick.random() < 0.25}
         for update_id in range(-5, 60)
     ]
-    regions = [{"city": pick.choice(CITIES[:-1]), "region_name": pick.choice([None, "west", " EAST"])} for _ in range(12)]
+    regions = [
+        {"city": pick.choice(CITIES[:-1]), "region_name": pick.choice([None, "west", " EAST"])} for _ in range(12)
+    ]
     return {
         "retail_data1": _positioned(pick, first),
         "retail_data2": _positioned(pick, second + pick.sample(first, 60)),

@@ -13,6 +13,12 @@ def edit_distance(one: str, other: str) -> int:
     return above[-1]
 
 
+def nearest(name: str, listed: Iterable[tuple]) -> tuple:
+    """The smallest key among the nearest (key, name) pairs within two edits, and its distance."""
+    distances = ((edit_distance(name, text), key) for key, text in listed if abs(len(text) - len(name)) <= 2)
+    return min((match for match in distances if match[0] <= 2), default=(None, None))[::-1]
+
+
 def components(links: Iterable[tuple]) -> dict:
     """The smallest node connected to each linked node."""
     groups: dict = {}

@@ -21,7 +21,7 @@ def run(command: str) -> int:
     return main(command.split())
 
 
-def test_refresh_then_validate_rebuild_and_export(data, tmp_path, capsys):
+def test_refresh_then_validate_rebuild_and_export(spark, data, tmp_path, capsys):
     output = f"--output {tmp_path}/out"
     sources = f"--feed web={data}/retail_data1.parquet --catalog {data}/product_details.parquet"
     assert run(f"refresh {sources} --date-format d.M.yyyy {output}") == 0
@@ -32,9 +32,16 @@ def test_refresh_then_validate_rebuild_and_export(data, tmp_path, capsys):
     [exported] = tmp_path.glob("cities/*.csv")
     assert exported.read_text() == "city,revenue,orders,units_sold\nPune,10.0,1,1.0\n"
 
+    capsys.readouterr()
+    assert run(f"folders Revenue_by_City {output}") == run(f"folders Revenue_by_City {output} --unused") == 0
+    current, replaced = capsys.readouterr().out.split()
+    assert current != replaced
+    assert spark.read.parquet(current).collect() == [("Pune", 10.0, 1, 1.0)]
+
 
 def test_stream_catches_up_and_ends(data, tmp_path, capsys):
-    assert run(f"stream {data}/feed_deliveries.parquet --catalog {data}/product_details.parquet --output {tmp_path}") == 0
+    catalog = f"--catalog {data}/product_details.parquet"
+    assert run(f"stream {data}/feed_deliveries.parquet {catalog} --output {tmp_path}") == 0
     assert run(f"show daily_revenue --output {tmp_path}") == 0
     assert "|2024-03-01|online|2.50|1|1.0|" in capsys.readouterr().out.replace(" ", "")
 

@@ -14,6 +14,7 @@ from tillroll.operators.cleaning import CleaningRules
 from tillroll.operators.feeds import union_feeds
 from tillroll.plans.curation import curate
 from tillroll.quality.cleaning_effects import cleaning_funnel, recoverable_transactions, rejected_rows
+from tillroll.quality.profiling import audit_table
 from tillroll.queries import dashboard
 from tillroll.reports.kpis import kpi_summary
 from tillroll.reports.summaries import revenue_by_category
@@ -142,7 +143,9 @@ def test_each_filter_can_be_used_alone(feeds, step, dropped):
 
 
 def test_the_rules_can_be_changed(feeds, products):
-    rules = CleaningRules(date_formats=["M/d/yyyy", "yyyy-M-d"], default_quantity=2, default_discount=0.5, prefer_catalog=True)
+    rules = CleaningRules(
+        date_formats=["M/d/yyyy", "yyyy-M-d"], default_quantity=2, default_discount=0.5, prefer_catalog=True
+    )
     sales = by_id(curate(feeds, products, rules))
     assert 1 not in sales
     assert (sales[2].transaction_date, sales[2].revenue) == (datetime(2024, 3, 2), 500.0)
@@ -157,7 +160,8 @@ def test_missing_text_can_be_labelled_instead_of_filled(feeds, products):
 
 def test_optional_columns_that_no_feed_has_are_left_out(feeds, products):
     fact = curate({"web": feeds["web"].drop(*schemas.OPTIONAL_COLUMNS)}, products)
-    assert set(schemas.FACT.names) - set(fact.columns) == {"customer_name", "payment_status", "email_masked", "phone_masked"}
+    left_out = set(schemas.FACT.names) - set(fact.columns)
+    assert left_out == {"customer_name", "payment_status", "email_masked", "phone_masked"}
     assert fact.count() == 3
 
 
@@ -174,3 +178,9 @@ def test_a_report_reads_only_its_columns_and_thins_out_repeats_before_the_shuffl
     assert "PushedFilters: [IsNotNull(transaction_id)]" in plan
     _, below_the_shuffle = plan.split("Exchange hashpartitioning(transaction_id")
     assert "row_number(), 1, Partial" in below_the_shuffle
+
+
+def test_rows_that_differ_only_in_where_a_null_stands_are_no_copies(spark):
+    rows = [sale(1, city="x", category=None), sale(1, city=None, category="x"), sale(1, price=0.0), sale(1, price=-0.0)]
+    audit = audit_table(table(spark, [row | {"purchase_location": None} for row in rows]), "transaction_id").first()
+    assert (audit.duplicate_rows, audit.duplicate_keys) == (1, 3)

@@ -12,7 +12,7 @@ from tests.builders import evaluate
 from tillroll.functions import dates
 from tillroll.functions.contacts import usable_email, usable_phone
 from tillroll.functions.numbers import finite, parse_id, parse_number, percent, rounded
-from tillroll.functions.records import split_record, unquote_sql
+from tillroll.functions.records import split_record
 from tillroll.functions.text import WHITE_SPACE, lower_case, title_case, words
 
 NO_BREAK = chr(0xA0)
@@ -138,12 +138,11 @@ def test_usable_contacts(spark):
     unusable_emails = dict.fromkeys(["n/a", "@x", "x@", "a@b@c", f"a{NO_BREAK}b@x", "", None])
     check(spark, usable_email("value"), {f"{NO_BREAK}Ada@Mail.Example ": "ada@mail.example"} | unusable_emails)
     unusable_phones = dict.fromkeys(["(000) 000-0000", "11111111111", "123456789", "", None])
-    check(spark, usable_phone("value"), {"(001) 234-5678": "0012345678", "0" * 10 + "1": "0" * 10 + "1"} | unusable_phones)
+    usable_phones = {"(001) 234-5678": "0012345678", "00000000001": "00000000001"}
+    check(spark, usable_phone("value"), usable_phones | unusable_phones)
 
 
 def test_records_split_like_the_csv_module_but_refuse_broken_quotes(spark):
     valid = ["a,b", ",", '"a,b",c', 'a,"say ""hi""",', '"",""', '""""', '"x' + '""' * 20000 + '",' + "y," * 20000]
-    fields = evaluate(spark, split_record("value"), valid)
-    unquoted = evaluate(spark, F.expr(f"transform(value, field -> {unquote_sql('field')})"), fields, "array<string>")
-    assert unquoted == list(csv.reader(valid))
+    assert evaluate(spark, split_record("value"), valid) == list(csv.reader(valid))
     check(spark, split_record("value"), dict.fromkeys(['a,"b', 'a"b', '"a"b', ' "a"', '"a" ,b', '"""']))

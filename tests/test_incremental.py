@@ -72,7 +72,8 @@ def test_corrections_in_any_order_keep_fact_and_summary_right(spark, awkward_dir
 def test_a_summary_that_missed_loads_catches_up_once(spark, ledger, catalog):
     MARKET_REVENUE.refresh(ledger.table)
     for day, month in ((5, "1/4/2024"), (6, "1/5/2024")):
-        ledger.apply_corrections(table(spark, [delivery(day, day, 3, transaction_date=month)], schemas.DELIVERIES), catalog)
+        load = table(spark, [delivery(day, day, 3, transaction_date=month)], schemas.DELIVERIES)
+        ledger.apply_corrections(load, catalog)
     MARKET_REVENUE.refresh(ledger.table)
     MARKET_REVENUE.refresh(ledger.table)
     assert sorted(MARKET_REVENUE.read(ledger.table).collect()) == [
@@ -94,7 +95,7 @@ def test_a_stopped_job_resumes_with_the_load_that_was_not_done(spark, awkward_di
         updates.merge_deliveries(spark, awkward_dir, str(tmp_path))
     resumed = updates.merge_deliveries(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(resumed, updates_sql.MERGE_DELIVERIES, awkward_dir)
-    assert SalesLedger(spark, str(tmp_path)).table.current().version == 3
+    assert SalesLedger(spark, str(tmp_path), "merged_transactions").table.current().version == 3
 
 
 def test_catalog_updates_in_any_order_give_the_same_catalog(spark, awkward_dir, tmp_path):
@@ -108,7 +109,8 @@ def test_catalog_updates_in_any_order_give_the_same_catalog(spark, awkward_dir,
 
 def test_restating_changes_only_what_the_catalog_had_filled(spark, ledger):
     changed = current_catalog(table(spark, [product(104, "biro", None, 3.0)], schemas.CATALOG))
-    assert ledger.restate(changed).collect() == [(3, 104, "2024-03", 2.0, 3.0, "Pen", "Pen", "Stationery", None, 2.0, 3.0)]
+    moved = ledger.restate(changed).collect()
+    assert moved == [(3, 104, "2024-03", 2.0, 3.0, "Pen", "Pen", "Stationery", None, 2.0, 3.0)]
     stored = ledger.sales().select("transaction_id", "product_name", "category", "revenue")
     assert sorted(stored.collect()) == [(1, "Pen", "Stationery", 10.0), (3, "Pen", None, 3.0)]
     assert ledger.restate(changed).collect() == []

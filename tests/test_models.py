@@ -73,13 +73,14 @@ def test_proposals_with_next_to_nothing_to_learn_from(spark, products, category,
     fact = fact_of(spark, [sale(1, category=None, price=None)])
     catalog = current_catalog(table(spark, products, schemas.CATALOG))
     assert catalog_gaps.predict_missing_category(fact, catalog).collect() == [("missing", 104, "Pen", None, category)]
-    assert_same_rows(catalog_gaps.estimate_missing_price(fact, catalog).collect(), [("missing", 104, "Pen", None, price)])
+    estimated = catalog_gaps.estimate_missing_price(fact, catalog).collect()
+    assert_same_rows(estimated, [("missing", 104, "Pen", None, price)])
 
 
 def test_each_category_gets_three_backtests_and_three_forecasts(spark, data_dir):
     expected = select(
         data_dir,
-        """SELECT category, strftime(latest + to_months(step::INT), '%Y-%m') AS label, if(step > 0, 'forecast', 'backtest'),
+        """SELECT category, strftime(latest + to_months(step::INT), '%Y-%m'), if(step > 0, 'forecast', 'backtest'),
                   if(step > 0, NULL, (SELECT coalesce(sum(revenue), 0) FROM fact f
                                       WHERE f.category = steps.category
                                       AND date_trunc('month', f.transaction_date) = latest + to_months(step::INT)))
@@ -103,7 +104,10 @@ def seasonal_revenue(year: int, month: int) -> float:
 
 
 def predictions(spark, revenue: dict) -> dict:
-    sales = [sale(n, transaction_date=f"1/{month}/{year}", price=revenue[year, month]) for n, (year, month) in enumerate(revenue)]
+    sales = [
+        sale(n, transaction_date=f"1/{month}/{year}", price=revenue[year, month])
+        for n, (year, month) in enumerate(revenue)
+    ]
     return {row.year_month: row.predicted_revenue for row in forecast_category_revenue(fact_of(spark, sales)).collect()}
 
 

@@ -35,8 +35,9 @@ def test_lookup_spreads_a_key_with_a_third_of_the_rows(large_scale, hot_key):
     joined = lookup(rows, table, "key", spread_by="id")
     totals = ("count(*)", "count(value)", "sum(value * id)")
     assert joined.selectExpr(*totals).first() == rows.join(table, "key", "left").selectExpr(*totals).first()
-    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(per_task) < 1.6 * 120_000 / 8
+    per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("value")).collect()]
+    assert len(per_task) == 8 and max(per_task) < 1.6 * 120_000 / 8
+    assert "Join" not in physical_plan(joined.select("id"))
 
 
 def test_lookup_leaves_a_small_table_to_spark(spark):
@@ -69,10 +70,13 @@ def test_exact_quantiles_agree_with_numpy(large_scale):
     pick = random.Random(0)
     groups = {"one": [2.5], "two": [1.0, 2.0], "ties": pick.choices([0.1, 0.2, 7.0], k=50)}
     groups["many"] = [pick.gauss(0, 100) for _ in range(502)]
-    values = frame(large_scale, [(name, value) for name in groups for value in groups[name]], "name string, value double")
+    rows = [(name, value) for name in groups for value in groups[name]]
+    values = frame(large_scale, rows, "name string, value double")
     fractions = {"lowest": 0.0, "p25": 0.25, "p50": 0.5, "p99": 0.99, "highest": 1.0}
     found = exact_quantiles(values.groupBy("name", "value").count(), ["name"], "value", fractions)
-    expected = [(name, len(group), *np.quantile(group, list(fractions.values())).tolist()) for name, group in groups.items()]
+    expected = [
+        (name, len(group), *np.quantile(group, list(fractions.values())).tolist()) for name, group in groups.items()
+    ]
     assert_same_rows(found.collect(), expected)
 
 
@@ -87,10 +91,11 @@ def test_as_of_join_finds_the_latest_change_up_to_each_event(large_scale):
         "moment",
         ["since", "change_id"],
     )
-    assert sorted(joined.collect()) == [
-        (n, key, moment, max((change[1:] for change in changes if change[0] == key and change[1] <= moment), default=None))
-        for n, key, moment in events
-    ]
+
+    def in_force(key: int, moment: int) -> tuple | None:
+        return max((change[1:] for change in changes if change[0] == key and change[1] <= moment), default=None)
+
+    assert sorted(joined.collect()) == [(n, key, moment, in_force(key, moment)) for n, key, moment in events]
 
 
 def test_components_follow_long_chains_and_large_stars(spark):

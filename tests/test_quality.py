@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.brute_force import edit_distance
+from tests.brute_force import nearest
 from tests.builders import fact_of, sale, table
 from tests.compare import assert_same_rows, select
 from tillroll.quality import validation
@@ -15,6 +15,7 @@ from tillroll.quality.customers import resolve_customer_identities
 from tillroll.quality.products import cluster_product_names
 from tillroll.quality.sketches import frequent_keys
 from tillroll.queries import audits, dashboard
+from tillroll.queries.shared_sql import REVENUE, titled
 from tillroll.reports.customer_counts import approx_customer_counts, customer_sketches
 
 
@@ -85,14 +86,16 @@ def test_orphans_get_the_nearest_catalog_name(spark, data_dir):
         """SELECT product_id, product_name, count(*) FROM fact ANTI JOIN listed USING (product_id)
            WHERE product_name IS NOT NULL GROUP BY ALL""",
     )
+    expected = [(*orphan, *nearest(orphan[1].lower(), listed)) for orphan in orphans]
+    assert_same_rows(audits.match_orphan_products(spark, data_dir).collect(), expected)
 
-    def nearest(name: str) -> tuple:
-        similar_length = ((text, product_id) for product_id, text in listed if abs(len(text) - len(name)) <= 2)
-        distances = ((edit_distance(name, text), product_id) for text, product_id in similar_length)
-        return min((match for match in distances if match[0] <= 2), default=(None, None))[::-1]
 
-    expected = [(*orphan, *nearest(orphan[1].lower())) for orphan in orphans]
-    assert_same_rows(audits.match_orphan_products(spark, data_dir).collect(), expected)
+def test_unlisted_cities_get_the_nearest_listed_one(spark, data_dir):
+    names = {city for (city,) in select(data_dir, f"SELECT {titled('city')} FROM city_regions")} - {None}
+    listed = [(city, city.lower()) for city in names]
+    sold = select(data_dir, f"SELECT city, {REVENUE}::DOUBLE, count(*) FROM fact WHERE city IS NOT NULL GROUP BY 1")
+    expected = [(*row, *nearest(row[0].lower(), listed)) for row in sold if row[0] not in names]
+    assert_same_rows(dashboard.unlisted_cities(spark, data_dir).collect(), expected)
 
 
 def test_approximate_percentiles_stay_within_their_rank_error(spark, data_dir):
@@ -116,7 +119,8 @@ def test_frequent_keys_survive_many_tasks_and_mostly_null_columns(spark):
         "IF(id % 50 = 0, IF(id % 10000 = 0, -3, id), NULL) AS customer_id",
         "bigint(NULL) AS product_id",
     )
-    assert sorted(frequent_keys(rows).collect()) == [("customer_id", -3, 20, 4000), ("transaction_id", -1, 1000, 200_000)]
+    found = sorted(frequent_keys(rows).collect())
+    assert found == [("customer_id", -3, 20, 4000), ("transaction_id", -1, 1000, 200_000)]
 
 
 def test_customer_counts_are_close_and_orders_exact(spark, data_dir):

@@ -1,14 +1,117 @@
 """Every named query with a fixed result returns what its SQL states, on ordinary, awkward and empty tables."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.compare import assert_matches_sql, sql_of
+from tests.compare import assert_matches_sql
 from tillroll import queries
+from tillroll.queries import (
+    audits,
+    audits_sql,
+    cleaning,
+    cleaning_sql,
+    dashboard,
+    dashboard_sql,
+    estimates,
+    estimates_sql,
+    publishing,
+    publishing_sql,
+    updates,
+    updates_sql,
+)
 
-STATED = {name: query for name, query in queries.by_name().items() if sql_of(query)}
+SQL_OF = {
+    publishing.full_refresh: publishing_sql.FULL_REFRESH,
+    publishing.curate_transactions: publishing_sql.CURATE_TRANSACTIONS,
+    publishing.rebuild_reports: publishing_sql.REBUILD_REPORTS,
+    publishing.validate_published_fact: publishing_sql.VALIDATE_PUBLISHED_FACT,
+    publishing.ingest_csv_exports: publishing_sql.INGEST_CSV_EXPORTS,
+    publishing.curate_csv_exports: publishing_sql.CURATE_CSV_EXPORTS,
+    publishing.export_file_report: publishing_sql.EXPORT_FILE_REPORT,
+    publishing.export_schema_drift: publishing_sql.EXPORT_SCHEMA_DRIFT,
+    cleaning.dedup_exact_rows: cleaning_sql.DEDUP_EXACT_ROWS,
+    cleaning.dedup_transactions: cleaning_sql.DEDUP_TRANSACTIONS,
+    cleaning.repair_missing_values: cleaning_sql.REPAIR_MISSING_VALUES,
+    cleaning.standardize_text: cleaning_sql.STANDARDIZE_TEXT,
+    cleaning.parse_dates: cleaning_sql.PARSE_DATES,
+    cleaning.conform_products: cleaning_sql.CONFORM_PRODUCTS,
+    cleaning.attach_standard_price: cleaning_sql.ATTACH_STANDARD_PRICE,
+    cleaning.mask_contacts: cleaning_sql.MASK_CONTACTS,
+    cleaning.quarantine_rejected_rows: cleaning_sql.QUARANTINE_REJECTED_ROWS,
+    audits.audit_raw_feeds: audits_sql.AUDIT_RAW_FEEDS,
+    audits.missing_value_audit: audits_sql.MISSING_VALUE_AUDIT,
+    audits.numeric_summary: audits_sql.NUMERIC_SUMMARY,
+    audits.approx_frequent_keys: audits_sql.APPROX_FREQUENT_KEYS,
+    audits.validate_prices: audits_sql.VALIDATE_PRICES,
+    audits.date_format_audit: audits_sql.DATE_FORMAT_AUDIT,
+    audits.daily_feed_health: audits_sql.DAILY_FEED_HEALTH,
+    audits.categorical_value_sets: audits_sql.CATEGORICAL_VALUE_SETS,
+    audits.cleaning_funnel: audits_sql.CLEANING_FUNNEL,
+    audits.imputation_counts: audits_sql.IMPUTATION_COUNTS,
+    audits.recoverable_transactions: audits_sql.RECOVERABLE_TRANSACTIONS,
+    audits.reconcile_feeds: audits_sql.RECONCILE_FEEDS,
+    audits.payment_settlements: audits_sql.PAYMENT_SETTLEMENTS,
+    audits.curated_value_ranges: audits_sql.CURATED_VALUE_RANGES,
+    audits.contact_leak_scan: audits_sql.CONTACT_LEAK_SCAN,
+    audits.price_outliers: audits_sql.PRICE_OUTLIERS,
+    audits.suspected_double_entries: audits_sql.SUSPECTED_DOUBLE_ENTRIES,
+    audits.audit_catalog: audits_sql.AUDIT_CATALOG,
+    audits.orphan_products: audits_sql.ORPHAN_PRODUCTS,
+    audits.cluster_product_names: audits_sql.CLUSTER_PRODUCT_NAMES,
+    audits.resolve_customer_identities: audits_sql.RESOLVE_CUSTOMER_IDENTITIES,
+    dashboard.kpi_summary: dashboard_sql.KPI_SUMMARY,
+    dashboard.executive_overview: dashboard_sql.EXECUTIVE_OVERVIEW,
+    dashboard.revenue_by_category: dashboard_sql.REVENUE_BY_CATEGORY,
+    dashboard.revenue_by_city: dashboard_sql.REVENUE_BY_CITY,
+    dashboard.revenue_by_product: dashboard_sql.REVENUE_BY_PRODUCT,
+    dashboard.revenue_by_channel: dashboard_sql.REVENUE_BY_CHANNEL,
+    dashboard.revenue_by_payment: dashboard_sql.REVENUE_BY_PAYMENT,
+    dashboard.monthly_revenue: dashboard_sql.MONTHLY_REVENUE,
+    dashboard.city_category_matrix: dashboard_sql.CITY_CATEGORY_MATRIX,
+    dashboard.revenue_trend: dashboard_sql.REVENUE_TREND,
+    dashboard.period_to_date_revenue: dashboard_sql.PERIOD_TO_DATE_REVENUE,
+    dashboard.revenue_by_payment_status: dashboard_sql.REVENUE_BY_PAYMENT_STATUS,
+    dashboard.customer_retention: dashboard_sql.CUSTOMER_RETENTION,
+    dashboard.top_products: dashboard_sql.TOP_PRODUCTS,
+    dashboard.top_products_by_city: dashboard_sql.TOP_PRODUCTS_BY_CITY,
+    dashboard.units_by_product: dashboard_sql.UNITS_BY_PRODUCT,
+    dashboard.product_contribution: dashboard_sql.PRODUCT_CONTRIBUTION,
+    dashboard.product_performance: dashboard_sql.PRODUCT_PERFORMANCE,
+    dashboard.category_contribution: dashboard_sql.CATEGORY_CONTRIBUTION,
+    dashboard.category_trends: dashboard_sql.CATEGORY_TRENDS,
+    dashboard.revenue_bridge: dashboard_sql.REVENUE_BRIDGE,
+    dashboard.revenue_by_region: dashboard_sql.REVENUE_BY_REGION,
+    dashboard.city_category_performance: dashboard_sql.CITY_CATEGORY_PERFORMANCE,
+    dashboard.channel_by_city: dashboard_sql.CHANNEL_BY_CITY,
+    dashboard.dashboard_cube: dashboard_sql.DASHBOARD_CUBE,
+    updates.merge_deliveries: updates_sql.MERGE_DELIVERIES,
+    updates.upsert_corrections: updates_sql.UPSERT_CORRECTIONS,
+    updates.refresh_summaries_incrementally: updates_sql.REFRESH_SUMMARIES_INCREMENTALLY,
+    updates.upsert_catalog: updates_sql.UPSERT_CATALOG,
+    updates.restate_after_catalog_update: updates_sql.RESTATE_AFTER_CATALOG_UPDATE,
+    updates.catalog_history: updates_sql.CATALOG_HISTORY,
+    updates.standard_price_as_of_sale: updates_sql.STANDARD_PRICE_AS_OF_SALE,
+    updates.stream_curate_transactions: updates_sql.STREAM_CURATE_TRANSACTIONS,
+    updates.stream_daily_revenue: updates_sql.STREAM_DAILY_REVENUE,
+    updates.stream_top_products: updates_sql.STREAM_TOP_PRODUCTS,
+    updates.stream_quality_monitor: updates_sql.STREAM_QUALITY_MONITOR,
+    estimates.discount_response: estimates_sql.DISCOUNT_RESPONSE,
+}
+
+# These are checked by brute force, error bounds or held-out accuracy in test_quality and test_models.
+WITHOUT_SQL = {
+    audits.approx_numeric_summary,
+    audits.audit_sample,
+    audits.match_orphan_products,
+    dashboard.unlisted_cities,
+    dashboard.approx_customer_counts,
+    estimates.predict_missing_category,
+    estimates.estimate_missing_price,
+    estimates.forecast_category_revenue,
+    estimates.segment_customers,
+}
 
 
 @pytest.fixture(scope="module")
@@ -20,30 +123,21 @@ def comparisons(request, spark, large_scale, data_root, awkward_dir, empty_dir)
         "empty": (spark, empty_dir),
     }
 
-    def compare(tables: str, name: str) -> None:
+    def compare(tables: str, query: Callable) -> None:
         session, data_dir = settings[tables]
-        assert_matches_sql(STATED[name](session, data_dir), sql_of(STATED[name]), data_dir)
+        assert_matches_sql(query(session, data_dir), SQL_OF[query], data_dir)
 
     selected = [item.callspec.params for item in request.session.items if item.function is test_query_matches_its_sql]
     pool = ThreadPoolExecutor(5)
-    yield {(case["tables"], case["name"]): pool.submit(compare, **case) for case in selected}
+    yield {(case["tables"], case["query"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["ordinary", "awkward", "empty"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(comparisons, tables, name):
-    comparisons[tables, name].result()
-
-
-def test_only_open_results_and_the_nearest_name_search_lack_sql():
-    assert set(queries.by_name()) - set(STATED) == {
-        "approx_customer_counts",
-        "approx_numeric_summary",
-        "audit_sample",
-        "estimate_missing_price",
-        "forecast_category_revenue",
-        "match_orphan_products",
-        "predict_missing_category",
-        "segment_customers",
-    }
+@pytest.mark.parametrize("query", SQL_OF)
+def test_query_matches_its_sql(comparisons, tables, query):
+    comparisons[tables, query].result()
+
+
+def test_no_query_goes_unchecked():
+    assert set(queries.by_name().values()) == set(SQL_OF) | WITHOUT_SQL

@@ -14,7 +14,7 @@ from tillroll import schemas
 from tillroll.operators.catalog import current_catalog
 from tillroll.plans.ledger import SalesLedger
 from tillroll.plans.live_summaries import DAILY_REVENUE, WEEKLY_TOP_PRODUCTS, LiveTotals
-from tillroll.queries import updates_sql
+from tillroll.queries import updates, updates_sql
 from tillroll.sources.folder import DataFolder
 from tillroll.streaming import deliveries as streaming
 
@@ -100,3 +100,9 @@ def test_stored_results_are_current_after_each_batch(spark, inbox, tmp_path):
         assert after(delivery(4, 5, 7, quantity=0.0)) == ([], 0)
     finally:
         query.stop()
+
+
+def test_a_summary_added_later_catches_up_without_new_deliveries(spark, awkward_dir, tmp_path):
+    updates.stream_curate_transactions(spark, awkward_dir, str(tmp_path))
+    daily = updates.stream_daily_revenue(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(daily, updates_sql.STREAM_DAILY_REVENUE, awkward_dir)

@@ -18,7 +18,7 @@ from tillroll.plans.live_summaries import DAILY_REVENUE, WEEKLY_TOP_PRODUCTS
 from tillroll.quality.validation import validate_curated
 from tillroll.session import build_session
 from tillroll.sources.readers import SOURCE_FORMATS, read_table
-from tillroll.sources.tables import reload_table
+from tillroll.sources.tables import StoredTable, reload_table
 from tillroll.streaming import deliveries
 
 
@@ -73,7 +73,7 @@ def _stream(arguments: Namespace) -> None:
     deliveries.curate_deliveries(
         deliveries.read_deliveries(spark, arguments.folder),
         current_catalog(_products(arguments)),
-        SalesLedger(spark, arguments.output, _rules(arguments)),
+        SalesLedger(spark, arguments.output, rules=_rules(arguments)),
         [DAILY_REVENUE, WEEKLY_TOP_PRODUCTS],
         arguments.interval,
     ).awaitTermination()
@@ -84,6 +84,13 @@ def _show(arguments: Namespace) -> None:
     _deliver(reload_table(build_session(), arguments.output, arguments.table), arguments)
 
 
+def _folders(arguments: Namespace) -> None:
+    """Print the Parquet folders that a table's current version is made of."""
+    table = StoredTable(build_session(), arguments.output, arguments.table)
+    for folder in table.unused_folders() if arguments.unused else table.current_folders():
+        print(folder)
+
+
 def _list(_arguments: Namespace) -> None:
     """List the named queries."""
     for name, query in queries.by_name().items():
@@ -159,6 +166,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("folder")
     stream.add_argument("--interval", help="such as '1 minute'; without it the job ends once it has caught up")
     command("show", _show, output, result).add_argument("table")
+    folders = command("folders", _folders, output)
+    folders.add_argument("table")
+    folders.add_argument("--unused", action="store_true", help="print those that are no longer needed instead")
     command("list", _list)
     query = command("query", _query, result)
     query.add_argument("name", choices=queries.by_name(), metavar="NAME")

@@ -1,0 +1,10 @@
+"""Naming a value for use inside a longer rule."""
+
+
+def with_value_sql(expression: str, rule: str) -> str:
+    """Evaluate the expression once, and then the rule with the result bound to the name ``value``.
+
+    This also keeps a long rule out of whole-stage code generation. Inlined there, the text and date rules
+    make methods so large that the JVM compiles them late or never, and jobs take up to twice as long.
+    """
+    return f"transform(array({expression}), value -> {rule})[0]"

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillroll.functions.binding import with_value_sql
 from tillroll.functions.text import SPACE
 
 # The accepted forms, in the order they are tried. Day comes first; month-first is the last resort.
@@ -36,10 +37,10 @@ def parse_date(text: str, formats: Sequence[str] = DATE_FORMATS) -> Column:
     ``yyyy``, ``MMM``, ``M``, ``d``, ``H``, ``m`` and ``s`` and literal separators. Text is checked for its
     shape and rewritten to ISO order, because ``try_to_timestamp`` pays for an exception on every miss.
     """
-    return F.expr(f"coalesce({', '.join(_parse_sql(text, date_format) for date_format in formats)})")
+    return F.expr(with_value_sql(text, f"coalesce({', '.join(map(_parse_sql, formats))})"))
 
 
-def _parse_sql(text: str, date_format: str) -> str:
+def _parse_sql(date_format: str) -> str:
     pieces = re.split(f"({'|'.join(_FIELDS)})", date_format)
     fields = pieces[1::2]
     group = {field: f"${number}" for number, field in enumerate(fields, start=1)}
@@ -51,12 +52,12 @@ def _parse_sql(text: str, date_format: str) -> str:
     )
     shape = rf"r'^{SPACE}*+{body}{SPACE}*+\z'"
     if "MMM" in group:
-        month = f"array_position({_MONTH_NAME_ARRAY}, initcap(regexp_replace({text}, {shape}, '{group['MMM']}')))"
+        month = f"array_position({_MONTH_NAME_ARRAY}, initcap(regexp_replace(value, {shape}, '{group['MMM']}')))"
     else:
         month = f"'{group['M']}'"
     time = ":".join(group.get(field, "0") for field in "Hms")
     iso_order = f"concat('{group['yyyy']}-', {month}, '-{group['d']} {time}')"
-    return f"try_cast(IF({text} RLIKE {shape}, regexp_replace({text}, {shape}, {iso_order}), NULL) AS TIMESTAMP_NTZ)"
+    return f"try_cast(IF(value RLIKE {shape}, regexp_replace(value, {shape}, {iso_order}), NULL) AS TIMESTAMP_NTZ)"
 
 
 def calendar_day(timestamp: str) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillroll.functions.binding import with_value_sql
 from tillroll.functions.text import trim_sql
 
 # Sums of money are decimals, so they are exact and do not depend on how rows are partitioned.
@@ -16,8 +17,8 @@ def _finite_sql(number: str) -> str:
     return f"IF(abs({number}) < double('inf'), {number}, NULL)"
 
 
-def _matching_sql(text: str, pattern: str) -> str:
-    return f"CASE WHEN {text} RLIKE r'{pattern}' THEN {text} WHEN {trim_sql(text)} RLIKE r'{pattern}' THEN {trim_sql(text)} END"
+def _cast_sql(text: str, shape: str, data_type: str) -> str:
+    return with_value_sql(trim_sql(text), f"IF(value RLIKE r'{shape}', try_cast(value AS {data_type}), NULL)")
 
 
 def finite(number: str) -> Column:
@@ -27,12 +28,12 @@ def finite(number: str) -> Column:
 
 def parse_id(text: str) -> Column:
     """Digits with an optional sign as a ``bigint``. Anything else, such as ``8.00E+09``, gives null."""
-    return F.expr(f"try_cast({_matching_sql(text, _WHOLE_NUMBER)} AS BIGINT)")
+    return F.expr(_cast_sql(text, _WHOLE_NUMBER, "BIGINT"))
 
 
 def parse_number(text: str) -> Column:
     """A finite decimal number, exponent allowed. Anything else, such as ``10%`` or ``2d``, gives null."""
-    return F.expr(_finite_sql(f"try_cast({_matching_sql(text, _DECIMAL_NUMBER)} AS DOUBLE)"))
+    return F.expr(with_value_sql(_cast_sql(text, _DECIMAL_NUMBER, "DOUBLE"), _finite_sql("value")))
 
 
 def rounded(number: str, places: int | None = 2) -> Column:

@@ -8,17 +8,13 @@ _FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 
 def split_record(line: str) -> Column:
-    """The line's fields as written, quotes included; null if the line is no valid record.
+    """The line's fields, unquoted; null if the line is no valid record.
 
     ``from_csv`` does not serve here: it needs one schema for all files and repairs broken quoting silently.
     """
+    written = f"regexp_extract_all(concat({line}, ','), r'({_FIELD}),', 1)"
+    unquoted = """IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     return F.expr(rf"""
         CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
-             WHEN {line} RLIKE r'^{_FIELD}(?:,{_FIELD})*+\z'
-             THEN regexp_extract_all(concat({line}, ','), r'({_FIELD}),', 1)
+             WHEN {line} RLIKE r'^{_FIELD}(?:,{_FIELD})*+\z' THEN transform({written}, field -> {unquoted})
         END""")
-
-
-def unquote_sql(field: str) -> str:
-    """The value of a field from `split_record`."""
-    return f"""IF(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""

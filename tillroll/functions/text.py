@@ -3,15 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillroll.functions.binding import with_value_sql
+
 # The code points with Unicode's White_Space property, and the regular expression class for them.
-WHITE_SPACE = "".join(
-    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
-)
+_SPACES = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+WHITE_SPACE = "".join(map(chr, _SPACES))
 SPACE = r"\p{IsWhite_Space}"
 
 _CASED = r"\p{LC}"
-_PLAIN_WORDS = r"^[A-Za-z ]*+[0-9]*+\z"
-_WHITE_SPACE_ESCAPED = "".join(f"\\u{ord(character):04x}" for character in WHITE_SPACE)
+_IN_TITLE_CASE = r"^[A-Z][a-z]*(?:[ -@]+[A-Z][a-z]*)*+[!-@]*\z"  # From ! to @ lie only digits and punctuation.
+_PLAIN_WORDS = r"^ *+[A-Za-z ]+[0-9]*\z"
+_WHITE_SPACE_ESCAPED = "".join(f"\\u{code_point:04x}" for code_point in _SPACES)
 
 
 def trim_sql(text: str) -> str:
@@ -27,14 +29,17 @@ def is_blank_sql(text: str) -> str:
 def title_case(text: str) -> Column:
     """Trim, then capitalise each letter that does not follow another letter: ``T-Shirt``, ``4K Tv``.
 
-    Blank text gives null. ``initcap`` starts words only after a space, which is right for most values.
-    For the others a space is put before each word and taken out again afterwards.
+    Blank text gives null. Most values are in order already, and most others are plain words that ``initcap``
+    gets right. It starts words only after a space, so for the rest a space is put before each word and taken
+    out again afterwards.
     """
-    spaced = f"regexp_replace({trim_sql(text)}, r'[^{_CASED}](?={_CASED})', '$0 ')"
-    return F.expr(f"""
-        CASE WHEN {text} RLIKE r'{_PLAIN_WORDS}' THEN IF(trim({text}) = '', NULL, initcap(trim({text})))
-             WHEN NOT {is_blank_sql(text)} THEN regexp_replace(initcap({spaced}), r' (?={_CASED})', '')
-        END""")
+    spaced = f"regexp_replace({trim_sql('value')}, r'[^{_CASED}](?={_CASED})', '$0 ')"
+    rule = f"""
+        CASE WHEN value RLIKE r'{_IN_TITLE_CASE}' THEN value
+             WHEN value RLIKE r'{_PLAIN_WORDS}' THEN initcap(trim(value))
+             WHEN NOT {is_blank_sql("value")} THEN regexp_replace(initcap({spaced}), r' (?={_CASED})', '')
+        END"""
+    return F.expr(with_value_sql(text, rule))
 
 
 def lower_case(text: str) -> Column:

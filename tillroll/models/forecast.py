@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label, month_number
@@ -15,8 +15,8 @@ YEARS_BACK = 3
 # Growth compares this many latest months with the same months of those years.
 GROWTH_MONTHS = 6
 
-# A month with fewer orders than this share of the busiest month's is a gap in the history, not a slow month.
-GAP_SHARE = 0.05
+# A month with fewer orders than this share of a busy month's (the upper quartile) is a gap in the history.
+GAP_SHARE = 0.1
 
 
 def forecast_category_revenue(sales: DataFrame, horizon: int = 3) -> DataFrame:
@@ -36,9 +36,7 @@ def forecast_category_revenue(sales: DataFrame, horizon: int = 3) -> DataFrame:
 
     rows = []
     for kind, origin in (("backtest", latest - horizon), ("forecast", latest)):
-        known = [row for row in overall if row.month <= origin]
-        busiest = max((row.orders for row in known), default=0)
-        trading = {row.month: float(row.revenue) for row in known if row.orders >= GAP_SHARE * busiest}
+        trading = _trading_months([row for row in overall if row.month <= origin])
         for month in range(origin + 1, origin + horizon + 1):
             actual = _revenue_in([month]) if kind == "backtest" else "double(NULL)"
             rows.append(f"{month}, '{kind}', {actual}, greatest({_prediction(month, origin, trading)}, 0)")
@@ -50,6 +48,12 @@ def forecast_category_revenue(sales: DataFrame, horizon: int = 3) -> DataFrame:
     )
 
 
+def _trading_months(known: list[Row]) -> dict[int, float]:
+    """All categories' revenue by month, without the gaps."""
+    busy = sorted(row.orders for row in known)[len(known) * 3 // 4] if known else 0
+    return {row.month: float(row.revenue) for row in known if row.orders >= GAP_SHARE * busy}
+
+
 def _revenue_in(months: list[int]) -> str:
     return f"double(coalesce(sum(revenue) FILTER (WHERE month IN ({', '.join(map(str, months))})), 0))"
 

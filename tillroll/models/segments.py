@@ -36,7 +36,7 @@ def segment_customers(fact: DataFrame, segments: int = 5, seed: int = 0) -> Data
         f"({axis} - {mean}D) / {spread}D" if spread else "0D" for axis, (mean, spread) in zip(_COORDINATES, moments)
     ]
     points = customers.withColumn("features", array_to_vector(F.expr(f"array({', '.join(standardised)})")))
-    fitted = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(points)
+    fitted = KMeans(k=segments, seed=seed, maxIter=100, tol=0.02).fit(points)
     centres = sorted(map(list, fitted.clusterCenters()), key=lambda centre: centre[::-1])
     distances = ", ".join(
         " + ".join(f"pow({axis} - {position}D, 2)" for axis, position in zip(standardised, centre))

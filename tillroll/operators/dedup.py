@@ -18,6 +18,18 @@ def dedup_rows(rows: DataFrame, position: str = "row_no") -> DataFrame:
     return rows.groupBy(content).agg(F.expr(f"min({position}) AS {position}"), F.expr("count(*) AS copies"))
 
 
+def count_copies(rows: DataFrame, content: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Like `dedup_rows` over the ``content`` columns, for callers that need only the ``keep`` columns back.
+
+    A 128-bit fingerprint is shuffled in place of the content, which is a small fraction of the bytes.
+    """
+    # Spark's hashes pass over nulls, so which columns are null is hashed as well.
+    nulls = " + ".join(f"IF({name} IS NULL, {2**bit}L, 0L)" for bit, name in enumerate(content))
+    values = ", ".join(content)
+    fingerprint = (f"xxhash64({nulls}, {values}) AS _high", f"xxhash64({values}, {nulls}) AS _low")
+    return dedup_rows(rows.selectExpr("row_no", *keep, *fingerprint)).drop("_high", "_low")
+
+
 def dedup_keep_first(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Each key's first row. Only the columns that later steps use are shuffled."""
     return top_per_group(rows, [key], order, 1, place="_place").drop("_place")

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # Sorting stacked rows by these columns gives the order that decides which row is "first".
 FEED_ORDER = ("feed_no", "row_no")
 
+# The same for deliveries. Stored rows from the extracts have nulls here, and so come before any delivery.
+ARRIVAL_ORDER = ("received_at", "delivery_id")
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, with columns matched by name and null where a table lacks one."""

@@ -1,14 +1,17 @@
 """A many-to-one join that stays parallel when a few keys hold much of the data."""
 
 import math
+from collections import defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.sizing import fits_broadcast
+
 SAMPLE_FRACTION = 0.01
 
-# The most frequent keys are salted. Any other holds under a thousandth of the rows and is joined plainly.
-MOST_HOT_KEYS = 1000
+# At most this many keys are salted. Any other holds under 0.01% of the rows and is joined in one lane.
+MOST_HOT_KEYS = 10_000
 
 
 def lookup(
@@ -33,29 +36,33 @@ def lookup(
         key_source: A table with about the same keys as ``rows`` that is cheaper to sample.
     """
     key_source = rows if key_source is None else key_source
-    hot = {} if _is_small(table) or _is_small(key_source) else _lanes_of_hot_keys(key_source, key)
+    hot = {} if fits_broadcast(table) or fits_broadcast(key_source) else _hot_keys_by_lanes(key_source, key)
     if not hot:
         return rows.join(table, key, how)
 
-    hashes = ", ".join(f"{key_hash}L" for key_hash in hot)
-    counts = ", ".join(map(str, hot.values()))
-    lanes = f"IF(xxhash64({key}) IN ({hashes}), map_from_arrays(array({hashes}), array({counts}))[xxhash64({key})], 1)"
+    cases = " ".join(f"WHEN xxhash64({key}) IN ({', '.join(hashes)}) THEN {count}" for count, hashes in hot.items())
+    lanes = f"CASE {cases} ELSE 1 END"
     spread = rows.withColumn("_lane", F.expr(f"int(pmod(xxhash64({spread_by}), {lanes}))"))
     copied = table.withColumn("_lane", F.expr(f"explode(sequence(0, {lanes} - 1))"))
+    if how == "left":
+        # This removes nothing, but tells Spark so, and it then leaves out a join whose columns go unused.
+        copied = copied.dropDuplicates([key, "_lane"])
     return spread.join(copied, [key, "_lane"], how).drop("_lane")
 
 
-def _is_small(table: DataFrame) -> bool:
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
+def _hot_keys_by_lanes(rows: DataFrame, key: str) -> dict[int, list[str]]:
+    """The hashes of the keys that fill over half a shuffle partition, by the lanes that each gets.
 
-def _lanes_of_hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
-    """Lanes by key hash, so that a lane holds at most about an eighth of a shuffle partition."""
+    That number is a power of two which leaves at most an eighth of a partition in each lane.
+    """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sampled = rows.selectExpr(f"xxhash64({key}) AS key_hash").sample(SAMPLE_FRACTION, seed=0)
     largest = sampled.rollup("key_hash").count().orderBy(F.desc("count")).limit(MOST_HOT_KEYS + 1)
     counts = dict(largest.collect())
     total = counts.pop(None, 0)
-    partitions_filled = {key_hash: count / total * partitions for key_hash, count in counts.items()}
-    return {key_hash: math.ceil(8 * filled) for key_hash, filled in partitions_filled.items() if filled > 0.5}
+    hot = defaultdict(list)
+    for key_hash, count in counts.items():
+        partitions_filled = count / total * partitions
+        if partitions_filled > 0.5:
+            hot[2 ** math.ceil(math.log2(8 * partitions_filled))].append(f"{key_hash}L")
+    return hot

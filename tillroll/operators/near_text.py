@@ -38,6 +38,21 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     return links.where("node <> neighbour")
 
 
+def nearest_name(rows: DataFrame, listed: DataFrame, name: str, key: str) -> DataFrame:
+    """Add to each row the key of the listed row nearest in name, as ``match``, and its ``distance``.
+
+    Both tables have the columns ``name`` and ``key``. Case is ignored, and ties go to the smallest key.
+    The new columns are null if no listed name is within two edits.
+    """
+    rows = materialize(rows.withColumn("probe", F.lower(name)))
+    named = listed.where(f"{name} IS NOT NULL")
+    candidates = named.groupBy(F.expr(f"lower({name}) AS text")).agg(F.expr(f"min({key}) AS id"))
+    near = within_two_edits(rows.selectExpr("probe AS text").dropna().distinct(), candidates)
+    best = near.groupBy("probe").agg(F.expr("min(struct(distance, id)) AS best"))
+    matched = lookup(rows, best, "probe", spread_by=key)
+    return matched.selectExpr("*", "best.id AS match", "best.distance").drop("probe", "best")
+
+
 def within_two_edits(probes: DataFrame, candidates: DataFrame, pairs_per_bucket: int = PAIRS_PER_BUCKET) -> DataFrame:
     """Every ``probe`` and candidate ``id`` whose Levenshtein ``distance`` is at most 2. A pair may repeat.
 
@@ -46,8 +61,9 @@ def within_two_edits(probes: DataFrame, candidates: DataFrame, pairs_per_bucket:
     that choice. Pairs in small buckets are compared outright. In a crowded bucket only the two segments
     that were left out still differ, so the same rule splits it again on those. No near pair is missed.
     """
-    both = stack([probes.selectExpr("text", "true AS is_probe"), candidates.selectExpr("text", "false AS is_probe", "id")])
-    entries = materialize(both).selectExpr("*", "0L AS bucket", "text AS rest")
+    both = stack([probes.selectExpr("*", "true AS is_probe"), candidates.selectExpr("*", "false AS is_probe")])
+    # A probe makes far more entries than a candidate, so both kinds are mixed evenly over the tasks.
+    entries = materialize(both.repartition("text", "is_probe")).selectExpr("*", "0L AS bucket", "text AS rest")
     pairs = []
     while not pairs or not entries.isEmpty():
         split = _leave_out_two_segments(entries)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.sources.scratch import materialize
 
 # How the aggregate over earlier slices combines with that over the rows of this one. Either may be null.
-_COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})"}
+_COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
 
 
 def running_aggregate(
@@ -25,7 +25,7 @@ def running_aggregate(
 ) -> DataFrame:
     """Add ``running_<column>``, over the group's rows up to this one, and ``total_<column>``, over all.
 
-    ``function`` is ``sum`` or ``max``. Rows that tie in ``order_by`` are taken in any order.
+    ``function`` is ``sum``, ``min`` or ``max``. Rows that tie in ``order_by`` are taken in any order.
     """
     grouped = rows.withColumn("_group", F.expr(f"struct({', '.join(group_by) or 0})"))
     sliced = materialize(grouped.repartitionByRange(*group_by, *order_by).withColumn("_slice", F.spark_partition_id()))

@@ -1,10 +1,13 @@
 """Keeping the product catalog current from its change log."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators.catalog import PRODUCT_LABELS, UPDATE_ORDER, current_catalog
 from tillroll.operators.cleaning import standardize_text
 from tillroll.operators.dedup import dedup_keep_last
+from tillroll.operators.ranking import top_per_group
+from tillroll.operators.running import running_aggregate
 from tillroll.sources.keyed_tables import KeyedTable
 
 CATALOG_TABLE = "product_catalog"
@@ -30,7 +33,8 @@ class CatalogStore:
 
     def apply_updates(self, updates: DataFrame, load_id: str | None = None) -> None:
         """Merge a load of updates. Loads may come in any order and be repeated."""
-        self.table.upsert(_latest_updates(updates), keep="last", order=UPDATE_ORDER, load_id=load_id, key_source=updates)
+        latest = _latest_updates(updates)
+        self.table.upsert(latest, keep="last", order=UPDATE_ORDER, load_id=load_id, key_source=updates)
 
 
 def updated_catalog(products: DataFrame, updates: DataFrame) -> DataFrame:
@@ -39,6 +43,23 @@ def updated_catalog(products: DataFrame, updates: DataFrame) -> DataFrame:
     return _listed(dedup_keep_last(entries, "product_id", UPDATE_ORDER))
 
 
+def catalog_history(products: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every state that a product was in, from ``valid_from`` up to but excluding ``valid_to``.
+
+    The list's own entry has no start and a current entry has no end. A deletion only ends the state before
+    it, and an update that another replaced at the same instant was never in force.
+    """
+    in_force = top_per_group(updates, ["product_id", "changed_at"], [F.desc("update_id")], 1).drop("place")
+    states = _original_entries(products).unionByName(standardize_text(in_force, PRODUCT_LABELS))
+    # Going back in time, a state ends at the earliest change passed so far. Its own change is passed after it.
+    timeline = states.withColumn("change", F.expr("explode(array_distinct(array(NULL, changed_at)))"))
+    backwards = [F.desc("changed_at"), F.asc("change")]
+    ended = running_aggregate(timeline, "min", ["change"], order_by=backwards, group_by=["product_id"])
+    return _listed(ended.where("change IS NULL")).selectExpr(
+        "product_id", "changed_at AS valid_from", "running_change AS valid_to", *PRODUCT_LABELS, "price", "update_id"
+    )
+
+
 def _original_entries(products: DataFrame) -> DataFrame:
     return current_catalog(products).selectExpr(
         "*", "bigint(NULL) AS update_id", "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at", "false AS is_deleted"

@@ -11,8 +11,8 @@ from tillroll.functions.numbers import line_revenue
 from tillroll.operators import cleaning
 from tillroll.operators.catalog import CATALOG_VALUES, current_catalog, enrich_products, fill_price, join_catalog
 from tillroll.operators.cleaning import DEFAULT_RULES, CleaningRules
-from tillroll.operators.dedup import dedup_keep_first
-from tillroll.operators.feeds import FEED_ORDER, union_feeds
+from tillroll.operators.dedup import dedup_keep_first, dedup_keep_last
+from tillroll.operators.feeds import ARRIVAL_ORDER, FEED_ORDER, union_feeds
 
 # Flags that say which of a sale's values the raw row lacked, and so depend on the catalog.
 LACKED = {name: f"lacked_{name}" for name in CATALOG_VALUES}
@@ -39,6 +39,12 @@ def first_rows(rows: DataFrame, order: Sequence[str] = FEED_ORDER, rules: Cleani
     return dedup_keep_first(dated, "transaction_id", order)
 
 
+def latest_sound_rows(deliveries: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Each transaction's last delivery without a fault, with its date parsed."""
+    sound = cleaning.drop_faulty(cleaning.parse_dates(deliveries, rules.date_formats))
+    return dedup_keep_last(sound, "transaction_id", ARRIVAL_ORDER)
+
+
 def complete_sales(
     rows: DataFrame, catalog: DataFrame, rules: CleaningRules = DEFAULT_RULES, key_source: DataFrame | None = None
 ) -> DataFrame:

@@ -9,17 +9,14 @@ from tillroll.functions.numbers import line_revenue
 from tillroll.operators import cleaning
 from tillroll.operators.catalog import CATALOG_VALUES, join_catalog
 from tillroll.operators.cleaning import DEFAULT_RULES, CleaningRules
-from tillroll.operators.dedup import dedup_keep_last
-from tillroll.operators.feeds import FEED_ORDER, union_feeds
-from tillroll.plans.curation import LACKED, complete_sales, first_rows
-from tillroll.sources.keyed_tables import KeyedTable
+from tillroll.operators.feeds import ARRIVAL_ORDER, FEED_ORDER, union_feeds
+from tillroll.plans.curation import LACKED, complete_sales, first_rows, latest_sound_rows
+from tillroll.sizing import fits_broadcast
+from tillroll.sources.keyed_tables import Keep, KeyedTable
 from tillroll.sources.scratch import materialize
 
 LEDGER_TABLE = "sales_ledger"
 
-# The order of deliveries. Rows from the extracts have nulls here, and so come before any delivery.
-ARRIVAL_ORDER = ("received_at", "delivery_id")
-
 
 class SalesLedger:
     """One row per transaction id ever seen: the fact's columns, and how the row came to be.
@@ -27,10 +24,14 @@ class SalesLedger:
     A transaction whose first row was faulty stays as a row with its ``fault``, so that a resend cannot bring
     it in later. Which row holds is decided by arrival order, never by the order of loading, so loads may be
     cut anywhere, applied in any order and repeated. No raw contact is stored.
+
+    A ledger is fed either by `add_new_sales` or by `apply_corrections`, since each undoes the other's choice.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, rules: CleaningRules = DEFAULT_RULES):
-        self.table = KeyedTable(spark, output_dir, LEDGER_TABLE, "transaction_id")
+    def __init__(
+        self, spark: SparkSession, output_dir: str, name: str = LEDGER_TABLE, rules: CleaningRules = DEFAULT_RULES
+    ):
+        self.table = KeyedTable(spark, output_dir, name, "transaction_id")
         self.rules = rules
 
     def sales(self, *extra: str) -> DataFrame:
@@ -48,15 +49,12 @@ class SalesLedger:
     def add_new_sales(self, deliveries: DataFrame, catalog: DataFrame, load_id: str | None = None) -> None:
         """Merge a load so that each transaction's first row holds, as if everything were curated again."""
         firsts = first_rows(deliveries.withColumnRenamed("feed_name", "source"), ARRIVAL_ORDER, self.rules)
-        entries = self._entries(firsts, catalog, deliveries)
-        self.table.upsert(entries, keep="first", order=ARRIVAL_ORDER, load_id=load_id, key_source=deliveries)
+        self._merge(firsts, "first", deliveries, catalog, load_id)
 
     def apply_corrections(self, deliveries: DataFrame, catalog: DataFrame, load_id: str | None = None) -> None:
         """Merge a load so that each transaction's latest sound delivery holds. Faulty ones are ignored."""
-        dated = cleaning.parse_dates(deliveries.withColumnRenamed("feed_name", "source"), self.rules.date_formats)
-        latest = dedup_keep_last(cleaning.drop_faulty(dated), "transaction_id", ARRIVAL_ORDER)
-        entries = self._entries(latest, catalog, deliveries)
-        self.table.upsert(entries, keep="last", order=ARRIVAL_ORDER, load_id=load_id, key_source=deliveries)
+        latest = latest_sound_rows(deliveries.withColumnRenamed("feed_name", "source"), self.rules)
+        self._merge(latest, "last", deliveries, catalog, load_id)
 
     def restate(self, catalog: DataFrame) -> DataFrame:
         """Fill again, from a changed catalog, the values that raw rows lacked. Returns the sales that moved.
@@ -78,6 +76,15 @@ class SalesLedger:
         both_sides = [column for name in shown for column in (f"old_{name}", f"{name} AS new_{name}")]
         return moved.selectExpr("transaction_id", "product_id", "year_month", *both_sides)
 
+    def _merge(
+        self, rows: DataFrame, keep: Keep, deliveries: DataFrame, catalog: DataFrame, load_id: str | None
+    ) -> None:
+        if not fits_broadcast(catalog) and fits_broadcast(sold := deliveries.select("product_id").distinct()):
+            # A small load then filters a large catalog as it is scanned, instead of shuffling all of it.
+            catalog = catalog.join(sold, "product_id", "left_semi")
+        entries = self._entries(rows, catalog, deliveries)
+        self.table.upsert(entries, keep=keep, order=ARRIVAL_ORDER, load_id=load_id, key_source=deliveries)
+
     def _entries(self, rows: DataFrame, catalog: DataFrame, key_source: DataFrame) -> DataFrame:
         sales = complete_sales(cleaning.label_faults(rows), catalog, self.rules, key_source)
         return cleaning.select_curated(sales, *ARRIVAL_ORDER, "fault", *LACKED.values())

@@ -7,7 +7,7 @@ from tillroll.functions.numbers import line_revenue
 from tillroll.operators import cleaning
 from tillroll.operators.catalog import fill_price, join_catalog
 from tillroll.operators.cleaning import DEFAULT_RULES, FAULTS, CleaningRules
-from tillroll.operators.dedup import dedup_and_count, dedup_keep_first, dedup_rows
+from tillroll.operators.dedup import count_copies, dedup_and_count, dedup_keep_first, dedup_rows
 from tillroll.operators.feeds import FEED_ORDER, by_source
 from tillroll.sources.scratch import materialize
 
@@ -34,18 +34,19 @@ def cleaning_funnel(
 ) -> DataFrame:
     """Rows before, removed and left at each of the five steps that drop rows.
 
-    Finding exact copies means shuffling whole rows. A caller that has counted them already can spare that
-    by passing ``duplicate_rows``.
+    Finding exact copies means reading every column and shuffling once more. A caller that has counted them
+    already can spare that by passing ``duplicate_rows``.
     """
-    counted = dedup_rows(rows) if duplicate_rows is None else rows.withColumn("copies", F.lit(1))
-    per_id = (
-        _with_faults(counted, rules)
-        .groupBy("transaction_id")
-        .agg(
-            F.expr("sum(copies) AS all_rows"),
-            F.expr("count(*) AS versions"),
-            F.expr(f"min_by(fault, {_POSITION}) AS fault"),
-        )
+    checked = _with_faults(rows.withColumn("date_text", F.expr("transaction_date")), rules)
+    if duplicate_rows is None:
+        content = [name for name in checked.columns if name not in ("source", *FEED_ORDER, "transaction_date", "fault")]
+        versions = count_copies(checked, content, keep=["transaction_id", "feed_no", "fault"])
+    else:
+        versions = checked.withColumn("copies", F.lit(1))
+    per_id = versions.groupBy("transaction_id").agg(
+        F.expr("sum(copies) AS all_rows"),
+        F.expr("count(*) AS versions"),
+        F.expr(f"min_by(fault, {_POSITION}) AS fault"),
     )
     removed = {
         "duplicate_row": f"coalesce(sum(all_rows - versions), 0) + {duplicate_rows or 0:d}",

@@ -7,7 +7,7 @@ from tillroll.operators.catalog import PRODUCT_LABELS
 from tillroll.operators.cleaning import standardize_text
 from tillroll.operators.components import connected_components
 from tillroll.operators.lookup import lookup
-from tillroll.operators.near_text import one_edit_links, within_two_edits
+from tillroll.operators.near_text import nearest_name, one_edit_links
 from tillroll.reports.totals import MEASURES
 from tillroll.sources.scratch import materialize
 
@@ -60,19 +60,8 @@ def match_orphan_products(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     A match is at most two edits away, ignoring case. Ties go to the smallest id.
     """
     unknown = sales.where("NOT in_catalog AND product_name IS NOT NULL")
-    orphans = materialize(
-        _count_orders(unknown, "product_id", "product_name").withColumn("probe", F.lower("product_name"))
-    )
-    names = (
-        catalog.where("product_name IS NOT NULL")
-        .groupBy(F.expr("lower(product_name) AS text"))
-        .agg(F.expr("min(product_id) AS id"))
-    )
-    near = within_two_edits(orphans.selectExpr("probe AS text").distinct(), names)
-    best = near.groupBy("probe").agg(F.expr("min(struct(distance, id)) AS best"))
-    return lookup(orphans, best, "probe", spread_by="product_id").selectExpr(
-        "product_id", "product_name", "orders", "best.id AS matched_product_id", "best.distance"
-    )
+    orphans = _count_orders(unknown, "product_id", "product_name")
+    return nearest_name(orphans, catalog, "product_name", "product_id").withColumnRenamed("match", "matched_product_id")
 
 
 def cluster_product_names(fact: DataFrame) -> DataFrame:

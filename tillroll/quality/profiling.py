@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.functions.dates import calendar_day
+from tillroll.functions.dates import DATE_FORMATS, calendar_day, parse_date
 from tillroll.functions.numbers import percent
 from tillroll.operators.cleaning import mask_contacts, parse_dates, standardize_text
-from tillroll.operators.dedup import dedup_rows
+from tillroll.operators.dedup import count_copies
 from tillroll.operators.feeds import per_feed, stack, union_feeds
 from tillroll.operators.running import exact_quantiles
 
@@ -25,9 +25,13 @@ def schema_report(table: DataFrame) -> dict[str, str]:
     return {name: data_type for name, data_type in table.dtypes if name != "row_no"}
 
 
-def preview(table: DataFrame, count: int = 3, order: Sequence[str] = ("row_no",)) -> DataFrame:
-    """The first rows, with contacts masked so that they can go into a log."""
-    return mask_contacts(table).orderBy(*order).limit(count)
+def preview(table: DataFrame, count: int = 3, order: str = "row_no") -> DataFrame:
+    """The first rows, with contacts masked so that they can go into a log.
+
+    Only the order column is scanned in full. The bound found there lets Parquet skip almost all the rest.
+    """
+    last_shown = table.select(order).orderBy(order).limit(count).selectExpr(f"max({order})").scalar()
+    return mask_contacts(table).where(F.col(order) <= last_shown).orderBy(order).limit(count)
 
 
 def audit_table(table: DataFrame, key: str) -> DataFrame:
@@ -35,12 +39,12 @@ def audit_table(table: DataFrame, key: str) -> DataFrame:
     columns = _data_columns(table)
     nulls = " + ".join(f"int({name} IS NULL)" for name in columns)
     per_key = (
-        dedup_rows(table)
+        count_copies(table.withColumn("nulls", F.expr(nulls)), columns, keep=[key, "nulls"])
         .groupBy(key)
         .agg(
             F.expr("sum(copies) AS all_rows"),
             F.expr("count(*) AS distinct_rows"),
-            F.expr(f"sum(copies * ({nulls})) AS null_cells"),
+            F.expr("sum(copies * nulls) AS null_cells"),
         )
     )
     return per_key.selectExpr(
@@ -127,6 +131,23 @@ def distinct_values(
     )
 
 
+def date_format_audit(feeds: Mapping[str, DataFrame], formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
+    """Per feed, the rows that each date format reads; a null format stands for missing and rejected dates.
+
+    ``ambiguous_rows`` would be another date under a later format, as 03/02/2024 is when read month first.
+    Where a feed also has month-first rows, some of those are probably booked in the wrong month.
+    """
+    texts = union_feeds(feeds).groupBy("source", "transaction_date").count()
+    attempts = [
+        F.struct(F.lit(form).alias("form"), parse_date("transaction_date", [form]).alias("day")) for form in formats
+    ]
+    read = texts.withColumn("readings", F.filter(F.array(*attempts), lambda attempt: attempt.day.isNotNull()))
+    return read.groupBy("source", F.expr("get(readings.form, 0) AS date_format")).agg(
+        F.expr("sum(count) AS row_count"),
+        F.expr("sum(IF(size(array_distinct(readings.day)) > 1, count, 0)) AS ambiguous_rows"),
+    )
+
+
 def daily_feed_health(feeds: Mapping[str, DataFrame], baseline_days: int = BASELINE_DAYS) -> DataFrame:
     """Each feed's rows and missing prices per day of sale, beside the calendar days before it.
 

@@ -1,4 +1,4 @@
-"""Comparing two source systems sale by sale."""
+"""Comparing, sale by sale, what different source systems and later deliveries say."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from tillroll import schemas
 from tillroll.functions.dates import parse_date
 from tillroll.functions.text import lower_case, title_case
 from tillroll.operators.dedup import dedup_keep_first
+from tillroll.reports.totals import present, totals
 
 COMPARED = sorted(["customer_id", "product_id", "transaction_date", *schemas.NUMBER_COLUMNS, *schemas.LABEL_COLUMNS])
 
@@ -31,6 +32,16 @@ def reconcile_feeds(first_feed: DataFrame, second_feed: DataFrame) -> DataFrame:
     )
 
 
+def payment_settlements(fact: DataFrame, latest_deliveries: DataFrame) -> DataFrame:
+    """The fact's orders and revenue that were sent again, by their published and their latest payment status.
+
+    ``latest_deliveries`` has at most one raw row per transaction.
+    """
+    resent = latest_deliveries.select("transaction_id", title_case("payment_status").alias("latest_status"))
+    statuses = ("payment_status", "latest_status")
+    return present(totals(fact.join(resent, "transaction_id"), *statuses), *statuses, "orders", "revenue")
+
+
 def _first_rows(feed: DataFrame, side: int) -> DataFrame:
     firsts = dedup_keep_first(feed.where("transaction_id IS NOT NULL"), "transaction_id", ["row_no"])
     return firsts.selectExpr("transaction_id", *[f"{name} AS {name}_{side}" for name in ("row_no", *COMPARED)])

@@ -10,6 +10,9 @@ from tillroll.operators.feeds import per_feed
 
 PERCENTILES = (1, 25, 50, 75, 99)
 
+# Each scanning task yields one sketch, and one task merges them all. This bounds how many it gets.
+MOST_SKETCHES = 20_000
+
 
 def approx_numeric_summary(
     feeds: Mapping[str, DataFrame], percentiles: Sequence[int] = PERCENTILES, rank_error: float = 0.002
@@ -25,7 +28,7 @@ def approx_numeric_summary(
         for name in schemas.NUMBER_COLUMNS
     )
     return (
-        per_feed(feeds, lambda feed: feed.selectExpr(f"inline(array({sketches}))"))
+        per_feed(feeds, lambda feed: feed.coalesce(MOST_SKETCHES).selectExpr(f"inline(array({sketches}))"))
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("position", "pct"))
         .selectExpr("source", "column_name", "pct", "value_count", "estimates[position] AS estimate")
     )
@@ -37,7 +40,7 @@ def frequent_keys(rows: DataFrame, columns: Sequence[str] = schemas.ID_COLUMNS,
     A first scan keeps a Misra-Gries summary of ``2 * one_in`` counters per column, which cannot lose such an
     id. A second scan counts only those candidates, and all other values of a column as one group.
     """
-    summaries = rows.freqItems(list(columns), support=1 / (2 * one_in)).toDF(*columns)
+    summaries = rows.coalesce(MOST_SKETCHES).freqItems(list(columns), support=1 / (2 * one_in)).toDF(*columns)
     candidates = summaries.unpivot([], list(columns), "column_name", "items").selectExpr(
         "column_name", "explode(items) AS value", "true AS is_candidate"
     )

@@ -2,9 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans.curation import curate_rows
+from tillroll.plans.curation import curate_rows, latest_sound_rows
 from tillroll.plans.findings import describe_sources
-from tillroll.quality import anomalies, cleaning_effects, customers, products, profiling, reconciliation, sketches, validation
+from tillroll.quality import (
+    anomalies,
+    cleaning_effects,
+    customers,
+    products,
+    profiling,
+    reconciliation,
+    sketches,
+    validation,
+)
 from tillroll.queries._inputs import raw_rows, rows_and_catalog, sales, sales_and_catalog
 from tillroll.sources.folder import DataFolder
 
@@ -41,6 +50,11 @@ def validate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.validate_prices(DataFolder(spark, data_dir).feeds())
 
 
+def date_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which date formats each feed uses, and how many of its dates could also be read month first."""
+    return profiling.date_format_audit(DataFolder(spark, data_dir).feeds())
+
+
 def daily_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's daily rows and missing prices against the four weeks before, to expose outages."""
     return profiling.daily_feed_health(DataFolder(spark, data_dir).feeds())
@@ -71,6 +85,12 @@ def reconcile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.reconcile_feeds(*DataFolder(spark, data_dir).feeds().values())
 
 
+def payment_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What later deliveries say became of published payments, such as pending revenue that then failed."""
+    resent = latest_sound_rows(DataFolder(spark, data_dir).deliveries())
+    return reconciliation.payment_settlements(sales(spark, data_dir), resent)
+
+
 def curated_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact's orders and its ranges of date, quantity and revenue, per source and overall."""
     return validation.value_ranges(sales(spark, data_dir))

@@ -2,19 +2,20 @@
 
 from tillroll.queries.cleaning_sql import QUARANTINE_REJECTED_ROWS
 from tillroll.queries.shared_sql import (
+    NUMBERS,
     REVENUE,
     SALE_COLUMNS,
     WHITE,
     WITH_SALES,
+    checked,
     curated,
+    date_readings,
     half_even,
     percent,
     titled,
     trimmed,
 )
 
-_NUMBERS = ("price", "quantity", "discount")
-
 
 def _for_each(columns: tuple[str, ...] | list[str], select: str) -> str:
     return " UNION ALL ".join(select.replace("$column", column) for column in columns)
@@ -50,7 +51,7 @@ SELECT source, '$column' AS column_name, count($column) AS value_count, avg($col
        quantile_cont($column, 0.5) AS p50, quantile_cont($column, 0.75) AS p75, max($column) AS max_value
 FROM feeds LEFT JOIN raw USING (source) GROUP BY 1"""
 
-NUMERIC_SUMMARY = WITH_SALES + _for_each(_NUMBERS, _STATISTICS)
+NUMERIC_SUMMARY = WITH_SALES + _for_each(NUMBERS, _STATISTICS)
 
 _FREQUENT = """
 SELECT '$column' AS column_name, $column AS key_value, count(*) AS estimated_rows,
@@ -68,6 +69,14 @@ SELECT source, count(row_no) AS row_count, count(row_no) FILTER (price IS NULL)
        count(*) FILTER (discount < 0 OR discount > 1) AS bad_discounts
 FROM feeds LEFT JOIN raw USING (source) GROUP BY 1"""
 
+_READINGS = date_readings("date_text")
+_FIRST_FORMAT = " ".join(f"WHEN {reading} IS NOT NULL THEN '{name}'" for name, reading in _READINGS.items())
+
+DATE_FORMAT_AUDIT = f"""{WITH_SALES}
+SELECT source, CASE {_FIRST_FORMAT} END AS date_format, count(*) AS row_count,
+       count(*) FILTER ({_READINGS["M/d/yyyy"]} <> sold_at) AS ambiguous_rows
+FROM raw GROUP BY 1, 2"""
+
 DAILY_FEED_HEALTH = f"""{WITH_SALES},
 days AS (
     SELECT source, sold_at::DATE AS sale_date, count(*) AS row_count, count(*) - count(price) AS missing_prices,
@@ -138,6 +147,14 @@ SELECT transaction_id, a.row_no AS row_no_1, b.row_no AS row_no_2,
 FROM (FROM sides WHERE source = 'retail_data1') a
 FULL JOIN (FROM sides WHERE source = 'retail_data2') b USING (transaction_id)"""
 
+PAYMENT_SETTLEMENTS = f"""{WITH_SALES},
+resent AS (
+    SELECT transaction_id, {titled("payment_status")} AS latest_status FROM ({checked("feed_deliveries")})
+    WHERE fault IS NULL
+    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY received_at DESC, delivery_id DESC) = 1)
+SELECT payment_status, latest_status, count(*) AS orders, {REVENUE}::DOUBLE AS revenue
+FROM fact JOIN resent USING (transaction_id) GROUP BY 1, 2"""
+
 CURATED_VALUE_RANGES = f"""{WITH_SALES}
 SELECT coalesce(source, 'all') AS source, count(*) AS orders, min(transaction_date)::DATE AS first_date,
        max(transaction_date)::DATE AS last_date, min(quantity) AS min_quantity, max(quantity) AS max_quantity,

@@ -11,7 +11,8 @@ FROM raw QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY source,
 
 REPAIR_MISSING_VALUES = f"""{WITH_SALES}
 SELECT transaction_id, product_id, coalesce(r.price, c.price) AS price,
-       CASE WHEN r.price IS NOT NULL THEN 'feed' WHEN c.price IS NOT NULL THEN 'catalog' ELSE 'none' END AS price_origin,
+       CASE WHEN r.price IS NOT NULL THEN 'feed' WHEN c.price IS NOT NULL THEN 'catalog'
+            ELSE 'none' END AS price_origin,
        coalesce(r.discount, 0) AS discount, r.discount IS NULL AS discount_filled,
        coalesce(r.quantity, 1) AS quantity, r.quantity IS NULL AS quantity_filled
 FROM identified r LEFT JOIN listed c USING (product_id)"""

@@ -109,11 +109,21 @@ def category_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.category_trends(sales(spark, data_dir))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's change in yearly revenue, split into volume, price, new products and lost products."""
+    return categories.revenue_bridge(sales(spark, data_dir))
+
+
 def revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and its share per sales region, placing cities by the hand-kept list."""
     return regions.revenue_by_region(sales(spark, data_dir), DataFolder(spark, data_dir).city_regions())
 
 
+def unlisted_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cities whose revenue falls in no region, with the listed spelling that each probably stands for."""
+    return regions.unlisted_cities(sales(spark, data_dir), DataFolder(spark, data_dir).city_regions())
+
+
 def city_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which categories lead in each city: revenue, share and rank."""
     return regions.city_category_performance(sales(spark, data_dir))

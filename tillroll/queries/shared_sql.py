@@ -10,7 +10,8 @@ SALE_COLUMNS = (
     " city, transaction_date, quantity, payment_method, discount, payment_status, email, phone"
 )
 REVENUE = "coalesce(sum(revenue::DECIMAL(38, 2)), 0)"
-FINITE_NUMBERS = ", ".join(f"if(isfinite({name}), {name}, NULL) AS {name}" for name in ("price", "quantity", "discount"))
+NUMBERS = ("price", "quantity", "discount")
+FINITE_NUMBERS = ", ".join(f"if(isfinite({name}), {name}, NULL) AS {name}" for name in NUMBERS)
 
 
 def trimmed(text: str) -> str:
@@ -30,18 +31,21 @@ def percent(part: str, whole: str) -> str:
     return f"({part})::DOUBLE / nullif(({whole})::DOUBLE, 0) * 100"
 
 
-def _parsed_date(text: str) -> str:
+def date_readings(text: str) -> dict[str, str]:
+    """What trimmed text gives under each accepted date format."""
     n, year = r"\d\d?", r"[1-9]\d\d\d"
     forms = {
-        "%d/%m/%Y": f"{n}/{n}/{year}",
-        "%d-%m-%Y": f"{n}-{n}-{year}",
-        "%Y-%m-%d": f"{year}-{n}-{n}",
-        "%Y-%m-%d %H:%M:%S": f"{year}-{n}-{n} {n}:{n}:{n}",
-        "%d %b %Y": f"{n} [A-Za-z]{{3}} {year}",
-        "%m/%d/%Y": f"{n}/{n}/{year}",
+        "d/M/yyyy": ("%d/%m/%Y", f"{n}/{n}/{year}"),
+        "d-M-yyyy": ("%d-%m-%Y", f"{n}-{n}-{year}"),
+        "yyyy-M-d": ("%Y-%m-%d", f"{year}-{n}-{n}"),
+        "yyyy-M-d H:m:s": ("%Y-%m-%d %H:%M:%S", f"{year}-{n}-{n} {n}:{n}:{n}"),
+        "d MMM yyyy": ("%d %b %Y", f"{n} [A-Za-z]{{3}} {year}"),
+        "M/d/yyyy": ("%m/%d/%Y", f"{n}/{n}/{year}"),
+    }
+    return {
+        name: f"if(regexp_full_match({text}, '{shape}'), try_strptime({text}, '{form}'), NULL)"
+        for name, (form, shape) in forms.items()
     }
-    attempts = [f"if(regexp_full_match({text}, '{shape}'), try_strptime({text}, '{form}'), NULL)" for form, shape in forms.items()]
-    return f"coalesce({', '.join(attempts)})"
 
 
 def checked(rows: str) -> str:
@@ -50,7 +54,7 @@ def checked(rows: str) -> str:
     SELECT *, CASE WHEN transaction_id IS NULL OR customer_id IS NULL OR product_id IS NULL THEN 'missing_key'
                    WHEN sold_at IS NULL THEN 'invalid_date'
                    WHEN quantity <= 0 THEN 'invalid_quantity' END AS fault
-    FROM (SELECT *, {_parsed_date("date_text")} AS sold_at
+    FROM (SELECT *, coalesce({", ".join(date_readings("date_text").values())}) AS sold_at
           FROM (SELECT * REPLACE ({FINITE_NUMBERS}), {trimmed("transaction_date")} AS date_text FROM {rows}))"""
 
 

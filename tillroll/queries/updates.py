@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import catalog as catalog_steps
 from tillroll.operators.catalog import current_catalog
+from tillroll.operators.feeds import ARRIVAL_ORDER
+from tillroll.plans import catalog_store
 from tillroll.plans.backlog import split_backlog
-from tillroll.plans.catalog_store import CatalogStore, updated_catalog
 from tillroll.plans.curation import curate_rows
-from tillroll.plans.ledger import ARRIVAL_ORDER, SalesLedger
+from tillroll.plans.ledger import SalesLedger
 from tillroll.plans.live_summaries import DAILY_REVENUE, MARKET_REVENUE, WEEKLY_TOP_PRODUCTS, LiveSummary
 from tillroll.queries._inputs import output_folder
 from tillroll.sources.folder import DataFolder
@@ -22,12 +23,14 @@ from tillroll.streaming import deliveries as streaming
 LOADS = 2
 
 
-def merge_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = LOADS) -> DataFrame:
+def merge_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = LOADS
+) -> DataFrame:
     """Add delivered sales to the stored fact load by load, with the result of curating everything again."""
     folder = DataFolder(spark, data_dir)
-    ledger, catalog = _started_ledger(folder, output_dir)
+    ledger, catalog = _started_ledger(folder, output_dir, "merged_transactions")
     for load_id, load in split_backlog(folder.deliveries(), "received_at", loads).items():
-        ledger.add_new_sales(load, catalog, f"new sales {load_id}")
+        ledger.add_new_sales(load, catalog, load_id)
     return ledger.sales()
 
 
@@ -49,7 +52,7 @@ def refresh_summaries_incrementally(
 def upsert_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = LOADS) -> DataFrame:
     """Apply the change log's inserts, updates and deletions to the stored catalog, load by load."""
     folder = DataFolder(spark, data_dir)
-    store = CatalogStore(spark, output_folder(spark, output_dir))
+    store = catalog_store.CatalogStore(spark, output_folder(spark, output_dir))
     store.start(folder.products())
     for load_id, load in split_backlog(folder.product_updates(), "changed_at", loads).items():
         store.apply_updates(load, load_id)
@@ -59,8 +62,14 @@ def upsert_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
 def restate_after_catalog_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Redo the stored fact's catalog fills with the updated catalog; returns the sales that moved."""
     folder = DataFolder(spark, data_dir)
-    ledger, _ = _started_ledger(folder, output_dir)
-    return ledger.restate(updated_catalog(folder.products(), folder.product_updates()))
+    ledger, _ = _started_ledger(folder, output_dir, "restated_transactions")
+    return ledger.restate(catalog_store.updated_catalog(folder.products(), folder.product_updates()))
+
+
+def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's names, categories and prices with the time that each held, for reporting as of any date."""
+    folder = DataFolder(spark, data_dir)
+    return catalog_store.catalog_history(folder.products(), folder.product_updates())
 
 
 def standard_price_as_of_sale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,10 +104,10 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str |
     return streaming.DELIVERY_QUALITY.read(checked)
 
 
-def _started_ledger(folder: DataFolder, output_dir: str | None) -> tuple[SalesLedger, DataFrame]:
+def _started_ledger(folder: DataFolder, output_dir: str | None, name: str) -> tuple[SalesLedger, DataFrame]:
     sources = folder.sources()
     catalog = current_catalog(sources.products)
-    ledger = SalesLedger(folder.spark, output_folder(folder.spark, output_dir))
+    ledger = SalesLedger(folder.spark, output_folder(folder.spark, output_dir), name)
     ledger.start(sources.feeds, catalog)
     return ledger, catalog
 
@@ -106,18 +115,18 @@ def _started_ledger(folder: DataFolder, output_dir: str | None) -> tuple[SalesLe
 def _corrected_ledger(
     folder: DataFolder, output_dir: str | None, loads: int, summaries: Sequence[LiveSummary] = ()
 ) -> SalesLedger:
-    ledger, catalog = _started_ledger(folder, output_dir)
+    ledger, catalog = _started_ledger(folder, output_dir, "corrected_transactions")
     for summary in summaries:
         summary.refresh(ledger.table)
     for load_id, load in split_backlog(folder.deliveries(), "received_at", loads).items():
-        ledger.apply_corrections(load, catalog, f"corrections {load_id}")
+        ledger.apply_corrections(load, catalog, load_id)
         for summary in summaries:
             summary.refresh(ledger.table)
     return ledger
 
 
 def _streamed_ledger(folder: DataFolder, output_dir: str | None, summaries: Sequence[LiveSummary] = ()) -> SalesLedger:
-    ledger = SalesLedger(folder.spark, output_folder(folder.spark, output_dir))
+    ledger = SalesLedger(folder.spark, output_folder(folder.spark, output_dir), "streamed_transactions")
     deliveries = streaming.read_deliveries(folder.spark, folder.deliveries_path)
     streaming.curate_deliveries(deliveries, current_catalog(folder.products()), ledger, summaries).awaitTermination()
     return ledger

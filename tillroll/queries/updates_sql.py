@@ -43,6 +43,13 @@ FROM fact o JOIN ({curated("firsts", catalog="updated")}) n USING (transaction_i
 WHERE o.price IS DISTINCT FROM n.price OR o.product_name IS DISTINCT FROM n.product_name
    OR o.category IS DISTINCT FROM n.category"""
 
+CATALOG_HISTORY = f"""{_WITH_UPDATES}
+SELECT product_id, changed_at AS valid_from,
+       lead(changed_at) OVER (PARTITION BY product_id ORDER BY changed_at NULLS FIRST, update_id) AS valid_to,
+       product_name, category, price, update_id
+FROM (FROM changes UNION ALL BY NAME FROM listed)
+QUALIFY is_deleted IS NOT TRUE AND (valid_from = valid_to) IS NOT TRUE"""
+
 STANDARD_PRICE_AS_OF_SALE = f"""{_WITH_UPDATES}
 SELECT transaction_id, s.product_id, transaction_date, s.price, update_id,
        CASE WHEN update_id IS NULL THEN c.price WHEN NOT is_deleted THEN u.price END AS standard_price,

@@ -28,3 +28,36 @@ def category_trends(sales: DataFrame) -> DataFrame:
     return present(
         monthly.withColumns(earlier), "category", "year_month", "revenue", "orders", "month_share_pct", *earlier
     )
+
+
+def revenue_bridge(sales: DataFrame) -> DataFrame:
+    """Why each category's revenue differs from the year before, for the years where it has both.
+
+    The difference is the sum of four effects. For products sold in both years, the change in units at last
+    year's revenue per unit is the ``volume_effect`` and the rest the ``price_effect``, discounts included.
+    The other products are ``new_products`` or ``lost_products``. Unpriced sales take no part.
+    """
+    yearly = totals(sales.where("revenue IS NOT NULL"), "category", "product_id", "year")
+    both_years = (
+        yearly.selectExpr(
+            "category",
+            "product_id",
+            "stack(2, year, revenue, units_sold, NULL, NULL, year + 1, NULL, NULL, revenue, units_sold)"
+            " AS (year, earned, units, earned_before, units_before)",
+        )
+        .groupBy("category", "product_id", "year")
+        .agg(*[F.expr(f"max({name}) AS {name}") for name in ("earned", "units", "earned_before", "units_before")])
+    )
+    volume = "coalesce(sum((units - units_before) * double(earned_before) / units_before), 0)"
+    effects = {
+        "previous_revenue": "sum(earned_before)",
+        "volume_effect": volume,
+        "price_effect": f"coalesce(sum(earned - earned_before), 0) - {volume}",
+        "new_products": "coalesce(sum(earned) FILTER (WHERE units_before IS NULL), 0)",
+        "lost_products": "coalesce(-sum(earned_before) FILTER (WHERE units IS NULL), 0)",
+        "revenue": "sum(earned)",
+    }
+    bridge = both_years.groupBy("category", "year").agg(
+        *[F.expr(f"double({effect}) AS {name}") for name, effect in effects.items()]
+    )
+    return bridge.where("previous_revenue IS NOT NULL AND revenue IS NOT NULL")

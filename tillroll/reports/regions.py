@@ -5,18 +5,24 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import standardize_text
 from tillroll.operators.dedup import dedup_keep_last
+from tillroll.operators.near_text import nearest_name
 from tillroll.reports.totals import present, share_of_total, totals
 
 
+def current_regions(city_regions: DataFrame) -> DataFrame:
+    """Each cleaned city's last row in the hand-kept list of regions."""
+    cleaned = standardize_text(city_regions, ["city", "region_name"])
+    return dedup_keep_last(cleaned, "city", ["row_no"]).drop("row_no")
+
+
 def revenue_by_region(sales: DataFrame, city_regions: DataFrame) -> DataFrame:
     """Revenue and its share per region. Cities that the list does not place share the null region.
 
     Sales are summed per city first, so the list is joined to one row per city rather than to the fact.
     """
-    regions = dedup_keep_last(standardize_text(city_regions, ["city", "region_name"]), "city", ["row_no"])
     by_region = (
         totals(sales, "city")
-        .join(regions, "city", "left")
+        .join(current_regions(city_regions), "city", "left")
         .groupBy("region_name")
         .agg(F.expr("sum(revenue) AS revenue"), F.expr("sum(orders) AS orders"), F.expr("count(city) AS cities"))
     )
@@ -24,6 +30,14 @@ def revenue_by_region(sales: DataFrame, city_regions: DataFrame) -> DataFrame:
     return present(shares, "region_name", "revenue", "orders", "cities", "revenue_pct")
 
 
+def unlisted_cities(sales: DataFrame, city_regions: DataFrame) -> DataFrame:
+    """Cities with sales that the list of regions lacks, each with the listed city that it may be a slip for."""
+    listed = current_regions(city_regions)
+    unlisted = totals(sales, "city").where("city IS NOT NULL").join(listed, "city", "left_anti")
+    matched = nearest_name(present(unlisted, "city", "revenue", "orders"), listed, "city", "city")
+    return matched.withColumnRenamed("match", "suggested_city")
+
+
 def city_category_performance(sales: DataFrame) -> DataFrame:
     """Each category's revenue, share and rank within each city. Ties share a rank."""
     shares = share_of_total(totals(sales, "city", "category"), "revenue", "city_share_pct", ["city"])

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Above 2,000 partitions Spark averages shuffle block sizes, which would hide skew from adaptive planning.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A refresh generates several hundred classes; the default cache of 100 would compile many of them twice.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions.numbers import parse_id, parse_number
-from tillroll.functions.records import split_record, unquote_sql
+from tillroll.functions.records import split_record
 from tillroll.functions.text import is_blank_sql, trim_sql
 from tillroll.operators.dedup import dedup_keep_first
 from tillroll.operators.lookup import lookup
@@ -47,13 +47,8 @@ def file_headers(lines: DataFrame) -> DataFrame:
     """
     return (
         dedup_keep_first(lines, "file_name", ["line_no"])
-        .withColumn("fields", split_record(_WITHOUT_MARK))
-        .selectExpr(
-            "file_name",
-            "line_no AS header_no",
-            "line_text AS header_text",
-            f"transform(fields, field -> {unquote_sql('field')}) AS written",
-        )
+        .withColumn("written", split_record(_WITHOUT_MARK))
+        .withColumnsRenamed({"line_no": "header_no", "line_text": "header_text"})
         .withColumn("names", F.expr(f"transform(written, name -> replace(lower({trim_sql('name')}), ' ', '_'))"))
     )
 
@@ -87,7 +82,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     ]
     return (
         judged.selectExpr(*about_line, *fields)
-        .withColumns({name: F.expr(f"nullif({unquote_sql(name)}, '')") for name in schemas.SALE.names})
+        .withColumns({name: F.expr(f"nullif({name}, '')") for name in schemas.SALE.names})
         .withColumns(
             {name: parse_id(name) for name in schemas.ID_COLUMNS}
             | {name: parse_number(name) for name in schemas.NUMBER_COLUMNS}

@@ -8,10 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.sizing import estimated_bytes
 from tillroll.sources.tables import Commit, StoredTable
 
-# Once this many folders of loaded rows have piled up, the next load first folds them into the table.
-COMPACT_AFTER = 64
+# A load first compacts the table once this many folders of loaded rows have piled up and they hold this
+# share of its bytes, so that rewriting stays in proportion to loading. Beyond the most folders it always does.
+COMPACT_AFTER = 32
+COMPACT_SHARE = 0.1
+MOST_FOLDERS = 2000
+
+Keep = Literal["first", "last"]
 
 
 class KeyedTable(StoredTable):
@@ -42,7 +48,7 @@ class KeyedTable(StoredTable):
         self,
         rows: DataFrame,
         *,
-        keep: Literal["first", "last"],
+        keep: Keep,
         order: Sequence[str] = (),
         load_id: str | None = None,
         key_source: DataFrame | None = None,
@@ -66,7 +72,7 @@ class KeyedTable(StoredTable):
             return
         if load_id in commit.loads:
             return
-        if len(commit.inserts) + len(commit.updates) >= self.compact_after:
+        if self._is_due_for_compaction(commit):
             commit = self.compact()
 
         rank = f"struct({', '.join(order) or 0})"
@@ -117,6 +123,13 @@ class KeyedTable(StoredTable):
         went = self.read(before).join(self._read_loaded(commit, replacing).select(self.key), self.key, "left_semi")
         return came.unionByName(went.withColumn("added", F.lit(False)))
 
+    def _is_due_for_compaction(self, commit: Commit) -> bool:
+        folders = [*commit.inserts, *commit.updates]
+        if len(folders) < self.compact_after:
+            return False
+        loaded, base = estimated_bytes(self._read_loaded(commit, folders)), estimated_bytes(self._read_base(commit))
+        return loaded >= COMPACT_SHARE * base or len(folders) >= MOST_FOLDERS
+
     def _read_loaded(self, commit: Commit, folders: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema).add("_version", "integer")
         return self.spark.read.schema(schema).parquet(*map(self.path_of, folders))

@@ -104,12 +104,16 @@ class StoredTable:
         self.commit(staged)
         return self.read(staged)
 
+    def current_folders(self) -> list[str]:
+        """Where the current version's Parquet files lie. A table that takes in no loads has one such folder."""
+        commit = self.require_current()
+        return [self.path_of(folder) for folder in (commit.folder, *commit.inserts, *commit.updates)]
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of interrupted runs. Ask only while no job is writing the table."""
-        commit = self.require_current()
-        used = {folder.split("/")[0] for folder in (commit.folder, *commit.inserts, *commit.updates)}
-        folders = (name for name in self.location.names() if name.startswith("data-"))
-        return sorted(self.path_of(folder) for folder in folders if folder not in used)
+        current = self.current_folders()
+        folders = [self.path_of(name) for name in self.location.names() if name.startswith("data-")]
+        return sorted(folder for folder in folders if not any(used.startswith(folder) for used in current))
 
     def path_of(self, folder: str) -> str:
         return f"{self.location.path}/{folder}"

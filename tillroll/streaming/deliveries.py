@@ -59,13 +59,7 @@ def curate_deliveries(
     With an ``interval`` such as ``'1 minute'`` the query runs until it is stopped. Without one it ends once
     it has caught up. Either way, starting it again resumes where it left off.
     """
-
-    def merge(batch: DataFrame) -> None:
-        ledger.add_new_sales(batch, catalog)
-        for summary in summaries:
-            summary.refresh(ledger.table)
-
-    return _start(deliveries, merge, ledger.table, interval)
+    return _start(deliveries, lambda batch: ledger.add_new_sales(batch, catalog), ledger.table, summaries, interval)
 
 
 def checked_deliveries(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -86,18 +80,28 @@ def monitor_deliveries(
 
     def merge(batch: DataFrame) -> None:
         checked.upsert(batch.dropDuplicates(["delivery_id"]), keep="first", key_source=batch)
-        DELIVERY_QUALITY.refresh(checked)
 
-    return _start(flagged, merge, checked, interval)
+    return _start(flagged, merge, checked, [DELIVERY_QUALITY], interval)
 
 
 def _start(
-    stream: DataFrame, merge: Callable[[DataFrame], None], target: KeyedTable, interval: str | None
+    stream: DataFrame,
+    merge: Callable[[DataFrame], None],
+    target: KeyedTable,
+    summaries: Sequence[LiveSummary],
+    interval: str | None,
 ) -> StreamingQuery:
+    def refresh_summaries() -> None:
+        for summary in summaries:
+            summary.refresh(target)
+
+    def take_batch(batch: DataFrame, _batch_id: int) -> None:
+        merge(batch)
+        refresh_summaries()
+
+    # A summary that is new since the last run should not have to wait for the next delivery.
+    if target.current():
+        refresh_summaries()
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(lambda batch, _batch_id: merge(batch))
-        .option("checkpointLocation", target.path_of("_stream"))
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(take_batch).option("checkpointLocation", target.path_of("_stream"))
+    return writer.trigger(**trigger).start()
