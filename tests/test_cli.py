@@ -1,5 +1,7 @@
 """The command line, from source files to printed and exported results."""
 
+from datetime import datetime
+
 import pytest
 
 from tests.builders import delivery, product, sale, write_folder
@@ -9,11 +11,13 @@ from tillroll.cli import main
 
 @pytest.fixture(scope="module")
 def data(spark, tmp_path_factory):
+    repricing = {"update_id": 1, "changed_at": datetime(2025, 1, 2), "is_deleted": False}
     return write_folder(
         tmp_path_factory.mktemp("data"),
         retail_data1=[sale(1, transaction_date="5.3.2024"), sale(2, city="delhi")],
         product_details=[product(104, "pen", "stationery", 2.5)],
         feed_deliveries=[delivery(1, 1, 3, price=None)],
+        product_updates=[product(104, "pen", "stationery", 4.0) | repricing],
     )
 
 
@@ -38,6 +42,28 @@ def test_refresh_then_validate_rebuild_and_export(spark, data, tmp_path, capsys)
     assert current != replaced
     assert spark.read.parquet(current).collect() == [("Pune", 10.0, 1, 1.0)]
 
+    assert run(f"handover {tmp_path}/dashboard {output} --save-format csv") == 0
+    assert len({copy.parent for copy in tmp_path.glob("dashboard/*/*.csv")}) == 10
+
+
+def test_a_load_and_then_a_catalog_change_reach_the_summaries(data, tmp_path, capsys):
+    shared = f"--catalog {data}/product_details.parquet --output {tmp_path}"
+    assert run(f"load {data}/feed_deliveries.parquet --feed web={data}/retail_data1.parquet {shared}") == 0
+    assert run(f"catalog {data}/product_updates.parquet --load-id monday {shared}") == 0
+    assert "restated sales: 1" in capsys.readouterr().out
+
+    assert run(f"validate sales_ledger --output {tmp_path}") == 0
+    assert "total_revenue: 14.0" in capsys.readouterr().out
+    assert run(f"show daily_revenue --output {tmp_path}") == run(f"show product_catalog --output {tmp_path}") == 0
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|2024-03-01|online|14.00|2|2.0|" in shown and "|104|Pen|Stationery|4.0|" in shown
+
+
+def test_the_monitor_catches_up_and_ends(data, tmp_path, capsys):
+    assert run(f"monitor {data}/feed_deliveries.parquet --output {tmp_path}") == 0
+    assert run(f"show delivery_quality --output {tmp_path}") == 0
+    assert "|shop|2025-01-01|1|0|0|0|1|1|" in capsys.readouterr().out.replace(" ", "")
+
 
 def test_stream_catches_up_and_ends(data, tmp_path, capsys):
     catalog = f"--catalog {data}/product_details.parquet"
@@ -59,6 +85,25 @@ def test_queries_are_listed_and_run_by_name(data, capsys):
     assert "Delhi" in capsys.readouterr().out
 
 
+def test_lists_are_exported_to_csv_as_json(data, tmp_path):
+    assert run(f"query validate_published_fact --data {data} --save {tmp_path}/report --save-format csv") == 0
+    [exported] = tmp_path.glob("report/*.csv")
+    assert ',"[""Delhi""]",' in exported.read_text()
+
+
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        ("validate", "No table has been published"),
+        ("refresh --catalog c --feed web=a --feed web=b", "a name of its own"),
+        ("refresh --catalog {data}/product_details.parquet --feed web={data}/city_regions.parquet", "lacks"),
+    ],
+)
+def test_a_job_that_cannot_run_says_why(data, tmp_path, capsys, command, message):
+    assert run(f"{command.format(data=data)} --output {tmp_path}") == 1
+    assert message in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(
     "command",
     ["query nothing --data d", "query top_products --data d --output o", "refresh --feed web --catalog c --output o"],

@@ -94,13 +94,12 @@ def test_an_unusable_date_format_is_refused(spark, date_format):
 
 
 def test_calendar_labels(spark):
-    parts = (dates.year_month, dates.calendar_year, dates.calendar_month, dates.month_name, dates.quarter_label)
     cases = {
         datetime(2024, 3, 31, 23, 59): ("2024-03", 2024, 3, "Mar", "Q1"),
         datetime(1000, 10, 1): ("1000-10", 1000, 10, "Oct", "Q4"),
         None: (None,) * 5,
     }
-    check(spark, F.struct(*[part("value") for part in parts]), cases, "timestamp_ntz")
+    check(spark, F.struct(*dates.calendar_columns("value").values()), cases, "timestamp_ntz")
 
 
 def test_month_numbers_count_across_years(spark):
@@ -115,7 +114,7 @@ def test_rounding_agrees_with_numpy(spark):
 
 
 def test_a_share_of_nothing_is_null(spark):
-    check(spark, percent("1", "value", places=2), {3: 33.33, 0: None, None: None}, "int")
+    check(spark, percent(F.lit(1), "value", places=2), {3: 33.33, 0: None, None: None}, "int")
 
 
 def test_non_finite_numbers_become_null(spark):

@@ -43,7 +43,7 @@ def test_lookup_spreads_a_key_with_a_third_of_the_rows(large_scale, hot_key):
 def test_lookup_leaves_a_small_table_to_spark(spark):
     rows = spark.range(10**9).selectExpr("id", "id % 10 AS key")
     plan = physical_plan(lookup(rows, spark.range(10).selectExpr("id AS key", "id AS value"), "key", spread_by="id"))
-    assert "BroadcastHashJoin" in plan and "_lane" not in plan
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
 def test_lookup_never_broadcasts_a_large_table(spark):

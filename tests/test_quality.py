@@ -16,7 +16,7 @@ from tillroll.quality.products import cluster_product_names
 from tillroll.quality.sketches import frequent_keys
 from tillroll.queries import audits, dashboard
 from tillroll.queries.shared_sql import REVENUE, titled
-from tillroll.reports.customer_counts import approx_customer_counts, customer_sketches
+from tillroll.reports.customers import approx_customer_counts, customer_sketches
 
 
 @pytest.fixture(scope="module")

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from tests.builders import product, sale, table
 from tests.compare import assert_same_rows
 from tillroll import schemas
-from tillroll.plans import raw_copies, refresh
+from tillroll.plans import raw_copies, refresh, reporting
 from tillroll.quality.validation import ValidationError
 from tillroll.queries import audits, publishing
 from tillroll.sources.tables import StoredTable, reload_table
 
-TABLES = [refresh.PRODUCT_TABLE, refresh.FACT_TABLE, *refresh.SUMMARIES]
+TABLES = [refresh.PRODUCT_TABLE, refresh.FACT_TABLE, *reporting.SUMMARIES]
 
 
 def write_csv(path, rows, header=str) -> str:
@@ -53,7 +53,7 @@ def published(spark, output_dir) -> dict:
 
 def test_ten_tables_are_published_and_agree_on_revenue(first_run):
     assert list(first_run.tables) == TABLES
-    assert [row.revenue for row in refresh.measure_tables(first_run.tables).collect()] == [None] + [22.5] * 9
+    assert [row.revenue for row in reporting.measure_tables(first_run.tables).collect()] == [None] + [22.5] * 9
     fact = first_run.tables[refresh.FACT_TABLE]
     assert fact.columns == schemas.FACT.names
     assert sorted(fact.select("transaction_id", "source", "customer_name", "revenue").collect()) == [
@@ -105,7 +105,7 @@ def test_a_fact_that_fails_validation_is_not_published(spark, run, first_run, ou
 
 def test_reports_are_rebuilt_without_the_feeds(spark, first_run, output_dir):
     rebuilt = publishing.rebuild_reports(spark, "/no/such/folder", output_dir)
-    assert_same_rows(rebuilt.collect(), refresh.stack_summaries(first_run.tables).collect())
+    assert_same_rows(rebuilt.collect(), reporting.stack_summaries(first_run.tables).collect())
 
 
 def test_a_copy_with_readable_contacts_is_not_published(spark, tmp_path, monkeypatch):

@@ -4,7 +4,7 @@ import pytest
 
 from tests.builders import fact_of, physical_plan, sale
 from tests.compare import assert_same_rows
-from tillroll.plans.refresh import SUMMARIES, build_reports
+from tillroll.plans.reporting import SUMMARIES, build_reports
 from tillroll.reports import periods, products, summaries
 from tillroll.reports.cube import dashboard_cube
 from tillroll.reports.kpis import kpi_values

@@ -3,56 +3,70 @@
 import argparse
 import inspect
 import logging
+import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll import queries, schemas
 from tillroll.functions.dates import DATE_FORMATS
 from tillroll.operators.catalog import current_catalog
 from tillroll.operators.cleaning import CleaningRules
-from tillroll.plans import exports, refresh
-from tillroll.plans.ledger import SalesLedger
-from tillroll.plans.live_summaries import DAILY_REVENUE, WEEKLY_TOP_PRODUCTS
-from tillroll.quality.validation import validate_curated
+from tillroll.plans import exports, refresh, reporting
+from tillroll.plans.catalog_store import CATALOG_TABLE, CatalogStore
+from tillroll.plans.ledger import LEDGER_TABLE, SalesLedger
+from tillroll.plans.live_summaries import DAILY_REVENUE, MARKET_REVENUE, WEEKLY_TOP_PRODUCTS
+from tillroll.quality.validation import ValidationError, validate_curated
 from tillroll.session import build_session
 from tillroll.sources.readers import SOURCE_FORMATS, read_table
 from tillroll.sources.tables import StoredTable, reload_table
+from tillroll.sources.writers import EXPORT_FORMATS, export_table
 from tillroll.streaming import deliveries
 
+# The summaries that every command which changes the ledger keeps current.
+LEDGER_SUMMARIES = (MARKET_REVENUE, DAILY_REVENUE, WEEKLY_TOP_PRODUCTS)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
-    return arguments.run(arguments) or 0
+    try:
+        return arguments.run(arguments) or 0
+    except (ValidationError, ValueError, FileNotFoundError, AnalysisException) as error:
+        print(f"tillroll: {error}", file=sys.stderr)
+        return 1
 
 
 def _refresh(arguments: Namespace) -> None:
     """Audit and curate the feeds, and publish the fact with its summaries."""
     done = refresh.full_refresh(
         build_session(),
-        dict(arguments.feed),
+        _feed_paths(arguments),
         arguments.catalog,
         arguments.output,
         arguments.format,
         rules=_rules(arguments),
         text_ids=arguments.text_ids,
+        options=dict(arguments.option),
     )
-    refresh.measure_tables(done.tables).show(truncate=False)
+    reporting.measure_tables(done.tables).show(truncate=False)
 
 
 def _reports(arguments: Namespace) -> None:
     """Republish the summaries from the published fact."""
-    fact = reload_table(build_session(), arguments.output, refresh.FACT_TABLE)
-    refresh.measure_tables(refresh.publish_reports(fact, arguments.output)).show(truncate=False)
+    published = reporting.publish_reports(_published(arguments, refresh.FACT_TABLE), arguments.output)
+    reporting.measure_tables(published).show(truncate=False)
 
 
 def _validate(arguments: Namespace) -> int:
-    """Check the published fact; the exit status is 1 if it fails."""
-    report = validate_curated(reload_table(build_session(), arguments.output, refresh.FACT_TABLE)).first()
+    """Check a published fact; the exit status is 1 if it fails."""
+    report = validate_curated(_published(arguments, arguments.table)).first()
     for name, value in report.asDict().items():
         print(f"{name}: {value}")
     return 0 if report.passed else 1
@@ -67,21 +81,54 @@ def _exports(arguments: Namespace) -> None:
     published[exports.FILE_REPORT_TABLE].orderBy("unreadable", ascending=False).show(truncate=False)
 
 
+def _load(arguments: Namespace) -> None:
+    """Merge one load of deliveries into the sales ledger, and bring its summaries up to date."""
+    ledger, catalog = _ledger(arguments), _catalog_in_force(arguments)
+    if arguments.feed:
+        feeds = {name: _source(arguments, path, schemas.FEED) for name, path in _feed_paths(arguments).items()}
+        ledger.start(feeds, catalog)
+    merge = ledger.apply_corrections if arguments.corrections else ledger.add_new_sales
+    merge(_source(arguments, arguments.deliveries, schemas.DELIVERIES), catalog, arguments.load_id)
+    for summary in LEDGER_SUMMARIES:
+        summary.refresh(ledger.table)
+
+
+def _catalog(arguments: Namespace) -> None:
+    """Apply one load of the change log to the stored catalog, and restate the ledger's sales that depend on it."""
+    store = CatalogStore(build_session(), arguments.output)
+    store.start(_products(arguments))
+    store.apply_updates(_source(arguments, arguments.updates, schemas.CATALOG_UPDATES), arguments.load_id)
+    ledger = _ledger(arguments)
+    if ledger.table.current():
+        print(f"restated sales: {ledger.restate(store.products()).count()}")
+        for summary in LEDGER_SUMMARIES:
+            summary.refresh(ledger.table)
+
+
 def _stream(arguments: Namespace) -> None:
-    """Curate a folder of deliveries as a stream, keeping daily revenue and weekly best sellers current."""
+    """Curate a folder of deliveries as a stream, keeping the sales ledger and its summaries current."""
+    stream = deliveries.read_deliveries(build_session(), arguments.folder)
+    catalog, ledger = _catalog_in_force(arguments), _ledger(arguments)
+    deliveries.curate_deliveries(stream, catalog, ledger, LEDGER_SUMMARIES, arguments.interval).awaitTermination()
+
+
+def _monitor(arguments: Namespace) -> None:
+    """Watch a folder of deliveries as a stream, counting faulty and late ones per source and day."""
     spark = build_session()
-    deliveries.curate_deliveries(
-        deliveries.read_deliveries(spark, arguments.folder),
-        current_catalog(_products(arguments)),
-        SalesLedger(spark, arguments.output, rules=_rules(arguments)),
-        [DAILY_REVENUE, WEEKLY_TOP_PRODUCTS],
-        arguments.interval,
-    ).awaitTermination()
+    stream = deliveries.read_deliveries(spark, arguments.folder)
+    checked = deliveries.checked_deliveries(spark, arguments.output)
+    deliveries.monitor_deliveries(stream, checked, interval=arguments.interval).awaitTermination()
 
 
 def _show(arguments: Namespace) -> None:
     """Print or export a published table."""
-    _deliver(reload_table(build_session(), arguments.output, arguments.table), arguments)
+    _deliver(_published(arguments, arguments.table), arguments)
+
+
+def _handover(arguments: Namespace) -> None:
+    """Copy the ten tables of a refresh into plain folders, for a dashboard tool to load."""
+    for name in (refresh.PRODUCT_TABLE, refresh.FACT_TABLE, *reporting.SUMMARIES):
+        export_table(_published(arguments, name), f"{arguments.folder}/{name}", arguments.save_format)
 
 
 def _folders(arguments: Namespace) -> None:
@@ -109,42 +156,85 @@ def _query(arguments: Namespace) -> None:
 def _deliver(result: DataFrame, arguments: Namespace) -> None:
     if arguments.save is None:
         result.show(arguments.rows, truncate=60)
-    elif arguments.save_format == "csv":
-        keep_padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-        result.write.csv(arguments.save, header=True, escape='"', **keep_padding)
     else:
-        result.write.save(arguments.save, arguments.save_format)
+        export_table(result, arguments.save, arguments.save_format)
+
+
+def _published(arguments: Namespace, name: str) -> DataFrame:
+    """A table under the output folder, without the bookkeeping that some tables store."""
+    spark = build_session()
+    if name == LEDGER_TABLE:
+        return SalesLedger(spark, arguments.output).sales()
+    if name == CATALOG_TABLE:
+        return CatalogStore(spark, arguments.output).products()
+    table = reload_table(spark, arguments.output, name)
+    if "units_sold" in table.columns:
+        return table.withColumn("units_sold", F.col("units_sold").cast("double"))
+    return table
+
+
+def _source(arguments: Namespace, path: str, schema: StructType) -> DataFrame:
+    return read_table(build_session(), path, schema, arguments.format, dict(arguments.option))
 
 
 def _products(arguments: Namespace) -> DataFrame:
-    return read_table(build_session(), arguments.catalog, schemas.CATALOG, arguments.format)
+    return _source(arguments, arguments.catalog, schemas.CATALOG)
+
+
+def _catalog_in_force(arguments: Namespace) -> DataFrame:
+    """The stored catalog once the ``catalog`` command has made one, and until then the product list."""
+    store = CatalogStore(build_session(), arguments.output)
+    return store.products() if store.table.current() else current_catalog(_products(arguments))
+
+
+def _ledger(arguments: Namespace) -> SalesLedger:
+    return SalesLedger(build_session(), arguments.output, rules=_rules(arguments))
 
 
 def _rules(arguments: Namespace) -> CleaningRules:
     return CleaningRules(date_formats=arguments.date_format or DATE_FORMATS, prefer_catalog=arguments.prefer_catalog)
 
 
-def _named_path(text: str) -> tuple[str, str]:
-    name, _, path = text.partition("=")
-    if not name or not path:
-        raise argparse.ArgumentTypeError(f"expected NAME=PATH, got {text!r}")
-    return name, path
+def _feed_paths(arguments: Namespace) -> dict[str, str]:
+    paths = dict(arguments.feed)
+    if len(paths) < len(arguments.feed):
+        raise ValueError("Each --feed needs a name of its own")
+    return paths
+
+
+def _name_and_value(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if not name or not value:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    return name, value
 
 
 def _parser() -> argparse.ArgumentParser:
+    pairs = {"type": _name_and_value, "action": "append", "default": []}
+
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", required=True, help="the folder of published tables")
 
     curation = argparse.ArgumentParser(add_help=False)
     curation.add_argument("--catalog", required=True, help="the product list")
-    curation.add_argument("--format", choices=SOURCE_FORMATS, default="parquet", help="of the catalog and any --feed")
+    curation.add_argument("--format", choices=SOURCE_FORMATS, default="parquet", help="of the tables to read")
+    curation.add_argument("--option", **pairs, metavar="NAME=VALUE", help="for Spark's reader, such as 'sep=;'")
     curation.add_argument("--date-format", action="append", help="an accepted date form such as d/M/yyyy; repeatable")
     curation.add_argument("--prefer-catalog", action="store_true", help="let catalog names overrule those on sales")
 
-    result = argparse.ArgumentParser(add_help=False)
+    one_load = argparse.ArgumentParser(add_help=False)
+    one_load.add_argument("--load-id", help="a name for this load; a load of that name that is done is skipped")
+
+    inbox = argparse.ArgumentParser(add_help=False)
+    inbox.add_argument("folder", help="where Parquet files of deliveries arrive")
+    inbox.add_argument("--interval", help="such as '1 minute'; without it the job ends once it has caught up")
+
+    saved = argparse.ArgumentParser(add_help=False)
+    saved.add_argument("--save-format", choices=EXPORT_FORMATS, default="parquet")
+
+    result = argparse.ArgumentParser(add_help=False, parents=[saved])
     result.add_argument("--rows", type=int, default=20, help="how many rows to print")
     result.add_argument("--save", help="write the whole result to this new folder instead of printing it")
-    result.add_argument("--save-format", choices=("parquet", "csv", "json"), default="parquet")
 
     parser = argparse.ArgumentParser(prog="tillroll", description="Curate retail sales feeds and report on them.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -155,16 +245,21 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     full = command("refresh", _refresh, curation, output)
-    full.add_argument(
-        "--feed", type=_named_path, action="append", required=True, metavar="NAME=PATH", help="repeatable; first wins"
-    )
+    full.add_argument("--feed", **pairs, required=True, metavar="NAME=PATH", help="repeatable; the first wins")
     full.add_argument("--text-ids", action="store_true", help="identifiers are codes, not numbers")
     command("reports", _reports, output)
-    command("validate", _validate, output)
-    command("exports", _exports, curation, output).add_argument("folder")
-    stream = command("stream", _stream, curation, output)
-    stream.add_argument("folder")
-    stream.add_argument("--interval", help="such as '1 minute'; without it the job ends once it has caught up")
+    command("validate", _validate, output).add_argument("table", nargs="?", default=refresh.FACT_TABLE)
+    command("handover", _handover, output, saved).add_argument("folder", help="a new folder for the copies")
+    command("exports", _exports, curation, output).add_argument("folder", help="where the CSV files lie")
+
+    load = command("load", _load, curation, output, one_load)
+    load.add_argument("deliveries", help="the load's file or folder")
+    load.add_argument("--feed", **pairs, metavar="NAME=PATH", help="an extract that a new ledger starts from")
+    load.add_argument("--corrections", action="store_true", help="let a sale's latest version hold, not its first")
+    command("catalog", _catalog, curation, output, one_load).add_argument("updates", help="the load's file or folder")
+    command("stream", _stream, curation, output, inbox)
+    command("monitor", _monitor, output, inbox)
+
     command("show", _show, output, result).add_argument("table")
     folders = command("folders", _folders, output)
     folders.add_argument("table")

@@ -1,6 +1,4 @@
-"""Scalar rules, written with Spark's built-in functions so that no row leaves the JVM.
+"""Rules for single values, written with Spark's built-in functions so that no row leaves the JVM.
 
-Each function takes a column name or SQL expression and returns a ``Column``. A rule is stated as one SQL
-expression because every ``Column`` operator is a call into the JVM, and a plan holds hundreds of them.
-Functions ending in ``_sql`` return the expression's text, for use inside other rules.
+Like those of ``pyspark.sql.functions``, each takes columns or their names and returns a ``Column``.
 """

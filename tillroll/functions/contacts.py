@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import SPACE, trim_sql
+from tillroll.functions.columns import ColumnOrName, as_column
+from tillroll.functions.text import SPACE, trim
 
 # What is published in place of a contact. They are constants, so they reveal neither presence nor length.
 EMAIL_MASK = "****@****.***"
@@ -14,14 +15,17 @@ _DELIMITERS = f"{SPACE}<>(),;"
 EMAIL_IN_TEXT = f"(?<![^{_DELIMITERS}])[^@{_DELIMITERS}]*+@[^{_DELIMITERS}]*+"
 PHONE_IN_TEXT = "[0-9](?:[ -]?+[0-9]){9,}+"
 
+_ADDRESS = rf"^{SPACE}*+[^@{SPACE}]++@[^@{SPACE}]++{SPACE}*+\z"
+_ONE_DIGIT_REPEATED = r"^(.)\1*+\z"
 
-def usable_email(text: str) -> Column:
+
+def usable_email(text: ColumnOrName) -> Column:
     """The trimmed, lower-cased address; null unless it is two parts without white space around one @."""
-    address = rf"^{SPACE}*+[^@{SPACE}]++@[^@{SPACE}]++{SPACE}*+\z"
-    return F.expr(f"IF({text} RLIKE r'{address}', lower({trim_sql(text)}), NULL)")
+    text = as_column(text)
+    return F.when(text.rlike(_ADDRESS), F.lower(trim(text)))
 
 
-def usable_phone(text: str) -> Column:
+def usable_phone(text: ColumnOrName) -> Column:
     """The number's digits; null if there are fewer than ten, or one digit repeated as a placeholder."""
-    digits = f"regexp_replace({text}, '[^0-9]+', '')"
-    return F.expr(rf"IF({digits} RLIKE r'^(?!(.)\1*+\z).{{10}}', {digits}, NULL)")
+    digits = F.regexp_replace(text, "[^0-9]+", "")
+    return F.when((F.length(digits) >= 10) & ~digits.rlike(_ONE_DIGIT_REPEATED), digits)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.binding import with_value_sql
+from tillroll.functions.columns import ColumnOrName, as_column
 from tillroll.functions.text import SPACE
 
 # The accepted forms, in the order they are tried. Day comes first; month-first is the last resort.
@@ -27,74 +27,72 @@ _FIELDS = {
     "m": "[0-5]?[0-9]",
     "s": "[0-5]?[0-9]",
 }
-_MONTH_NAME_ARRAY = f"array{MONTH_NAMES}"
 
 
-def parse_date(text: str, formats: Sequence[str] = DATE_FORMATS) -> Column:
+def parse_date(text: ColumnOrName, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """The ``timestamp_ntz`` given by the first format that matches the whole text and is a real date.
 
     White space around the text is ignored, and anything else gives null. A format is made of the fields
     ``yyyy``, ``MMM``, ``M``, ``d``, ``H``, ``m`` and ``s`` and literal separators. Text is checked for its
     shape and rewritten to ISO order, because ``try_to_timestamp`` pays for an exception on every miss.
     """
-    return F.expr(with_value_sql(text, f"coalesce({', '.join(map(_parse_sql, formats))})"))
+    text = as_column(text)
+    return F.coalesce(*[_in_iso_order(text, date_format).try_cast("timestamp_ntz") for date_format in formats])
 
 
-def _parse_sql(date_format: str) -> str:
+def _in_iso_order(text: Column, date_format: str) -> Column:
+    """The text as ``year-month-day hour:minute:second``; null unless it has the format's shape."""
+    shape, group = _shape_of(date_format)
+    year, day = group["yyyy"], group["d"]
+    time = ":".join(group.get(field, "0") for field in "Hms")
+    if "M" in group:
+        iso_order = F.lit(f"{year}-{group['M']}-{day} {time}")
+    else:
+        month = F.find_in_set(F.initcap(F.regexp_replace(text, shape, group["MMM"])), F.lit(",".join(MONTH_NAMES)))
+        iso_order = F.concat(F.lit(f"{year}-"), month, F.lit(f"-{day} {time}"))
+    return F.when(text.rlike(shape), F.regexp_replace(text, shape, iso_order))
+
+
+def _shape_of(date_format: str) -> tuple[str, dict[str, str]]:
+    """A regular expression for the format, and for each field the group that captures it, such as ``$2``."""
     pieces = re.split(f"({'|'.join(_FIELDS)})", date_format)
     fields = pieces[1::2]
     group = {field: f"${number}" for number, field in enumerate(fields, start=1)}
     if len(group) < len(fields) or not ("yyyy" in group and "d" in group and {"M", "MMM"} & set(group)):
         raise ValueError(f"Date format {date_format!r} needs yyyy, M or MMM, and d, and no field twice")
+    body = "".join(f"({_FIELDS[piece]})" if piece in group else re.escape(piece) for piece in pieces)
+    return rf"^{SPACE}*+{body}{SPACE}*+\z", group
 
-    body = "".join(
-        f"({_FIELDS[piece]})" if piece in group else re.escape(piece).replace("'", r"\x27") for piece in pieces
-    )
-    shape = rf"r'^{SPACE}*+{body}{SPACE}*+\z'"
-    if "MMM" in group:
-        month = f"array_position({_MONTH_NAME_ARRAY}, initcap(regexp_replace(value, {shape}, '{group['MMM']}')))"
-    else:
-        month = f"'{group['M']}'"
-    time = ":".join(group.get(field, "0") for field in "Hms")
-    iso_order = f"concat('{group['yyyy']}-', {month}, '-{group['d']} {time}')"
-    return f"try_cast(IF(value RLIKE {shape}, regexp_replace(value, {shape}, {iso_order}), NULL) AS TIMESTAMP_NTZ)"
-
-
-def calendar_day(timestamp: str) -> Column:
-    """The date, without the time of day."""
-    return F.expr(f"date({timestamp})")
 
-
-def year_month(timestamp: str) -> Column:
+def year_month(timestamp: ColumnOrName) -> Column:
     """A label such as ``2024-03``, which sorts in time order."""
-    return F.expr(f"substring_index(string(date({timestamp})), '-', 2)")
-
-
-def calendar_year(timestamp: str) -> Column:
-    """The year as a number."""
-    return F.expr(f"year({timestamp})")
-
+    return F.substring_index(F.to_date(timestamp).cast("string"), "-", 2)
 
-def calendar_month(timestamp: str) -> Column:
-    """The month as a number from 1 to 12."""
-    return F.expr(f"month({timestamp})")
 
-
-def month_name(timestamp: str) -> Column:
-    """``Jan`` to ``Dec``."""
-    return F.expr(f"monthname({timestamp})")
+def quarter_label(timestamp: ColumnOrName) -> Column:
+    """``Q1`` to ``Q4`` of the calendar year."""
+    return F.concat(F.lit("Q"), F.quarter(timestamp))
 
 
-def quarter_label(timestamp: str) -> Column:
-    """``Q1`` to ``Q4`` of the calendar year."""
-    return F.expr(f"concat('Q', quarter({timestamp}))")
+def calendar_columns(timestamp: ColumnOrName) -> dict[str, Column]:
+    """The fact's calendar columns by name, such as ``2024-03``, 2024, 3, ``Mar`` and ``Q1``."""
+    timestamp = as_column(timestamp)
+    return {
+        "year_month": year_month(timestamp),
+        "year": F.year(timestamp),
+        "month": F.month(timestamp),
+        "month_name": F.monthname(timestamp),
+        "quarter": quarter_label(timestamp),
+    }
 
 
-def month_number(label: str) -> Column:
+def month_number(label: ColumnOrName) -> Column:
     """Months since January of year 0 for a label such as ``2024-03``, so that months can be subtracted."""
-    return F.expr(f"int(left({label}, 4)) * 12 + int(right({label}, 2)) - 1")
+    year, month = F.substring_index(label, "-", 1), F.substring_index(label, "-", -1)
+    return year.cast("int") * 12 + month.cast("int") - 1
 
 
-def month_label(number: str) -> Column:
+def month_label(number: ColumnOrName) -> Column:
     """The inverse of `month_number`."""
-    return F.expr(f"format_string('%04d-%02d', ({number}) DIV 12, ({number}) % 12 + 1)")
+    number = as_column(number)
+    return F.format_string("%04d-%02d", F.floor(number / 12), number % 12 + 1)

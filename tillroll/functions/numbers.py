@@ -1,62 +1,70 @@
 """Reading numbers, rounding, and money."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.binding import with_value_sql
-from tillroll.functions.text import trim_sql
+from tillroll.functions.columns import ColumnOrName, as_column
+from tillroll.functions.text import SPACE, trim
+
+_WHOLE_NUMBER = "[+-]?[0-9]++"
+_DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
-# Sums of money are decimals, so they are exact and do not depend on how rows are partitioned.
-MONEY = "DECIMAL(38, 2)"
 
-_WHOLE_NUMBER = r"^[+-]?[0-9]++\z"
-_DECIMAL_NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+def finite(number: ColumnOrName) -> Column:
+    """Null in place of NaN and infinity, which Spark would otherwise rank above every number."""
+    number = as_column(number)
+    return F.when(F.abs(number) < math.inf, number)
 
 
-def _finite_sql(number: str) -> str:
-    return f"IF(abs({number}) < double('inf'), {number}, NULL)"
+def parse_id(text: ColumnOrName) -> Column:
+    """Digits with an optional sign as a ``bigint``. Anything else, such as ``8.00E+09``, gives null."""
+    return _if_shaped(text, _WHOLE_NUMBER).try_cast("bigint")
 
 
-def _cast_sql(text: str, shape: str, data_type: str) -> str:
-    return with_value_sql(trim_sql(text), f"IF(value RLIKE r'{shape}', try_cast(value AS {data_type}), NULL)")
+def parse_number(text: ColumnOrName) -> Column:
+    """A finite decimal number, exponent allowed. Anything else, such as ``10%`` or ``2d``, gives null."""
+    return finite(_if_shaped(text, _DECIMAL_NUMBER).try_cast("double"))
 
 
-def finite(number: str) -> Column:
-    """Null in place of NaN and infinity, which Spark would otherwise rank above every number."""
-    return F.expr(_finite_sql(number))
+def _if_shaped(text: ColumnOrName, shape: str) -> Column:
+    text = as_column(text)
+    return F.when(text.rlike(rf"^{SPACE}*+{shape}{SPACE}*+\z"), trim(text))
 
 
-def parse_id(text: str) -> Column:
-    """Digits with an optional sign as a ``bigint``. Anything else, such as ``8.00E+09``, gives null."""
-    return F.expr(_cast_sql(text, _WHOLE_NUMBER, "BIGINT"))
+def exact(number: ColumnOrName, places: int = 2) -> Column:
+    """The number as a decimal, whose sums are exact and do not depend on how rows are partitioned."""
+    return as_column(number).cast(f"decimal(38, {places})")
 
 
-def parse_number(text: str) -> Column:
-    """A finite decimal number, exponent allowed. Anything else, such as ``10%`` or ``2d``, gives null."""
-    return F.expr(with_value_sql(_cast_sql(text, _DECIMAL_NUMBER, "DOUBLE"), _finite_sql("value")))
+def total(number: ColumnOrName) -> Column:
+    """The aggregate ``sum``, but 0 rather than null without values."""
+    return F.coalesce(F.sum(number), F.lit(0))
 
 
-def rounded(number: str, places: int | None = 2) -> Column:
+def rounded(number: ColumnOrName, places: int | None = 2) -> Column:
     """Scale up, take the nearest whole number (halves to even) and scale down, all in doubles.
 
     This is how NumPy and pandas do it. Spark's ``round`` and ``bround`` work on the decimal digits instead
     and differ by a cent on about one sale in a hundred. With ``places=None`` the number is left as it is.
     """
-    if places is None:
-        return F.expr(number)
-    return F.expr(f"rint(double({number}) * {10**places}) / {10**places}")
+    number = as_column(number).cast("double")
+    return number if places is None else F.rint(number * 10**places) / 10**places
 
 
-def ratio(part: str, whole: str, places: int | None = None) -> Column:
+def ratio(part: ColumnOrName, whole: ColumnOrName, places: int | None = None) -> Column:
     """``part / whole`` as a double; null if the whole is 0."""
-    return rounded(f"try_divide(double({part}), double({whole}))", places)
+    return rounded(F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double")), places)
 
 
-def percent(part: str, whole: str, places: int | None = None) -> Column:
+def percent(part: ColumnOrName, whole: ColumnOrName, places: int | None = None) -> Column:
     """``part / whole * 100`` as a double; null if the whole is 0."""
-    return rounded(f"try_divide(double({part}), double({whole})) * 100", places)
+    return rounded(ratio(part, whole) * 100, places)
 
 
-def line_revenue(price: str = "price", quantity: str = "quantity", discount: str = "discount") -> Column:
+def line_revenue(
+    price: ColumnOrName = "price", quantity: ColumnOrName = "quantity", discount: ColumnOrName = "discount"
+) -> Column:
     """What one sale earned after its discount, to the cent; null without a price."""
-    return rounded(f"{price} * {quantity} * (1 - {discount})")
+    return rounded(as_column(price) * as_column(quantity) * (1 - as_column(discount)))

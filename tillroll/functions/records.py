@@ -3,18 +3,23 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import ColumnOrName, as_column
+
 # A field of RFC 4180: quoted, with inner quotes doubled, or free of quotes and commas.
 _FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 
 
-def split_record(line: str) -> Column:
+def split_record(line: ColumnOrName) -> Column:
     """The line's fields, unquoted; null if the line is no valid record.
 
     ``from_csv`` does not serve here: it needs one schema for all files and repairs broken quoting silently.
     """
-    written = f"regexp_extract_all(concat({line}, ','), r'({_FIELD}),', 1)"
-    unquoted = """IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    return F.expr(rf"""
-        CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
-             WHEN {line} RLIKE r'^{_FIELD}(?:,{_FIELD})*+\z' THEN transform({written}, field -> {unquoted})
-        END""")
+    line = as_column(line)
+    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), F.transform(written, _unquoted))
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.substr(field, F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)

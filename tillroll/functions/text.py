@@ -3,50 +3,54 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.binding import with_value_sql
+from tillroll.functions.columns import ColumnOrName, as_column
 
 # The code points with Unicode's White_Space property, and the regular expression class for them.
 _SPACES = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 WHITE_SPACE = "".join(map(chr, _SPACES))
 SPACE = r"\p{IsWhite_Space}"
 
-_CASED = r"\p{LC}"
-_IN_TITLE_CASE = r"^[A-Z][a-z]*(?:[ -@]+[A-Z][a-z]*)*+[!-@]*\z"  # From ! to @ lie only digits and punctuation.
-_PLAIN_WORDS = r"^ *+[A-Za-z ]+[0-9]*\z"
-_WHITE_SPACE_ESCAPED = "".join(f"\\u{code_point:04x}" for code_point in _SPACES)
+BYTE_ORDER_MARK = chr(0xFEFF)
 
+# Unpadded ASCII text in title case. From ! to @ lie only digits and punctuation.
+_IN_TITLE_CASE = r"^[A-Z][a-z]*+(?:[ -@]++[A-Z][a-z]*+)*+[!-@]*+\z"
+_CASED_OR_UNCASED_RUN = r"\p{LC}++|\P{LC}++"
+_WORD = r"[\p{L}\p{M}\p{N}]+"
 
-def trim_sql(text: str) -> str:
+
+def trim(text: ColumnOrName) -> Column:
     """Strip Unicode white space from both ends; Spark's own ``trim`` strips only plain spaces."""
-    return f"btrim({text}, '{_WHITE_SPACE_ESCAPED}')"
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def is_blank_sql(text: str) -> str:
-    """Whether the text is empty or all white space."""
-    return rf"({text} RLIKE r'^{SPACE}*+\z')"
+def is_blank(text: ColumnOrName) -> Column:
+    """Whether the text is null, empty or all white space."""
+    text = as_column(text)
+    return text.isNull() | text.rlike(rf"^{SPACE}*+\z")
 
 
-def title_case(text: str) -> Column:
+def title_case(text: ColumnOrName) -> Column:
     """Trim, then capitalise each letter that does not follow another letter: ``T-Shirt``, ``4K Tv``.
 
-    Blank text gives null. Most values are in order already, and most others are plain words that ``initcap``
-    gets right. It starts words only after a space, so for the rest a space is put before each word and taken
-    out again afterwards.
+    Blank text gives null. Most values are in order already, and ``initcap`` gets most others right. It starts
+    words only after a space, so the rest take the slower way of being capitalised run by run.
     """
-    spaced = f"regexp_replace({trim_sql('value')}, r'[^{_CASED}](?={_CASED})', '$0 ')"
-    rule = f"""
-        CASE WHEN value RLIKE r'{_IN_TITLE_CASE}' THEN value
-             WHEN value RLIKE r'{_PLAIN_WORDS}' THEN initcap(trim(value))
-             WHEN NOT {is_blank_sql("value")} THEN regexp_replace(initcap({spaced}), r' (?={_CASED})', '')
-        END"""
-    return F.expr(with_value_sql(text, rule))
-
-
-def lower_case(text: str) -> Column:
+    text = as_column(text)
+    by_word = F.initcap(F.trim(text))
+    runs = F.regexp_extract_all(trim(text), F.lit(_CASED_OR_UNCASED_RUN), 0)
+    by_run = F.array_join(F.transform(runs, F.initcap), "")
+    return (
+        F.when(text.rlike(_IN_TITLE_CASE), text)
+        .when(by_word.rlike(_IN_TITLE_CASE), by_word)
+        .when(~is_blank(text), by_run)
+    )
+
+
+def lower_case(text: ColumnOrName) -> Column:
     """Trim and lower-case. Blank text gives null."""
-    return F.expr(f"lower(nullif({trim_sql(text)}, ''))")
+    return F.lower(F.nullif(trim(text), F.lit("")))
 
 
-def words(text: str) -> Column:
+def words(text: ColumnOrName) -> Column:
     """The distinct lower-case words of a text, a word being a run of letters and digits."""
-    return F.expr(rf"array_distinct(regexp_extract_all(lower({text}), r'[\p{{L}}\p{{M}}\p{{N}}]+', 0))")
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0))

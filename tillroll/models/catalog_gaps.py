@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import words
@@ -16,7 +16,7 @@ from tillroll.operators.feeds import stack
 from tillroll.operators.lookup import lookup
 from tillroll.sources.scratch import materialize
 
-HOLDOUT = "product_id % 5 = 0"
+HOLDOUT_DIVISOR = 5
 
 # The price model has a weight for each of the most frequent words. This bounds the model, not the data.
 PRICE_VOCABULARY = 50_000
@@ -25,6 +25,9 @@ RIDGE_PENALTY = 0.1
 # Up to this many words, solving the normal equations in one pass is cheaper than iterating.
 ONE_PASS_WORDS = 1000
 
+# Takes the training examples and the rows to answer, and adds the answer to the latter.
+Model = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def predict_missing_category(fact: DataFrame, catalog: DataFrame) -> DataFrame:
     """A ``predicted_category`` for held-out catalog entries and for sold products without a category."""
@@ -36,17 +39,6 @@ def estimate_missing_price(fact: DataFrame, catalog: DataFrame) -> DataFrame:
     return _propose(fact, catalog.where("price > 0"), "price", regress_price)
 
 
-def _propose(
-    fact: DataFrame, known: DataFrame, target: str, model: Callable[[DataFrame, DataFrame], DataFrame]
-) -> DataFrame:
-    product = ("product_id", "product_name")
-    examples = known.selectExpr(f"IF({HOLDOUT}, 'holdout', 'training') AS kind", *product, target)
-    gaps = fact.where(f"{target} IS NULL").selectExpr("'missing' AS kind", *product).distinct()
-    cases = materialize(stack([examples, gaps]).where("product_name IS NOT NULL"))
-    questions = cases.where("kind <> 'training'").withColumnRenamed(target, f"known_{target}")
-    return model(cases.where("kind = 'training'"), questions)
-
-
 def vote_on_category(examples: DataFrame, questions: DataFrame) -> DataFrame:
     """Add to distinct rows with a ``product_id`` and ``product_name`` the category that the name's words elect.
 
@@ -55,22 +47,20 @@ def vote_on_category(examples: DataFrame, questions: DataFrame) -> DataFrame:
     word, which votes for the commonest category. Weights are whole numbers, so that runs repeat exactly.
     """
     word = F.explode(F.array_append(words("product_name"), "")).alias("word")
+    smoothed_share = F.max("count") / (F.sum("count") + 2)
     ballots = (
         examples.select(word, "category")
         .groupBy("word", "category")
         .count()
         .groupBy("word")
-        .agg(
-            F.expr("min_by(category, struct(-count, category)) AS choice"),
-            F.expr("bigint(1e9 * pow(max(count) / (sum(count) + 2), 2)) AS weight"),
-        )
+        .agg(_winner("category", "count").alias("choice"), (smoothed_share**2 * 1e9).cast("bigint").alias("weight"))
     )
     return (
         lookup(questions.select("*", word), ballots, "word", spread_by="product_id")
         .groupBy(*questions.columns, "choice")
-        .agg(F.expr("coalesce(sum(weight), -1) AS votes"))
+        .agg(F.sum("weight").alias("votes"))
         .groupBy(*questions.columns)
-        .agg(F.expr("min_by(choice, struct(-votes, choice)) AS predicted_category"))
+        .agg(_winner("choice", "votes").alias("predicted_category"))
     )
 
 
@@ -79,10 +69,10 @@ def regress_price(examples: DataFrame, questions: DataFrame) -> DataFrame:
 
     Brand, grade and kind each act as a factor on the price. Estimates stay within the range of known prices.
     """
-    labelled = examples.select(words("product_name").alias("words"), F.expr("ln(price) AS label"))
-    size, lowest, mean, highest = labelled.selectExpr("count(*)", "min(label)", "avg(label)", "max(label)").first()
-    counts = labelled.selectExpr("explode(words) AS word").groupBy("word").count().where("count > 1")
-    vocabulary = [row.word for row in counts.orderBy(F.desc("count"), "word").limit(PRICE_VOCABULARY).collect()]
+    labelled = examples.select(words("product_name").alias("words"), F.ln("price").alias("label"))
+    size, lowest, mean, highest = labelled.agg(F.count("*"), F.min("label"), F.avg("label"), F.max("label")).first()
+    counts = labelled.select(F.explode("words").alias("word")).groupBy("word").count().where("count > 1")
+    vocabulary = [row.word for row in counts.orderBy(F.desc("count"), "word").take(PRICE_VOCABULARY)]
     if not vocabulary or lowest == highest:
         return questions.withColumn("estimated_price", F.exp(F.lit(mean).cast("double")))
 
@@ -97,3 +87,18 @@ def regress_price(examples: DataFrame, questions: DataFrame) -> DataFrame:
     scored = fitted.transform(vectorizer.transform(questions.withColumn("words", words("product_name"))))
     log_price = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
     return scored.select(*questions.columns, F.exp(log_price).alias("estimated_price"))
+
+
+def _propose(fact: DataFrame, known: DataFrame, target: str, model: Model) -> DataFrame:
+    product = ("product_id", "product_name")
+    kind = F.when(F.col("product_id") % HOLDOUT_DIVISOR == 0, "holdout").otherwise("training")
+    examples = known.select(kind.alias("kind"), *product, target)
+    gaps = fact.where(F.isnull(target)).select(F.lit("missing").alias("kind"), *product).distinct()
+    cases = materialize(stack([examples, gaps])).where("product_name IS NOT NULL")
+    questions = cases.where("kind <> 'training'").withColumnRenamed(target, f"known_{target}")
+    return model(cases.where("kind = 'training'"), questions)
+
+
+def _winner(candidate: str, votes: str) -> Column:
+    """The aggregate that picks the non-null candidate with most votes; ties go to the smallest."""
+    return F.min_by(candidate, F.when(F.isnotnull(candidate), F.struct(-F.col(votes), candidate)))

@@ -9,14 +9,15 @@ def discount_response(fact: DataFrame) -> DataFrame:
 
     Only discounts from 0 up to but excluding 1 take part. With one distinct discount there is no line.
     """
-    varies = "min(discount) < max(discount)"
+    log_quantity = F.ln("quantity")
+    discount_varies = F.min("discount") < F.max("discount")
     return (
         fact.where("discount >= 0 AND discount < 1")
         .groupBy("category")
         .agg(
-            F.expr("count(*) AS orders"),
-            F.expr("avg(discount) AS average_discount"),
-            F.expr(f"IF({varies}, regr_slope(ln(quantity), discount), NULL) AS slope"),
-            F.expr(f"IF({varies}, regr_intercept(ln(quantity), discount), NULL) AS intercept"),
+            F.count("*").alias("orders"),
+            F.avg("discount").alias("average_discount"),
+            F.when(discount_varies, F.regr_slope(log_quantity, "discount")).alias("slope"),
+            F.when(discount_varies, F.regr_intercept(log_quantity, "discount")).alias("intercept"),
         )
     )

@@ -1,11 +1,17 @@
-"""Forecasting each category's monthly revenue from its seasons and its growth."""
+"""Forecasting each category's monthly revenue from its seasons and its growth.
 
-from collections.abc import Mapping
+Months are counted as by `month_number`. Which months a prediction draws on is decided once, from a few dozen
+monthly totals of the whole business. The prediction itself is then an aggregate over each category's months.
+"""
 
-from pyspark.sql import DataFrame, Row
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import as_rows
 from tillroll.functions.dates import month_label, month_number
+from tillroll.functions.numbers import total
 from tillroll.reports.totals import totals
 from tillroll.sources.scratch import materialize
 
@@ -15,6 +21,9 @@ YEARS_BACK = 3
 # Growth compares this many latest months with the same months of those years.
 GROWTH_MONTHS = 6
 
+# A category is not believed to grow more than this many times as fast as the whole business.
+GROWTH_LIMIT = 3
+
 # A month with fewer orders than this share of a busy month's (the upper quartile) is a gap in the history.
 GAP_SHARE = 0.1
 
@@ -28,53 +37,58 @@ def forecast_category_revenue(sales: DataFrame, horizon: int = 3) -> DataFrame:
     """
     if not 1 <= horizon <= 12:
         raise ValueError("The horizon must be 1 to 12 months")
-    by_month = totals(sales, "category", "year_month").withColumn("month", month_number("year_month"))
-    monthly = materialize(by_month.select("category", "month", "revenue", "orders"))
-    span = 12 * YEARS_BACK + GROWTH_MONTHS + horizon
-    overall = totals(monthly, "month").orderBy(F.desc("month")).limit(span).collect()
+    monthly = materialize(totals(sales, "category", "year_month").withColumn("month", month_number("year_month")))
+    overall = totals(monthly, "month").orderBy(F.desc("month")).take(12 * YEARS_BACK + GROWTH_MONTHS + horizon)
     latest = overall[0].month if overall else 0
 
-    rows = []
+    predictions = []
     for kind, origin in (("backtest", latest - horizon), ("forecast", latest)):
         trading = _trading_months([row for row in overall if row.month <= origin])
-        for month in range(origin + 1, origin + horizon + 1):
-            actual = _revenue_in([month]) if kind == "backtest" else "double(NULL)"
-            rows.append(f"{month}, '{kind}', {actual}, greatest({_prediction(month, origin, trading)}, 0)")
+        predictions += [
+            {
+                "month": month,
+                "kind": kind,
+                "actual_revenue": _revenue_in([month]) if kind == "backtest" else None,
+                "predicted_revenue": F.greatest(_prediction(month, origin, trading), F.lit(0.0)),
+            }
+            for month in range(origin + 1, origin + horizon + 1)
+        ]
     return (
         monthly.where("category IS NOT NULL")
         .groupBy("category")
-        .agg(F.expr(f"stack({len(rows)}, {', '.join(rows)}) AS (month, kind, actual_revenue, predicted_revenue)"))
+        .agg(as_rows(predictions))
         .select("category", month_label("month").alias("year_month"), "kind", "actual_revenue", "predicted_revenue")
     )
 
 
-def _trading_months(known: list[Row]) -> dict[int, float]:
+def _trading_months(known: Sequence[Row]) -> dict[int, float]:
     """All categories' revenue by month, without the gaps."""
     busy = sorted(row.orders for row in known)[len(known) * 3 // 4] if known else 0
     return {row.month: float(row.revenue) for row in known if row.orders >= GAP_SHARE * busy}
 
 
-def _revenue_in(months: list[int]) -> str:
-    return f"double(coalesce(sum(revenue) FILTER (WHERE month IN ({', '.join(map(str, months))})), 0))"
+def _revenue_in(months: Sequence[int]) -> Column:
+    return total(F.when(F.col("month").isin(*months), F.col("revenue"))).cast("double")
 
 
-def _prediction(month: int, origin: int, trading: Mapping[int, float]) -> str:
+def _prediction(month: int, origin: int, trading: Mapping[int, float]) -> Column:
     """An aggregate over one category's months. ``trading`` has all revenue by month, up to the origin."""
     recent = [past for past in range(origin - GROWTH_MONTHS + 1, origin + 1) if past in trading]
     if not recent:
-        return "0D"
-    recent_mean = f"{_revenue_in(recent)} / {len(recent)}"
+        return F.lit(0.0)
+    recent_mean = _revenue_in(recent) / len(recent)
 
     # Growth is measured only on months that can be compared with a year before.
     compared = [past for past in recent if past - 12 in trading]
-    lags = [12 * years for years in range(1, YEARS_BACK + 1)]
-    lags = [lag for lag in lags if all(past - lag in trading for past in (*compared, month))]
+    whole_years = range(12, 12 * YEARS_BACK + 1, 12)
+    lags = [lag for lag in whole_years if all(past - lag in trading for past in (*compared, month))]
     earlier = [past - lag for lag in lags for past in compared]
-    earlier_revenue = sum(trading[past] for past in earlier)
-    if earlier_revenue <= 0:
+    all_earlier = sum(trading[past] for past in earlier)
+    if all_earlier <= 0:
         return recent_mean
 
-    overall_growth = f"{sum(trading[past] for past in compared) / earlier_revenue}D"
-    own_growth = f"least({_revenue_in(compared)} / {_revenue_in(earlier)}, 3 * {overall_growth})"
-    seasonal = f"{_revenue_in([month - lag for lag in lags])} * ({own_growth} + {overall_growth}) / 2"
-    return f"IF({_revenue_in(earlier)} > 0, {seasonal}, {recent_mean})"
+    overall_growth = sum(trading[past] for past in compared) / all_earlier
+    own_earlier = _revenue_in(earlier)
+    own_growth = F.least(_revenue_in(compared) / own_earlier, F.lit(GROWTH_LIMIT * overall_growth))
+    seasonal = _revenue_in([month - lag for lag in lags]) * (own_growth + overall_growth) / 2
+    return F.when(own_earlier > 0, seasonal).otherwise(recent_mean)

@@ -1,46 +1,48 @@
 """Grouping customers by how recently, how often and how much they buy."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.reports.totals import MEASURES
+from tillroll.functions.numbers import exact, total
+from tillroll.reports.totals import present
 from tillroll.sources.scratch import materialize
 
-# Logarithms keep a shared account with a large part of all sales from deciding the scale.
-_COORDINATES = ("ln(1 + recency_days)", "ln(1 + orders)", "ln(1 + greatest(revenue, 0))")
+# Fitting ends once no centre moves by more than this many standard deviations.
+CENTRE_TOLERANCE = 0.02
 
 
 def customer_measures(fact: DataFrame) -> DataFrame:
     """Each customer's orders, revenue, and days from their last sale to the last sale of all."""
-    customers = materialize(
-        fact.groupBy("customer_id").agg(
-            F.expr("unix_date(date(max(transaction_date))) AS last_day"),
-            F.expr("count(*) AS orders"),
-            F.expr(f"double(coalesce(sum({MEASURES['revenue']}), 0)) AS revenue"),
-        )
+    by_customer = fact.groupBy("customer_id").agg(
+        F.unix_date(F.to_date(F.max("transaction_date"))).alias("last_day"),
+        F.count("*").alias("orders"),
+        total(exact("revenue")).alias("revenue"),
     )
-    last_day = customers.selectExpr("coalesce(max(last_day), 0)").first()[0]
-    return customers.selectExpr("customer_id", f"{last_day} - last_day AS recency_days", "orders", "revenue")
+    customers = materialize(present(by_customer))
+    last_day = F.lit(customers.agg(F.max("last_day")).first()[0]).cast("int")
+    return customers.select("customer_id", (last_day - F.col("last_day")).alias("recency_days"), "orders", "revenue")
 
 
 def segment_customers(fact: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
-    """The `customer_measures` with a k-means ``segment``, numbered from the lowest revenue to the highest."""
+    """The `customer_measures` with a k-means ``segment``, numbered from the lowest revenue to the highest.
+
+    Customers are compared by the standardised logarithms of their measures, which keeps a shared account
+    with a large part of all sales from deciding the scale.
+    """
     customers = customer_measures(fact)
-    moments = customers.selectExpr(*[f"struct(avg({axis}), stddev_pop({axis}))" for axis in _COORDINATES]).first()
-    if not any(spread for _, spread in moments):
+    if customers.isEmpty():
         return customers.withColumn("segment", F.lit(0))
 
-    standardised = [
-        f"({axis} - {mean}D) / {spread}D" if spread else "0D" for axis, (mean, spread) in zip(_COORDINATES, moments)
-    ]
-    points = customers.withColumn("features", array_to_vector(F.expr(f"array({', '.join(standardised)})")))
-    fitted = KMeans(k=segments, seed=seed, maxIter=100, tol=0.02).fit(points)
-    centres = sorted(map(list, fitted.clusterCenters()), key=lambda centre: centre[::-1])
-    distances = ", ".join(
-        " + ".join(f"pow({axis} - {position}D, 2)" for axis, position in zip(standardised, centre))
-        for centre in centres
-    )
-    nearest = f"int(array_position(array({distances}), array_min(array({distances})))) - 1"
-    return customers.withColumn("segment", F.expr(nearest))
+    logarithms = F.array(F.log1p("recency_days"), F.log1p("orders"), F.log1p(F.greatest("revenue", F.lit(0.0))))
+    measured = customers.withColumn("logarithms", array_to_vector(logarithms))
+    scaler = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True)
+    points = scaler.fit(measured).transform(measured)
+    # The row solver also copes with fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=CENTRE_TOLERANCE, solver="row").fit(points)
+
+    revenue_first = [tuple(reversed(centre)) for centre in model.clusterCenters()]
+    segment_of_cluster = F.lit([sorted(revenue_first).index(centre) for centre in revenue_first])
+    return model.transform(points).select(*customers.columns, F.get(segment_of_cluster, "prediction").alias("segment"))

@@ -1,8 +1,10 @@
 """The product catalog, and what it adds to sales."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import differs, named
+from tillroll.functions.text import is_blank
 from tillroll.operators.cleaning import standardize_text
 from tillroll.operators.lookup import lookup
 from tillroll.operators.running import as_of_join
@@ -18,57 +20,58 @@ UPDATE_ORDER = ("changed_at", "update_id")
 
 def current_catalog(products: DataFrame) -> DataFrame:
     """One cleaned entry per product id: its last row in the hand-kept list, gaps included."""
-    last_values = [F.expr(f"max_by({name}, row_no) AS {name}") for name in (*PRODUCT_LABELS, "price")]
-    entries = products.where("product_id IS NOT NULL").groupBy("product_id").agg(*last_values)
+    last_values = {name: F.max_by(name, "row_no") for name in (*PRODUCT_LABELS, "price")}
+    entries = products.where("product_id IS NOT NULL").groupBy("product_id").agg(*named(last_values))
     return standardize_text(entries, PRODUCT_LABELS)
 
 
+def needs_catalog() -> Column:
+    """Whether a raw row lacks any of the `CATALOG_VALUES`."""
+    return F.isnull("price") | is_blank("product_name") | is_blank("category")
+
+
 def join_catalog(sales: DataFrame, catalog: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
     """Add ``in_catalog`` and the product's `CATALOG_VALUES` to each sale, from a `current_catalog`.
 
-    This one join serves all later uses of the catalog. ``key_source`` is as for `lookup`.
+    ``key_source`` is as for `lookup`.
     """
-    renamed = [f"{own} AS {listed}" for own, listed in CATALOG_VALUES.items()]
-    entries = catalog.selectExpr("product_id", *renamed, "true AS in_catalog")
+    listed = [F.col(own).alias(name) for own, name in CATALOG_VALUES.items()]
+    entries = catalog.select("product_id", *listed, F.lit(True).alias("in_catalog"))
     joined = lookup(sales, entries, "product_id", spread_by="transaction_id", key_source=key_source)
-    return joined.withColumn("in_catalog", F.expr("in_catalog IS NOT NULL"))
+    return joined.fillna({"in_catalog": False})
 
 
 def fill_price(sales: DataFrame) -> DataFrame:
     """After `join_catalog`, give sales without a price the list price. Zero and negative prices stay."""
-    return sales.withColumn("price", F.expr("coalesce(price, standard_price)"))
+    return sales.withColumn("price", F.coalesce("price", "standard_price"))
 
 
 def enrich_products(sales: DataFrame, prefer_catalog: bool = False) -> DataFrame:
     """After `join_catalog`, fill missing names and categories, or with ``prefer_catalog`` overrule them."""
-    choice = "coalesce({listed}, {own})" if prefer_catalog else "coalesce({own}, {listed})"
-    return sales.withColumns(
-        {own: F.expr(choice.format(own=own, listed=CATALOG_VALUES[own])) for own in PRODUCT_LABELS}
-    )
+
+    def chosen(own: str) -> Column:
+        listed = CATALOG_VALUES[own]
+        return F.coalesce(listed, own) if prefer_catalog else F.coalesce(own, listed)
+
+    return sales.withColumns({name: chosen(name) for name in PRODUCT_LABELS})
 
 
 def conform_products(sales: DataFrame) -> DataFrame:
     """After `join_catalog`, put the catalog's name and category on each sale and flag what that changed."""
-    flagged = sales.selectExpr(
-        "*",
-        "catalog_name IS NOT NULL AND catalog_name IS DISTINCT FROM product_name AS name_changed",
-        "catalog_category IS NOT NULL AND catalog_category IS DISTINCT FROM category AS category_changed",
-    )
-    return enrich_products(flagged, prefer_catalog=True).selectExpr(
-        "transaction_id", "product_id", *PRODUCT_LABELS, "in_catalog", "name_changed", "category_changed"
-    )
+
+    def is_overruled(own: str) -> Column:
+        return F.isnotnull(CATALOG_VALUES[own]) & differs(CATALOG_VALUES[own], own)
+
+    flags = {"name_changed": is_overruled("product_name"), "category_changed": is_overruled("category")}
+    conformed = enrich_products(sales.withColumns(flags), prefer_catalog=True)
+    return conformed.select("transaction_id", "product_id", *PRODUCT_LABELS, "in_catalog", *flags)
 
 
 def attach_standard_price(sales: DataFrame) -> DataFrame:
     """After `join_catalog`, compare the price charged, before discount, with the list price."""
-    return sales.selectExpr(
-        "transaction_id",
-        "product_id",
-        "price",
-        "quantity",
-        "standard_price",
-        "price - standard_price AS price_difference",
-        "(price - standard_price) * quantity AS value_difference",
+    difference = F.col("price") - F.col("standard_price")
+    return sales.select("transaction_id", "product_id", "price", "quantity", "standard_price").withColumns(
+        {"price_difference": difference, "value_difference": difference * F.col("quantity")}
     )
 
 
@@ -78,9 +81,13 @@ def standard_price_as_of_sale(sales: DataFrame, updates: DataFrame) -> DataFrame
     That is the price of the product's latest update up to the sale (none after a deletion), or the catalog's
     price if there was no update yet.
     """
-    prices = updates.selectExpr("product_id", *UPDATE_ORDER, "IF(is_deleted, NULL, price) AS price")
+    prices = updates.select("product_id", *UPDATE_ORDER, F.when(~F.col("is_deleted"), F.col("price")).alias("price"))
     kept = ("transaction_id", "product_id", "transaction_date", "price")
     matched = as_of_join(sales.select(*kept, "standard_price"), prices, "product_id", "transaction_date", UPDATE_ORDER)
-    return matched.selectExpr(
-        *kept, "in_force.update_id", "IF(in_force IS NULL, standard_price, in_force.price) AS standard_price"
-    ).withColumn("price_difference", F.expr("price - standard_price"))
+    list_price = F.when(F.isnull("in_force"), F.col("standard_price")).otherwise(F.col("in_force.price"))
+    return matched.select(
+        *kept,
+        "in_force.update_id",
+        list_price.alias("standard_price"),
+        (F.col("price") - list_price).alias("price_difference"),
+    )

@@ -3,20 +3,21 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.functions import dates
+from tillroll.functions.columns import any_of, first_label
 from tillroll.functions.contacts import EMAIL_MASK, PHONE_MASK
+from tillroll.functions.dates import DATE_FORMATS, calendar_columns, parse_date
 from tillroll.functions.text import lower_case, title_case
 
 # What makes a row unusable, in the order in which it is checked. The date must have been parsed.
 # A missing quantity is no fault, since it is filled.
 FAULTS = {
-    "missing_key": " OR ".join(f"{name} IS NULL" for name in schemas.ID_COLUMNS),
+    "missing_key": "transaction_id IS NULL OR customer_id IS NULL OR product_id IS NULL",
     "invalid_date": "transaction_date IS NULL",
-    "invalid_quantity": "quantity <= 0",
+    "invalid_quantity": "quantity IS NOT NULL AND quantity <= 0",
 }
 
 
@@ -32,7 +33,7 @@ class CleaningRules:
         null_text: A label for missing text. A sale so labelled is not filled from the catalog.
     """
 
-    date_formats: Sequence[str] = dates.DATE_FORMATS
+    date_formats: Sequence[str] = DATE_FORMATS
     default_quantity: float = 1.0
     default_discount: float = 0.0
     prefer_catalog: bool = False
@@ -41,77 +42,78 @@ class CleaningRules:
     def __post_init__(self) -> None:
         if not self.default_quantity > 0:
             raise ValueError("default_quantity must be positive")
+        if isinstance(self.date_formats, str) or not self.date_formats:
+            raise ValueError("date_formats must be a list of at least one format")
 
 
 DEFAULT_RULES = CleaningRules()
 
 
-def parse_dates(rows: DataFrame, formats: Sequence[str] = dates.DATE_FORMATS) -> DataFrame:
+def parse_dates(rows: DataFrame, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Turn the text in ``transaction_date`` into a timestamp, or null if no format fits."""
-    return rows.withColumn("transaction_date", dates.parse_date("transaction_date", formats))
+    return rows.withColumn("transaction_date", parse_date("transaction_date", formats))
 
 
 def add_calendar(rows: DataFrame) -> DataFrame:
     """Derive the calendar columns from the parsed ``transaction_date``."""
-    parts = {
-        "year_month": dates.year_month,
-        "year": dates.calendar_year,
-        "month": dates.calendar_month,
-        "month_name": dates.month_name,
-        "quarter": dates.quarter_label,
-    }
-    return rows.withColumns({name: part("transaction_date") for name, part in parts.items()})
+    return rows.withColumns(calendar_columns("transaction_date"))
+
+
+def has_fault(fault: str) -> Column:
+    """Whether a row has this one of the `FAULTS`; never null."""
+    return F.expr(FAULTS[fault])
 
 
 def label_faults(rows: DataFrame) -> DataFrame:
     """Add ``fault``: the first of `FAULTS` that the row has, or null for a usable row."""
-    cases = " ".join(f"WHEN {condition} THEN '{fault}'" for fault, condition in FAULTS.items())
-    return rows.withColumn("fault", F.expr(f"CASE {cases} END"))
+    return rows.withColumn("fault", first_label({fault: has_fault(fault) for fault in FAULTS}))
 
 
-def drop_faulty(rows: DataFrame, faults: Sequence[str] = tuple(FAULTS)) -> DataFrame:
-    """Drop the rows that have any of the named `FAULTS`."""
-    return rows.where(" AND ".join(f"({FAULTS[fault]}) IS NOT TRUE" for fault in faults))
+def drop_faulty(rows: DataFrame) -> DataFrame:
+    """Drop the rows that have any of the `FAULTS`."""
+    return rows.where(~any_of(has_fault(fault) for fault in FAULTS))
 
 
 def drop_missing_keys(rows: DataFrame) -> DataFrame:
     """Drop rows without a transaction, customer or product id."""
-    return drop_faulty(rows, ["missing_key"])
+    return rows.where(~has_fault("missing_key"))
 
 
 def drop_invalid_dates(rows: DataFrame) -> DataFrame:
     """Drop rows whose date `parse_dates` rejected."""
-    return drop_faulty(rows, ["invalid_date"])
+    return rows.where(~has_fault("invalid_date"))
 
 
 def keep_positive_quantity(rows: DataFrame) -> DataFrame:
     """Drop rows with a zero or negative quantity."""
-    return drop_faulty(rows, ["invalid_quantity"])
+    return rows.where(~has_fault("invalid_quantity"))
 
 
 def fill_discount(rows: DataFrame, default: float = DEFAULT_RULES.default_discount) -> DataFrame:
     """Fill missing discounts. A discount that is present stays, even outside 0 to 1."""
-    return rows.withColumn("discount", F.expr(f"coalesce(discount, {float(default)}D)"))
+    return rows.fillna({"discount": float(default)})
 
 
 def fill_quantity(rows: DataFrame, default: float = DEFAULT_RULES.default_quantity) -> DataFrame:
     """Fill missing quantities."""
-    return rows.withColumn("quantity", F.expr(f"coalesce(quantity, {float(default)}D)"))
+    return rows.fillna({"quantity": float(default)})
+
+
+def standard_text(name: str, text: Column) -> Column:
+    """The text as the column of that name spells it: the channel in lower case, all else in title case."""
+    return lower_case(text) if name == "purchase_location" else title_case(text)
 
 
 def standardize_text(
     rows: DataFrame, columns: Sequence[str] = schemas.LABEL_COLUMNS, null_text: str | None = None
 ) -> DataFrame:
-    """Trim the named columns and put them in title case, or lower case for the channel.
+    """Give the named columns their `standard_text`, passing over those that the table lacks.
 
-    Null and blank give null, or ``null_text`` if that is set. Columns that the table lacks are passed over.
+    Null and blank give null, or ``null_text`` if that is set.
     """
-    cleaned = {}
-    for name in filter(rows.columns.__contains__, columns):
-        is_channel = name == "purchase_location"
-        cleaned[name] = lower_case(name) if is_channel else title_case(name)
-        if null_text is not None:
-            cleaned[name] = F.coalesce(cleaned[name], F.lit(null_text.lower() if is_channel else null_text.title()))
+    cleaned = {name: standard_text(name, F.col(name)) for name in rows.columns if name in columns}
+    if null_text is not None:
+        cleaned = {name: F.coalesce(text, standard_text(name, F.lit(null_text))) for name, text in cleaned.items()}
     return rows.withColumns(cleaned)
 
 
@@ -123,4 +125,4 @@ def mask_contacts(rows: DataFrame) -> DataFrame:
 
 def select_curated(rows: DataFrame, *extra: str) -> DataFrame:
     """The fact's columns in their published order, passing over absent ones, and then the ``extra`` columns."""
-    return rows.selectExpr(*(name for name in schemas.FACT.names if name in rows.columns), *extra)
+    return rows.select(*[name for name in schemas.FACT.names if name in rows.columns], *extra)

@@ -15,32 +15,35 @@ def connected_components(links: DataFrame) -> DataFrame:
     of links never grows, and the number of passes grows with the logarithm of the longest chain.
     """
     # From here on a link always points from the larger id to the smaller.
-    downward = links.selectExpr("greatest(node, neighbour) AS node", "least(node, neighbour) AS neighbour")
+    ends = ("node", "neighbour")
+    downward = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbour"))
     links = materialize(downward.where("node <> neighbour").distinct())
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links), key_source=links))
     return links.withColumnRenamed("neighbour", "root")
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
+def _smallest_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("neighbour").alias("smallest"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's lower end on to that end's own smallest neighbour, if it has a smaller one."""
-    smallest = links.groupBy("node").agg(F.expr("min(neighbour)")).toDF("neighbour", "smallest")
-    moved = lookup(links, smallest, "neighbour", spread_by="node")
-    return moved.selectExpr("node", "coalesce(smallest, neighbour) AS neighbour")
+    onward = _smallest_neighbours(links).withColumnRenamed("node", "neighbour")
+    moved = lookup(links, onward, "neighbour", spread_by="node")
+    return moved.select("node", F.coalesce("smallest", "neighbour").alias("neighbour"))
 
 
 def _small_star(links: DataFrame, key_source: DataFrame) -> DataFrame:
     """Link each node, and all its smaller neighbours, to the smallest of them."""
-    smallest = links.groupBy("node").agg(F.expr("min(neighbour) AS smallest"))
+    smallest = _smallest_neighbours(links)
     joined = lookup(links, smallest, "node", spread_by="neighbour", how="inner", key_source=key_source)
-    return joined.selectExpr("IF(neighbour = smallest, node, neighbour) AS node", "smallest AS neighbour").distinct()
+    upper_end = F.when(F.col("neighbour") == F.col("smallest"), F.col("node")).otherwise(F.col("neighbour"))
+    return joined.select(upper_end.alias("node"), F.col("smallest").alias("neighbour")).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other neighbour."""
-    degrees = _both_ways(links).groupBy("node").agg(F.expr("count(*) AS degree"), F.expr("min(neighbour) AS smallest"))
-    return degrees.where("degree > 1 AND smallest < node").isEmpty()
+    ends = links.select(F.explode(F.array("node", "neighbour")).alias("end"), "neighbour")
+    degrees = ends.groupBy("end").agg(F.count("*").alias("degree"), F.min("neighbour").alias("smallest"))
+    return degrees.where((F.col("degree") > 1) & (F.col("smallest") < F.col("end"))).isEmpty()

@@ -15,7 +15,7 @@ from tillroll.operators.ranking import top_per_group
 def dedup_rows(rows: DataFrame, position: str = "row_no") -> DataFrame:
     """One row per set of exact copies, with their lowest position and their number as ``copies``."""
     content = [name for name in rows.columns if name != position]
-    return rows.groupBy(content).agg(F.expr(f"min({position}) AS {position}"), F.expr("count(*) AS copies"))
+    return rows.groupBy(content).agg(F.min(position).alias(position), F.count("*").alias("copies"))
 
 
 def count_copies(rows: DataFrame, content: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -23,11 +23,11 @@ def count_copies(rows: DataFrame, content: Sequence[str], keep: Sequence[str]) -
 
     A 128-bit fingerprint is shuffled in place of the content, which is a small fraction of the bytes.
     """
+    values = [F.col(name) for name in content]
     # Spark's hashes pass over nulls, so which columns are null is hashed as well.
-    nulls = " + ".join(f"IF({name} IS NULL, {2**bit}L, 0L)" for bit, name in enumerate(content))
-    values = ", ".join(content)
-    fingerprint = (f"xxhash64({nulls}, {values}) AS _high", f"xxhash64({values}, {nulls}) AS _low")
-    return dedup_rows(rows.selectExpr("row_no", *keep, *fingerprint)).drop("_high", "_low")
+    nulls = F.xxhash64(*[F.isnull(value) for value in values])
+    fingerprint = {"_high": F.xxhash64(nulls, *values), "_low": F.xxhash64(*values, nulls)}
+    return dedup_rows(rows.withColumns(fingerprint).select("row_no", *keep, *fingerprint)).drop(*fingerprint)
 
 
 def dedup_keep_first(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -42,6 +42,6 @@ def dedup_keep_last(rows: DataFrame, key: str, order: Sequence[str]) -> DataFram
 
 def dedup_and_count(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Each key's first row, with the number of the key's rows as ``copies``."""
-    others = ", ".join(name for name in rows.columns if name != key)
-    first = F.expr(f"min_by(struct({others}), struct({', '.join(order)})) AS _first")
-    return rows.groupBy(key).agg(first, F.expr("count(*) AS copies")).selectExpr(key, "_first.*", "copies")
+    others = F.struct(*[name for name in rows.columns if name != key])
+    first = F.min_by(others, F.struct(*order))
+    return rows.groupBy(key).agg(first.alias("_first"), F.count("*").alias("copies")).select(key, "_first.*", "copies")

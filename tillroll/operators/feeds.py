@@ -36,4 +36,4 @@ def per_feed(feeds: Mapping[str, DataFrame], summarize: Callable[[DataFrame], Da
 def by_source(rows: DataFrame) -> DataFrame:
     """Stacked rows as they are shown to people: led by ``source`` and ``row_no``, without ``feed_no``."""
     others = [name for name in rows.columns if name not in ("source", *FEED_ORDER)]
-    return rows.selectExpr("source", "row_no", *others)
+    return rows.select("source", "row_no", *others)

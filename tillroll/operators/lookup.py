@@ -3,14 +3,14 @@
 import math
 from collections import defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.sizing import fits_broadcast
 
 SAMPLE_FRACTION = 0.01
 
-# At most this many keys are salted. Any other holds under 0.01% of the rows and is joined in one lane.
+# At most this many keys are salted. Any other holds under 0.01% of the rows and is joined without a salt.
 MOST_HOT_KEYS = 10_000
 
 
@@ -27,42 +27,46 @@ def lookup(
 
     Nothing is forced into a broadcast. If either side is within the session's broadcast threshold, this is
     a plain join and Spark chooses how to run it. Otherwise a sample finds the keys that would overfill a
-    shuffle partition. Their rows are spread over several lanes and their entry is copied to each lane.
+    shuffle partition. Their rows are spread over several salts and their entry is copied once per salt.
     The sample decides only how the work is divided, never what the result is.
 
     Args:
-        spread_by: A column of ``rows`` that varies among the rows of one key.
+        spread_by: A column of ``rows`` that varies among the rows of one key. The salt is its hash rather
+            than a random number, so a task that is run again sends each row to the same place.
         how: ``left`` or ``inner``.
         key_source: A table with about the same keys as ``rows`` that is cheaper to sample.
     """
+    if how not in ("left", "inner"):
+        raise ValueError(f"A lookup is a left or an inner join, not {how!r}")
     key_source = rows if key_source is None else key_source
-    hot = {} if fits_broadcast(table) or fits_broadcast(key_source) else _hot_keys_by_lanes(key_source, key)
-    if not hot:
+    salts = None if fits_broadcast(table) or fits_broadcast(key_source) else _salts_per_key(key_source, key)
+    if salts is None:
         return rows.join(table, key, how)
 
-    cases = " ".join(f"WHEN xxhash64({key}) IN ({', '.join(hashes)}) THEN {count}" for count, hashes in hot.items())
-    lanes = f"CASE {cases} ELSE 1 END"
-    spread = rows.withColumn("_lane", F.expr(f"int(pmod(xxhash64({spread_by}), {lanes}))"))
-    copied = table.withColumn("_lane", F.expr(f"explode(sequence(0, {lanes} - 1))"))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     if how == "left":
         # This removes nothing, but tells Spark so, and it then leaves out a join whose columns go unused.
-        copied = copied.dropDuplicates([key, "_lane"])
-    return spread.join(copied, [key, "_lane"], how).drop("_lane")
+        copied = copied.dropDuplicates([key, "_salt"])
+    return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def _hot_keys_by_lanes(rows: DataFrame, key: str) -> dict[int, list[str]]:
-    """The hashes of the keys that fill over half a shuffle partition, by the lanes that each gets.
+def _salts_per_key(rows: DataFrame, key: str) -> Column | None:
+    """How many salts a row's key is spread over; None if no key fills over half a shuffle partition.
 
-    That number is a power of two which leaves at most an eighth of a partition in each lane.
+    The number is a power of two that leaves at most an eighth of a partition under each salt.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sampled = rows.selectExpr(f"xxhash64({key}) AS key_hash").sample(SAMPLE_FRACTION, seed=0)
-    largest = sampled.rollup("key_hash").count().orderBy(F.desc("count")).limit(MOST_HOT_KEYS + 1)
-    counts = dict(largest.collect())
-    total = counts.pop(None, 0)
-    hot = defaultdict(list)
-    for key_hash, count in counts.items():
-        partitions_filled = count / total * partitions
+    key_hash = F.xxhash64(key)
+    sampled = rows.select(key_hash.alias("key_hash")).sample(SAMPLE_FRACTION, seed=0)
+    counts = dict(sampled.rollup("key_hash").count().orderBy(F.desc("count")).take(MOST_HOT_KEYS + 1))
+    sampled_rows = counts.pop(None, 0)
+
+    hot_keys = defaultdict(list)
+    for hashed, count in counts.items():
+        partitions_filled = count / sampled_rows * partitions
         if partitions_filled > 0.5:
-            hot[2 ** math.ceil(math.log2(8 * partitions_filled))].append(f"{key_hash}L")
-    return hot
+            hot_keys[2 ** math.ceil(math.log2(8 * partitions_filled))].append(hashed)
+    if not hot_keys:
+        return None
+    return F.coalesce(*[F.when(key_hash.isin(hashes), salts) for salts, hashes in hot_keys.items()], F.lit(1))

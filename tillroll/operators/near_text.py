@@ -3,9 +3,7 @@
 An edit inserts, deletes or replaces one code point. Whole texts are compared, however long.
 """
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.feeds import stack
@@ -26,16 +24,19 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     texts are linked to one representative instead of to each other. A window below holds the texts that
     share one rest, so its size is bounded by the alphabet times the length, whatever the number of texts.
     """
-    deletions = texts.selectExpr("node", "text", "explode(sequence(0, length(text))) AS deleted").selectExpr(
-        "node", "deleted", "concat(left(text, deleted - 1), substr(text, deleted + 1)) AS rest"
-    )
+    deleted = F.col("deleted")  # Counts from 1; position 0 leaves the text whole.
+    rest = F.concat(F.left("text", deleted - 1), F.substr("text", deleted + 1))
+    deletions = texts.withColumn("deleted", F.explode(F.sequence(F.lit(0), F.length("text"))))
     # A 128-bit fingerprint stands in for the rest, which keeps the shuffle linear in the length of a text.
-    fingerprints = deletions.selectExpr("node", "deleted", "xxhash64(rest) AS high", "xxhash64(1, rest) AS low")
-    whole_text = "max(IF(deleted = 0, node, NULL)) OVER (PARTITION BY high, low)"
-    same_position = "min(node) OVER (PARTITION BY high, low, deleted)"
-    shared = fingerprints.selectExpr("*", f"{whole_text} AS whole", "count(*) OVER (PARTITION BY high, low) AS texts")
-    links = shared.where("texts > 1").selectExpr("node", f"coalesce(whole, {same_position}) AS neighbour")
-    return links.where("node <> neighbour")
+    fingerprints = deletions.select(
+        "node", "deleted", F.xxhash64(rest).alias("high"), F.xxhash64(F.lit(1), rest).alias("low")
+    )
+    same_rest = Window.partitionBy("high", "low")
+    shared = fingerprints.withColumns(
+        {"texts": F.count("*").over(same_rest), "whole": F.max(F.when(deleted == 0, F.col("node"))).over(same_rest)}
+    ).where("texts > 1")
+    representative = F.coalesce("whole", F.min("node").over(Window.partitionBy("high", "low", "deleted")))
+    return shared.select("node", representative.alias("neighbour")).where("node <> neighbour")
 
 
 def nearest_name(rows: DataFrame, listed: DataFrame, name: str, key: str) -> DataFrame:
@@ -45,12 +46,11 @@ def nearest_name(rows: DataFrame, listed: DataFrame, name: str, key: str) -> Dat
     The new columns are null if no listed name is within two edits.
     """
     rows = materialize(rows.withColumn("probe", F.lower(name)))
-    named = listed.where(f"{name} IS NOT NULL")
-    candidates = named.groupBy(F.expr(f"lower({name}) AS text")).agg(F.expr(f"min({key}) AS id"))
-    near = within_two_edits(rows.selectExpr("probe AS text").dropna().distinct(), candidates)
-    best = near.groupBy("probe").agg(F.expr("min(struct(distance, id)) AS best"))
+    probes = rows.select(F.col("probe").alias("text")).dropna().distinct()
+    candidates = listed.dropna(subset=name).groupBy(F.lower(name).alias("text")).agg(F.min(key).alias("id"))
+    best = within_two_edits(probes, candidates).groupBy("probe").agg(F.min(F.struct("distance", "id")).alias("best"))
     matched = lookup(rows, best, "probe", spread_by=key)
-    return matched.selectExpr("*", "best.id AS match", "best.distance").drop("probe", "best")
+    return matched.withColumns({"match": F.col("best.id"), "distance": F.col("best.distance")}).drop("probe", "best")
 
 
 def within_two_edits(probes: DataFrame, candidates: DataFrame, pairs_per_bucket: int = PAIRS_PER_BUCKET) -> DataFrame:
@@ -61,56 +61,66 @@ def within_two_edits(probes: DataFrame, candidates: DataFrame, pairs_per_bucket:
     that choice. Pairs in small buckets are compared outright. In a crowded bucket only the two segments
     that were left out still differ, so the same rule splits it again on those. No near pair is missed.
     """
-    both = stack([probes.selectExpr("*", "true AS is_probe"), candidates.selectExpr("*", "false AS is_probe")])
+    both = stack([probes.withColumn("is_probe", F.lit(True)), candidates.withColumn("is_probe", F.lit(False))])
     # A probe makes far more entries than a candidate, so both kinds are mixed evenly over the tasks.
-    entries = materialize(both.repartition("text", "is_probe")).selectExpr("*", "0L AS bucket", "text AS rest")
+    mixed = materialize(both.repartition("text", "is_probe"))
+    entries = mixed.withColumns({"bucket": F.lit(0).cast("bigint"), "rest": F.col("text")})
     pairs = []
     while not pairs or not entries.isEmpty():
-        split = _leave_out_two_segments(entries)
-        sizes = split.groupBy("bucket").agg(
-            F.expr("count_if(is_probe) AS probes"),
-            F.expr("count_if(NOT is_probe) AS candidates"),
-            F.expr("max(IF(is_probe, 0, length(rest))) AS longest"),
-        )
-        # A rest of two characters cannot be split further; the alphabet bounds the size of its bucket.
-        crowded = f"double(probes) * candidates > {pairs_per_bucket:d} AND longest > 2 AS crowded"
-        buckets = materialize(sizes.where("probes > 0 AND candidates > 0").selectExpr("bucket", crowded))
-        met = materialize(lookup(split, buckets, "bucket", spread_by="text", how="inner").distinct())
-        pairs.append(
-            met.where("is_probe AND NOT crowded")
-            .selectExpr("bucket", "text AS probe")
-            .join(met.where("NOT is_probe AND NOT crowded").select("bucket", "text", "id"), "bucket")
-        )
+        met = _in_shared_buckets(_leave_out_two_segments(entries), pairs_per_bucket)
+        few_probes = met.where("is_probe AND NOT crowded").select("bucket", F.col("text").alias("probe"))
+        few_candidates = met.where("NOT is_probe AND NOT crowded").select("bucket", "text", "id")
+        pairs.append(few_probes.join(few_candidates, "bucket"))
         entries = met.where("crowded").drop("crowded")
-    compared = stack(pairs).selectExpr("probe", "id", "levenshtein(probe, text, 2) AS distance")
+    compared = stack(pairs).select("probe", "id", F.levenshtein("probe", "text", threshold=2).alias("distance"))
     return compared.where("distance >= 0")
 
 
+def _in_shared_buckets(entries: DataFrame, pairs_per_bucket: int) -> DataFrame:
+    """The entries whose bucket holds both probes and candidates, and whether that bucket is ``crowded``."""
+    is_probe = F.col("is_probe")
+    sizes = entries.groupBy("bucket").agg(
+        (F.count_if(is_probe).cast("double") * F.count_if(~is_probe)).alias("pairs"),
+        F.max(F.when(~is_probe, F.length("rest"))).alias("longest"),
+    )
+    # A rest of two characters cannot be split further; the alphabet bounds the size of its bucket.
+    crowded = (F.col("pairs") > pairs_per_bucket) & (F.col("longest") > 2)
+    buckets = materialize(sizes.where("pairs > 0").select("bucket", crowded.alias("crowded")))
+    return materialize(lookup(entries, buckets, "bucket", spread_by="text", how="inner").distinct())
+
+
 def _leave_out_two_segments(entries: DataFrame) -> DataFrame:
     """For each choice of two segments of ``rest``: the new ``bucket`` from all else, and them as the new rest.
 
     Segments are cut by the candidate's length. A probe is cut once for each way in which up to two edits can
     have made those two segments grow or shrink.
     """
-    choices = list(combinations(range(SEGMENTS), 2))
-    growths = [(a, b) for a in range(-2, 3) for b in range(-2, 3) if abs(a) + abs(b) <= 2]
-    of_candidate = ", ".join(f"struct({i}, {j}, 0, 0)" for i, j in choices)
-    of_probe = ", ".join(f"struct({i}, {j}, {a}, {b})" for i, j in choices for a, b in growths)
+    rest, first, second, size = F.col("rest"), F.col("first"), F.col("second"), F.col("size")
+    first_growth, second_growth = F.col("first_growth"), F.col("second_growth")
+    edits = F.when(F.col("is_probe"), 2).otherwise(0)
+    edits_left = edits - F.abs(first_growth)
     cuts = (
-        entries.withColumn("length", F.expr("length(rest)"))
-        .selectExpr("*", f"inline(IF(is_probe, array({of_probe}), array({of_candidate}))) AS (i, j, grown_i, grown_j)")
-        .withColumn("size", F.expr("length - grown_i - grown_j"))
-        .selectExpr(
-            "*",
-            f"int(i * size DIV {SEGMENTS}) AS start_i",
-            f"int((i + 1) * size DIV {SEGMENTS}) + grown_i AS end_i",
-            f"int(j * size DIV {SEGMENTS}) + grown_i AS start_j",
-            f"int((j + 1) * size DIV {SEGMENTS}) + grown_i + grown_j AS end_j",
-        )
-        .where("size >= 0 AND end_i >= start_i AND end_j >= start_j")
+        entries.withColumn("rest_length", F.length(rest))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(SEGMENTS - 2))))
+        .withColumn("second", F.explode(F.sequence(first + 1, F.lit(SEGMENTS - 1))))
+        .withColumn("first_growth", F.explode(F.sequence(-edits, edits)))
+        .withColumn("second_growth", F.explode(F.sequence(-edits_left, edits_left)))
+        .withColumn("size", F.col("rest_length") - first_growth - second_growth)
     )
-    kept = "left(rest, start_i), substr(rest, end_i + 1, start_j - end_i), substr(rest, end_j + 1)"
-    left_out = "substr(rest, start_i + 1, end_i - start_i), substr(rest, start_j + 1, end_j - start_j)"
-    return cuts.selectExpr(
-        "text", "is_probe", "id", f"xxhash64(bucket, size, i, j, {kept}) AS bucket", f"concat({left_out}) AS rest"
+
+    def boundary(segment: Column) -> Column:
+        return (segment * size / SEGMENTS).cast("int")
+
+    def between(start: Column, end: Column) -> Column:
+        return F.substr(rest, start + 1, end - start)
+
+    first_start, first_end = boundary(first), boundary(first + 1) + first_growth
+    second_start, second_end = boundary(second) + first_growth, boundary(second + 1) + first_growth + second_growth
+    kept = F.left(rest, first_start), between(first_end, second_start), F.substr(rest, second_end + 1)
+    return cuts.where((size >= 0) & (first_end >= first_start) & (second_end >= second_start)).select(
+        "text",
+        "is_probe",
+        "id",
+        F.xxhash64("bucket", size, first, second, *kept).alias("bucket"),
+        F.concat(between(first_start, first_end), between(second_start, second_end)).alias("rest"),
     )

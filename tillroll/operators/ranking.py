@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import ColumnOrName
+
 
 def top_per_group(
-    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str | Column], count: int, place: str = "place"
+    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[ColumnOrName], count: int, place: str = "place"
 ) -> DataFrame:
     """Each group's first ``count`` rows, numbered from 1 in the column ``place``.
 
@@ -15,4 +17,4 @@ def top_per_group(
     Each task therefore sends at most ``count`` rows per group, however large the group is.
     """
     in_group = Window.partitionBy(*group_by).orderBy(*order_by)
-    return rows.withColumn(place, F.row_number().over(in_group)).where(f"{place} <= {count:d}")
+    return rows.withColumn(place, F.row_number().over(in_group)).where(F.col(place) <= count)

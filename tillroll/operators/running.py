@@ -5,58 +5,68 @@ large group spans many tasks, and only one total per slice passes from a slice t
 """
 
 from collections.abc import Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import ColumnOrName, named
 from tillroll.sources.scratch import materialize
 
-# How the aggregate over earlier slices combines with that over the rows of this one. Either may be null.
-_COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
+
+def _add(one: Column, other: Column) -> Column:
+    return F.coalesce(one + other, one, other)
+
+
+# Each aggregate, and how two of its results combine. Either of them may be null.
+_AGGREGATES = {"sum": (F.sum, _add), "min": (F.min, F.least), "max": (F.max, F.greatest)}
 
 
 def running_aggregate(
     rows: DataFrame,
-    function: str,
+    function: Literal["sum", "min", "max"],
     columns: Sequence[str],
     *,
-    order_by: Sequence[str | Column],
+    order_by: Sequence[ColumnOrName],
     group_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``running_<column>``, over the group's rows up to this one, and ``total_<column>``, over all.
 
-    ``function`` is ``sum``, ``min`` or ``max``. Rows that tie in ``order_by`` are taken in any order.
+    Rows that tie in ``order_by`` are taken in any order.
     """
-    grouped = rows.withColumn("_group", F.expr(f"struct({', '.join(group_by) or 0})"))
+    aggregate, combine = _AGGREGATES[function]
+    grouped = rows.withColumn("_group", F.struct(*group_by) if group_by else F.lit(0))
+    # The slices are stored because they are read twice, and Spark would draw other bounds a second time.
     sliced = materialize(grouped.repartitionByRange(*group_by, *order_by).withColumn("_slice", F.spark_partition_id()))
 
-    # Only a slice's first and last group can reach into another slice: at most two rows per slice remain.
-    earlier = "(PARTITION BY _group ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    all_slices = Window.partitionBy("_group")
+    earlier_slices = all_slices.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # Only a slice's first and last group can reach into another slice, so at most two rows per slice remain.
     carried = (
         sliced.groupBy("_group", "_slice")
-        .agg(*[F.expr(f"{function}({name}) AS {name}") for name in columns])
-        .selectExpr(
+        .agg(*[aggregate(name).alias(name) for name in columns])
+        .select(
             "_group",
             "_slice",
-            "count(*) OVER (PARTITION BY _group) AS _slices",
-            *[f"{function}({name}) OVER {earlier} AS _before_{name}" for name in columns],
-            *[f"{function}({name}) OVER (PARTITION BY _group) AS _all_{name}" for name in columns],
+            F.count("*").over(all_slices).alias("_slices"),
+            *[aggregate(name).over(earlier_slices).alias(f"_before_{name}") for name in columns],
+            *[aggregate(name).over(all_slices).alias(f"_in_group_{name}") for name in columns],
         )
         .where("_slices > 1")
     )
 
     in_slice = Window.partitionBy("_group", "_slice").orderBy(*order_by)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = sliced.withColumns(
-        {f"_running_{name}": F.expr(f"{function}({name})").over(so_far) for name in columns}
-        | {f"_total_{name}": F.expr(f"{function}({name})").over(whole) for name in columns}
+    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = sliced.select(
+        "*",
+        *[aggregate(name).over(so_far).alias(f"_so_far_{name}") for name in columns],
+        *[aggregate(name).over(whole_slice).alias(f"_in_slice_{name}") for name in columns],
     )
-    combine = _COMBINE[function]
-    return local.join(F.broadcast(carried), ["_group", "_slice"], "left").selectExpr(
+    return local.join(F.broadcast(carried), ["_group", "_slice"], "left").select(
         *rows.columns,
-        *[f"{combine.format(f'_before_{name}', f'_running_{name}')} AS running_{name}" for name in columns],
-        *[f"coalesce(_all_{name}, _total_{name}) AS total_{name}" for name in columns],
+        *[combine(F.col(f"_before_{name}"), F.col(f"_so_far_{name}")).alias(f"running_{name}") for name in columns],
+        *[F.coalesce(f"_in_group_{name}", f"_in_slice_{name}").alias(f"total_{name}") for name in columns],
     )
 
 
@@ -70,14 +80,16 @@ def exact_quantiles(
     """
     ranked = running_aggregate(frequencies, "sum", ["count"], order_by=[value], group_by=group_by)
 
-    def quantile(name: str, fraction: float) -> Column:
-        position = f"({fraction}D * (total_count - 1))"
-        below, above = (f"min(IF(running_count > {side}({position}), {value}, NULL))" for side in ("floor", "ceil"))
-        weight = f"max({position} % 1)"
-        return F.expr(f"IF({below} = {above}, {below}, {below} * (1 - {weight}) + {above} * {weight}) AS {name}")
+    def value_at(index: Column) -> Column:
+        return F.min(F.when(F.col("running_count") > index, F.col(value)))
 
-    measures = [quantile(name, fraction) for name, fraction in quantiles.items()]
-    return ranked.groupBy(*group_by).agg(F.expr("sum(count) AS value_count"), *measures)
+    def quantile(fraction: float) -> Column:
+        position = (F.col("total_count") - 1) * fraction
+        below, above, weight = value_at(F.floor(position)), value_at(F.ceil(position)), F.max(position % 1)
+        return F.when(below == above, below).otherwise(below * (1 - weight) + above * weight)
+
+    measures = {name: quantile(float(fraction)) for name, fraction in quantiles.items()}
+    return ranked.groupBy(*group_by).agg(F.sum("count").alias("value_count"), *named(measures))
 
 
 def as_of_join(events: DataFrame, changes: DataFrame, key: str, event_time: str, order: Sequence[str]) -> DataFrame:
@@ -86,12 +98,13 @@ def as_of_join(events: DataFrame, changes: DataFrame, key: str, event_time: str,
     ``order`` names the changes' time column and then its tie-breakers. ``in_force`` is null without such a
     change. Both sides are sorted into one timeline, so events are never paired with all of a key's changes.
     """
-    change = f"struct({', '.join([*order, *(name for name in changes.columns if name not in (key, *order))])})"
+    change = F.struct(*order, *[name for name in changes.columns if name not in (key, *order)])
+    timeline = changes.select(key, F.col(order[0]).alias(event_time), change.alias("change")).unionByName(
+        events, allowMissingColumns=True
+    )
     # A hash of the row ends the sort key, so that many rows of one key and one instant can still be cut apart.
-    timeline = changes.selectExpr(
-        key, f"{order[0]} AS {event_time}", "false AS _is_event", "hash(*) AS _spread", f"{change} AS change"
-    ).unionByName(events.selectExpr("*", "true AS _is_event", "hash(*) AS _spread"), allowMissingColumns=True)
+    timeline = timeline.withColumns({"_is_event": F.isnull("change"), "_spread": F.hash(*timeline.columns)})
     filled = running_aggregate(
         timeline, "max", ["change"], order_by=[event_time, "_is_event", "_spread"], group_by=[key]
     )
-    return filled.where("_is_event").selectExpr(*events.columns, "running_change AS in_force")
+    return filled.where("_is_event").select(*events.columns, F.col("running_change").alias("in_force"))

@@ -4,6 +4,7 @@ from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def split_backlog(backlog: DataFrame, time_column: str, loads: int) -> dict[str, DataFrame]:
@@ -14,13 +15,18 @@ def split_backlog(backlog: DataFrame, time_column: str, loads: int) -> dict[str,
     """
     if loads < 1:
         raise ValueError("A backlog needs at least one load")
-    first, last, size = backlog.selectExpr(f"min({time_column})", f"max({time_column})", "count(*)").first()
+    time = F.col(time_column)
+    first, last, size, timed = backlog.agg(F.min(time), F.max(time), F.count("*"), F.count(time)).first()
+    if timed < size:
+        raise ValueError(f"{size - timed} rows have no {time_column} and would be in no load")
     if size == 0:
         first = last = datetime(1970, 1, 1)
-    cuts = [f"TIMESTAMP_NTZ '{first + (last - first) * load // loads}'" for load in range(loads + 1)]
+
+    # As text, the times reach Spark without being shifted by any time zone.
+    cuts = [F.lit(str(first + (last - first) * load // loads)).cast("timestamp_ntz") for load in range(loads + 1)]
     return {
         f"{number}/{loads} of {size} rows from {first} to {last}": backlog.where(
-            f"{time_column} >= {start} AND {time_column} {'<=' if number == loads else '<'} {end}"
+            (time >= start) & (time <= end if number == loads else time < end)
         )
         for number, (start, end) in enumerate(pairwise(cuts), start=1)
     }

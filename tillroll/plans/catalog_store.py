@@ -52,18 +52,23 @@ def catalog_history(products: DataFrame, updates: DataFrame) -> DataFrame:
     in_force = top_per_group(updates, ["product_id", "changed_at"], [F.desc("update_id")], 1).drop("place")
     states = _original_entries(products).unionByName(standardize_text(in_force, PRODUCT_LABELS))
     # Going back in time, a state ends at the earliest change passed so far. Its own change is passed after it.
-    timeline = states.withColumn("change", F.expr("explode(array_distinct(array(NULL, changed_at)))"))
+    timeline = states.withColumn("change", F.explode(F.array_distinct(F.array(F.lit(None), "changed_at"))))
     backwards = [F.desc("changed_at"), F.asc("change")]
     ended = running_aggregate(timeline, "min", ["change"], order_by=backwards, group_by=["product_id"])
-    return _listed(ended.where("change IS NULL")).selectExpr(
-        "product_id", "changed_at AS valid_from", "running_change AS valid_to", *PRODUCT_LABELS, "price", "update_id"
+    return (
+        _listed(ended.where("change IS NULL"))
+        .withColumnsRenamed({"changed_at": "valid_from", "running_change": "valid_to"})
+        .select("product_id", "valid_from", "valid_to", *PRODUCT_LABELS, "price", "update_id")
     )
 
 
 def _original_entries(products: DataFrame) -> DataFrame:
-    return current_catalog(products).selectExpr(
-        "*", "bigint(NULL) AS update_id", "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at", "false AS is_deleted"
-    )
+    never_updated = {
+        "update_id": F.lit(None).cast("bigint"),
+        "changed_at": F.lit(None).cast("timestamp_ntz"),
+        "is_deleted": F.lit(False),
+    }
+    return current_catalog(products).withColumns(never_updated)
 
 
 def _latest_updates(updates: DataFrame) -> DataFrame:

@@ -1,18 +1,31 @@
-"""From raw rows to the curated fact: one shuffle on the transaction id and one join with the catalog.
+"""From raw rows to the curated fact. Whole rows are shuffled once, on the transaction id.
 
 Raw rows are expected as `tillroll.sources.readers.conform` gives them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import line_revenue
 from tillroll.operators import cleaning
-from tillroll.operators.catalog import CATALOG_VALUES, current_catalog, enrich_products, fill_price, join_catalog
+from tillroll.operators.catalog import (
+    CATALOG_VALUES,
+    current_catalog,
+    enrich_products,
+    fill_price,
+    join_catalog,
+    needs_catalog,
+)
 from tillroll.operators.cleaning import DEFAULT_RULES, CleaningRules
 from tillroll.operators.dedup import dedup_keep_first, dedup_keep_last
 from tillroll.operators.feeds import ARRIVAL_ORDER, FEED_ORDER, union_feeds
+from tillroll.sizing import fits_broadcast
+
+# Chooses at most one row per transaction, by a fixed order, from raw rows whose dates are parsed.
+Picker = Callable[[DataFrame], DataFrame]
 
 # Flags that say which of a sale's values the raw row lacked, and so depend on the catalog.
 LACKED = {name: f"lacked_{name}" for name in CATALOG_VALUES}
@@ -20,42 +33,61 @@ LACKED = {name: f"lacked_{name}" for name in CATALOG_VALUES}
 
 def curate(feeds: Mapping[str, DataFrame], products: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The fact: one deduplicated, repaired, masked and priced row per sale."""
-    return cleaning.select_curated(curate_rows(union_feeds(feeds), current_catalog(products), rules=rules))
+    return curate_rows(union_feeds(feeds), current_catalog(products), rules=rules)
 
 
 def curate_rows(
-    rows: DataFrame, catalog: DataFrame, order: Sequence[str] = FEED_ORDER, rules: CleaningRules = DEFAULT_RULES
+    rows: DataFrame,
+    catalog: DataFrame,
+    order: Sequence[str] = FEED_ORDER,
+    rules: CleaningRules = DEFAULT_RULES,
+    *,
+    with_entries: bool = False,
 ) -> DataFrame:
-    """Curate stacked raw rows. The result keeps their other columns and those that `complete_sales` adds."""
-    return complete_sales(cleaning.drop_faulty(first_rows(rows, order, rules)), catalog, rules, key_source=rows)
+    """The fact for stacked raw rows, in which ``order`` says which row is first.
 
+    With ``with_entries`` each sale also has its product's catalog entry, as `join_catalog` adds it.
+    """
+    sales = complete_sales(rows, partial(first_rows, order=order), catalog, rules, with_entries=with_entries)
+    entry = ["in_catalog", *CATALOG_VALUES.values()] if with_entries else []
+    return cleaning.select_curated(cleaning.drop_faulty(sales), *entry)
 
-def first_rows(rows: DataFrame, order: Sequence[str] = FEED_ORDER, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Each transaction's first row, with its date parsed.
 
-    Validity plays no part: an unusable first row removes the sale even if a later row is sound.
-    """
-    dated = cleaning.parse_dates(rows.where("transaction_id IS NOT NULL"), rules.date_formats)
-    return dedup_keep_first(dated, "transaction_id", order)
+def first_rows(rows: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
+    """Each transaction's first row. An unusable one wins too, so it removes the sale even if a later row is sound."""
+    return dedup_keep_first(rows.where("transaction_id IS NOT NULL"), "transaction_id", order)
+
+
+def first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Each transaction's delivery that arrived first, usable or not."""
+    return first_rows(deliveries, ARRIVAL_ORDER)
 
 
-def latest_sound_rows(deliveries: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Each transaction's last delivery without a fault, with its date parsed."""
-    sound = cleaning.drop_faulty(cleaning.parse_dates(deliveries, rules.date_formats))
-    return dedup_keep_last(sound, "transaction_id", ARRIVAL_ORDER)
+def latest_sound_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Each transaction's last delivery without a fault. The dates must have been parsed."""
+    return dedup_keep_last(cleaning.drop_faulty(deliveries), "transaction_id", ARRIVAL_ORDER)
 
 
 def complete_sales(
-    rows: DataFrame, catalog: DataFrame, rules: CleaningRules = DEFAULT_RULES, key_source: DataFrame | None = None
+    rows: DataFrame,
+    pick: Picker,
+    catalog: DataFrame,
+    rules: CleaningRules = DEFAULT_RULES,
+    *,
+    with_entries: bool = False,
 ) -> DataFrame:
-    """Clean, fill, mask and price rows whose dates are parsed. No row is dropped.
+    """Clean, fill, mask and price the raw row that ``pick`` chooses for each transaction, faulty or not.
 
-    Besides the fact's columns, the result has the `LACKED` flags and the columns of `join_catalog`.
+    Besides the fact's columns, the result has the rows' other columns and the `LACKED` flags.
     """
+    dated = cleaning.parse_dates(rows, rules.date_formats)
+    if with_entries or rules.prefer_catalog or fits_broadcast(catalog):
+        sales = join_catalog(pick(dated), catalog, key_source=rows)
+    else:
+        sales = pick(dated).join(_entries_for_gaps(dated, pick, catalog), "transaction_id", "left")
     return (
-        join_catalog(rows, catalog, key_source)
-        .transform(cleaning.standardize_text, null_text=rules.null_text)
-        .selectExpr("*", *[f"{name} IS NULL AS {flag}" for name, flag in LACKED.items()])
+        sales.transform(cleaning.standardize_text, null_text=rules.null_text)
+        .withColumns({flag: F.isnull(name) for name, flag in LACKED.items()})
         .transform(fill_price)
         .transform(enrich_products, rules.prefer_catalog)
         .transform(cleaning.fill_discount, rules.default_discount)
@@ -64,3 +96,16 @@ def complete_sales(
         .transform(cleaning.add_calendar)
         .withColumn("revenue", line_revenue())
     )
+
+
+def _entries_for_gaps(rows: DataFrame, pick: Picker, catalog: DataFrame) -> DataFrame:
+    """The catalog's values by transaction id, for the few transactions that have a row with a gap.
+
+    This spares the sales a second shuffle, by product, when the catalog is too large to broadcast: the values
+    come to where the sales already lie. If a transaction's chosen row has a gap, it is also the one chosen
+    among its rows with gaps. If it has none, the values go unused.
+    """
+    gaps = rows.where(needs_catalog())
+    entries = join_catalog(pick(gaps).select("transaction_id", "product_id"), catalog, key_source=gaps)
+    # The ids are distinct already. Saying so lets Spark skip all this for a report that uses none of the values.
+    return entries.select("transaction_id", *CATALOG_VALUES.values()).dropDuplicates(["transaction_id"])

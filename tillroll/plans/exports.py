@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators.catalog import current_catalog
-from tillroll.operators.cleaning import DEFAULT_RULES, CleaningRules, mask_contacts, select_curated
+from tillroll.operators.cleaning import DEFAULT_RULES, CleaningRules, mask_contacts
 from tillroll.operators.feeds import stack
 from tillroll.plans.curation import curate_rows
 from tillroll.plans.refresh import fact_table
@@ -32,8 +32,8 @@ def ingest_exports(spark: SparkSession, exports: DataFrame | str, output_dir: st
     """
     parsed = parse_export_lines(export_lines(spark, exports))
     tables = {
-        RAW_TABLE: parsed.where("reason IS NULL").selectExpr(*_LINE, *schemas.SALE.names),
-        QUARANTINE_TABLE: parsed.where("reason IS NOT NULL").selectExpr(*_LINE, "status", "reason", "line_text"),
+        RAW_TABLE: parsed.where("reason IS NULL").select(*_LINE, *schemas.SALE.names),
+        QUARANTINE_TABLE: parsed.where("reason IS NOT NULL").select(*_LINE, "status", "reason", "line_text"),
     }
     return publish_tables(spark, tables, output_dir)
 
@@ -51,9 +51,9 @@ def curate_exports(
     """
     lines = export_lines(spark, exports)
     parsed = materialize(mask_contacts(parse_export_lines(lines)).drop("reason", "line_text"))
-    readable = parsed.where("status = 'ok'").withColumn("source", F.expr("file_name"))
+    readable = parsed.where("status = 'ok'").withColumn("source", F.col("file_name"))
     fact = fact_table(spark, output_dir)
-    staged = fact.stage(select_curated(curate_rows(readable, current_catalog(products), _LINE, rules)))
+    staged = fact.stage(curate_rows(readable, current_catalog(products), _LINE, rules))
     report = _file_report(lines, parsed, fact.read(staged))
     return commit_tables({fact: staged} | stage_tables(spark, {FILE_REPORT_TABLE: report}, output_dir))
 
@@ -63,16 +63,17 @@ def _file_report(lines: DataFrame, parsed: DataFrame, fact: DataFrame) -> DataFr
     outcomes = [
         lines.select("file_name"),
         parsed.select("file_name", "status"),
-        fact.selectExpr("source AS file_name", "true AS kept"),
+        fact.select(F.col("source").alias("file_name"), F.lit(True).alias("kept")),
     ]
+    status = F.col("status")
     return (
         stack(outcomes)
         .groupBy("file_name")
         .agg(
-            F.expr("count(status) AS lines_read"),
-            F.expr("count_if(status = 'skipped') AS skipped"),
-            F.expr("count_if(status IN ('bad_header', 'malformed')) AS unreadable"),
-            F.expr("count_if(status = 'ok') - count(kept) AS dropped"),
-            F.expr("count(kept) AS kept"),
+            F.count(status).alias("lines_read"),
+            F.count_if(status == "skipped").alias("skipped"),
+            F.count_if(status.isin("bad_header", "malformed")).alias("unreadable"),
+            (F.count_if(status == "ok") - F.count("kept")).alias("dropped"),
+            F.count("kept").alias("kept"),
         )
     )

@@ -6,28 +6,59 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
-from tillroll.quality.profiling import preview, schema_report
+from tillroll.operators.catalog import current_catalog
+from tillroll.operators.cleaning import DEFAULT_RULES, CleaningRules
+from tillroll.operators.feeds import union_feeds
+from tillroll.quality import profiling
+from tillroll.quality.cleaning_effects import cleaning_funnel, imputation_counts
 from tillroll.session import concurrently
 from tillroll.sources.readers import Sources
 
 log = logging.getLogger("tillroll")
 
+# The rows of each logged report, by its title.
+Findings = dict[str, list[Row]]
 
-def log_rows(title: str, report: DataFrame) -> list[Row]:
+
+def log_report(title: str, report: DataFrame) -> Findings:
     """Log and return a report that has a few rows per table or column, however large the data is."""
     rows = report.collect()
     log.info("%s%s", title, "".join(f"\n  {_line(row.asDict())}" for row in rows))
-    return rows
+    return {title: rows}
 
 
-def describe_sources(sources: Sources) -> dict[str, list[Row]]:
+def describe_sources(sources: Sources) -> Findings:
     """Log each table's column names and types, and each feed's first rows with their contacts masked."""
     for name, table in sources.tables.items():
-        log.info("columns of %s\n  %s", name, _line(schema_report(table)))
-    previews = {f"first rows of {name}": preview(feed) for name, feed in sources.feeds.items()}
-    return concurrently(
-        sources.products.sparkSession, {title: partial(log_rows, title, rows) for title, rows in previews.items()}
-    )
+        log.info("columns of %s\n  %s", name, _line(profiling.schema_report(table)))
+    previews = {
+        name: partial(log_report, f"first rows of {name}", profiling.preview(feed))
+        for name, feed in sources.feeds.items()
+    }
+    return _merged(concurrently(sources.products.sparkSession, previews))
+
+
+def audit_sources(sources: Sources, rules: CleaningRules = DEFAULT_RULES) -> Findings:
+    """Log and return the state of the sources before cleaning, and what cleaning removes and fills."""
+    rows = union_feeds(sources.feeds)
+
+    def repeats_and_removals() -> Findings:
+        shapes = log_report("shapes and repeats", profiling.audit_tables(sources.tables))
+        copies = sum(row.duplicate_rows for row in shapes["shapes and repeats"] if row.table_name in sources.feeds)
+        return shapes | log_report("rows removed", cleaning_funnel(rows, rules, duplicate_rows=copies))
+
+    audits = {
+        "previews": lambda: describe_sources(sources),
+        "removals": repeats_and_removals,
+        "nulls": lambda: log_report("missing values", profiling.missing_audit(sources.feeds)),
+        "numbers": lambda: log_report("numeric statistics", profiling.numeric_summary(sources.feeds)),
+        "fills": lambda: log_report("values filled", imputation_counts(rows, current_catalog(sources.products))),
+    }
+    return _merged(concurrently(rows.sparkSession, audits))
+
+
+def _merged(parts: Mapping[str, Findings]) -> Findings:
+    return {title: rows for part in parts.values() for title, rows in part.items()}
 
 
 def _line(values: Mapping[str, object]) -> str:

@@ -5,12 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import any_of, differs
 from tillroll.functions.numbers import line_revenue
 from tillroll.operators import cleaning
 from tillroll.operators.catalog import CATALOG_VALUES, join_catalog
 from tillroll.operators.cleaning import DEFAULT_RULES, CleaningRules
-from tillroll.operators.feeds import ARRIVAL_ORDER, FEED_ORDER, union_feeds
-from tillroll.plans.curation import LACKED, complete_sales, first_rows, latest_sound_rows
+from tillroll.operators.feeds import ARRIVAL_ORDER, union_feeds
+from tillroll.plans import curation
+from tillroll.plans.curation import LACKED, Picker
 from tillroll.sizing import fits_broadcast
 from tillroll.sources.keyed_tables import Keep, KeyedTable
 from tillroll.sources.scratch import materialize
@@ -41,20 +43,17 @@ class SalesLedger:
     def start(self, feeds: Mapping[str, DataFrame], catalog: DataFrame) -> None:
         """Store the curated extracts, unless the ledger exists already."""
         if self.table.current() is None:
-            undelivered = {"received_at": F.expr("CAST(NULL AS TIMESTAMP_NTZ)"), "delivery_id": F.expr("bigint(NULL)")}
-            rows = union_feeds(feeds)
-            firsts = first_rows(rows, FEED_ORDER, self.rules).withColumns(undelivered)
-            self.table.replace(self._entries(firsts, catalog, rows))
+            undelivered = {"received_at": F.lit(None).cast("timestamp_ntz"), "delivery_id": F.lit(None).cast("bigint")}
+            sales = curation.complete_sales(union_feeds(feeds), curation.first_rows, catalog, self.rules)
+            self.table.replace(_as_entries(sales.withColumns(undelivered)))
 
     def add_new_sales(self, deliveries: DataFrame, catalog: DataFrame, load_id: str | None = None) -> None:
         """Merge a load so that each transaction's first row holds, as if everything were curated again."""
-        firsts = first_rows(deliveries.withColumnRenamed("feed_name", "source"), ARRIVAL_ORDER, self.rules)
-        self._merge(firsts, "first", deliveries, catalog, load_id)
+        self._merge(deliveries, curation.first_deliveries, "first", catalog, load_id)
 
     def apply_corrections(self, deliveries: DataFrame, catalog: DataFrame, load_id: str | None = None) -> None:
         """Merge a load so that each transaction's latest sound delivery holds. Faulty ones are ignored."""
-        latest = latest_sound_rows(deliveries.withColumnRenamed("feed_name", "source"), self.rules)
-        self._merge(latest, "last", deliveries, catalog, load_id)
+        self._merge(deliveries, curation.latest_sound_deliveries, "last", catalog, load_id)
 
     def restate(self, catalog: DataFrame) -> DataFrame:
         """Fill again, from a changed catalog, the values that raw rows lacked. Returns the sales that moved.
@@ -64,32 +63,34 @@ class SalesLedger:
         if self.rules.prefer_catalog:
             raise ValueError("Names overruled by the catalog are not kept, so restating needs a full refresh")
         shown = (*CATALOG_VALUES, "revenue")
-        dependent = accepted(self.table.read()).where(" OR ".join(LACKED.values()))
+        dependent = accepted(self.table.read()).where(any_of(map(F.col, LACKED.values())))
+        refilled = {
+            own: F.when(F.col(LACKED[own]), F.col(listed)).otherwise(F.col(own))
+            for own, listed in CATALOG_VALUES.items()
+        }
         moved = materialize(
             join_catalog(dependent, catalog)
-            .selectExpr("*", *[f"{name} AS old_{name}" for name in shown])
-            .withColumns({own: F.expr(f"IF({LACKED[own]}, {listed}, {own})") for own, listed in CATALOG_VALUES.items()})
+            .withColumns({f"old_{name}": F.col(name) for name in shown})
+            .withColumns(refilled)
             .withColumn("revenue", line_revenue())
-            .where(" OR ".join(f"{name} IS DISTINCT FROM old_{name}" for name in CATALOG_VALUES))
+            .where(any_of(differs(name, f"old_{name}") for name in CATALOG_VALUES))
         )
         self.table.upsert(moved, keep="last")
-        both_sides = [column for name in shown for column in (f"old_{name}", f"{name} AS new_{name}")]
-        return moved.selectExpr("transaction_id", "product_id", "year_month", *both_sides)
+        both_sides = [column for name in shown for column in (f"old_{name}", F.col(name).alias(f"new_{name}"))]
+        return moved.select("transaction_id", "product_id", "year_month", *both_sides)
 
-    def _merge(
-        self, rows: DataFrame, keep: Keep, deliveries: DataFrame, catalog: DataFrame, load_id: str | None
-    ) -> None:
+    def _merge(self, deliveries: DataFrame, pick: Picker, keep: Keep, catalog: DataFrame, load_id: str | None) -> None:
         if not fits_broadcast(catalog) and fits_broadcast(sold := deliveries.select("product_id").distinct()):
             # A small load then filters a large catalog as it is scanned, instead of shuffling all of it.
             catalog = catalog.join(sold, "product_id", "left_semi")
-        entries = self._entries(rows, catalog, deliveries)
-        self.table.upsert(entries, keep=keep, order=ARRIVAL_ORDER, load_id=load_id, key_source=deliveries)
-
-    def _entries(self, rows: DataFrame, catalog: DataFrame, key_source: DataFrame) -> DataFrame:
-        sales = complete_sales(cleaning.label_faults(rows), catalog, self.rules, key_source)
-        return cleaning.select_curated(sales, *ARRIVAL_ORDER, "fault", *LACKED.values())
+        sales = curation.complete_sales(deliveries.withColumnRenamed("feed_name", "source"), pick, catalog, self.rules)
+        self.table.upsert(_as_entries(sales), keep=keep, order=ARRIVAL_ORDER, load_id=load_id, key_source=deliveries)
 
 
 def accepted(entries: DataFrame) -> DataFrame:
     """The ledger rows that are sales."""
     return entries.where("fault IS NULL")
+
+
+def _as_entries(sales: DataFrame) -> DataFrame:
+    return cleaning.select_curated(cleaning.label_faults(sales), *ARRIVAL_ORDER, "fault", *LACKED.values())

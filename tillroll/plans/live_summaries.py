@@ -11,9 +11,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.numbers import total
 from tillroll.operators.ranking import top_per_group
 from tillroll.plans.ledger import accepted
-from tillroll.reports.totals import MEASURES, best_first, present, totals
+from tillroll.reports.totals import best_first, present, totals
 from tillroll.sources.keyed_tables import KeyedTable
 from tillroll.sources.tables import StoredTable
 
@@ -44,8 +45,7 @@ class LiveSummary(ABC):
 
     def read(self, source: KeyedTable) -> DataFrame:
         """The summary as last refreshed."""
-        summary = self._table(source).read()
-        return present(summary, *summary.columns)
+        return present(self._table(source).read())
 
     def _table(self, source: KeyedTable) -> StoredTable:
         return StoredTable(source.spark, source.output_dir, self.name)
@@ -72,22 +72,31 @@ class LiveTotals(LiveSummary):
         return self._sum(self._terms(rows.withColumn("added", F.lit(True))))
 
     def update(self, summary: DataFrame, changes: DataFrame, rows: DataFrame) -> DataFrame:
-        return self._sum(summary.unionByName(self._terms(changes))).where(f"{self.counter} > 0")
+        return self._sum(summary.unionByName(self._terms(changes))).where(F.col(self.counter) > 0)
 
     def _terms(self, changes: DataFrame) -> DataFrame:
-        return changes.where(self.condition).selectExpr(
-            *[f"{group} AS {name}" for name, group in self.groups.items()],
-            *[f"IF(added, {term}, -({term})) AS {name}" for name, term in self.measures.items()],
+        def signed(term: Column) -> Column:
+            return F.when(F.col("added"), term).otherwise(-term)
+
+        return changes.where(self.condition).select(
+            *[F.expr(group).alias(name) for name, group in self.groups.items()],
+            *[signed(F.expr(term)).alias(name) for name, term in self.measures.items()],
         )
 
     def _sum(self, terms: DataFrame) -> DataFrame:
-        sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in self.measures]
-        return terms.groupBy(*self.groups).agg(*sums)
+        return terms.groupBy(*self.groups).agg(*[total(name).alias(name) for name in self.measures])
 
 
 def sales_totals(name: str, **groups: str) -> LiveTotals:
-    """Revenue, orders and units of a `SalesLedger` per group."""
-    measures = {measure: MEASURES[measure] for measure in ("revenue", "orders", "units_sold")}
+    """Revenue, orders and units of a `SalesLedger` per group.
+
+    The sums are decimals, so that adding and subtracting for years leaves no rounding error behind.
+    """
+    measures = {
+        "revenue": "CAST(revenue AS DECIMAL(38, 2))",
+        "orders": "1",
+        "units_sold": "CAST(quantity AS DECIMAL(38, 15))",
+    }
     return LiveTotals(name, groups, measures, counter="orders", condition="fault IS NULL")
 
 
@@ -108,18 +117,20 @@ class LiveTopProducts(LiveSummary):
     def update(self, summary: DataFrame, changes: DataFrame, rows: DataFrame) -> DataFrame:
         # Both lists hold distinct days, so the calendar bounds their size.
         touched = F.broadcast(self._sales(changes).select(self._window_starts()).distinct())
-        covered = touched.selectExpr(f"explode(sequence(window_start, window_start + {self.days - 1})) AS sale_date")
+        covered = touched.select(self._window_days())
         sales = self._sales(rows).join(F.broadcast(covered.distinct()), "sale_date", "left_semi")
         ranked = self._rank(self._windowed(sales).join(touched, "window_start", "left_semi"))
         return summary.join(touched, "window_start", "left_anti").unionByName(ranked)
 
     @staticmethod
     def _sales(rows: DataFrame) -> DataFrame:
-        return accepted(rows).withColumn("sale_date", F.expr("date(transaction_date)"))
+        return accepted(rows).withColumn("sale_date", F.to_date("transaction_date"))
 
     def _window_starts(self) -> Column:
-        starts = ", ".join(f"sale_date - {days_back}" for days_back in range(self.days))
-        return F.expr(f"explode(array({starts})) AS window_start")
+        return F.explode(F.array(*[F.date_sub("sale_date", days) for days in range(self.days)])).alias("window_start")
+
+    def _window_days(self) -> Column:
+        return F.explode(F.array(*[F.date_add("window_start", days) for days in range(self.days)])).alias("sale_date")
 
     def _windowed(self, sales: DataFrame) -> DataFrame:
         """Sales are summed per day and product before they are copied into each of their windows."""

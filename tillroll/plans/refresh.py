@@ -1,64 +1,31 @@
 """The full refresh: audit the sources, curate them, and publish the fact with its summaries."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.catalog import current_catalog
 from tillroll.operators.cleaning import DEFAULT_RULES, CleaningRules
-from tillroll.operators.feeds import stack, union_feeds
 from tillroll.plans.curation import curate
-from tillroll.plans.findings import describe_sources, log_rows
-from tillroll.quality import profiling
-from tillroll.quality.cleaning_effects import cleaning_funnel, imputation_counts
+from tillroll.plans.findings import Findings, audit_sources, log_report
+from tillroll.plans.reporting import build_reports
 from tillroll.quality.products import orphan_product_count
 from tillroll.quality.validation import ValidationError, validate_curated
-from tillroll.reports import summaries
-from tillroll.reports.kpis import kpi_summary
-from tillroll.reports.totals import MEASURES, PRODUCT, totals
 from tillroll.session import concurrently
 from tillroll.sources.readers import Sources, load_sources
-from tillroll.sources.scratch import materialize
-from tillroll.sources.tables import Commit, StoredTable, commit_tables, publish_tables, stage_tables
+from tillroll.sources.tables import Commit, StoredTable, commit_tables, stage_tables
 
 FACT_TABLE = "curated_transactions"
 PRODUCT_TABLE = "product_dim"
 
-# The fact is summed twice, per product and per market, and each summary is derived from one of the two.
-MARKET = ("year_month", "category", "city", "purchase_location", "payment_method")
-
-# The published summaries by table name, each with its report and the totals that it starts from.
-SUMMARIES: dict[str, tuple[Callable[[DataFrame], DataFrame], tuple[str, ...]]] = {
-    "KPI_Summary": (kpi_summary, PRODUCT),
-    "Revenue_by_Category": (summaries.revenue_by_category, MARKET),
-    "Revenue_by_City": (summaries.revenue_by_city, MARKET),
-    "Revenue_by_Product": (summaries.revenue_by_product, PRODUCT),
-    "Revenue_by_Channel": (summaries.revenue_by_channel, MARKET),
-    "Revenue_by_Payment": (summaries.revenue_by_payment, MARKET),
-    "Monthly_Revenue": (summaries.monthly_revenue, MARKET),
-    "City_Category_Matrix": (summaries.city_category_matrix, MARKET),
-}
-
-# The column that names a row in each grouped summary.
-_LABELS = {
-    "Revenue_by_Category": "category",
-    "Revenue_by_City": "city",
-    "Revenue_by_Product": "product_name",
-    "Revenue_by_Channel": "purchase_location",
-    "Revenue_by_Payment": "payment_method",
-    "Monthly_Revenue": "year_month",
-}
-
 
 @dataclass(frozen=True)
 class Refresh:
-    """The ten published tables as read back from storage, and the reports that were logged, by title."""
+    """The ten published tables as read back from storage, and the reports that were logged."""
 
     tables: dict[str, DataFrame]
-    findings: dict[str, list[Row]]
+    findings: Findings
 
 
 def fact_table(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -86,43 +53,17 @@ def full_refresh(
     done = concurrently(
         spark,
         {
-            "audit": partial(audit_sources, sources, rules),
-            "tables": partial(_stage_and_check, sources, output_dir, rules),
+            "audit": lambda: audit_sources(sources, rules),
+            "tables": lambda: _stage_and_check(spark, sources, output_dir, rules),
         },
     )
     staged, checks = done["tables"]
     return Refresh(commit_tables(staged), done["audit"] | checks)
 
 
-def audit_sources(sources: Sources, rules: CleaningRules = DEFAULT_RULES) -> dict[str, list[Row]]:
-    """Log and return the state of the sources before cleaning, and what cleaning removes and fills."""
-    rows = union_feeds(sources.feeds)
-
-    def logged(title: str, report: Callable[..., DataFrame], *arguments: object) -> dict[str, list[Row]]:
-        return {title: log_rows(title, report(*arguments))}
-
-    def repeats_and_removals() -> dict[str, list[Row]]:
-        shapes = logged("shapes and repeats", profiling.audit_tables, sources.tables)
-        copies = sum(row.duplicate_rows for row in shapes["shapes and repeats"] if row.table_name in sources.feeds)
-        return shapes | logged("rows removed", cleaning_funnel, rows, rules, copies)
-
-    parts = concurrently(
-        rows.sparkSession,
-        {
-            "previews": partial(describe_sources, sources),
-            "removals": repeats_and_removals,
-            "nulls": partial(logged, "missing values", profiling.missing_audit, sources.feeds),
-            "numbers": partial(logged, "numeric statistics", profiling.numeric_summary, sources.feeds),
-            "fills": partial(logged, "values filled", imputation_counts, rows, current_catalog(sources.products)),
-        },
-    )
-    return {title: found for part in parts.values() for title, found in part.items()}
-
-
 def _stage_and_check(
-    sources: Sources, output_dir: str, rules: CleaningRules
-) -> tuple[dict[StoredTable, Commit], dict[str, list[Row]]]:
-    spark = sources.products.sparkSession
+    spark: SparkSession, sources: Sources, output_dir: str, rules: CleaningRules
+) -> tuple[dict[StoredTable, Commit], Findings]:
     products, fact = StoredTable(spark, output_dir, PRODUCT_TABLE), fact_table(spark, output_dir)
     staged_fact = fact.stage(curate(sources.feeds, sources.products, rules))
     stored = fact.read(staged_fact)
@@ -131,53 +72,13 @@ def _stage_and_check(
         spark,
         {
             "summaries": lambda: stage_tables(spark, build_reports(stored), output_dir),
-            "products": partial(products.stage, sources.products.drop("row_no")),
-            "validation": lambda: log_rows("validation", validate_curated(stored)),
-            "unknown products": lambda: log_rows("unknown products", orphan_product_count(stored, catalog)),
+            "products": lambda: products.stage(sources.products.drop("row_no")),
+            "validation": lambda: log_report("validation", validate_curated(stored)),
+            "orphans": lambda: log_report("unknown products", orphan_product_count(stored, catalog)),
         },
     )
-    if not done["validation"][0].passed:
-        raise ValidationError(f"The curated fact failed its checks: {done['validation'][0]}")
-    return {products: done.pop("products"), fact: staged_fact, **done.pop("summaries")}, done
-
-
-def publish_reports(fact: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """Replace the eight summaries from a stored fact, without going back to the feeds, and return them."""
-    return publish_tables(fact.sparkSession, build_reports(fact), output_dir)
-
-
-def build_reports(fact: DataFrame) -> dict[str, DataFrame]:
-    """The eight summaries by table name, from two passes over a stored fact."""
-    spark = fact.sparkSession
-    by_market = totals(fact, *MARKET).select(*MARKET, "revenue", "orders", "units_sold")
-    shared = concurrently(
-        spark, {PRODUCT: partial(materialize, totals(fact, *PRODUCT)), MARKET: partial(materialize, by_market)}
-    )
-    return concurrently(spark, {name: partial(report, shared[grain]) for name, (report, grain) in SUMMARIES.items()})
-
-
-def measure_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each published table's rows and total revenue. All tables but the product list must agree on revenue."""
-
-    def measure(name: str, table: DataFrame) -> DataFrame:
-        if name == "KPI_Summary":
-            rows = table.selectExpr("1 AS rows", "IF(kpi = 'Total Revenue', value_num, NULL) AS revenue")
-        elif name == "City_Category_Matrix":
-            rows = stack([table.selectExpr("1 AS rows"), summaries.matrix_cells(table).select("revenue")])
-        else:
-            rows = table.withColumn("rows", F.lit(1))
-        revenue = "NULL" if name == PRODUCT_TABLE else f"coalesce(sum({MEASURES['revenue']}), 0)"
-        return rows.selectExpr(
-            f"'{name}' AS table_name", "coalesce(sum(rows), 0) AS row_count", f"double({revenue}) AS revenue"
-        )
-
-    return stack(measure(name, table) for name, table in tables.items())
-
-
-def stack_summaries(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The six grouped summaries in one table, each row with its ``report`` and ``label``."""
-    stacked = stack(
-        tables[name].withColumnRenamed(label, "label").withColumn("report", F.lit(name.lower()))
-        for name, label in _LABELS.items()
-    )
-    return stacked.select("report", "label", "product_id", "category", "revenue", "orders", "units_sold")
+    checks = done["validation"] | done["orphans"]
+    [validation] = checks["validation"]
+    if not validation.passed:
+        raise ValidationError(f"The curated fact failed its checks: {validation}")
+    return {products: done["products"], fact: staged_fact, **done["summaries"]}, checks

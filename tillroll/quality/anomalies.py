@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import first_label
 from tillroll.operators.lookup import lookup
 from tillroll.operators.running import exact_quantiles
 from tillroll.sources.scratch import materialize
@@ -14,14 +15,16 @@ def price_outliers(fact: DataFrame, factor: float = 3.0, fewest_orders: int = 5)
     Only positive prices take part, and only products with at least ``fewest_orders`` of them are judged.
     """
     priced = materialize(fact.where("price > 0").select("transaction_id", "product_id", "price"))
-    frequencies = priced.groupBy("product_id", "price").count()
-    medians = exact_quantiles(frequencies, ["product_id"], "price", {"median_price": 0.5})
-    judged = medians.where(f"value_count >= {fewest_orders:d}")
-    direction = f"""CASE WHEN price > {float(factor)}D * median_price THEN 'high'
-                         WHEN {float(factor)}D * price < median_price THEN 'low' END"""
+    medians = (
+        exact_quantiles(priced.groupBy("product_id", "price").count(), ["product_id"], "price", {"median_price": 0.5})
+        .withColumnRenamed("value_count", "priced_orders")
+        .where(F.col("priced_orders") >= fewest_orders)
+    )
+    price, median = F.col("price"), F.col("median_price")
+    direction = first_label({"high": price > factor * median, "low": factor * price < median})
     return (
-        lookup(priced, judged, "product_id", spread_by="transaction_id", how="inner")
-        .selectExpr(*priced.columns, "median_price", "value_count AS priced_orders", f"{direction} AS direction")
+        lookup(priced, medians, "product_id", spread_by="transaction_id", how="inner")
+        .select(*priced.columns, "median_price", "priced_orders", direction.alias("direction"))
         .where("direction IS NOT NULL")
     )
 
@@ -31,11 +34,12 @@ def suspected_double_entries(fact: DataFrame) -> DataFrame:
 
     Each is paired with its group's smallest id only, so a group of n sales gives n - 1 rows.
     """
-    purchase = "struct(customer_id, product_id, city, date(transaction_date) AS day, price, quantity) AS purchase"
-    sales = materialize(fact.selectExpr("transaction_id", "revenue", purchase))
+    day = F.to_date("transaction_date").alias("day")
+    purchase = F.struct("customer_id", "product_id", "city", day, "price", "quantity")
+    sales = materialize(fact.select("transaction_id", "revenue", purchase.alias("purchase")))
     repeated = (
         sales.groupBy("purchase")
-        .agg(F.expr("min(transaction_id) AS original_id"), F.expr("count(*) AS group_size"))
+        .agg(F.min("transaction_id").alias("original_id"), F.count("*").alias("group_size"))
         .where("group_size > 1")
     )
     return (

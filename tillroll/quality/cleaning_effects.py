@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import line_revenue
+from tillroll.functions.columns import as_rows, differs, first_label, named
+from tillroll.functions.numbers import line_revenue, total
 from tillroll.operators import cleaning
 from tillroll.operators.catalog import fill_price, join_catalog
 from tillroll.operators.cleaning import DEFAULT_RULES, FAULTS, CleaningRules
@@ -11,17 +12,6 @@ from tillroll.operators.dedup import count_copies, dedup_and_count, dedup_keep_f
 from tillroll.operators.feeds import FEED_ORDER, by_source
 from tillroll.sources.scratch import materialize
 
-_POSITION = f"struct({', '.join(FEED_ORDER)})"
-
-
-def _with_faults(rows: DataFrame, rules: CleaningRules) -> DataFrame:
-    return cleaning.label_faults(cleaning.parse_dates(rows, rules.date_formats))
-
-
-def _fill_numbers(rows: DataFrame, rules: CleaningRules) -> DataFrame:
-    priced = cleaning.fill_discount(fill_price(rows), rules.default_discount)
-    return cleaning.fill_quantity(priced, rules.default_quantity)
-
 
 def identified_rows(rows: DataFrame) -> DataFrame:
     """Each transaction's first row, if it has all three ids. Dates and quantities are not checked."""
@@ -37,32 +27,34 @@ def cleaning_funnel(
     Finding exact copies means reading every column and shuffling once more. A caller that has counted them
     already can spare that by passing ``duplicate_rows``.
     """
-    checked = _with_faults(rows.withColumn("date_text", F.expr("transaction_date")), rules)
+    checked = _with_faults(rows.withColumn("date_text", F.col("transaction_date")), rules)
     if duplicate_rows is None:
         content = [name for name in checked.columns if name not in ("source", *FEED_ORDER, "transaction_date", "fault")]
         versions = count_copies(checked, content, keep=["transaction_id", "feed_no", "fault"])
+        distinct_rows = total("versions")
     else:
         versions = checked.withColumn("copies", F.lit(1))
+        distinct_rows = total("copies") - duplicate_rows
     per_id = versions.groupBy("transaction_id").agg(
-        F.expr("sum(copies) AS all_rows"),
-        F.expr("count(*) AS versions"),
-        F.expr(f"min_by(fault, {_POSITION}) AS fault"),
+        F.sum("copies").alias("copies"),
+        F.count("*").alias("versions"),
+        F.min_by("fault", F.struct(*FEED_ORDER)).alias("fault"),
     )
     removed = {
-        "duplicate_row": f"coalesce(sum(all_rows - versions), 0) + {duplicate_rows or 0:d}",
-        "duplicate_id": f"coalesce(sum(versions - 1), 0) - {duplicate_rows or 0:d}",
-        **{fault: f"count_if(fault = '{fault}')" for fault in FAULTS},
+        "duplicate_row": total("copies") - distinct_rows,
+        "duplicate_id": distinct_rows - F.count("*"),
+        **{fault: F.count_if(F.col("fault") == fault) for fault in FAULTS},
     }
-    steps = ", ".join(
-        f"struct({step_no} AS step_no, '{step}' AS step, {count} AS rows_removed)"
-        for step_no, (step, count) in enumerate(removed.items(), start=1)
-    )
-    return (
-        per_id.selectExpr("coalesce(sum(all_rows), 0) AS total", f"array({steps}) AS steps")
-        .selectExpr("total", "inline(steps)")
-        .withColumn("rows_after", F.expr("total - sum(rows_removed) OVER (PARTITION BY total ORDER BY step_no)"))
-        .selectExpr("step_no", "step", "rows_after + rows_removed AS rows_before", "rows_removed", "rows_after")
-    )
+    counts = per_id.agg(total("copies").alias("all_rows"), *named(removed))
+
+    steps, before = [], F.col("all_rows")
+    for step_no, step in enumerate(removed, start=1):
+        after = before - F.col(step)
+        steps.append(
+            {"step_no": step_no, "step": step, "rows_before": before, "rows_removed": F.col(step), "rows_after": after}
+        )
+        before = after
+    return counts.select(as_rows(steps))
 
 
 def rejected_rows(rows: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -75,25 +67,32 @@ def rejected_rows(rows: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Data
     checked = _with_faults(rows, rules).select("transaction_id", *position, "fault")
     firsts = dedup_and_count(checked, "transaction_id", position).drop("transaction_id")
     # Most rows are the only, sound row of their id. Only the others are compared column by column.
-    suspects = materialize(rows.join(firsts, position, "left").where("copies IS DISTINCT FROM 1 OR fault IS NOT NULL"))
-    originals = dedup_rows(suspects.drop("copies", "fault")).selectExpr(*position, "true AS is_original")
-    reason = "CASE WHEN is_original IS NULL THEN 'duplicate_row' WHEN copies IS NULL THEN 'duplicate_id' ELSE fault END"
-    labelled = suspects.join(originals, position, "left").selectExpr(*rows.columns, f"{reason} AS reason")
-    return cleaning.mask_contacts(by_source(labelled.where("reason IS NOT NULL")))
+    is_suspect = differs("copies", F.lit(1)) | F.isnotnull("fault")
+    suspects = materialize(rows.join(firsts, position, "left").where(is_suspect))
+    originals = dedup_rows(suspects.select(*rows.columns)).select(*position, F.lit(True).alias("is_original"))
+    repeat = first_label({"duplicate_row": F.isnull("is_original"), "duplicate_id": F.isnull("copies")})
+    return (
+        suspects.join(originals, position, "left")
+        .select(*rows.columns, F.coalesce(repeat, "fault").alias("reason"))
+        .where("reason IS NOT NULL")
+        .transform(by_source)
+        .transform(cleaning.mask_contacts)
+    )
 
 
 def recoverable_transactions(rows: DataFrame, catalog: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Sales lost to a faulty first row although a later row is sound, with that row and its revenue."""
-    sound_row = "struct(source, row_no, product_id, price, quantity, discount)"
+    position = F.struct(*FEED_ORDER)
+    sale = F.struct("source", "row_no", "product_id", "price", "quantity", "discount")
     lost = (
         _with_faults(rows.where("transaction_id IS NOT NULL"), rules)
         .groupBy("transaction_id")
         .agg(
-            F.expr(f"min_by(fault, {_POSITION}) AS reason"),
-            F.expr(f"min_by({sound_row}, {_POSITION}) FILTER (WHERE fault IS NULL) AS sound"),
+            F.min_by("fault", position).alias("reason"),
+            F.min_by(sale, F.when(F.isnull("fault"), position)).alias("sound"),
         )
         .where("reason IS NOT NULL AND sound IS NOT NULL")
-        .selectExpr("transaction_id", "reason", "sound.*")
+        .select("transaction_id", "reason", "sound.*")
     )
     filled = _fill_numbers(join_catalog(lost, catalog, key_source=rows), rules)
     return filled.select("transaction_id", "reason", "source", "row_no", line_revenue().alias("revenue"))
@@ -101,14 +100,13 @@ def recoverable_transactions(rows: DataFrame, catalog: DataFrame, rules: Cleanin
 
 def repair_missing_values(rows: DataFrame, catalog: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The filled price, discount and quantity of the `identified_rows`, with where each value came from."""
-    flagged = join_catalog(identified_rows(rows), catalog, key_source=rows).selectExpr(
-        "*",
-        "CASE WHEN price IS NOT NULL THEN 'feed' WHEN standard_price IS NOT NULL THEN 'catalog' ELSE 'none' END"
-        " AS price_origin",
-        "discount IS NULL AS discount_filled",
-        "quantity IS NULL AS quantity_filled",
-    )
-    return _fill_numbers(flagged, rules).selectExpr(
+    origins = {
+        "price_origin": first_label({"feed": F.isnotnull("price"), "catalog": F.isnotnull("standard_price")}, "none"),
+        "discount_filled": F.isnull("discount"),
+        "quantity_filled": F.isnull("quantity"),
+    }
+    flagged = join_catalog(identified_rows(rows), catalog, key_source=rows).withColumns(origins)
+    return _fill_numbers(flagged, rules).select(
         "transaction_id",
         "product_id",
         "price",
@@ -121,14 +119,33 @@ def repair_missing_values(rows: DataFrame, catalog: DataFrame, rules: CleaningRu
 
 
 def imputation_counts(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """How many missing prices, discounts and quantities `repair_missing_values` meets, fills and leaves."""
-    counts = repair_missing_values(rows, catalog).selectExpr(
-        "count_if(price_origin <> 'feed') AS prices",
-        "count_if(price_origin = 'catalog') AS listed",
-        "count_if(discount_filled) AS discounts",
-        "count_if(quantity_filled) AS quantities",
+    """How many missing prices, discounts and quantities `repair_missing_values` meets, fills and leaves.
+
+    Gaps are counted per product first, so the catalog is joined to one row per product rather than per sale.
+    """
+    names = ("price", "discount", "quantity")
+    unpriced_product = F.when(F.isnull("price"), F.col("product_id")).alias("product_id")
+    listed = catalog.select("product_id", F.isnotnull("price").alias("has_list_price"))
+    counts = (
+        identified_rows(rows)
+        .groupBy(unpriced_product)
+        .agg(*[F.count_if(F.isnull(name)).alias(name) for name in names])
+        .join(listed, "product_id", "left")
+        .agg(
+            *[total(name).alias(name) for name in names],
+            total(F.when(F.col("has_list_price"), F.col("price"))).alias("list_prices"),
+        )
     )
-    return counts.selectExpr(
-        "stack(3, 'price', prices, listed, 'discount', discounts, discounts, 'quantity', quantities, quantities)"
-        " AS (column_name, missing_count, filled_count)"
-    ).withColumn("still_missing", F.expr("missing_count - filled_count"))
+    filled = {"price": "list_prices", "discount": "discount", "quantity": "quantity"}
+    return counts.select(
+        as_rows({"column_name": n, "missing_count": F.col(n), "filled_count": F.col(filled[n])} for n in names)
+    ).withColumn("still_missing", F.col("missing_count") - F.col("filled_count"))
+
+
+def _with_faults(rows: DataFrame, rules: CleaningRules) -> DataFrame:
+    return cleaning.label_faults(cleaning.parse_dates(rows, rules.date_formats))
+
+
+def _fill_numbers(rows: DataFrame, rules: CleaningRules) -> DataFrame:
+    priced = cleaning.fill_discount(fill_price(rows), rules.default_discount)
+    return cleaning.fill_quantity(priced, rules.default_quantity)

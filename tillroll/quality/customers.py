@@ -15,17 +15,30 @@ def resolve_customer_identities(rows: DataFrame) -> DataFrame:
     Accounts are linked if any of their raw rows share a usable email or phone, through chains of any
     length. The accounts of one contact are each linked to the smallest of them, not to one another.
     """
-    written = rows.where("customer_id IS NOT NULL").selectExpr("customer_id AS node", "email", "phone").distinct()
-    usable = written.select("node", F.explode(F.array(usable_email("email"), usable_phone("phone"))).alias("contact"))
-    # Digests keep readable contacts out of the scratch folder.
-    contacts = materialize(usable.distinct().withColumn("contact", F.expr("unhex(sha2(contact, 256))")))
-
-    known = contacts.where("contact IS NOT NULL")
-    shared = known.groupBy("contact").agg(F.expr("min(node) AS neighbour"), F.expr("count(*) AS accounts"))
-    roots = connected_components(lookup(known, shared.where("accounts > 1"), "contact", spread_by="node", how="inner"))
-
-    people = contacts.select("node").distinct().join(roots, "node", "left")
-    sizes = roots.groupBy("root").agg(F.expr("count(*) + 1 AS accounts"))
-    return lookup(
-        people.withColumn("root", F.expr("coalesce(root, node)")), sizes, "root", spread_by="node", key_source=roots
-    ).selectExpr("node AS customer_id", "root AS person_id", "coalesce(accounts, 1) AS accounts")
+    contacts = materialize(_contacts_of_accounts(rows))
+    known = contacts.where("contact IS NOT NULL").withColumnRenamed("customer_id", "node")
+    shared = known.groupBy("contact").agg(F.min("node").alias("neighbour"), F.count("*").alias("accounts"))
+    links = lookup(known, shared.where("accounts > 1"), "contact", spread_by="node", how="inner")
+    merged = connected_components(links).toDF("customer_id", "person_id")
+
+    people = (
+        contacts.select("customer_id")
+        .distinct()
+        .join(merged, "customer_id", "left")
+        .withColumn("person_id", F.coalesce("person_id", "customer_id"))
+    )
+    sizes = merged.groupBy("person_id").agg((F.count("*") + 1).alias("accounts"))
+    counted = lookup(people, sizes, "person_id", spread_by="customer_id", key_source=merged)
+    return counted.select("customer_id", "person_id", "accounts").fillna({"accounts": 1})
+
+
+def _contacts_of_accounts(rows: DataFrame) -> DataFrame:
+    """Each account's distinct contacts, null for an unusable one. They are digests, so none is stored readable."""
+    return (
+        rows.where("customer_id IS NOT NULL")
+        .select("customer_id", "email", "phone")
+        .distinct()
+        .select("customer_id", F.explode(F.array(usable_email("email"), usable_phone("phone"))).alias("contact"))
+        .distinct()
+        .withColumn("contact", F.unhex(F.sha2("contact", 256)))
+    )

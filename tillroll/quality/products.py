@@ -3,55 +3,52 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.numbers import exact, total
 from tillroll.operators.catalog import PRODUCT_LABELS
 from tillroll.operators.cleaning import standardize_text
 from tillroll.operators.components import connected_components
 from tillroll.operators.lookup import lookup
 from tillroll.operators.near_text import nearest_name, one_edit_links
-from tillroll.reports.totals import MEASURES
+from tillroll.reports.totals import present, totals
 from tillroll.sources.scratch import materialize
 
 
-def _count_orders(sales: DataFrame, *keys: str) -> DataFrame:
-    return sales.groupBy(*keys).agg(F.expr("count(*) AS orders"))
-
-
 def audit_catalog(products: DataFrame, fact: DataFrame) -> DataFrame:
     """Per id in the hand-kept list: its entries and versions, the gaps in its last entry, and its orders."""
     versions = (
         standardize_text(products, PRODUCT_LABELS)
         .groupBy("product_id", *PRODUCT_LABELS, "price")
-        .agg(F.expr("count(*) AS entries"), F.expr("max(row_no) AS row_no"))
+        .agg(F.count("*").alias("entries"), F.max("row_no").alias("row_no"))
     )
     listed = versions.groupBy("product_id").agg(
-        F.expr("sum(entries) AS entries"),
-        F.expr("count(*) AS versions"),
-        F.expr("max_by(product_name IS NULL, row_no) AS missing_name"),
-        F.expr("max_by(category IS NULL, row_no) AS missing_category"),
-        F.expr("max_by((price > 0) IS NOT TRUE, row_no) AS bad_price"),
+        F.sum("entries").alias("entries"),
+        F.count("*").alias("versions"),
+        F.max_by(F.isnull("product_name"), "row_no").alias("missing_name"),
+        F.max_by(F.isnull("category"), "row_no").alias("missing_category"),
+        F.max_by(F.isnull("price") | (F.col("price") <= 0), "row_no").alias("bad_price"),
     )
     return listed.join(_count_orders(fact, "product_id"), "product_id", "left").fillna({"orders": 0})
 
 
 def orphan_products(sales: DataFrame) -> DataFrame:
     """After `join_catalog`, the orders, revenue and dates of each product id that the catalog lacks."""
-    return (
+    return present(
         sales.where("NOT in_catalog")
         .groupBy("product_id")
         .agg(
-            F.expr("count(*) AS orders"),
-            F.expr("count_if(revenue IS NULL) AS unpriced_orders"),
-            F.expr(f"double(coalesce(sum({MEASURES['revenue']}), 0)) AS revenue"),
-            F.expr("date(min(transaction_date)) AS first_date"),
-            F.expr("date(max(transaction_date)) AS last_date"),
+            F.count("*").alias("orders"),
+            F.count_if(F.isnull("revenue")).alias("unpriced_orders"),
+            total(exact("revenue")).alias("revenue"),
+            F.to_date(F.min("transaction_date")).alias("first_date"),
+            F.to_date(F.max("transaction_date")).alias("last_date"),
         )
     )
 
 
-def orphan_product_count(fact: DataFrame, catalog: DataFrame) -> DataFrame:
+def orphan_product_count(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row with the number of sold product ids that the catalog lacks, and of their sales."""
-    unknown = _count_orders(fact, "product_id").join(catalog, "product_id", "left_anti")
-    return unknown.selectExpr("count(*) AS products", "coalesce(sum(orders), 0) AS orders")
+    unknown = _count_orders(sales, "product_id").join(catalog, "product_id", "left_anti")
+    return unknown.agg(F.count("*").alias("products"), total("orders").alias("orders"))
 
 
 def match_orphan_products(sales: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -59,9 +56,9 @@ def match_orphan_products(sales: DataFrame, catalog: DataFrame) -> DataFrame:
 
     A match is at most two edits away, ignoring case. Ties go to the smallest id.
     """
-    unknown = sales.where("NOT in_catalog AND product_name IS NOT NULL")
-    orphans = _count_orders(unknown, "product_id", "product_name")
-    return nearest_name(orphans, catalog, "product_name", "product_id").withColumnRenamed("match", "matched_product_id")
+    orphans = _count_orders(sales.where("NOT in_catalog"), "product_id", "product_name")
+    matched = nearest_name(orphans, catalog, "product_name", "product_id")
+    return matched.where("product_name IS NOT NULL").withColumnRenamed("match", "matched_product_id")
 
 
 def cluster_product_names(fact: DataFrame) -> DataFrame:
@@ -70,21 +67,29 @@ def cluster_product_names(fact: DataFrame) -> DataFrame:
     Two names are linked if they are at most one edit apart without case, spaces and hyphens. Links carry
     through chains of any length.
     """
-    names = materialize(
-        _count_orders(fact, "product_name")
-        .where("product_name IS NOT NULL")
-        .selectExpr("*", "translate(lower(product_name), ' -', '') AS text", "monotonically_increasing_id() AS node")
-    )
-    forms = names.groupBy("text").agg(F.expr("min(node) AS neighbour"))
-    same_form = lookup(names, forms, "text", spread_by="node").select("node", "neighbour")
-    roots = connected_components(same_form.unionByName(one_edit_links(forms.toDF("text", "node"))))
+    # The ids are stored before they are used, since computing them again could number the names differently.
+    numbered = materialize(_count_orders(fact, "product_name").withColumn("node", F.monotonically_increasing_id()))
+    names = numbered.where("product_name IS NOT NULL")
+    roots = connected_components(_links_between_spellings(names))
 
-    members = names.join(roots, "node", "left").withColumn("root", F.expr("coalesce(root, node)"))
+    members = names.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     clusters = members.groupBy("root").agg(
-        F.expr("min_by(product_name, struct(-orders, product_name)) AS standard_name"),
-        F.expr("count(*) AS spellings"),
-        F.expr("sum(orders) AS cluster_orders"),
+        F.min_by("product_name", F.struct(-F.col("orders"), "product_name")).alias("standard_name"),
+        F.count("*").alias("spellings"),
+        F.sum("orders").alias("cluster_orders"),
     )
     return lookup(members, clusters, "root", spread_by="node", key_source=roots).select(
         "product_name", "orders", "standard_name", "spellings", "cluster_orders"
     )
+
+
+def _links_between_spellings(names: DataFrame) -> DataFrame:
+    """Names of one form are linked to its smallest id, and that id to those of the forms one edit away."""
+    spelled = names.select("node", F.translate(F.lower("product_name"), " -", "").alias("text"))
+    forms = spelled.groupBy("text").agg(F.min("node").alias("neighbour"))
+    same_form = lookup(spelled, forms, "text", spread_by="node").select("node", "neighbour")
+    return same_form.unionByName(one_edit_links(forms.withColumnRenamed("neighbour", "node")))
+
+
+def _count_orders(sales: DataFrame, *keys: str) -> DataFrame:
+    return totals(sales, *keys, measures=["orders"])

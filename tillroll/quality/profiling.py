@@ -2,22 +2,20 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.functions.dates import DATE_FORMATS, calendar_day, parse_date
-from tillroll.functions.numbers import percent
-from tillroll.operators.cleaning import mask_contacts, parse_dates, standardize_text
+from tillroll.functions.columns import as_rows, sum_of
+from tillroll.functions.dates import DATE_FORMATS, parse_date
+from tillroll.functions.numbers import percent, total
+from tillroll.operators.cleaning import mask_contacts, parse_dates, standard_text
 from tillroll.operators.dedup import count_copies
-from tillroll.operators.feeds import per_feed, stack, union_feeds
+from tillroll.operators.feeds import per_feed, union_feeds
 from tillroll.operators.running import exact_quantiles
 
 BASELINE_DAYS = 28
-
-
-def _data_columns(table: DataFrame) -> list[str]:
-    return [name for name in table.columns if name != "row_no"]
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
 def schema_report(table: DataFrame) -> dict[str, str]:
@@ -30,52 +28,56 @@ def preview(table: DataFrame, count: int = 3, order: str = "row_no") -> DataFram
 
     Only the order column is scanned in full. The bound found there lets Parquet skip almost all the rest.
     """
-    last_shown = table.select(order).orderBy(order).limit(count).selectExpr(f"max({order})").scalar()
+    last_shown = table.select(order).orderBy(order).limit(count).agg(F.max(order)).scalar()
     return mask_contacts(table).where(F.col(order) <= last_shown).orderBy(order).limit(count)
 
 
 def audit_table(table: DataFrame, key: str) -> DataFrame:
     """One row: the table's size, its null cells, and how many rows repeat an earlier row or an earlier key."""
-    columns = _data_columns(table)
-    nulls = " + ".join(f"int({name} IS NULL)" for name in columns)
+    columns = list(schema_report(table))
+    counted = table.withColumn("nulls", sum_of(F.isnull(name).cast("int") for name in columns))
     per_key = (
-        count_copies(table.withColumn("nulls", F.expr(nulls)), columns, keep=[key, "nulls"])
+        count_copies(counted, columns, keep=[key, "nulls"])
         .groupBy(key)
         .agg(
-            F.expr("sum(copies) AS all_rows"),
-            F.expr("count(*) AS distinct_rows"),
-            F.expr("sum(copies * nulls) AS null_cells"),
+            F.sum("copies").alias("all_rows"),
+            F.count("*").alias("distinct_rows"),
+            F.sum(F.col("copies") * F.col("nulls")).alias("null_cells"),
         )
     )
-    return per_key.selectExpr(
-        "coalesce(sum(all_rows), 0) AS row_count",
-        f"{len(columns)} AS column_count",
-        "coalesce(sum(null_cells), 0) AS null_cells",
-        "coalesce(sum(all_rows - distinct_rows), 0) AS duplicate_rows",
-        "coalesce(sum(all_rows - 1), 0) AS duplicate_keys",
+    row_count = total("all_rows")
+    return per_key.agg(
+        row_count.alias("row_count"),
+        F.lit(len(columns)).alias("column_count"),
+        total("null_cells").alias("null_cells"),
+        (row_count - total("distinct_rows")).alias("duplicate_rows"),
+        (row_count - F.count("*")).alias("duplicate_keys"),
     )
 
 
 def audit_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """`audit_table` for each named table, keyed by its transaction id or, if it has none, its product id."""
-    return stack(
-        audit_table(table, "transaction_id" if "transaction_id" in table.columns else "product_id").select(
-            F.lit(name).alias("table_name"), "*"
-        )
-        for name, table in tables.items()
-    )
+
+    def audit(table: DataFrame) -> DataFrame:
+        return audit_table(table, "transaction_id" if "transaction_id" in table.columns else "product_id")
+
+    return per_feed(tables, audit).withColumnRenamed("source", "table_name")
 
 
 def missing_audit(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Count and percent of nulls per feed and column, leaving out complete columns. Blank text is not null."""
+    row_count = F.count("*")
 
     def audit(feed: DataFrame) -> DataFrame:
-        counts = ", ".join(f"'{name}', count_if({name} IS NULL)" for name in sorted(_data_columns(feed)))
-        return feed.selectExpr("count(*) AS row_count", f"map({counts}) AS missing")
+        return feed.agg(
+            as_rows(
+                {"column_name": name, "missing_count": row_count - F.count(name), "row_count": row_count}
+                for name in sorted(schema_report(feed))
+            )
+        )
 
     return (
         per_feed(feeds, audit)
-        .selectExpr("source", "row_count", "explode(missing) AS (column_name, missing_count)")
         .where("missing_count > 0")
         .withColumn("missing_pct", percent("missing_count", "row_count", places=2))
         .drop("row_count")
@@ -84,36 +86,40 @@ def missing_audit(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 def numeric_summary(feeds: Mapping[str, DataFrame], columns: Sequence[str] = schemas.NUMBER_COLUMNS) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles per feed and column."""
-    moments = ", ".join(
-        f"struct('{name}' AS column_name, count({name}) AS value_count, avg({name}) AS mean,"
-        f" stddev_samp({name}) AS std, min({name}) AS min_value, max({name}) AS max_value)"
+    moments = as_rows(
+        {
+            "column_name": name,
+            "value_count": F.count(name),
+            "mean": F.avg(name),
+            "std": F.stddev_samp(name),
+            "min_value": F.min(name),
+            "max_value": F.max(name),
+        }
         for name in columns
     )
-    described = per_feed(feeds, lambda feed: feed.selectExpr(f"inline(array({moments}))"))
+    described = per_feed(feeds, lambda feed: feed.agg(moments))
 
     group = ["source", "column_name"]
     values = union_feeds(feeds).unpivot("source", list(columns), "column_name", "value").where("value IS NOT NULL")
-    fractions = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-    quartiles = exact_quantiles(values.groupBy(*group, "value").count(), group, "value", fractions)
-    return described.join(quartiles.drop("value_count"), group, "left").selectExpr(
-        *group, "value_count", "mean", "std", "min_value", *fractions, "max_value"
+    quartiles = exact_quantiles(values.groupBy(*group, "value").count(), group, "value", QUARTILES)
+    return described.join(quartiles.drop("value_count"), group, "left").select(
+        *group, "value_count", "mean", "std", "min_value", *QUARTILES, "max_value"
     )
 
 
 def validate_prices(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Per feed, its size and the number of missing or impossible prices, quantities and discounts."""
-    return per_feed(
-        feeds,
-        lambda feed: feed.selectExpr(
-            "count(*) AS row_count",
-            "count_if(price IS NULL) AS missing_prices",
-            "count_if(price = 0) AS zero_prices",
-            "count_if(price < 0) AS negative_prices",
-            "count_if(price > 0) AS positive_prices",
-            "count_if(quantity <= 0) AS bad_quantities",
-            "count_if(discount NOT BETWEEN 0 AND 1) AS bad_discounts",
-        ),
-    )
+    price = F.col("price")
+    counts = [
+        F.count("*").alias("row_count"),
+        F.count_if(price.isNull()).alias("missing_prices"),
+        F.count_if(price == 0).alias("zero_prices"),
+        F.count_if(price < 0).alias("negative_prices"),
+        F.count_if(price > 0).alias("positive_prices"),
+        F.count_if(F.col("quantity") <= 0).alias("bad_quantities"),
+        F.count_if(~F.col("discount").between(0, 1)).alias("bad_discounts"),
+    ]
+    return per_feed(feeds, lambda feed: feed.agg(*counts))
 
 
 def distinct_values(
@@ -124,10 +130,11 @@ def distinct_values(
     Rows are counted per spelling first, so each spelling is cleaned once.
     """
     spellings = rows.unpivot([], list(columns), "column_name", "raw").groupBy("column_name", "raw").count()
-    cleaned = standardize_text(spellings.withColumns({name: F.expr("raw") for name in columns}), columns)
-    own_rule = " ".join(f"WHEN '{name}' THEN {name}" for name in columns)
-    return cleaned.groupBy("column_name", F.expr(f"CASE column_name {own_rule} END AS clean_value")).agg(
-        F.expr("sum(count) AS row_count"), F.expr("count(raw) AS spellings")
+    cleaned = F.coalesce(*[F.when(F.col("column_name") == name, standard_text(name, F.col("raw"))) for name in columns])
+    return (
+        spellings.withColumn("clean_value", cleaned)
+        .groupBy("column_name", "clean_value")
+        .agg(F.sum("count").alias("row_count"), F.count("raw").alias("spellings"))
     )
 
 
@@ -137,34 +144,41 @@ def date_format_audit(feeds: Mapping[str, DataFrame], formats: Sequence[str] = D
     ``ambiguous_rows`` would be another date under a later format, as 03/02/2024 is when read month first.
     Where a feed also has month-first rows, some of those are probably booked in the wrong month.
     """
-    texts = union_feeds(feeds).groupBy("source", "transaction_date").count()
     attempts = [
         F.struct(F.lit(form).alias("form"), parse_date("transaction_date", [form]).alias("day")) for form in formats
     ]
-    read = texts.withColumn("readings", F.filter(F.array(*attempts), lambda attempt: attempt.day.isNotNull()))
-    return read.groupBy("source", F.expr("get(readings.form, 0) AS date_format")).agg(
-        F.expr("sum(count) AS row_count"),
-        F.expr("sum(IF(size(array_distinct(readings.day)) > 1, count, 0)) AS ambiguous_rows"),
+    is_ambiguous = F.size(F.array_distinct("readings.day")) > 1
+    return (
+        union_feeds(feeds)
+        .groupBy("source", "transaction_date")
+        .count()
+        .withColumn("readings", F.filter(F.array(*attempts), lambda attempt: attempt.day.isNotNull()))
+        .groupBy("source", F.get("readings.form", 0).alias("date_format"))
+        .agg(F.sum("count").alias("row_count"), total(F.when(is_ambiguous, F.col("count"))).alias("ambiguous_rows"))
     )
 
 
-def daily_feed_health(feeds: Mapping[str, DataFrame], baseline_days: int = BASELINE_DAYS) -> DataFrame:
+def daily_feed_health(
+    feeds: Mapping[str, DataFrame], baseline_days: int = BASELINE_DAYS, formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
     """Each feed's rows and missing prices per day of sale, beside the calendar days before it.
 
     An outage shows as ``empty_days_before``, and a bad load as a gap between the day and its baseline.
     """
+    # Undated rows are dropped by their count, because a filter on the date would parse each date twice.
     days = (
-        parse_dates(union_feeds(feeds))
-        .groupBy("source", calendar_day("transaction_date").alias("sale_date"))
-        .agg(F.expr("count(transaction_date) AS row_count"), F.expr("count_if(price IS NULL) AS missing_prices"))
+        parse_dates(union_feeds(feeds), formats)
+        .groupBy("source", F.to_date("transaction_date").alias("sale_date"))
+        .agg(F.count("transaction_date").alias("row_count"), F.count_if(F.isnull("price")).alias("missing_prices"))
         .where("row_count > 0")
     )
-    by_day = "PARTITION BY source ORDER BY sale_date"
-    baseline = f"OVER ({by_day} RANGE BETWEEN {baseline_days:d} PRECEDING AND 1 PRECEDING)"
+    by_day = Window.partitionBy("source").orderBy(F.unix_date("sale_date"))
+    baseline = by_day.rangeBetween(-baseline_days, -1)
+    baseline_rows = F.coalesce(F.sum("row_count").over(baseline), F.lit(0))
     return days.withColumns(
         {
-            "empty_days_before": F.expr(f"datediff(sale_date, lag(sale_date) OVER ({by_day})) - 1"),
-            "usual_rows": F.expr(f"coalesce(sum(row_count) {baseline}, 0) / {baseline_days:d}"),
-            "usual_missing_pct": percent(f"sum(missing_prices) {baseline}", f"sum(row_count) {baseline}"),
+            "empty_days_before": F.datediff("sale_date", F.lag("sale_date").over(by_day)) - 1,
+            "usual_rows": baseline_rows / baseline_days,
+            "usual_missing_pct": percent(F.sum("missing_prices").over(baseline), baseline_rows),
         }
     )

@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas
+from tillroll.functions.columns import differs, first_label
 from tillroll.functions.dates import parse_date
-from tillroll.functions.text import lower_case, title_case
+from tillroll.functions.text import title_case
+from tillroll.operators.cleaning import standard_text
 from tillroll.operators.dedup import dedup_keep_first
 from tillroll.reports.totals import present, totals
 
@@ -18,17 +20,18 @@ def reconcile_feeds(first_feed: DataFrame, second_feed: DataFrame) -> DataFrame:
     Text is compared as cleaned and dates by their day, so spelling alone is no conflict. Nothing is filled.
     """
     paired = _first_rows(first_feed, 1).join(_first_rows(second_feed, 2), "transaction_id", "full")
-    differing = F.concat_ws(",", *[F.when(_differs(name), name) for name in COMPARED])
-    in_both = F.expr("row_no_1 IS NOT NULL AND row_no_2 IS NOT NULL")
-    return paired.withColumn("differing", F.when(in_both, differing)).selectExpr(
+    in_both = F.isnotnull("row_no_1") & F.isnotnull("row_no_2")
+    differing = F.concat_ws(",", *[F.when(_conflict_in(name), name) for name in COMPARED])
+    status = first_label(
+        {"only_feed1": F.isnull("row_no_2"), "only_feed2": F.isnull("row_no_1"), "agree": F.col("differing") == ""},
+        otherwise="conflict",
+    )
+    return paired.withColumn("differing", F.when(in_both, differing)).select(
         "transaction_id",
         "row_no_1",
         "row_no_2",
-        """CASE WHEN row_no_2 IS NULL THEN 'only_feed1'
-                WHEN row_no_1 IS NULL THEN 'only_feed2'
-                WHEN differing = '' THEN 'agree'
-                ELSE 'conflict' END AS status""",
-        "nullif(differing, '') AS differing_columns",
+        status.alias("status"),
+        F.nullif("differing", F.lit("")).alias("differing_columns"),
     )
 
 
@@ -38,22 +41,20 @@ def payment_settlements(fact: DataFrame, latest_deliveries: DataFrame) -> DataFr
     ``latest_deliveries`` has at most one raw row per transaction.
     """
     resent = latest_deliveries.select("transaction_id", title_case("payment_status").alias("latest_status"))
-    statuses = ("payment_status", "latest_status")
-    return present(totals(fact.join(resent, "transaction_id"), *statuses), *statuses, "orders", "revenue")
+    settled = fact.join(resent, "transaction_id")
+    return present(totals(settled, "payment_status", "latest_status", measures=["orders", "revenue"]))
 
 
 def _first_rows(feed: DataFrame, side: int) -> DataFrame:
     firsts = dedup_keep_first(feed.where("transaction_id IS NOT NULL"), "transaction_id", ["row_no"])
-    return firsts.selectExpr("transaction_id", *[f"{name} AS {name}_{side}" for name in ("row_no", *COMPARED)])
+    return firsts.select("transaction_id", *[F.col(name).alias(f"{name}_{side}") for name in ("row_no", *COMPARED)])
 
 
-def _differs(name: str) -> Column:
+def _conflict_in(name: str) -> Column:
     """Raw values are compared first, so that only unequal ones are cleaned."""
-    one, other = f"{name}_1", f"{name}_2"
-    raw_differs = F.expr(f"{one} IS DISTINCT FROM {other}")
+    one, other = F.col(f"{name}_1"), F.col(f"{name}_2")
     if name == "transaction_date":
-        return raw_differs & ~F.equal_null(F.to_date(parse_date(one)), F.to_date(parse_date(other)))
+        return differs(one, other) & differs(F.to_date(parse_date(one)), F.to_date(parse_date(other)))
     if name in schemas.LABEL_COLUMNS:
-        clean = lower_case if name == "purchase_location" else title_case
-        return raw_differs & ~F.equal_null(clean(one), clean(other))
-    return raw_differs
+        return differs(one, other) & differs(standard_text(name, one), standard_text(name, other))
+    return differs(one, other)

@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll import schemas
+from tillroll.functions.columns import as_rows
 from tillroll.operators.feeds import per_feed
 
 PERCENTILES = (1, 25, 50, 75, 99)
@@ -21,16 +22,15 @@ def approx_numeric_summary(
 
     Each estimate is a value of the column whose rank is off by at most ``rank_error`` of the values.
     """
-    fractions = ", ".join(f"{pct / 100}D" for pct in percentiles)
-    sketches = ", ".join(
-        f"struct('{name}' AS column_name, count({name}) AS value_count,"
-        f" percentile_approx({name}, array({fractions}), {round(1 / rank_error)}) AS estimates)"
+    fractions, accuracy = [pct / 100 for pct in percentiles], round(1 / rank_error)
+    sketches = as_rows(
+        {"column_name": name, "value_count": F.count(name), "estimates": F.percentile_approx(name, fractions, accuracy)}
         for name in schemas.NUMBER_COLUMNS
     )
     return (
-        per_feed(feeds, lambda feed: feed.coalesce(MOST_SKETCHES).selectExpr(f"inline(array({sketches}))"))
+        per_feed(feeds, lambda feed: feed.coalesce(MOST_SKETCHES).agg(sketches))
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("position", "pct"))
-        .selectExpr("source", "column_name", "pct", "value_count", "estimates[position] AS estimate")
+        .select("source", "column_name", "pct", "value_count", F.get("estimates", "position").alias("estimate"))
     )
 
 
@@ -41,15 +41,17 @@ def frequent_keys(rows: DataFrame, columns: Sequence[str] = schemas.ID_COLUMNS,
     id. A second scan counts only those candidates, and all other values of a column as one group.
     """
     summaries = rows.coalesce(MOST_SKETCHES).freqItems(list(columns), support=1 / (2 * one_in)).toDF(*columns)
-    candidates = summaries.unpivot([], list(columns), "column_name", "items").selectExpr(
-        "column_name", "explode(items) AS value", "true AS is_candidate"
+    candidates = (
+        summaries.unpivot([], list(columns), "column_name", "items")
+        .select("column_name", F.explode("items").alias("value"))
+        .withColumn("key_value", F.col("value"))
     )
     return (
         rows.unpivot([], list(columns), "column_name", "value")
         .where("value IS NOT NULL")
         .join(F.broadcast(candidates), ["column_name", "value"], "left")
-        .groupBy("column_name", F.expr("IF(is_candidate, value, NULL) AS key_value"))
-        .agg(F.expr("count(*) AS estimated_rows"))
-        .withColumn("total_rows", F.expr("sum(estimated_rows) OVER (PARTITION BY column_name)"))
-        .where(f"key_value IS NOT NULL AND estimated_rows * {one_in:d} >= total_rows")
+        .groupBy("column_name", "key_value")
+        .agg(F.count("*").alias("estimated_rows"))
+        .withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy("column_name")))
+        .where(F.isnotnull("key_value") & (F.col("estimated_rows") * one_in >= F.col("total_rows")))
     )

@@ -1,19 +1,18 @@
 """Checking that a curated fact is fit for reporting."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import differs, named, sum_of
 from tillroll.functions.contacts import EMAIL_IN_TEXT, EMAIL_MASK, PHONE_IN_TEXT, PHONE_MASK
-from tillroll.functions.numbers import ratio
-from tillroll.operators.cleaning import FAULTS
+from tillroll.functions.numbers import exact, ratio, total
+from tillroll.operators.cleaning import has_fault
 from tillroll.operators.feeds import stack
 from tillroll.operators.ranking import top_per_group
-from tillroll.reports.totals import MEASURES, present
+from tillroll.reports.totals import present
 
-_UNMASKED = {
-    "unmasked_emails": f"count_if(email_masked IS DISTINCT FROM '{EMAIL_MASK}')",
-    "unmasked_phones": f"count_if(phone_masked IS DISTINCT FROM '{PHONE_MASK}')",
-}
+# A fact passes validation if all of these counts are 0.
+_FAILURES = ("duplicate_ids", "incomplete_rows", "bad_quantities", "unmasked_emails", "unmasked_phones")
 
 
 class ValidationError(Exception):
@@ -26,89 +25,89 @@ def validate_curated(fact: DataFrame) -> DataFrame:
     It fails on a repeated or missing id, a missing date, a quantity that is not positive or an unmasked
     contact. Other nulls are only counted.
     """
-    nulls = " + ".join(f"count_if(`{name}` IS NULL)" for name in fact.columns)
-    measures = {
-        "row_count": "count(*)",
-        "null_cells": nulls,
-        "incomplete_rows": f"count_if({FAULTS['missing_key']} OR {FAULTS['invalid_date']})",
-        "bad_quantities": f"count_if({FAULTS['invalid_quantity']})",
-        "total_revenue": f"double(coalesce(sum({MEASURES['revenue']}), 0))",
-        "first_date": "date(min(transaction_date))",
-        "last_date": "date(max(transaction_date))",
-        **_UNMASKED,
-    }
+    filled_cells = sum_of(F.count(f"`{name}`") for name in fact.columns)
+    counts = fact.agg(
+        F.count("*").alias("row_count"),
+        (F.count("*") * len(fact.columns) - filled_cells).alias("null_cells"),
+        F.count_if(has_fault("missing_key") | has_fault("invalid_date")).alias("incomplete_rows"),
+        F.count_if(has_fault("invalid_quantity")).alias("bad_quantities"),
+        total(exact("revenue")).alias("total_revenue"),
+        F.to_date(F.min("transaction_date")).alias("first_date"),
+        F.to_date(F.max("transaction_date")).alias("last_date"),
+        *_unmasked_counts(),
+    )
+    ids = fact.select("transaction_id").distinct().agg(F.count("*").alias("distinct_ids"))
+    labels = (
+        fact.select("city", "category")
+        .distinct()
+        .agg(
+            F.sort_array(F.collect_set("city")).alias("cities"),
+            F.sort_array(F.collect_set("category")).alias("categories"),
+        )
+    )
     # Separate aggregates keep the plain counts in generated code, and only the ids are shuffled.
-    parts = stack(
-        [
-            fact.selectExpr(*[f"{measure} AS {name}" for name, measure in measures.items()]),
-            fact.select("transaction_id").distinct().selectExpr("count(*) AS distinct_ids"),
-            fact.select("city", "category")
-            .distinct()
-            .selectExpr("sort_array(collect_set(city)) AS cities", "sort_array(collect_set(category)) AS categories"),
-        ]
+    report = (
+        _side_by_side(counts, ids, labels)
+        .withColumn("column_count", F.lit(len(fact.columns)))
+        .withColumn("duplicate_ids", F.col("row_count") - F.col("distinct_ids"))
+        .withColumn("passed", F.greatest(*_FAILURES) == 0)
     )
-    return parts.selectExpr(*[f"max({name}) AS {name}" for name in parts.columns]).selectExpr(
+    return present(
+        report,
         "row_count",
-        f"{len(fact.columns)} AS column_count",
+        "column_count",
         "null_cells",
-        "row_count - distinct_ids AS duplicate_ids",
+        "duplicate_ids",
         "bad_quantities",
         "total_revenue",
         "first_date",
         "last_date",
         "cities",
         "categories",
-        *_UNMASKED,
-        f"row_count = distinct_ids AND incomplete_rows + bad_quantities + {' + '.join(_UNMASKED)} = 0 AS passed",
+        "unmasked_emails",
+        "unmasked_phones",
+        "passed",
     )
 
 
 def mask_check(table: DataFrame) -> DataFrame:
     """One row that counts, over all rows, the emails and the phones that are not the mask."""
-    return table.selectExpr(*[f"{count} AS {name}" for name, count in _UNMASKED.items()])
+    return table.agg(*_unmasked_counts())
 
 
 def contact_leaks(fact: DataFrame) -> DataFrame:
     """Sales with an email or phone typed into the customer's name, and that name with them masked."""
-    without_emails = fact.where(f"contains(customer_name, '@') OR customer_name RLIKE r'{PHONE_IN_TEXT}'").selectExpr(
-        "transaction_id",
-        f"regexp_count(customer_name, r'{EMAIL_IN_TEXT}') AS emails_found",
-        f"regexp_replace(customer_name, r'{EMAIL_IN_TEXT}', '{EMAIL_MASK}') AS name",
-    )
-    return without_emails.selectExpr(
+    name = F.col("customer_name")
+    without_emails = F.regexp_replace(name, EMAIL_IN_TEXT, EMAIL_MASK)
+    return fact.where(name.contains("@") | name.rlike(PHONE_IN_TEXT)).select(
         "transaction_id",
-        "emails_found",
-        f"regexp_count(name, r'{PHONE_IN_TEXT}') AS phones_found",
-        f"regexp_replace(name, r'{PHONE_IN_TEXT}', '{PHONE_MASK}') AS customer_name_masked",
+        F.regexp_count(name, F.lit(EMAIL_IN_TEXT)).alias("emails_found"),
+        F.regexp_count(without_emails, F.lit(PHONE_IN_TEXT)).alias("phones_found"),
+        F.regexp_replace(without_emails, PHONE_IN_TEXT, PHONE_MASK).alias("customer_name_masked"),
     )
 
 
 def value_ranges(fact: DataFrame) -> DataFrame:
     """Orders, date and quantity ranges and revenue statistics per source, and for 'all' sources."""
+    # Each measure is an aggregate that can be applied to its own results, which gives the row for 'all'.
     measures = {
-        "orders": ("sum", "1"),
-        "first_date": ("min", "date(transaction_date)"),
-        "last_date": ("max", "date(transaction_date)"),
-        "min_quantity": ("min", "quantity"),
-        "max_quantity": ("max", "quantity"),
-        "total_revenue": ("sum", MEASURES["revenue"]),
-        "min_revenue": ("min", "revenue"),
-        "max_revenue": ("max", "revenue"),
-        "priced_orders": ("sum", MEASURES["priced_orders"]),
+        "orders": (total, F.lit(1)),
+        "first_date": (F.min, F.to_date("transaction_date")),
+        "last_date": (F.max, F.to_date("transaction_date")),
+        "min_quantity": (F.min, "quantity"),
+        "max_quantity": (F.max, "quantity"),
+        "total_revenue": (total, exact("revenue")),
+        "min_revenue": (F.min, "revenue"),
+        "max_revenue": (F.max, "revenue"),
+        "priced_orders": (total, F.isnotnull("revenue").cast("int")),
     }
-    per_source = fact.groupBy("source").agg(
-        *[F.expr(f"{function}({term}) AS {name}") for name, (function, term) in measures.items()]
-    )
-    overall = per_source.selectExpr(
-        "'all' AS source", *[f"{function}({name}) AS {name}" for name, (function, _) in measures.items()]
-    )
-    ranges = (
-        per_source.unionByName(overall)
-        .withColumns({name: F.expr(f"coalesce({name}, 0)") for name in ("orders", "total_revenue")})
+    per_source = fact.groupBy("source").agg(*named({name: over(value) for name, (over, value) in measures.items()}))
+    overall = per_source.agg(*named({name: over(name) for name, (over, _) in measures.items()}))
+    return present(
+        per_source.unionByName(overall.withColumn("source", F.lit("all")))
         .withColumn("avg_revenue", ratio("total_revenue", "priced_orders"))
         .drop("priced_orders")
     )
-    return present(ranges, *ranges.columns)
 
 
 def audit_sample(fact: DataFrame, per_stratum: int = 20, seed: int = 0) -> DataFrame:
@@ -117,8 +116,20 @@ def audit_sample(fact: DataFrame, per_stratum: int = 20, seed: int = 0) -> DataF
     The sales whose ids have the smallest hashes are drawn, so the same fact always gives the same sample.
     """
     stratum = ["source", "year_month"]
-    draw = [F.expr(f"xxhash64({seed:d}, transaction_id)"), "transaction_id"]
-    sizes = fact.groupBy(*stratum).agg(F.expr("count(*) AS stratum_rows"))
+    sizes = fact.groupBy(*stratum).agg(F.count("*").alias("stratum_rows"))
+    drawn = top_per_group(fact, stratum, [F.xxhash64(F.lit(seed), "transaction_id"), "transaction_id"], per_stratum)
     shown = ("product_id", "product_name", "transaction_date", "price", "quantity", "discount", "revenue")
-    drawn = top_per_group(fact, stratum, draw, per_stratum)
-    return drawn.join(sizes, stratum).selectExpr("transaction_id", *stratum, "stratum_rows", *shown)
+    return drawn.join(sizes, stratum).select("transaction_id", *stratum, "stratum_rows", *shown)
+
+
+def _unmasked_counts() -> list[Column]:
+    return [
+        F.count_if(differs("email_masked", F.lit(EMAIL_MASK))).alias("unmasked_emails"),
+        F.count_if(differs("phone_masked", F.lit(PHONE_MASK))).alias("unmasked_phones"),
+    ]
+
+
+def _side_by_side(*single_rows: DataFrame) -> DataFrame:
+    """One row with the columns of all these one-row tables."""
+    stacked = stack(single_rows)
+    return stacked.agg(*[F.first(name, ignorenulls=True).alias(name) for name in stacked.columns])

@@ -6,7 +6,6 @@ from tillroll.operators.catalog import current_catalog
 from tillroll.operators.feeds import union_feeds
 from tillroll.plans.curation import curate_rows
 from tillroll.sources.folder import DataFolder
-from tillroll.sources.readers import Sources
 from tillroll.sources.scratch import scratch_folder
 
 
@@ -15,20 +14,21 @@ def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_feeds(DataFolder(spark, data_dir).feeds())
 
 
-def rows_and_catalog(sources: Sources) -> tuple[DataFrame, DataFrame]:
+def rows_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The stacked feeds and the current catalog."""
+    sources = DataFolder(spark, data_dir).sources()
     return union_feeds(sources.feeds), current_catalog(sources.products)
 
 
-def sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated sales with their catalog entries, as a plan that reads only the columns a query uses."""
-    return curate_rows(*rows_and_catalog(DataFolder(spark, data_dir).sources()))
+def sales_and_catalog(spark: SparkSession, data_dir: str, with_entries: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The `sales` and the current catalog."""
+    rows, catalog = rows_and_catalog(spark, data_dir)
+    return curate_rows(rows, catalog, with_entries=with_entries), catalog
 
 
-def sales_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The `sales` and the current catalog."""
-    rows, catalog = rows_and_catalog(DataFolder(spark, data_dir).sources())
-    return curate_rows(rows, catalog), catalog
+def sales(spark: SparkSession, data_dir: str, with_entries: bool = False) -> DataFrame:
+    """The result of `curate_rows`, as a plan that reads only the columns a query uses."""
+    return curate_rows(*rows_and_catalog(spark, data_dir), with_entries=with_entries)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans.curation import curate_rows, latest_sound_rows
+from tillroll.operators.cleaning import parse_dates
+from tillroll.plans.curation import curate, latest_sound_deliveries
 from tillroll.plans.findings import describe_sources
 from tillroll.quality import (
     anomalies,
@@ -72,12 +73,12 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imputation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many missing prices, discounts and quantities cleaning fills, and how many it cannot."""
-    return cleaning_effects.imputation_counts(*rows_and_catalog(DataFolder(spark, data_dir).sources()))
+    return cleaning_effects.imputation_counts(*rows_and_catalog(spark, data_dir))
 
 
 def recoverable_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lost because their first row was faulty although a later one is sound, with the revenue forgone."""
-    return cleaning_effects.recoverable_transactions(*rows_and_catalog(DataFolder(spark, data_dir).sources()))
+    return cleaning_effects.recoverable_transactions(*rows_and_catalog(spark, data_dir))
 
 
 def reconcile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,7 @@ def reconcile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """What later deliveries say became of published payments, such as pending revenue that then failed."""
-    resent = latest_sound_rows(DataFolder(spark, data_dir).deliveries())
+    resent = latest_sound_deliveries(parse_dates(DataFolder(spark, data_dir).deliveries()))
     return reconciliation.payment_settlements(sales(spark, data_dir), resent)
 
 
@@ -119,17 +120,17 @@ def suspected_double_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated, conflicting, incomplete and unsold catalog entries, with the orders that depend on each."""
     sources = DataFolder(spark, data_dir).sources()
-    return products.audit_catalog(sources.products, curate_rows(*rows_and_catalog(sources)))
+    return products.audit_catalog(sources.products, curate(sources.feeds, sources.products))
 
 
 def orphan_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that were sold but are not in the catalog, with the orders and revenue involved."""
-    return products.orphan_products(sales(spark, data_dir))
+    return products.orphan_products(sales(spark, data_dir, with_entries=True))
 
 
 def match_orphan_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each sold product that the catalog lacks, the catalog product with nearly the same name."""
-    return products.match_orphan_products(*sales_and_catalog(spark, data_dir))
+    return products.match_orphan_products(*sales_and_catalog(spark, data_dir, with_entries=True))
 
 
 def cluster_product_names(spark: SparkSession, data_dir: str) -> DataFrame:

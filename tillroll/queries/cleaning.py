@@ -16,23 +16,23 @@ _COUNTED_ROW = ("source", "row_no", "copies", *schemas.SALE.names)
 
 def dedup_exact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feeds without the exact copies that each holds of its own rows."""
-    return dedup_rows(raw_rows(spark, data_dir)).selectExpr(*_COUNTED_ROW)
+    return dedup_rows(raw_rows(spark, data_dir)).select(*_COUNTED_ROW)
 
 
 def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's first raw row across both feeds, with the number of rows that carry its id."""
-    return dedup_and_count(raw_rows(spark, data_dir), "transaction_id", FEED_ORDER).selectExpr(*_COUNTED_ROW)
+    return dedup_and_count(raw_rows(spark, data_dir), "transaction_id", FEED_ORDER).select(*_COUNTED_ROW)
 
 
 def repair_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each identified sale's price, discount and quantity after filling, and where each came from."""
-    return cleaning_effects.repair_missing_values(*rows_and_catalog(DataFolder(spark, data_dir).sources()))
+    return cleaning_effects.repair_missing_values(*rows_and_catalog(spark, data_dir))
 
 
 def standardize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row's product, place and payment labels in one spelling of case and padding."""
     cleaned = cleaning.standardize_text(raw_rows(spark, data_dir))
-    return cleaned.selectExpr("source", "row_no", *schemas.LABEL_COLUMNS)
+    return cleaned.select("source", "row_no", *schemas.LABEL_COLUMNS)
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +43,12 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale under the catalog's name and category, flagged where that corrects the sale's own."""
-    return catalog.conform_products(sales(spark, data_dir))
+    return catalog.conform_products(sales(spark, data_dir, with_entries=True))
 
 
 def attach_standard_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale's price beside the catalog's list price, to show what was charged off the list."""
-    return catalog.attach_standard_price(sales(spark, data_dir))
+    return catalog.attach_standard_price(sales(spark, data_dir, with_entries=True))
 
 
 def mask_contacts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.queries._inputs import output_folder, sales
-from tillroll.reports import categories, cube, customer_counts, kpis, periods, products, regions, summaries
+from tillroll.reports import categories, cube, customers, kpis, periods, products, regions, summaries
 from tillroll.sources.folder import DataFolder
 from tillroll.sources.tables import StoredTable
 
@@ -71,7 +71,7 @@ def revenue_by_payment_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's new customers come back in the months after."""
-    return periods.customer_retention(sales(spark, data_dir))
+    return customers.customer_retention(sales(spark, data_dir))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,5 +142,5 @@ def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_customer_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish a customer sketch per city and month; returns the counts they give for months, years and all."""
     table = StoredTable(spark, output_folder(spark, output_dir), "customer_sketches")
-    stored = table.replace(customer_counts.customer_sketches(sales(spark, data_dir)))
-    return customer_counts.approx_customer_counts(stored)
+    stored = table.replace(customers.customer_sketches(sales(spark, data_dir)))
+    return customers.approx_customer_counts(stored)

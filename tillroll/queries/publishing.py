@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators.feeds import stack
-from tillroll.plans import exports, refresh
+from tillroll.plans import exports, refresh, reporting
 from tillroll.plans.curation import curate
 from tillroll.quality.validation import validate_curated
 from tillroll.queries._inputs import output_folder
@@ -17,7 +17,7 @@ def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Audit, curate, summarise, validate and publish; returns each stored table's rows and revenue."""
     folder = DataFolder(spark, data_dir)
     done = refresh.full_refresh(spark, folder.feed_paths, folder.catalog_path, output_folder(spark, output_dir))
-    return refresh.measure_tables(done.tables)
+    return reporting.measure_tables(done.tables)
 
 
 def curate_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,7 +31,7 @@ def rebuild_reports(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Republish the eight summaries from the stored fact; returns the six grouped ones, stacked."""
     output_dir = output_folder(spark, output_dir)
     fact = _stored_fact(spark, data_dir, output_dir)
-    return refresh.stack_summaries(refresh.publish_reports(fact, output_dir))
+    return reporting.stack_summaries(reporting.publish_reports(fact, output_dir))
 
 
 def validate_published_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -44,7 +44,7 @@ def ingest_csv_exports(spark: SparkSession, data_dir: str, output_dir: str | Non
     lines = DataFolder(spark, data_dir).export_lines()
     stored = exports.ingest_exports(spark, lines, output_folder(spark, output_dir))
     every_line = stack([stored[exports.RAW_TABLE].withColumn("status", F.lit("ok")), stored[exports.QUARANTINE_TABLE]])
-    return every_line.selectExpr("file_name", "line_no", "status", *schemas.SALE.names)
+    return every_line.select("file_name", "line_no", "status", *schemas.SALE.names)
 
 
 def curate_csv_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -75,7 +75,7 @@ def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def standard_price_as_of_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered sale's price beside the list price of that moment, rather than today's."""
     folder = DataFolder(spark, data_dir)
-    delivered = curate_rows(folder.deliveries(), current_catalog(folder.products()), ARRIVAL_ORDER)
+    delivered = curate_rows(folder.deliveries(), current_catalog(folder.products()), ARRIVAL_ORDER, with_entries=True)
     return catalog_steps.standard_price_as_of_sale(delivered, folder.product_updates())
 
 

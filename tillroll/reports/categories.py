@@ -4,16 +4,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_number
+from tillroll.functions.numbers import ratio, total
 from tillroll.reports.totals import present, share_of_total, totals
 
 
 def category_contribution(sales: DataFrame) -> DataFrame:
     """Each category's percent of all revenue, orders and units."""
-    shares = {"revenue": "revenue_pct", "orders": "orders_pct", "units_sold": "units_pct"}
-    categories = totals(sales, "category")
-    for measure, share in shares.items():
-        categories = share_of_total(categories, measure, share, places=2)
-    return present(categories, "category", *shares, *shares.values())
+    return present(
+        totals(sales, "category")
+        .transform(share_of_total, "revenue", "revenue_pct", places=2)
+        .transform(share_of_total, "orders", "orders_pct", places=2)
+        .transform(share_of_total, "units_sold", "units_pct", places=2)
+    )
 
 
 def category_trends(sales: DataFrame) -> DataFrame:
@@ -23,10 +25,10 @@ def category_trends(sales: DataFrame) -> DataFrame:
     def months_before(months: int) -> Column:
         return F.max("revenue").over(by_month.rangeBetween(-months, -months))
 
-    earlier = {"previous_month_revenue": months_before(1), "previous_year_revenue": months_before(12)}
-    monthly = share_of_total(totals(sales, "category", "year_month"), "revenue", "month_share_pct", ["year_month"])
     return present(
-        monthly.withColumns(earlier), "category", "year_month", "revenue", "orders", "month_share_pct", *earlier
+        totals(sales, "category", "year_month", measures=["revenue", "orders"])
+        .transform(share_of_total, "revenue", "month_share_pct", within=["year_month"])
+        .withColumns({"previous_month_revenue": months_before(1), "previous_year_revenue": months_before(12)})
     )
 
 
@@ -38,26 +40,21 @@ def revenue_bridge(sales: DataFrame) -> DataFrame:
     The other products are ``new_products`` or ``lost_products``. Unpriced sales take no part.
     """
     yearly = totals(sales.where("revenue IS NOT NULL"), "category", "product_id", "year")
-    both_years = (
-        yearly.selectExpr(
-            "category",
-            "product_id",
-            "stack(2, year, revenue, units_sold, NULL, NULL, year + 1, NULL, NULL, revenue, units_sold)"
-            " AS (year, earned, units, earned_before, units_before)",
-        )
-        .groupBy("category", "product_id", "year")
-        .agg(*[F.expr(f"max({name}) AS {name}") for name in ("earned", "units", "earned_before", "units_before")])
+    # A product's year is entered twice, as itself and as the year before the next one.
+    years_ago, sold = F.col("years_ago"), F.struct("revenue", "units_sold")
+    paired = (
+        yearly.withColumn("years_ago", F.explode(F.lit([0, 1])))
+        .groupBy("category", "product_id", (F.col("year") + years_ago).alias("year"))
+        .agg(F.max(F.when(years_ago == 0, sold)).alias("now"), F.max(F.when(years_ago == 1, sold)).alias("before"))
     )
-    volume = "coalesce(sum((units - units_before) * double(earned_before) / units_before), 0)"
-    effects = {
-        "previous_revenue": "sum(earned_before)",
-        "volume_effect": volume,
-        "price_effect": f"coalesce(sum(earned - earned_before), 0) - {volume}",
-        "new_products": "coalesce(sum(earned) FILTER (WHERE units_before IS NULL), 0)",
-        "lost_products": "coalesce(-sum(earned_before) FILTER (WHERE units IS NULL), 0)",
-        "revenue": "sum(earned)",
-    }
-    bridge = both_years.groupBy("category", "year").agg(
-        *[F.expr(f"double({effect}) AS {name}") for name, effect in effects.items()]
+    now, before = F.col("now"), F.col("before")
+    volume_effect = total((now.units_sold - before.units_sold) * ratio(before.revenue, before.units_sold))
+    bridge = paired.groupBy("category", "year").agg(
+        F.sum(before.revenue).alias("previous_revenue"),
+        volume_effect.alias("volume_effect"),
+        (total(now.revenue - before.revenue) - volume_effect).alias("price_effect"),
+        total(F.when(before.isNull(), now.revenue)).alias("new_products"),
+        total(F.when(now.isNull(), -before.revenue)).alias("lost_products"),
+        F.sum(now.revenue).alias("revenue"),
     )
-    return bridge.where("previous_revenue IS NOT NULL AND revenue IS NOT NULL")
+    return present(bridge.dropna(subset=["previous_revenue", "revenue"]))

@@ -1,16 +1,18 @@
 """Totals for every combination of the dashboard's filters."""
 
 from collections.abc import Sequence
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.feeds import stack
-from tillroll.reports.totals import MEASURES, present, totals
-from tillroll.sources.scratch import materialize
+from tillroll.functions.columns import differs
+from tillroll.reports.totals import MAIN_MEASURES, present, totals
 
 DASHBOARD_FILTERS = ("year_month", "category", "city", "purchase_location")
 
+Subset = tuple[str, ...]
+
 
 def dashboard_cube(sales: DataFrame, filters: Sequence[str] = DASHBOARD_FILTERS) -> DataFrame:
     """Revenue, orders, units and exact distinct customers for each subset of the filter columns.
@@ -18,27 +20,43 @@ def dashboard_cube(sales: DataFrame, filters: Sequence[str] = DASHBOARD_FILTERS)
     ``rolled_up`` has one bit per filter, the first being the highest, which is set where that column is
     outside the subset. It tells such nulls from real ones.
 
-    ``cube`` with a distinct count would shuffle every sale once per subset. Here each customer's distinct
-    cells are brought to one task first, where they are multiplied and deduplicated without a shuffle. Even
-    the largest account has no more rows there than the cube has cells.
+    ``cube`` with a distinct count would shuffle every sale once per subset. Here each customer is instead
+    flagged once in every cell that they bought in. Flags add up like any measure, so the cube is taken over
+    the finest cells only. A customer's window has at most one row per such cell, however many their sales.
     """
-    additive = ("revenue", "orders", "units_sold")
-    terms = [f"{MEASURES[name]} AS {name}" for name in additive]
-    narrow = materialize(sales.selectExpr("customer_id", *filters, *terms))
-    cell = ("rolled_up", *filters)
-
-    visited = narrow.select("customer_id", *filters).distinct().repartition("customer_id")
-    customers = _in_every_subset(visited, filters).distinct().groupBy(*cell).agg(F.expr("count(*) AS customers"))
-    cube = (
-        stack([_in_every_subset(totals(narrow, *filters), filters), customers])
-        .groupBy(*cell)
-        .agg(*[F.expr(f"sum({name}) AS {name}") for name in (*additive, "customers")])
-    )
-    return present(cube, *cube.columns)
-
-
-def _in_every_subset(rows: DataFrame, filters: Sequence[str]) -> DataFrame:
-    subsets = rows.withColumn("rolled_up", F.expr(f"explode(sequence(0, {2 ** len(filters) - 1}))"))
-    return subsets.withColumns(
-        {name: F.expr(f"IF(getbit(rolled_up, {bit}) = 0, {name}, NULL)") for bit, name in enumerate(reversed(filters))}
+    flags = _first_visits(filters)
+    flagged = totals(sales, "customer_id", *filters).withColumns(flags)
+    cells = flagged.groupBy(*filters).agg(*[F.sum(name).alias(name) for name in (*MAIN_MEASURES, *flags)])
+    customers_by_level = F.array(*[F.sum(name) for name in flags])
+    cube = cells.cube(*filters).agg(
+        F.grouping_id().cast("int").alias("rolled_up"),
+        *[F.sum(name).alias(name) for name in MAIN_MEASURES],
+        customers_by_level[F.grouping_id()].alias("customers"),
     )
+    return present(cube, "rolled_up", *filters, *MAIN_MEASURES, "customers")
+
+
+def _first_visits(filters: Sequence[str]) -> dict[str, Column]:
+    """One flag per subset, in the order of ``rolled_up``: 1 on one of a customer's rows in each of its cells."""
+    flags = {}
+    for chain in _chains(filters):
+        order = dict.fromkeys(name for subset in chain for name in subset)
+        visits = Window.partitionBy("customer_id").orderBy(*order)
+        for subset in chain:
+            cell = F.struct("customer_id", *subset)
+            rolled_up = sum(2**bit for bit, name in enumerate(reversed(filters)) if name not in subset)
+            flags[rolled_up] = differs(cell, F.lag(cell).over(visits)).cast("int")
+    return {f"first_visit_{rolled_up}": flags[rolled_up] for rolled_up in sorted(flags)}
+
+
+def _chains(filters: Sequence[str]) -> list[list[Subset]]:
+    """All subsets, arranged in a few chains where each contains the one before. One sort serves a whole chain."""
+    chains: list[list[Subset]] = []
+    for size in range(len(filters) + 1):
+        for subset in combinations(filters, size):
+            extended = next((chain for chain in chains if set(chain[-1]) < set(subset)), None)
+            if extended is None:
+                chains.append([subset])
+            else:
+                extended.append(subset)
+    return chains

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import percent, ratio, rounded
-from tillroll.reports.totals import MEASURES, totals
+from tillroll.functions.columns import as_rows, named
+from tillroll.functions.numbers import percent, ratio, rounded, total
+from tillroll.reports.totals import MEASURES, present, totals
 
 # The KPIs' published labels, in their published order, and the column of `kpi_values` behind each.
 KPI_LABELS = {
@@ -28,41 +29,46 @@ def kpi_values(sales: DataFrame) -> DataFrame:
 
     The top product is the name with most revenue, across ids; ties go to the smallest name.
     """
-    best = "min(IF(product_name IS NULL, NULL, struct(-revenue AS shortfall, product_name))) AS best"
-    overall = totals(sales, "product_name").selectExpr(
-        *[f"coalesce(sum({name}), 0) AS {name}" for name in MEASURES], best
+    standing = F.struct(-F.col("revenue"), "product_name", "revenue")
+    overall = totals(sales, "product_name", measures=list(MEASURES)).agg(
+        *[total(name).alias(name) for name in MEASURES],
+        F.min(F.when(F.isnotnull("product_name"), standing)).alias("best"),
     )
     values = {
-        "total_revenue": F.expr("double(revenue)"),
-        "total_orders": F.expr("orders"),
+        "total_revenue": F.col("revenue"),
+        "total_orders": F.col("orders"),
         "average_order_value": ratio("revenue", "priced_orders", places=2),
-        "total_units": F.expr("units_sold - units_sold % 1"),
+        # Ten times 0.1 sums to just under 1 in doubles, which must not lose a unit.
+        "total_units": F.floor(F.round("units_sold", 6)),
         "average_discount": ratio("discount_sum", "orders", places=4),
         "total_discount_value": rounded("discount_value"),
-        "online_revenue": F.expr("double(online_revenue)"),
-        "offline_revenue": F.expr("double(offline_revenue)"),
+        "online_revenue": F.col("online_revenue"),
+        "offline_revenue": F.col("offline_revenue"),
         "online_revenue_pct": percent("online_revenue", "revenue", places=2),
         "offline_revenue_pct": percent("offline_revenue", "revenue", places=2),
-        "top_product": F.expr("best.product_name"),
-        "top_product_revenue": F.expr("double(-best.shortfall)"),
+        "top_product": F.col("best.product_name"),
+        "top_product_revenue": F.col("best.revenue"),
     }
-    return overall.select(*values.values()).toDF(*values)
+    return present(overall.select(*named(values)))
 
 
 def kpi_summary(sales: DataFrame) -> DataFrame:
     """The KPIs as twelve labelled rows. The product's name is in ``value_text``, numbers in ``value_num``."""
-    rows = ", ".join(
-        f"'{label}', NULL, {column}" if column == "top_product" else f"'{label}', double({column}), NULL"
-        for label, column in KPI_LABELS.items()
-    )
-    return kpi_values(sales).selectExpr(f"stack({len(KPI_LABELS)}, {rows}) AS (kpi, value_num, value_text)")
+
+    def row(label: str, column: str) -> dict[str, object]:
+        if column == "top_product":
+            return {"kpi": label, "value_num": None, "value_text": F.col(column)}
+        return {"kpi": label, "value_num": F.col(column).cast("double"), "value_text": None}
+
+    return kpi_values(sales).select(as_rows(row(label, column) for label, column in KPI_LABELS.items()))
 
 
 def executive_overview(sales: DataFrame) -> DataFrame:
     """One row with revenue, orders, the exact number of customers and the mean revenue of priced orders."""
-    return totals(sales, "customer_id").select(
-        F.expr("double(coalesce(sum(revenue), 0)) AS total_revenue"),
-        F.expr("coalesce(sum(orders), 0) AS total_orders"),
-        F.expr("count(customer_id) AS total_customers"),
-        ratio("sum(revenue)", "sum(priced_orders)", places=2).alias("average_order_value"),
+    overview = totals(sales, "customer_id", measures=["revenue", "orders", "priced_orders"]).agg(
+        total("revenue").alias("total_revenue"),
+        total("orders").alias("total_orders"),
+        F.count("customer_id").alias("total_customers"),
+        ratio(F.sum("revenue"), F.sum("priced_orders"), places=2).alias("average_order_value"),
     )
+    return present(overview)

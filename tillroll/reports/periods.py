@@ -1,22 +1,24 @@
 """Revenue over time. Windows here hold one row per month or day, so the calendar bounds them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import calendar_day, month_number
+from tillroll.functions.columns import as_rows
 from tillroll.functions.numbers import percent
 from tillroll.reports.totals import present, share_of_total, totals
 
 
 def revenue_trend(sales: DataFrame) -> DataFrame:
     """Monthly revenue with its change from the previous month that has sales, and a running total."""
-    months = totals(sales, "year_month").selectExpr(
-        "*",
-        "lag(revenue) OVER (ORDER BY year_month) AS previous",
-        "sum(revenue) OVER (ORDER BY year_month) AS running_revenue",
-    )
-    change = {"revenue_change": F.expr("revenue - previous"), "change_pct": percent("revenue - previous", "previous")}
-    return present(months.withColumns(change), "year_month", "revenue", "orders", *change, "running_revenue")
+    in_time_order = Window.orderBy("year_month")
+    previous = F.lag("revenue").over(in_time_order)
+    change = F.col("revenue") - previous
+    trend = {
+        "revenue_change": change,
+        "change_pct": percent(change, previous),
+        "running_revenue": F.sum("revenue").over(in_time_order),
+    }
+    return present(totals(sales, "year_month", measures=["revenue", "orders"]).withColumns(trend))
 
 
 def period_to_date_revenue(sales: DataFrame) -> DataFrame:
@@ -25,46 +27,40 @@ def period_to_date_revenue(sales: DataFrame) -> DataFrame:
     Each day is entered twice, in its own year and as the prior figure of the next, so that one running sum
     finds last year's total whether or not the same day had sales then.
     """
-    days = totals(sales.withColumn("sale_date", calendar_day("transaction_date")), "city", "sale_date")
-    entered = days.selectExpr(
+    dated = sales.withColumn("sale_date", F.to_date("transaction_date"))
+    year, revenue = F.year("sale_date"), F.col("revenue")
+    entered = totals(dated, "city", "sale_date", measures=["revenue"]).select(
         "city",
         "sale_date",
-        "stack(2, year(sale_date), revenue, NULL, year(sale_date) + 1, NULL, revenue) AS (year, revenue, prior)",
+        F.quarter("sale_date").alias("quarter"),
+        F.month("sale_date").alias("month"),
+        F.day("sale_date").alias("day"),
+        as_rows(
+            [{"year": year, "revenue": revenue, "prior": None}, {"year": year + 1, "revenue": None, "prior": revenue}]
+        ),
     )
 
-    def to_date(measure: str, *period: str) -> str:
-        window = f"PARTITION BY {', '.join(['city', 'year', *period])} ORDER BY month(sale_date), day(sale_date)"
-        return f"coalesce(sum({measure}) OVER ({window}), 0)"
+    def to_date(measure: str, *period: str) -> Column:
+        within_period = [part for part in ("quarter", "month", "day") if part not in period]
+        so_far = Window.partitionBy("city", "year", *period).orderBy(*within_period)
+        return F.coalesce(F.sum(measure).over(so_far), F.lit(0))
 
     sums = {
-        "month_to_date": to_date("revenue", "month(sale_date)"),
-        "quarter_to_date": to_date("revenue", "quarter(sale_date)"),
+        "month_to_date": to_date("revenue", "quarter", "month"),
+        "quarter_to_date": to_date("revenue", "quarter"),
         "year_to_date": to_date("revenue"),
         "prior_year_to_date": to_date("prior"),
     }
-    summed = entered.withColumns({name: F.expr(total) for name, total in sums.items()})
+    # With a city's year in one place, all the windows share one shuffle and one sort.
+    summed = entered.repartition("city", "year").withColumns(sums)
     return present(summed.where("revenue IS NOT NULL"), "city", "sale_date", "revenue", *sums)
 
 
 def revenue_by_payment_status(sales: DataFrame) -> DataFrame:
     """How each month's revenue and orders per payment method divide into paid, pending, failed and so on."""
     within = ["year_month", "payment_method"]
-    statuses = totals(sales, *within, "payment_status")
-    shares = share_of_total(share_of_total(statuses, "revenue", "revenue_pct", within), "orders", "orders_pct", within)
-    return present(shares, *within, "payment_status", "revenue", "orders", "revenue_pct", "orders_pct")
-
-
-def customer_retention(sales: DataFrame) -> DataFrame:
-    """Of the customers who first bought in a month, how many bought in each later month, and for how much."""
-    active_months = (
-        totals(sales, "customer_id", "year_month")
-        .withColumn("cohort_month", F.expr("min(year_month) OVER (PARTITION BY customer_id)"))
-        .withColumn("months_since", month_number("year_month") - month_number("cohort_month"))
-    )
-    cohorts = (
-        active_months.groupBy("cohort_month", "months_since")
-        .agg(F.expr("count(*) AS customers"), F.expr("sum(revenue) AS revenue"))
-        .withColumn("cohort_size", F.expr("max(customers) OVER (PARTITION BY cohort_month)"))
-        .withColumn("retention_pct", percent("customers", "cohort_size"))
+    return present(
+        totals(sales, *within, "payment_status", measures=["revenue", "orders"])
+        .transform(share_of_total, "revenue", "revenue_pct", within)
+        .transform(share_of_total, "orders", "orders_pct", within)
     )
-    return present(cohorts, "cohort_month", "months_since", "customers", "cohort_size", "retention_pct", "revenue")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import percent, ratio
 from tillroll.operators.ranking import top_per_group
 from tillroll.operators.running import running_aggregate
-from tillroll.reports.totals import PRODUCT, best_first, present, totals
+from tillroll.reports.totals import MAIN_MEASURES, PRODUCT, best_first, present, totals
 
 
 def top_products(sales: DataFrame, count: int = 10) -> DataFrame:
@@ -14,7 +14,7 @@ def top_products(sales: DataFrame, count: int = 10) -> DataFrame:
     order = best_first(*PRODUCT)
     best = totals(sales, *PRODUCT).orderBy(*order).limit(count)
     placed = best.withColumn("place", F.row_number().over(Window.orderBy(*order)))
-    return present(placed, "place", *PRODUCT, "revenue", "orders", "units_sold")
+    return present(placed, "place", *PRODUCT, *MAIN_MEASURES)
 
 
 def top_products_by_city(sales: DataFrame, count: int = 5) -> DataFrame:
@@ -26,17 +26,16 @@ def top_products_by_city(sales: DataFrame, count: int = 5) -> DataFrame:
 
 def units_by_product(sales: DataFrame) -> DataFrame:
     """Units sold and units per order for each product id."""
-    return totals(sales, "product_id").selectExpr(
-        "product_id", "units_sold", "orders", "units_sold / orders AS units_per_order"
-    )
+    units = totals(sales, "product_id", measures=["units_sold", "orders"])
+    return units.withColumn("units_per_order", ratio("units_sold", "orders"))
 
 
 def product_contribution(sales: DataFrame) -> DataFrame:
     """Each product's place, share of revenue, and cumulative share from the best seller down."""
-    products = totals(sales, *PRODUCT).selectExpr(*PRODUCT, "revenue", "1L AS products")
+    products = totals(sales, *PRODUCT, measures=["revenue"]).withColumn("products", F.lit(1))
     ranked = running_aggregate(products, "sum", ["revenue", "products"], order_by=best_first(*PRODUCT))
     shares = {
-        "place": F.expr("running_products"),
+        "place": F.col("running_products"),
         "revenue_pct": percent("revenue", "total_revenue"),
         "cumulative_pct": percent("running_revenue", "total_revenue"),
     }
@@ -49,5 +48,5 @@ def product_performance(sales: DataFrame) -> DataFrame:
         "average_order_value": ratio("revenue", "priced_orders"),
         "average_discount": ratio("discount_sum", "orders"),
     }
-    products = totals(sales, *PRODUCT).withColumns(averages)
-    return present(products, *PRODUCT, "revenue", "orders", "units_sold", *averages)
+    products = totals(sales, *PRODUCT, measures=[*MAIN_MEASURES, "priced_orders", "discount_sum"])
+    return present(products.withColumns(averages), *PRODUCT, *MAIN_MEASURES, *averages)

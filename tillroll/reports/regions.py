@@ -1,6 +1,6 @@
 """Where the revenue is earned."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import standardize_text
@@ -20,14 +20,13 @@ def revenue_by_region(sales: DataFrame, city_regions: DataFrame) -> DataFrame:
 
     Sales are summed per city first, so the list is joined to one row per city rather than to the fact.
     """
-    by_region = (
+    return present(
         totals(sales, "city")
         .join(current_regions(city_regions), "city", "left")
         .groupBy("region_name")
-        .agg(F.expr("sum(revenue) AS revenue"), F.expr("sum(orders) AS orders"), F.expr("count(city) AS cities"))
+        .agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"), F.count("city").alias("cities"))
+        .transform(share_of_total, "revenue", "revenue_pct", places=2)
     )
-    shares = share_of_total(by_region, "revenue", "revenue_pct", places=2)
-    return present(shares, "region_name", "revenue", "orders", "cities", "revenue_pct")
 
 
 def unlisted_cities(sales: DataFrame, city_regions: DataFrame) -> DataFrame:
@@ -40,12 +39,15 @@ def unlisted_cities(sales: DataFrame, city_regions: DataFrame) -> DataFrame:
 
 def city_category_performance(sales: DataFrame) -> DataFrame:
     """Each category's revenue, share and rank within each city. Ties share a rank."""
-    shares = share_of_total(totals(sales, "city", "category"), "revenue", "city_share_pct", ["city"])
-    ranked = shares.withColumn("city_rank", F.expr("rank() OVER (PARTITION BY city ORDER BY revenue DESC)"))
-    return present(ranked, "city", "category", "revenue", "orders", "city_share_pct", "city_rank")
+    rank = F.rank().over(Window.partitionBy("city").orderBy(F.desc("revenue")))
+    return present(_shares_of_city(sales, "category").withColumn("city_rank", rank))
 
 
 def channel_by_city(sales: DataFrame) -> DataFrame:
     """Each sales channel's revenue, orders and share within each city."""
-    shares = share_of_total(totals(sales, "city", "purchase_location"), "revenue", "city_share_pct", ["city"])
-    return present(shares, "city", "purchase_location", "revenue", "orders", "city_share_pct")
+    return present(_shares_of_city(sales, "purchase_location"))
+
+
+def _shares_of_city(sales: DataFrame, key: str) -> DataFrame:
+    summed = totals(sales, "city", key, measures=["revenue", "orders"])
+    return share_of_total(summed, "revenue", "city_share_pct", within=["city"])

@@ -14,34 +14,32 @@ UNKNOWN_CATEGORY = "Unknown"
 def revenue_by_category(sales: DataFrame) -> DataFrame:
     """Revenue, orders, units and percent of all revenue per category, highest revenue first."""
     shares = share_of_total(totals(sales, "category"), "revenue", "revenue_pct", places=2)
-    return sort_by_revenue(present(shares, "category", "revenue", "orders", "units_sold", "revenue_pct"), "category")
+    return sort_by_revenue(present(shares), "category")
 
 
 def revenue_by_city(sales: DataFrame) -> DataFrame:
     """Revenue, orders and units per city, highest revenue first."""
-    return sort_by_revenue(present(totals(sales, "city"), "city", "revenue", "orders", "units_sold"), "city")
+    return sort_by_revenue(present(totals(sales, "city")), "city")
 
 
 def revenue_by_product(sales: DataFrame) -> DataFrame:
     """Revenue, orders and units per product id, name and category, highest revenue first."""
-    return sort_by_revenue(present(totals(sales, *PRODUCT), *PRODUCT, "revenue", "orders", "units_sold"), *PRODUCT)
+    return sort_by_revenue(present(totals(sales, *PRODUCT)), *PRODUCT)
 
 
 def revenue_by_channel(sales: DataFrame) -> DataFrame:
     """Revenue and orders per sales channel, in the order of the channels' names."""
-    report = present(totals(sales, "purchase_location"), "purchase_location", "revenue", "orders")
-    return sort_by_key(report, "purchase_location")
+    return sort_by_key(_revenue_and_orders(sales, "purchase_location"), "purchase_location")
 
 
 def revenue_by_payment(sales: DataFrame) -> DataFrame:
     """Revenue and orders per payment method, whatever the payment's status, highest revenue first."""
-    report = present(totals(sales, "payment_method"), "payment_method", "revenue", "orders")
-    return sort_by_revenue(report, "payment_method")
+    return sort_by_revenue(_revenue_and_orders(sales, "payment_method"), "payment_method")
 
 
 def monthly_revenue(sales: DataFrame) -> DataFrame:
     """Revenue and orders of each month that has sales, in time order."""
-    return sort_by_key(present(totals(sales, "year_month"), "year_month", "revenue", "orders"), "year_month")
+    return sort_by_key(_revenue_and_orders(sales, "year_month"), "year_month")
 
 
 def city_category_matrix(sales: DataFrame, categories: Sequence[str] | None = None) -> DataFrame:
@@ -50,8 +48,7 @@ def city_category_matrix(sales: DataFrame, categories: Sequence[str] | None = No
     Without ``categories`` they are found in the data and put in code point order. More of them than
     ``spark.sql.pivotMaxValues`` is an error; `city_category_performance` has the figures in long form.
     """
-    labelled = sales.withColumn("category", F.expr(f"coalesce(category, '{UNKNOWN_CATEGORY}')"))
-    cells = present(totals(labelled, "city", "category"), "city", "category", "revenue")
+    cells = present(totals(sales.fillna({"category": UNKNOWN_CATEGORY}), "city", "category", measures=["revenue"]))
     if categories is None:
         cells = materialize(cells)
         categories = _categories_of(cells)
@@ -69,9 +66,13 @@ def matrix_cells(matrix: DataFrame) -> DataFrame:
     return matrix.toDF("city", *cells).select("city", F.explode(row).alias("category", "revenue"))
 
 
+def _revenue_and_orders(sales: DataFrame, key: str) -> DataFrame:
+    return present(totals(sales, key, measures=["revenue", "orders"]))
+
+
 def _categories_of(cells: DataFrame) -> list[str]:
     most = int(cells.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = cells.select("category").distinct().orderBy("category").limit(most + 1).collect()
+    found = cells.select("category").distinct().orderBy("category").take(most + 1)
     if len(found) > most:
         raise ValueError(f"Over {most} categories do not fit a matrix; raise spark.sql.pivotMaxValues to allow it")
     return [row.category for row in found]

@@ -1,37 +1,42 @@
 """The additive measures that all reports are built from."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from tillroll.functions.numbers import MONEY, percent
+from tillroll.functions.numbers import exact, percent, total
 
 PRODUCT = ("product_id", "product_name", "category")
 
+
+def _revenue_through(channel: str) -> Column:
+    return F.when(F.col("purchase_location") == channel, exact("revenue"))
+
+
 # What one sale adds to each measure.
-MEASURES = {
-    "revenue": f"CAST(revenue AS {MONEY})",
-    "orders": "1",
-    "units_sold": "quantity",
-    "priced_orders": "int(revenue IS NOT NULL)",
-    "discount_sum": "discount",
-    "discount_value": "price * quantity * discount",
-    "online_revenue": f"IF(purchase_location = 'online', CAST(revenue AS {MONEY}), NULL)",
-    "offline_revenue": f"IF(purchase_location = 'offline', CAST(revenue AS {MONEY}), NULL)",
+MEASURES: dict[str, Callable[[], Column]] = {
+    "revenue": lambda: exact("revenue"),
+    "orders": lambda: F.lit(1),
+    "units_sold": lambda: F.col("quantity"),
+    "priced_orders": lambda: F.isnotnull("revenue").cast("int"),
+    "discount_sum": lambda: F.col("discount"),
+    "discount_value": lambda: F.col("price") * F.col("quantity") * F.col("discount"),
+    "online_revenue": lambda: _revenue_through("online"),
+    "offline_revenue": lambda: _revenue_through("offline"),
 }
+MAIN_MEASURES = ("revenue", "orders", "units_sold")
 
 
-def totals(sales: DataFrame, *keys: str) -> DataFrame:
-    """All `MEASURES` per combination of the keys. Spark leaves out those that a report does not use.
+def totals(sales: DataFrame, *keys: str, measures: Sequence[str] = MAIN_MEASURES) -> DataFrame:
+    """The named `MEASURES` per combination of the keys. Spark leaves out those that a report does not use.
 
-    ``sales`` is the fact, or totals at a finer grain, so that several reports can share one pass.
+    ``sales`` is the fact, or totals at a finer grain, so that several reports can share one pass over the
+    fact. Such totals are known by their ``orders`` column.
     """
-    if "orders" in sales.columns:
-        terms = {name: name for name in MEASURES if name in sales.columns}
-    else:
-        terms = MEASURES
-    return sales.groupBy(*keys).agg(*[F.expr(f"coalesce(sum({term}), 0) AS {name}") for name, term in terms.items()])
+    is_summed = "orders" in sales.columns
+    return sales.groupBy(*keys).agg(*[total(name if is_summed else MEASURES[name]()).alias(name) for name in measures])
 
 
 def share_of_total(
@@ -41,14 +46,15 @@ def share_of_total(
 
     This is for summaries by a short list such as categories. Products need a running aggregate instead.
     """
-    window = f"PARTITION BY {', '.join(within)}" if within else ""
-    return summary.withColumn(name, percent(measure, f"sum({measure}) OVER ({window})", places))
+    return summary.withColumn(name, percent(measure, F.sum(measure).over(Window.partitionBy(*within)), places))
 
 
 def present(summary: DataFrame, *columns: str) -> DataFrame:
-    """The named columns, with money turned from exact decimals into doubles as the last step."""
-    money = {name for name, data_type in summary.dtypes if data_type.startswith("decimal")}
-    return summary.selectExpr(*[f"double({name}) AS {name}" if name in money else name for name in columns])
+    """The named columns, or else all, with exact decimals turned into doubles as the last step."""
+    decimals = {field.name for field in summary.schema if isinstance(field.dataType, DecimalType)}
+    return summary.select(
+        *[F.col(name).cast("double") if name in decimals else name for name in columns or summary.columns]
+    )
 
 
 def sort_by_key(report: DataFrame, *keys: str) -> DataFrame:

@@ -3,40 +3,29 @@
 Files are handled as a table of lines, so a large file is spread over many tasks like any other rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
+from tillroll.functions.columns import first_label, named
 from tillroll.functions.numbers import parse_id, parse_number
 from tillroll.functions.records import split_record
-from tillroll.functions.text import is_blank_sql, trim_sql
+from tillroll.functions.text import BYTE_ORDER_MARK, is_blank, trim
 from tillroll.operators.dedup import dedup_keep_first
 from tillroll.operators.lookup import lookup
 from tillroll.sources.readers import number_text_rows
 from tillroll.sources.scratch import materialize
 
-_EXPECTED_NAMES = f"array{tuple(schemas.SALE.names)}"
-_WITHOUT_MARK = r"regexp_replace(line_text, r'^\x{FEFF}', '')"
-
-# Why a line yields no sale, in the order in which it is checked: reason, status and condition.
-_PROBLEMS = (
-    ("the header is no valid record", "bad_header", "field_count IS NULL"),
-    ("the header names a column twice", "bad_header", "has_collision"),
-    ("the line is blank", "skipped", is_blank_sql("line_text")),
-    ("the line repeats the header", "skipped", "line_text = header_text"),
-    ("the line has broken quotes", "malformed", "fields IS NULL"),
-    ("the line has too few fields", "malformed", "size(fields) < field_count"),
-    ("the line has too many fields", "malformed", "size(fields) > field_count"),
-)
-
 
 def read_export_folder(spark: SparkSession, path: str, pattern: str = "*.[cC][sS][vV]") -> DataFrame:
     """The CSV files directly in a folder as ``file_name``, ``line_no`` and ``line_text``."""
-    scan = spark.read.text(path, pathGlobFilter=pattern).selectExpr("_metadata.file_name", "value AS line_text")
+    scan = spark.read.text(path, pathGlobFilter=pattern).select("_metadata.file_name", "value")
     # Spark gives names as they stand in a URI, and drops a byte order mark from the first line only.
     # A header that is repeated further down must lose its mark too, to be recognised.
-    return number_text_rows(scan, "line_no", per_file=True).selectExpr(
-        "url_decode(replace(file_name, '+', '%2B')) AS file_name", "line_no", f"{_WITHOUT_MARK} AS line_text"
+    return number_text_rows(scan, "line_no", per_file=True).select(
+        F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        "line_no",
+        _without_byte_order_mark("value").alias("line_text"),
     )
 
 
@@ -47,9 +36,9 @@ def file_headers(lines: DataFrame) -> DataFrame:
     """
     return (
         dedup_keep_first(lines, "file_name", ["line_no"])
-        .withColumn("written", split_record(_WITHOUT_MARK))
+        .withColumn("written", split_record(_without_byte_order_mark("line_text")))
+        .withColumn("names", F.transform("written", lambda name: F.translate(F.lower(trim(name)), " ", "_")))
         .withColumnsRenamed({"line_no": "header_no", "line_text": "header_text"})
-        .withColumn("names", F.expr(f"transform(written, name -> replace(lower({trim_sql('name')}), ' ', '_'))"))
     )
 
 
@@ -58,54 +47,86 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
 
     Columns are taken by name. Absent columns, empty fields and unreadable numbers give null.
     """
-    layouts = file_headers(lines).selectExpr(
-        "file_name",
-        "header_no",
-        "header_text",
-        "array_size(names) AS field_count",
-        "array_size(array_distinct(names)) < array_size(names) AS has_collision",
-        f"transform({_EXPECTED_NAMES}, name -> int(array_position(names, name)) - 1) AS positions",
-    )
-    reason = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, _, condition in _PROBLEMS)
-    status = " ".join(f"WHEN '{reason}' THEN '{status}'" for reason, status, _ in _PROBLEMS)
+    problems = _problems_by_status()
+    reason = first_label({reason: applies for reasons in problems.values() for reason, applies in reasons.items()})
+    status = first_label({status: F.col("reason").isin(*reasons) for status, reasons in problems.items()}, "ok")
     # Passing the fields through a generator stops later filters from splitting each line over again.
     judged = (
-        lookup(lines, materialize(layouts), "file_name", spread_by="line_no", how="inner")
+        lookup(lines, materialize(_layouts(lines)), "file_name", spread_by="line_no", how="inner")
         .where("line_no <> header_no")
         .withColumn("fields", F.explode(F.array(split_record("line_text"))))
-        .withColumn("reason", F.expr(f"CASE {reason} END"))
+        .withColumn("reason", reason)
     )
-    about_line = ("file_name", "line_no", f"CASE reason {status} ELSE 'ok' END AS status", "reason", "line_text")
-    fields = [
-        f"IF(reason IS NULL, get(fields, positions[{index}]), NULL) AS {name}"
-        for index, name in enumerate(schemas.SALE.names)
-    ]
+    is_readable, positions = F.isnull("reason"), F.col("positions")
+    texts = {name: F.when(is_readable, F.get("fields", positions[n])) for n, name in enumerate(schemas.SALE.names)}
+    as_text = judged.select("file_name", "line_no", status.alias("status"), "reason", "line_text", *named(texts))
+    return as_text.withColumns({name: _typed(name) for name in texts})
+
+
+def schema_drift(lines: DataFrame) -> DataFrame:
+    """Per file and column name, expected or found: how often the header has it, where, and how it is spelled."""
+    name = F.col("column_name")
+    position = F.nullifzero(F.array_position("names", name)).cast("int")
+    findings = {
+        "missing": F.col("occurrences") == 0,
+        "collision": F.col("occurrences") > 1,
+        "extra": ~name.isin(schemas.SALE.names),
+        "respelled": F.col("raw_header") != name,
+    }
     return (
-        judged.selectExpr(*about_line, *fields)
-        .withColumns({name: F.expr(f"nullif({name}, '')") for name in schemas.SALE.names})
-        .withColumns(
-            {name: parse_id(name) for name in schemas.ID_COLUMNS}
-            | {name: parse_number(name) for name in schemas.NUMBER_COLUMNS}
+        file_headers(lines)
+        .withColumn("names", F.coalesce("names", F.array()))
+        .withColumn("column_name", F.explode(F.array_union(F.lit(schemas.SALE.names), "names")))
+        .select(
+            "file_name",
+            "column_name",
+            F.size(F.filter("names", lambda found: found == name)).alias("occurrences"),
+            position.alias("first_position"),
+            F.get("written", position - 1).alias("raw_header"),
         )
+        .withColumn("status", first_label(findings, otherwise="exact"))
     )
 
 
-def schema_drift(lines: DataFrame) -> DataFrame:
-    """Per file and column name, expected or found: how often the header has it, where, and how it is spelled."""
-    columns = file_headers(lines).selectExpr(
-        "file_name", "written", "coalesce(names, array()) AS names"
-    ).withColumn("column_name", F.expr(f"explode(array_union({_EXPECTED_NAMES}, names))"))
-    return columns.selectExpr(
+def _layouts(lines: DataFrame) -> DataFrame:
+    """Per file, its header and the ``positions`` of the sale's columns in it, from 0, or -1 where absent."""
+    positions = F.transform(F.lit(schemas.SALE.names), lambda name: F.array_position("names", name).cast("int") - 1)
+    return file_headers(lines).select(
         "file_name",
-        "column_name",
-        "size(filter(names, name -> name = column_name)) AS occurrences",
-        "nullif(int(array_position(names, column_name)), 0) AS first_position",
-        "get(written, int(array_position(names, column_name)) - 1) AS raw_header",
-    ).withColumn(
-        "status",
-        F.expr(f"""CASE WHEN occurrences = 0 THEN 'missing'
-                        WHEN occurrences > 1 THEN 'collision'
-                        WHEN NOT array_contains({_EXPECTED_NAMES}, column_name) THEN 'extra'
-                        WHEN raw_header <> column_name THEN 'respelled'
-                        ELSE 'exact' END"""),
+        "header_no",
+        "header_text",
+        F.array_size("names").alias("field_count"),
+        (F.array_size(F.array_distinct("names")) < F.array_size("names")).alias("has_collision"),
+        positions.alias("positions"),
     )
+
+
+def _problems_by_status() -> dict[str, dict[str, Column]]:
+    """Why a line yields no sale, in the order in which it is checked."""
+    return {
+        "bad_header": {
+            "the header is no valid record": F.isnull("field_count"),
+            "the header names a column twice": F.col("has_collision"),
+        },
+        "skipped": {
+            "the line is blank": is_blank("line_text"),
+            "the line repeats the header": F.col("line_text") == F.col("header_text"),
+        },
+        "malformed": {
+            "the line has broken quotes": F.isnull("fields"),
+            "the line has too few fields": F.array_size("fields") < F.col("field_count"),
+            "the line has too many fields": F.array_size("fields") > F.col("field_count"),
+        },
+    }
+
+
+def _typed(name: str) -> Column:
+    if name in schemas.ID_COLUMNS:
+        return parse_id(name)
+    if name in schemas.NUMBER_COLUMNS:
+        return parse_number(name)
+    return F.nullif(name, F.lit(""))
+
+
+def _without_byte_order_mark(line: str) -> Column:
+    return F.regexp_replace(line, f"^{BYTE_ORDER_MARK}", "")

@@ -75,19 +75,12 @@ class KeyedTable(StoredTable):
         if self._is_due_for_compaction(commit):
             commit = self.compact()
 
-        rank = f"struct({', '.join(order) or 0})"
-        beats = f"{rank} {'<' if keep == 'first' else '>'} _held" if order else str(keep == "last")
         # For a small load Spark broadcasts these keys, and the stored rows are filtered without a shuffle.
         keys = (rows if key_source is None else key_source).select(self.key).distinct()
-        held = self.read(commit).selectExpr(self.key, f"{rank} AS _held").join(keys, self.key, "left_semi")
-        winners = rows.join(held, self.key, "left").where(f"_held IS NULL OR {beats}")
-
+        rivals = self.read(commit).join(keys, self.key, "left_semi")
         version, folder = commit.version + 1, self.new_folder()
-        winners.selectExpr(
-            *StructType.fromJson(commit.schema).names,
-            f"{version} AS _version",
-            "IF(_held IS NULL, 'insert', 'update') AS change",
-        ).write.partitionBy("change").parquet(self.path_of(folder))
+        winners = self._winners(rows, rivals, keep, order).withColumn("_version", F.lit(version))
+        winners.write.partitionBy("change").parquet(self.path_of(folder))
 
         def written(change: str) -> dict[str, int]:
             part = f"{folder}/change={change}"
@@ -123,6 +116,17 @@ class KeyedTable(StoredTable):
         went = self.read(before).join(self._read_loaded(commit, replacing).select(self.key), self.key, "left_semi")
         return came.unionByName(went.withColumn("added", F.lit(False)))
 
+    def _winners(self, rows: DataFrame, stored: DataFrame, keep: Keep, order: Sequence[str]) -> DataFrame:
+        """The rows to write, each with its ``change``: an 'insert' of a new key or an 'update' of a stored one."""
+        rank, stored_rank = (F.struct(*order), F.struct(*order)) if order else (F.lit(1), F.lit(0))
+        held = F.col("_held")
+        wins = rank < held if keep == "first" else rank > held
+        return (
+            rows.join(stored.select(self.key, stored_rank.alias("_held")), self.key, "left")
+            .where(held.isNull() | wins)
+            .select(*stored.columns, F.when(held.isNull(), "insert").otherwise("update").alias("change"))
+        )
+
     def _is_due_for_compaction(self, commit: Commit) -> bool:
         folders = [*commit.inserts, *commit.updates]
         if len(folders) < self.compact_after:
@@ -136,6 +140,7 @@ class KeyedTable(StoredTable):
 
     def _drop_replaced(self, rows: DataFrame, commit: Commit) -> DataFrame:
         if commit.updates:
-            newer = self._read_loaded(commit, commit.updates).selectExpr(f"{self.key} AS _key", "_version AS _newer")
-            rows = rows.join(newer, F.expr(f"{self.key} = _key AND _version < _newer"), "left_anti")
+            updates = self._read_loaded(commit, commit.updates).select(self.key, "_version").toDF("_key", "_newer")
+            is_replaced = (F.col(self.key) == F.col("_key")) & (F.col("_version") < F.col("_newer"))
+            rows = rows.join(updates, is_replaced, "left_anti")
         return rows.drop("_version")

@@ -10,13 +10,12 @@ from pyspark.sql.types import StructType
 
 from tillroll import schemas
 from tillroll.functions.numbers import finite, parse_id, parse_number
-from tillroll.functions.text import WHITE_SPACE
+from tillroll.functions.text import BYTE_ORDER_MARK, WHITE_SPACE
 from tillroll.session import concurrently
 from tillroll.sources.scratch import materialize
 
 SOURCE_FORMATS = ("parquet", "csv")
 CATALOG_NAME = "product_details"
-BYTE_ORDER_MARK = chr(0xFEFF)
 
 
 @dataclass(frozen=True)
@@ -128,17 +127,19 @@ def conform(table: DataFrame, schema: StructType) -> DataFrame:
 def _convert(name: str, found: str | None, wanted: str) -> Column:
     match found, wanted:
         case None, _:
-            return F.expr(f"CAST(NULL AS {wanted})")
+            return F.lit(None).cast(wanted)
         case "string", "bigint":
             return parse_id(name)
         case "string", "double":
             return parse_number(name)
+        case "double", "double":
+            return finite(name)
         case _, "double":
-            return finite(f"double({name})")
+            return finite(F.col(name).cast("double"))
         case "timestamp" | "timestamp_ntz", "string":
-            return F.expr(f"substring_index(string({name}), '.', 1)")
+            return F.substring_index(F.col(name).cast("string"), ".", 1)
         case _:
-            return F.expr(f"try_cast({name} AS {wanted})")
+            return F.col(name).try_cast(wanted)
 
 
 def number_text_rows(scan: DataFrame, name: str, *, per_file: bool = False) -> DataFrame:
@@ -147,27 +148,25 @@ def number_text_rows(scan: DataFrame, name: str, *, per_file: bool = False) -> D
     Ids are consecutive within the block of a file that one task reads. They are stored at once, because
     another scan could pack the blocks into tasks differently.
     """
-    located = scan.selectExpr(
-        "*",
-        "_metadata.file_path AS _file",
-        "_metadata.file_block_start AS _block",
-        "monotonically_increasing_id() AS _index",
-    )
+    located = _located(scan, F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
     return _number_by_block(materialize(located), name, per_file)
 
 
 def _number_parquet_rows(scan: DataFrame) -> DataFrame:
-    located = scan.selectExpr("*", "_metadata.file_path AS _file", "0 AS _block", "_metadata.row_index AS _index")
-    return _number_by_block(located, "row_no", per_file=False)
+    return _number_by_block(_located(scan, F.lit(0), F.col("_metadata.row_index")), "row_no", per_file=False)
+
+
+def _located(scan: DataFrame, block: Column, index: Column) -> DataFrame:
+    return scan.withColumns({"_file": F.col("_metadata.file_path"), "_block": block, "_index": index})
 
 
 def _number_by_block(located: DataFrame, name: str, per_file: bool) -> DataFrame:
     """Add to each row's index in its block the rows of all earlier blocks. The window sees one row per block."""
-    blocks = located.groupBy("_file", "_block").agg(F.expr("count(*) AS size"), F.expr("max(_index) AS last"))
-    through_block = Window.partitionBy(*(["_file"] if per_file else [])).orderBy("_file", "_block")
+    blocks = located.groupBy("_file", "_block").agg(F.count("*").alias("size"), F.max("_index").alias("last"))
+    through_block = Window.partitionBy(["_file"] if per_file else []).orderBy("_file", "_block")
     shifts = blocks.select("_file", "_block", (F.sum("size").over(through_block) - F.col("last")).alias("_shift"))
     return (
         located.join(materialize(shifts), ["_file", "_block"])
-        .withColumn(name, F.expr("_index + _shift"))
+        .withColumn(name, F.col("_index") + F.col("_shift"))
         .drop("_file", "_block", "_index", "_shift")
     )

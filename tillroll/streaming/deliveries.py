@@ -8,6 +8,7 @@ Merging a batch into that table is idempotent, so the batch that Spark replays a
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll import schemas
@@ -71,11 +72,11 @@ def monitor_deliveries(
     deliveries: DataFrame, checked: KeyedTable, rules: CleaningRules = DEFAULT_RULES, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `checked_deliveries` and its `DELIVERY_QUALITY` current, counting each delivery once."""
-    flagged = parse_dates(deliveries, rules.date_formats).selectExpr(
+    flagged = parse_dates(deliveries, rules.date_formats).select(
         "delivery_id",
         "feed_name",
-        "date(received_at) AS received_date",
-        *[f"({condition}) IS TRUE AS {name}" for name, condition in DELIVERY_CHECKS.items()],
+        F.to_date("received_at").alias("received_date"),
+        *[F.expr(condition).eqNullSafe(True).alias(name) for name, condition in DELIVERY_CHECKS.items()],
     )
 
     def merge(batch: DataFrame) -> None:
