@@ -1,6 +1,9 @@
 """Building small tables. All names and contacts in the tests are made up."""
 
+import io
+import re
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -98,3 +101,11 @@ def write_folder(folder: Path, **tables: Iterable[dict]) -> str:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_columns(rows: DataFrame) -> list[list[str]]:
+    """For each shuffle in the plan, the names of the columns that it moves."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput (.*)", plan.getvalue())
+    return [re.findall(r"(\w+)#", columns) for columns in inputs]

@@ -46,6 +46,20 @@ def test_refresh_then_validate_rebuild_and_export(spark, data, tmp_path, capsys)
     assert len({copy.parent for copy in tmp_path.glob("dashboard/*/*.csv")}) == 10
 
 
+def test_a_refresh_that_loses_too_many_sales_is_held_back_and_others_can_be_compared(data, tmp_path, capsys):
+    sources = f"--feed web={data}/retail_data1.parquet --catalog {data}/product_details.parquet"
+    refresh = f"refresh {sources} --output {tmp_path}"
+    assert run(f"{refresh} --max-faulty-pct 50") == 0
+    assert run(f"{refresh} --max-faulty-pct 49 --date-format d.M.yyyy") == 1
+    assert "'invalid_date': 1" in capsys.readouterr().err
+    assert run(f"compare --output {tmp_path}") == 1
+
+    assert run(f"{refresh} --max-faulty-pct 0 --date-format d.M.yyyy --date-format d/M/yyyy") == 0
+    assert run(f"compare --output {tmp_path}") == run(f"compare --sales --version 1 --output {tmp_path}") == 0
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|2024-03|1|10.0|10.0|0.0|0.0|0.0|" in shown and "|1|added|" in shown
+
+
 def test_a_load_and_then_a_catalog_change_reach_the_summaries(data, tmp_path, capsys):
     shared = f"--catalog {data}/product_details.parquet --output {tmp_path}"
     assert run(f"load {data}/feed_deliveries.parquet --feed web={data}/retail_data1.parquet {shared}") == 0

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import physical_plan, product, sale, table
+from tests.builders import physical_plan, product, sale, shuffled_columns, table
 from tests.compare import assert_same_rows
 from tillroll import schemas
 from tillroll.operators import cleaning
@@ -180,6 +180,14 @@ def test_a_report_reads_only_its_columns_and_thins_out_repeats_before_the_shuffl
     assert "row_number(), 1, Partial" in below_the_shuffle
 
 
+def test_whole_rows_are_shuffled_once_even_if_the_catalog_cannot_be_broadcast(large_scale, data_root):
+    sources = DataFolder(large_scale, str(data_root / "sf0.01")).sources()
+    fact = curate(sources.feeds, sources.products)
+    assert "Broadcast" not in physical_plan(fact)
+    assert sum("customer_name" in columns for columns in shuffled_columns(fact)) == 1
+    assert "Join" not in physical_plan(fact.select("city", "quantity"))
+
+
 def test_rows_that_differ_only_in_where_a_null_stands_are_no_copies(spark):
     rows = [sale(1, city="x", category=None), sale(1, city=None, category="x"), sale(1, price=0.0), sale(1, price=-0.0)]
     audit = audit_table(table(spark, [row | {"purchase_location": None} for row in rows]), "transaction_id").first()

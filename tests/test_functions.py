@@ -3,6 +3,7 @@
 import csv
 import random
 from datetime import datetime
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import evaluate
 from tillroll.functions import dates
 from tillroll.functions.contacts import usable_email, usable_phone
-from tillroll.functions.numbers import finite, parse_id, parse_number, percent, rounded
+from tillroll.functions.numbers import exact, finite, parse_id, parse_number, percent, rounded
 from tillroll.functions.records import split_record
 from tillroll.functions.text import WHITE_SPACE, lower_case, title_case, words
 
@@ -113,6 +114,11 @@ def test_rounding_agrees_with_numpy(spark):
     assert evaluate(spark, rounded("value"), numbers, "double") == np.round(numbers, 2).tolist()
 
 
+def test_money_of_any_size_becomes_an_exact_decimal(spark):
+    amounts = ["0.07", "-0.29", "1.15", "9999999999999.99", "1e17", "-2.5e30"]
+    check(spark, exact("value"), {float(amount): Decimal(amount) for amount in amounts} | {None: None}, "double")
+
+
 def test_a_share_of_nothing_is_null(spark):
     check(spark, percent(F.lit(1), "value", places=2), {3: 33.33, 0: None, None: None}, "int")
 

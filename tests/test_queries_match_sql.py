@@ -89,6 +89,9 @@ SQL_OF = {
     updates.merge_deliveries: updates_sql.MERGE_DELIVERIES,
     updates.upsert_corrections: updates_sql.UPSERT_CORRECTIONS,
     updates.refresh_summaries_incrementally: updates_sql.REFRESH_SUMMARIES_INCREMENTALLY,
+    updates.corrected_sales: updates_sql.CORRECTED_SALES,
+    updates.restated_months: updates_sql.RESTATED_MONTHS,
+    updates.delivery_delays: updates_sql.DELIVERY_DELAYS,
     updates.upsert_catalog: updates_sql.UPSERT_CATALOG,
     updates.restate_after_catalog_update: updates_sql.RESTATE_AFTER_CATALOG_UPDATE,
     updates.catalog_history: updates_sql.CATALOG_HISTORY,
@@ -100,8 +103,9 @@ SQL_OF = {
     estimates.discount_response: estimates_sql.DISCOUNT_RESPONSE,
 }
 
-# These are checked by brute force, error bounds or held-out accuracy in test_quality and test_models.
+# Other modules check these by brute force, error bounds, a round trip or held-out accuracy.
 WITHOUT_SQL = {
+    cleaning.pseudonymize_customers,
     audits.approx_numeric_summary,
     audits.audit_sample,
     audits.match_orphan_products,

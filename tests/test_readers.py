@@ -21,6 +21,14 @@ def test_columns_are_matched_by_normalised_name_and_typed(spark):
     assert typed.collect() == [(1, 7, "Ball", "Toys", 2.5), (2, None, "Kite", None, None)]
 
 
+@pytest.mark.parametrize(
+    ("ids", "data_type"), [(["7.0", "70", "7.5", "7.0E+09"], "string"), ([7.0, 70.0, 7.5, 1e30], "double")]
+)
+def test_an_id_may_have_a_decimal_point_but_no_fraction(spark, ids, data_type):
+    typed = conform(frame(spark, zip(ids), f"transaction_id {data_type}"), schemas.SALE[:1])
+    assert [row.transaction_id for row in typed.collect()] == [7, 70, None, None]
+
+
 def test_two_headers_with_one_meaning_are_refused(spark):
     with pytest.raises(ValueError, match="'Product Name' and 'product_name'"):
         conform(frame(spark, [], "`Product Name` string, product_name string"), schemas.CATALOG)

@@ -1,8 +1,9 @@
 """What comparing unordered rows with SQL cannot show: order, ties, the wide matrix and exactness."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import fact_of, physical_plan, sale
+from tests.builders import fact_of, physical_plan, sale, shuffled_columns
 from tests.compare import assert_same_rows
 from tillroll.plans.reporting import SUMMARIES, build_reports
 from tillroll.reports import periods, products, summaries
@@ -86,3 +87,16 @@ def test_the_prior_year_ends_on_the_same_day_around_a_leap_day(spark):
 def test_the_cube_does_not_shuffle_customers_once_per_subset(fact):
     shuffles = [line for line in physical_plan(dashboard_cube(fact)).splitlines() if "Exchange" in line]
     assert not any("customer_id" in shuffle and "rolled_up" in shuffle for shuffle in shuffles)
+    assert max(len(columns) for columns in shuffled_columns(dashboard_cube(fact)) if "customer_id" in columns) <= 9
+
+
+@pytest.mark.parametrize("filters", [["city"], ["city", "category", "payment_method"]])
+def test_the_cube_takes_other_filters(fact, filters):
+    expected = fact.cube(*filters).agg(F.grouping_id(), F.count_distinct("customer_id"))
+    cube = dashboard_cube(fact, filters).select(*filters, "rolled_up", "customers")
+    assert_same_rows(cube.collect(), expected.collect())
+
+
+def test_fractions_that_add_up_to_a_whole_unit_count_as_one(spark):
+    fact = fact_of(spark, [sale(n, quantity=0.1) for n in range(10)])
+    assert kpi_values(fact).first().total_units == 1

@@ -20,6 +20,7 @@ from tillroll.plans import exports, refresh, reporting
 from tillroll.plans.catalog_store import CATALOG_TABLE, CatalogStore
 from tillroll.plans.ledger import LEDGER_TABLE, SalesLedger
 from tillroll.plans.live_summaries import DAILY_REVENUE, MARKET_REVENUE, WEEKLY_TOP_PRODUCTS
+from tillroll.quality.restatements import compare_facts, restated_months
 from tillroll.quality.validation import ValidationError, validate_curated
 from tillroll.session import build_session
 from tillroll.sources.readers import SOURCE_FORMATS, read_table
@@ -54,6 +55,7 @@ def _refresh(arguments: Namespace) -> None:
         rules=_rules(arguments),
         text_ids=arguments.text_ids,
         options=dict(arguments.option),
+        max_faulty_pct=arguments.max_faulty_pct,
     )
     reporting.measure_tables(done.tables).show(truncate=False)
 
@@ -72,6 +74,15 @@ def _validate(arguments: Namespace) -> int:
     return 0 if report.passed else 1
 
 
+def _compare(arguments: Namespace) -> None:
+    """Show how the published fact differs from an earlier version, month by month or sale by sale."""
+    table = refresh.fact_table(build_session(), arguments.output)
+    current = table.require_current()
+    earlier = table.version(arguments.version or current.version - 1)
+    changes = compare_facts(table.read(earlier), table.read(current))
+    _deliver(changes if arguments.sales else restated_months(changes).orderBy("year_month"), arguments)
+
+
 def _exports(arguments: Namespace) -> None:
     """Ingest a folder of CSV files with differing headers, and publish their curated fact."""
     spark = build_session()
@@ -247,8 +258,12 @@ def _parser() -> argparse.ArgumentParser:
     full = command("refresh", _refresh, curation, output)
     full.add_argument("--feed", **pairs, required=True, metavar="NAME=PATH", help="repeatable; the first wins")
     full.add_argument("--text-ids", action="store_true", help="identifiers are codes, not numbers")
+    full.add_argument("--max-faulty-pct", type=float, default=100, help="publish nothing if more sales are faulty")
     command("reports", _reports, output)
     command("validate", _validate, output).add_argument("table", nargs="?", default=refresh.FACT_TABLE)
+    compare = command("compare", _compare, output, result)
+    compare.add_argument("--version", type=int, help="the earlier version; by default the one before the current")
+    compare.add_argument("--sales", action="store_true", help="list each sale that differs")
     command("handover", _handover, output, saved).add_argument("folder", help="a new folder for the copies")
     command("exports", _exports, curation, output).add_argument("folder", help="where the CSV files lie")
 

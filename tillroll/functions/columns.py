@@ -1,7 +1,7 @@
 """Small helpers for combining column expressions."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -15,6 +15,16 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def apply_rule(value: ColumnOrName, rule: Callable[[Column], Column]) -> Column:
+    """``rule(value)`` for a long rule, with the value computed once however often the rule refers to it.
+
+    Going through ``transform`` also keeps the rule out of the code that Spark generates for a stage. Inlined
+    there, a chain of regular expressions makes a method that the JVM is slow to compile, which was measured
+    to make such a stage two to three times slower.
+    """
+    return F.transform(F.array(value), rule)[0]
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The columns under their names, ready for ``select`` or ``agg``."""
     return [column.alias(name) for name, column in columns.items()]

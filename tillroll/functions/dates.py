@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import ColumnOrName, as_column
+from tillroll.functions.columns import ColumnOrName, apply_rule, as_column
 from tillroll.functions.text import SPACE
 
 # The accepted forms, in the order they are tried. Day comes first; month-first is the last resort.
@@ -36,12 +36,10 @@ def parse_date(text: ColumnOrName, formats: Sequence[str] = DATE_FORMATS) -> Col
     ``yyyy``, ``MMM``, ``M``, ``d``, ``H``, ``m`` and ``s`` and literal separators. Text is checked for its
     shape and rewritten to ISO order, because ``try_to_timestamp`` pays for an exception on every miss.
     """
-    text = as_column(text)
-    return F.coalesce(*[_in_iso_order(text, date_format).try_cast("timestamp_ntz") for date_format in formats])
+    return apply_rule(text, lambda value: F.coalesce(*[_read_as(value, date_format) for date_format in formats]))
 
 
-def _in_iso_order(text: Column, date_format: str) -> Column:
-    """The text as ``year-month-day hour:minute:second``; null unless it has the format's shape."""
+def _read_as(text: Column, date_format: str) -> Column:
     shape, group = _shape_of(date_format)
     year, day = group["yyyy"], group["d"]
     time = ":".join(group.get(field, "0") for field in "Hms")
@@ -50,7 +48,7 @@ def _in_iso_order(text: Column, date_format: str) -> Column:
     else:
         month = F.find_in_set(F.initcap(F.regexp_replace(text, shape, group["MMM"])), F.lit(",".join(MONTH_NAMES)))
         iso_order = F.concat(F.lit(f"{year}-"), month, F.lit(f"-{day} {time}"))
-    return F.when(text.rlike(shape), F.regexp_replace(text, shape, iso_order))
+    return F.when(text.rlike(shape), F.regexp_replace(text, shape, iso_order)).try_cast("timestamp_ntz")
 
 
 def _shape_of(date_format: str) -> tuple[str, dict[str, str]]:

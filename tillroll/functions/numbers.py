@@ -1,15 +1,16 @@
 """Reading numbers, rounding, and money."""
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import ColumnOrName, as_column
-from tillroll.functions.text import SPACE, trim
+from tillroll.functions.columns import ColumnOrName, apply_rule, as_column
+from tillroll.functions.text import trim
 
-_WHOLE_NUMBER = "[+-]?[0-9]++"
-_DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_WHOLE_NUMBER = r"^[+-]?[0-9]++\z"
+_DECIMAL_NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
 def finite(number: ColumnOrName) -> Column:
@@ -20,22 +21,24 @@ def finite(number: ColumnOrName) -> Column:
 
 def parse_id(text: ColumnOrName) -> Column:
     """Digits with an optional sign as a ``bigint``. Anything else, such as ``8.00E+09``, gives null."""
-    return _if_shaped(text, _WHOLE_NUMBER).try_cast("bigint")
+    return _cast_if_shaped(text, _WHOLE_NUMBER, "bigint")
 
 
 def parse_number(text: ColumnOrName) -> Column:
     """A finite decimal number, exponent allowed. Anything else, such as ``10%`` or ``2d``, gives null."""
-    return finite(_if_shaped(text, _DECIMAL_NUMBER).try_cast("double"))
+    return apply_rule(_cast_if_shaped(text, _DECIMAL_NUMBER, "double"), finite)
 
 
-def _if_shaped(text: ColumnOrName, shape: str) -> Column:
-    text = as_column(text)
-    return F.when(text.rlike(rf"^{SPACE}*+{shape}{SPACE}*+\z"), trim(text))
+def _cast_if_shaped(text: ColumnOrName, shape: str, data_type: str) -> Column:
+    return apply_rule(trim(text), lambda value: F.when(value.rlike(shape), value.try_cast(data_type)))
 
 
-def exact(number: ColumnOrName, places: int = 2) -> Column:
-    """The number as a decimal, whose sums are exact and do not depend on how rows are partitioned."""
-    return as_column(number).cast(f"decimal(38, {places})")
+def exact(amount: ColumnOrName) -> Column:
+    """Money that is rounded to the cent as a decimal, whose sums do not depend on how rows are partitioned."""
+    amount = as_column(amount)
+    # Spark casts a double to a decimal through its text. The way through whole cents is several times faster.
+    from_cents = F.rint(amount * 100).try_cast("bigint") * Decimal("0.01")
+    return F.coalesce(from_cents, amount.cast("decimal(38, 2)"))
 
 
 def total(number: ColumnOrName) -> Column:

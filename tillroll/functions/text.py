@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import ColumnOrName, as_column
+from tillroll.functions.columns import ColumnOrName, apply_rule, as_column
 
 # The code points with Unicode's White_Space property, and the regular expression class for them.
 _SPACES = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -32,10 +32,14 @@ def is_blank(text: ColumnOrName) -> Column:
 def title_case(text: ColumnOrName) -> Column:
     """Trim, then capitalise each letter that does not follow another letter: ``T-Shirt``, ``4K Tv``.
 
-    Blank text gives null. Most values are in order already, and ``initcap`` gets most others right. It starts
-    words only after a space, so the rest take the slower way of being capitalised run by run.
+    Blank text gives null.
     """
-    text = as_column(text)
+    return apply_rule(text, _title_case)
+
+
+def _title_case(text: Column) -> Column:
+    # Most values are in order already, and initcap gets most others right. It starts words only after a space,
+    # so the rest take the slower way of being capitalised run by run.
     by_word = F.initcap(F.trim(text))
     runs = F.regexp_extract_all(trim(text), F.lit(_CASED_OR_UNCASED_RUN), 0)
     by_run = F.array_join(F.transform(runs, F.initcap), "")

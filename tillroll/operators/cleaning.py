@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,12 +52,12 @@ DEFAULT_RULES = CleaningRules()
 
 def parse_dates(rows: DataFrame, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Turn the text in ``transaction_date`` into a timestamp, or null if no format fits."""
-    return rows.withColumn("transaction_date", parse_date("transaction_date", formats))
+    return rows.withColumn("transaction_date", _parsed_date(tuple(formats)))
 
 
 def add_calendar(rows: DataFrame) -> DataFrame:
     """Derive the calendar columns from the parsed ``transaction_date``."""
-    return rows.withColumns(calendar_columns("transaction_date"))
+    return rows.withColumns(_calendar())
 
 
 def has_fault(fault: str) -> Column:
@@ -111,7 +112,7 @@ def standardize_text(
 
     Null and blank give null, or ``null_text`` if that is set.
     """
-    cleaned = {name: standard_text(name, F.col(name)) for name in rows.columns if name in columns}
+    cleaned = {name: _standardized(name) for name in rows.columns if name in columns}
     if null_text is not None:
         cleaned = {name: F.coalesce(text, standard_text(name, F.lit(null_text))) for name, text in cleaned.items()}
     return rows.withColumns(cleaned)
@@ -125,4 +126,24 @@ def mask_contacts(rows: DataFrame) -> DataFrame:
 
 def select_curated(rows: DataFrame, *extra: str) -> DataFrame:
     """The fact's columns in their published order, passing over absent ones, and then the ``extra`` columns."""
-    return rows.select(*[name for name in schemas.FACT.names if name in rows.columns], *extra)
+    present = set(rows.columns)
+    return rows.select(*[name for name in schemas.FACT.names if name in present], *extra)
+
+
+# These expressions take hundreds of calls into the JVM to build, and every load or batch needs them again.
+# A Column is immutable and belongs to no DataFrame, so each is built once.
+
+
+@cache
+def _parsed_date(formats: tuple[str, ...]) -> Column:
+    return parse_date("transaction_date", formats)
+
+
+@cache
+def _calendar() -> dict[str, Column]:
+    return calendar_columns("transaction_date")
+
+
+@cache
+def _standardized(name: str) -> Column:
+    return standard_text(name, F.col(name))

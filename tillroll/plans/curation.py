@@ -53,6 +53,14 @@ def curate_rows(
     return cleaning.select_curated(cleaning.drop_faulty(sales), *entry)
 
 
+def curate_delivered(
+    deliveries: DataFrame, pick: Picker, catalog: DataFrame, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """The fact for the deliveries that ``pick`` chooses, each with when and as which message it arrived."""
+    sales = complete_sales(deliveries.withColumnRenamed("feed_name", "source"), pick, catalog, rules)
+    return cleaning.select_curated(cleaning.drop_faulty(sales), *ARRIVAL_ORDER)
+
+
 def first_rows(rows: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
     """Each transaction's first row. An unusable one wins too, so it removes the sale even if a later row is sound."""
     return dedup_keep_first(rows.where("transaction_id IS NOT NULL"), "transaction_id", order)
@@ -105,7 +113,7 @@ def _entries_for_gaps(rows: DataFrame, pick: Picker, catalog: DataFrame) -> Data
     come to where the sales already lie. If a transaction's chosen row has a gap, it is also the one chosen
     among its rows with gaps. If it has none, the values go unused.
     """
-    gaps = rows.where(needs_catalog())
-    entries = join_catalog(pick(gaps).select("transaction_id", "product_id"), catalog, key_source=gaps)
+    gaps = pick(rows.where(needs_catalog())).select("transaction_id", "product_id")
+    entries = join_catalog(gaps, catalog, key_source=rows)
     # The ids are distinct already. Saying so lets Spark skip all this for a report that uses none of the values.
     return entries.select("transaction_id", *CATALOG_VALUES.values()).dropDuplicates(["transaction_id"])

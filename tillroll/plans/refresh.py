@@ -1,12 +1,12 @@
 """The full refresh: audit the sources, curate them, and publish the fact with its summaries."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillroll.operators.catalog import current_catalog
-from tillroll.operators.cleaning import DEFAULT_RULES, CleaningRules
+from tillroll.operators.cleaning import DEFAULT_RULES, FAULTS, CleaningRules
 from tillroll.plans.curation import curate
 from tillroll.plans.findings import Findings, audit_sources, log_report
 from tillroll.plans.reporting import build_reports
@@ -43,11 +43,15 @@ def full_refresh(
     rules: CleaningRules = DEFAULT_RULES,
     text_ids: bool = False,
     options: Mapping[str, str] | None = None,
+    max_faulty_pct: float = 100.0,
 ) -> Refresh:
     """Run the whole job and replace the ten published tables. The sources are as for `load_sources`.
 
     All tables are written, and the fact is read back and validated, before any is shown to readers. A run
     that stops or fails its checks leaves the earlier tables in place and can simply be started again.
+
+    The run also fails if over ``max_faulty_pct`` percent of the transactions are dropped as faulty, as they
+    are when a source changes how it writes its dates or ids.
     """
     sources = load_sources(spark, feed_paths, catalog_path, source_format, text_ids=text_ids, options=options)
     done = concurrently(
@@ -58,6 +62,7 @@ def full_refresh(
         },
     )
     staged, checks = done["tables"]
+    _check_losses(done["audit"]["rows removed"], max_faulty_pct)
     return Refresh(commit_tables(staged), done["audit"] | checks)
 
 
@@ -82,3 +87,10 @@ def _stage_and_check(
     if not validation.passed:
         raise ValidationError(f"The curated fact failed its checks: {validation}")
     return {products: done["products"], fact: staged_fact, **done["summaries"]}, checks
+
+
+def _check_losses(funnel: Sequence[Row], max_faulty_pct: float) -> None:
+    faulty = {row.step: row.rows_removed for row in funnel if row.step in FAULTS}
+    transactions = funnel[-1].rows_after + sum(faulty.values())
+    if 100 * sum(faulty.values()) > max_faulty_pct * transactions:
+        raise ValidationError(f"Over {max_faulty_pct}% of {transactions} transactions are faulty: {faulty}")

@@ -6,6 +6,7 @@ from tillroll import schemas
 from tillroll.operators import catalog, cleaning
 from tillroll.operators.dedup import dedup_and_count, dedup_rows
 from tillroll.operators.feeds import FEED_ORDER
+from tillroll.plans import pseudonyms
 from tillroll.plans.raw_copies import publish_masked_feeds, publish_quarantine
 from tillroll.quality import cleaning_effects
 from tillroll.queries._inputs import output_folder, raw_rows, rows_and_catalog, sales
@@ -56,6 +57,12 @@ def mask_contacts(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return publish_masked_feeds(DataFolder(spark, data_dir).feeds(), output_folder(spark, output_dir))
 
 
+def pseudonymize_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The fact with a lasting random token in place of each customer's id and name, for sharing."""
+    tokens = pseudonyms.token_table(spark, output_folder(spark, output_dir))
+    return pseudonyms.pseudonymize_customers(sales(spark, data_dir), tokens)
+
+
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the raw rows that curation drops; returns each one's position and the rule that dropped it."""
     stored = publish_quarantine(DataFolder(spark, data_dir).feeds(), output_folder(spark, output_dir))

@@ -12,9 +12,10 @@ from tillroll.operators.catalog import current_catalog
 from tillroll.operators.feeds import ARRIVAL_ORDER
 from tillroll.plans import catalog_store
 from tillroll.plans.backlog import split_backlog
-from tillroll.plans.curation import curate_rows
+from tillroll.plans.curation import curate, curate_delivered, curate_rows, first_deliveries, latest_sound_deliveries
 from tillroll.plans.ledger import SalesLedger
 from tillroll.plans.live_summaries import DAILY_REVENUE, MARKET_REVENUE, WEEKLY_TOP_PRODUCTS, LiveSummary
+from tillroll.quality import restatements
 from tillroll.queries._inputs import output_folder
 from tillroll.sources.folder import DataFolder
 from tillroll.streaming import deliveries as streaming
@@ -49,6 +50,28 @@ def refresh_summaries_incrementally(
     return MARKET_REVENUE.read(ledger.table)
 
 
+def corrected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that the deliveries would add to or change in the fact, to review before they are merged."""
+    folder = DataFolder(spark, data_dir)
+    sources = folder.sources()
+    delivered = curate_delivered(folder.deliveries(), latest_sound_deliveries, current_catalog(sources.products))
+    differences = restatements.compare_facts(curate(sources.feeds, sources.products), delivered)
+    # A sale that was not sent again stays as it is.
+    return differences.where("change <> 'removed'")
+
+
+def restated_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the deliveries move each month's revenue, through late sales, changed dates and corrections."""
+    return restatements.restated_months(corrected_sales(spark, data_dir)).drop("removed")
+
+
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after a sale each source delivers it, to tell when a period's figures are final."""
+    folder = DataFolder(spark, data_dir)
+    delivered = curate_delivered(folder.deliveries(), first_deliveries, current_catalog(folder.products()))
+    return restatements.delivery_delays(delivered)
+
+
 def upsert_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = LOADS) -> DataFrame:
     """Apply the change log's inserts, updates and deletions to the stored catalog, load by load."""
     folder = DataFolder(spark, data_dir)

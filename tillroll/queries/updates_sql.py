@@ -1,6 +1,6 @@
 """What the queries in `updates` return once all input is merged, in DuckDB's SQL."""
 
-from tillroll.queries.shared_sql import REVENUE, WITH_SALES, checked, curated, titled
+from tillroll.queries.shared_sql import REVENUE, SALE_COLUMNS, WITH_SALES, checked, curated, percent, titled
 
 _WITH_UPDATES = f"""{WITH_SALES},
 delivered AS (SELECT *, feed_name AS source FROM ({checked("(SELECT DISTINCT * FROM feed_deliveries)")})),
@@ -33,6 +33,35 @@ UPSERT_CORRECTIONS = f"{_WITH_UPDATES} SELECT * FROM corrected"
 REFRESH_SUMMARIES_INCREMENTALLY = f"""{_WITH_UPDATES}
 SELECT year_month, category, city, {_TOTALS}, sum(quantity) AS units_sold FROM corrected GROUP BY 1, 2, 3"""
 
+_DETAILS = sorted(set(SALE_COLUMNS.split(", ")) - {"transaction_id", "email", "phone"})
+_CHANGED = ", ".join(f"if(o.{name} IS DISTINCT FROM n.{name}, '{name}', NULL)" for name in _DETAILS)
+
+CORRECTED_SALES = f"""{_WITH_UPDATES}
+SELECT n.transaction_id, if(o.transaction_id IS NULL, 'added', 'changed') AS change,
+       if(change = 'changed', concat_ws(',', {_CHANGED}), NULL) AS changed_columns,
+       o.year_month AS old_month, n.year_month AS new_month, o.revenue AS old_revenue, n.revenue AS new_revenue
+FROM corrected n LEFT JOIN fact o ON n.transaction_id = o.transaction_id
+WHERE changed_columns IS DISTINCT FROM ''"""
+
+RESTATED_MONTHS = f"""
+WITH differences AS ({CORRECTED_SALES}),
+postings AS (
+    SELECT *, old_month AS year_month, -1 AS orders, -old_revenue::DECIMAL(38, 2) AS amount FROM differences
+    UNION ALL SELECT *, new_month, 1, new_revenue::DECIMAL(38, 2) FROM differences)
+SELECT year_month, sum(orders)::BIGINT AS net_orders, coalesce(sum(amount), 0)::DOUBLE AS net_change,
+       coalesce(sum(amount) FILTER (change = 'added'), 0)::DOUBLE AS added,
+       coalesce(sum(amount) FILTER (old_month <> new_month), 0)::DOUBLE AS moved,
+       coalesce(sum(amount) FILTER (old_month = new_month), 0)::DOUBLE AS corrected
+FROM postings WHERE year_month IS NOT NULL GROUP BY 1"""
+
+DELIVERY_DELAYS = f"""{_WITH_UPDATES},
+delays AS (
+    SELECT source, (received_at::DATE - transaction_date::DATE)::INT AS days_late, count(*) AS orders,
+           {REVENUE}::DOUBLE AS revenue
+    FROM streamed GROUP BY 1, 2)
+SELECT *, {percent("sum(orders) OVER (feed ORDER BY days_late)", "sum(orders) OVER feed")} AS arrived_pct
+FROM delays WINDOW feed AS (PARTITION BY source)"""
+
 UPSERT_CATALOG = f"{_WITH_UPDATES} SELECT * FROM updated"
 
 RESTATE_AFTER_CATALOG_UPDATE = f"""{_WITH_UPDATES}

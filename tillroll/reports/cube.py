@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import differs
+from tillroll.functions.columns import any_of, differs
 from tillroll.reports.totals import MAIN_MEASURES, present, totals
 
 DASHBOARD_FILTERS = ("year_month", "category", "city", "purchase_location")
@@ -24,33 +24,24 @@ def dashboard_cube(sales: DataFrame, filters: Sequence[str] = DASHBOARD_FILTERS)
     flagged once in every cell that they bought in. Flags add up like any measure, so the cube is taken over
     the finest cells only. A customer's window has at most one row per such cell, however many their sales.
     """
-    flags = _first_visits(filters)
-    flagged = totals(sales, "customer_id", *filters).withColumns(flags)
-    cells = flagged.groupBy(*filters).agg(*[F.sum(name).alias(name) for name in (*MAIN_MEASURES, *flags)])
-    customers_by_level = F.array(*[F.sum(name) for name in flags])
+    visits = totals(sales, "customer_id", *filters)
+    for chain in _chains(filters):
+        visits = _flag_first_visits(visits, chain, filters)
+
+    flags = [_flag_name(rolled_up) for rolled_up in range(2 ** len(filters))]
+    cells = visits.groupBy(*filters).agg(
+        *[F.sum(name).alias(name) for name in MAIN_MEASURES], *[F.count_if(name).alias(name) for name in flags]
+    )
     cube = cells.cube(*filters).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         *[F.sum(name).alias(name) for name in MAIN_MEASURES],
-        customers_by_level[F.grouping_id()].alias("customers"),
+        F.array(*map(F.sum, flags))[F.grouping_id()].alias("customers"),
     )
     return present(cube, "rolled_up", *filters, *MAIN_MEASURES, "customers")
 
 
-def _first_visits(filters: Sequence[str]) -> dict[str, Column]:
-    """One flag per subset, in the order of ``rolled_up``: 1 on one of a customer's rows in each of its cells."""
-    flags = {}
-    for chain in _chains(filters):
-        order = dict.fromkeys(name for subset in chain for name in subset)
-        visits = Window.partitionBy("customer_id").orderBy(*order)
-        for subset in chain:
-            cell = F.struct("customer_id", *subset)
-            rolled_up = sum(2**bit for bit, name in enumerate(reversed(filters)) if name not in subset)
-            flags[rolled_up] = differs(cell, F.lag(cell).over(visits)).cast("int")
-    return {f"first_visit_{rolled_up}": flags[rolled_up] for rolled_up in sorted(flags)}
-
-
 def _chains(filters: Sequence[str]) -> list[list[Subset]]:
-    """All subsets, arranged in a few chains where each contains the one before. One sort serves a whole chain."""
+    """All subsets, arranged in a few chains where each contains the one before: six for four filters."""
     chains: list[list[Subset]] = []
     for size in range(len(filters) + 1):
         for subset in combinations(filters, size):
@@ -60,3 +51,19 @@ def _chains(filters: Sequence[str]) -> list[list[Subset]]:
             else:
                 extended.append(subset)
     return chains
+
+
+def _flag_first_visits(visits: DataFrame, chain: Sequence[Subset], filters: Sequence[str]) -> DataFrame:
+    """Flag each customer's first row in each cell of the chain's subsets. One sort serves the whole chain."""
+    order = list(dict.fromkeys(name for subset in chain for name in subset))
+    of_customer = Window.partitionBy("customer_id").orderBy(*order)
+    changed = {name: differs(name, F.lag(name).over(of_customer)) for name in ("customer_id", *order)}
+    flags = {}
+    for subset in chain:
+        rolled_up = sum(2**bit for bit, name in enumerate(reversed(filters)) if name not in subset)
+        flags[_flag_name(rolled_up)] = any_of(changed[name] for name in ("customer_id", *subset))
+    return visits.withColumns(flags)
+
+
+def _flag_name(rolled_up: int) -> str:
+    return f"first_visit_{rolled_up}"

@@ -129,7 +129,10 @@ def _convert(name: str, found: str | None, wanted: str) -> Column:
         case None, _:
             return F.lit(None).cast(wanted)
         case "string", "bigint":
-            return parse_id(name)
+            # Spreadsheets and pandas write the ids of a column with gaps as 7.0.
+            return parse_id(F.regexp_replace(name, r"\.0++\z", ""))
+        case "double" | "float", "bigint":
+            return F.when(F.col(name) == F.rint(name), F.col(name).try_cast(wanted))
         case "string", "double":
             return parse_number(name)
         case "double", "double":

@@ -69,6 +69,13 @@ class StoredTable:
             raise FileNotFoundError(f"No table has been published at {self.location.path}")
         return commit
 
+    def version(self, number: int) -> Commit:
+        """An earlier commit. It can be read until a retention job drops its folders."""
+        commit_file = self._commit_file(number)
+        if not commit_file.exists():
+            raise FileNotFoundError(f"{self.name} has no version {number}")
+        return Commit(**json.loads(commit_file.read_text()))
+
     def read(self, commit: Commit | None = None) -> DataFrame:
         """The rows of the current version, or of the given one, with the columns and types that were written."""
         commit = commit or self.require_current()
@@ -96,7 +103,7 @@ class StoredTable:
 
     def commit(self, commit: Commit) -> None:
         """Make a staged version the current one. Fails if another writer has committed in the meantime."""
-        (self.location / f"_commits/{commit.version:010d}.json").create_text(json.dumps(asdict(commit)))
+        self._commit_file(commit.version).create_text(json.dumps(asdict(commit)))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the table with these rows and return them as stored."""
@@ -115,6 +122,9 @@ class StoredTable:
         folders = [self.path_of(name) for name in self.location.names() if name.startswith("data-")]
         return sorted(folder for folder in folders if not any(used.startswith(folder) for used in current))
 
+    def _commit_file(self, version: int) -> Location:
+        return self.location / f"_commits/{version:010d}.json"
+
     def path_of(self, folder: str) -> str:
         return f"{self.location.path}/{folder}"
 
