@@ -46,6 +46,15 @@ def test_an_id_that_came_before_is_never_added_even_if_it_was_rejected(spark, le
     assert not {"email", "phone"} & set(ledger.table.read().columns)
 
 
+def test_a_ledger_of_first_rows_refuses_corrections_even_after_other_upkeep(spark, ledger, catalog):
+    load = table(spark, [delivery(1, 5, 4)], schemas.DELIVERIES)
+    ledger.add_new_sales(load, catalog)
+    ledger.restate(catalog)
+    ledger.table.compact()
+    with pytest.raises(ValueError, match="keeps each key's first row"):
+        ledger.apply_corrections(load, catalog)
+
+
 def test_new_sales_in_any_order_equal_curating_everything_again(spark, awkward_dir, tmp_path):
     folder = DataFolder(spark, awkward_dir)
     ledger, catalog = SalesLedger(spark, str(tmp_path)), current_catalog(folder.products())
@@ -129,3 +138,9 @@ def test_every_row_of_a_backlog_is_in_exactly_one_load_in_time_order(large_scale
     loads = split_backlog(frame(large_scale, zip(moments), "moment timestamp_ntz"), "moment", 3)
     assert len(loads) == 3
     assert [row.moment for load in loads.values() for row in sorted(load.collect())] == moments
+
+
+def test_a_backlog_with_untimed_rows_is_refused_rather_than_loaded_in_part(spark):
+    backlog = frame(spark, [(datetime(2025, 1, 1),), (None,)], "moment timestamp_ntz")
+    with pytest.raises(ValueError, match="1 rows have no moment"):
+        split_backlog(backlog, "moment", 2)

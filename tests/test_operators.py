@@ -112,14 +112,22 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert sorted(found) == sorted((node, root) for node, root in components(links).items() if node != root)
 
 
-def test_one_edit_links_connect_exactly_the_near_texts(spark):
+@pytest.mark.parametrize("block_length", [256, 3, 1])
+def test_one_edit_links_connect_exactly_the_near_texts(spark, block_length):
     texts = random_texts(seed=0, count=240, longest=14)
-    links = one_edit_links(frame(spark, enumerate(texts), "node bigint, text string")).collect()
+    links = one_edit_links(frame(spark, enumerate(texts), "node bigint, text string"), block_length).collect()
     assert all(edit_distance(texts[node], texts[neighbour]) == 1 for node, neighbour in links)
     near = [(a, b) for a in range(len(texts)) for b in range(a) if edit_distance(texts[a], texts[b]) == 1]
     assert components(links) == components(near)
 
 
+def test_an_edit_is_found_at_the_far_end_of_a_long_text(spark):
+    body = "".join(random.Random(0).choices("abcdefgé", k=50_000))
+    texts = [f"{body}xy", f"{body}xz", f"{body[1:]}xy", f"{body}pq"]
+    links = one_edit_links(frame(spark, enumerate(texts), "node bigint, text string")).collect()
+    assert components(links) == {0: 0, 1: 0, 2: 0}
+
+
 def test_a_family_of_near_texts_is_not_linked_pair_by_pair(spark):
     texts = [f"tea {chr(code)}" for code in range(0x4E00, 0x4E00 + 500)]
     assert one_edit_links(frame(spark, enumerate(texts), "node bigint, text string")).count() == 499

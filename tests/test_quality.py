@@ -13,6 +13,7 @@ from tillroll.quality import validation
 from tillroll.quality.anomalies import suspected_double_entries
 from tillroll.quality.customers import resolve_customer_identities
 from tillroll.quality.products import cluster_product_names
+from tillroll.quality.profiling import preview
 from tillroll.quality.sketches import frequent_keys
 from tillroll.queries import audits, dashboard
 from tillroll.queries.shared_sql import REVENUE, titled
@@ -55,6 +56,13 @@ def test_contacts_are_found_anywhere_in_a_long_name(spark):
     assert sorted(leaks.collect()) == [(0, 1, 1, f"{filler} <****@****.***> tel. **********."), (1, 0, 1, "**********")]
 
 
+def test_a_preview_shows_no_contact_even_inside_a_name(spark):
+    feed = table(spark, [sale(n, customer_name="Ada (ada@mail.example) 0012345678") for n in range(5)])
+    shown = preview(feed).collect()
+    assert [row.row_no for row in shown] == [1, 2, 3]
+    assert "mail.example" not in repr(shown) and "0012345678" not in repr(shown)
+
+
 def test_double_entries_are_paired_with_the_original_only(large_scale):
     fact = fact_of(large_scale, [sale(n, city=None, price=None) for n in range(3000)] + [sale(5000)])
     assert sorted(suspected_double_entries(fact).collect()) == [(n, 0, 3000, None) for n in range(1, 3000)]

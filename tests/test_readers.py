@@ -68,6 +68,12 @@ def test_csv_rows_are_numbered_in_file_order_although_files_are_split(spark, tmp
     assert sorted(rows) == [(n, n, f'Pen, "{n}"', "Toys", 1.0) for n in range(1, 2001)]
 
 
+def test_reader_options_allow_other_separators_and_line_breaks_in_fields(spark, tmp_path):
+    (tmp_path / "list.csv").write_text(CATALOG_HEADER.replace(",", ";") + '1;"Pen\nblue";Toys;2\n2;Ink;Toys;3\n')
+    rows = read_table(spark, str(tmp_path), schemas.CATALOG, "csv", {"sep": ";", "multiLine": "true"}).collect()
+    assert sorted(rows) == [(1, 1, "Pen\nblue", "Toys", 2.0), (2, 2, "Ink", "Toys", 3.0)]
+
+
 def test_parquet_rows_are_numbered_in_file_order(spark, tmp_path):
     for name, ids in (("b", range(31, 101)), ("a", range(1, 31))):
         rows = [{"product_id": n, "product_name": "Pen", "category": "Toys", "price": 1.0} for n in ids]

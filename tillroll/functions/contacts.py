@@ -19,6 +19,16 @@ _ADDRESS = rf"^{SPACE}*+[^@{SPACE}]++@[^@{SPACE}]++{SPACE}*+\z"
 _ONE_DIGIT_REPEATED = r"^(.)\1*+\z"
 
 
+def mask_emails_in(text: ColumnOrName) -> Column:
+    """Free text with each run of characters around an @ replaced by the mask."""
+    return F.regexp_replace(text, EMAIL_IN_TEXT, EMAIL_MASK)
+
+
+def mask_phones_in(text: ColumnOrName) -> Column:
+    """Free text with each sequence of ten or more digits replaced by the mask."""
+    return F.regexp_replace(text, PHONE_IN_TEXT, PHONE_MASK)
+
+
 def usable_email(text: ColumnOrName) -> Column:
     """The trimmed, lower-cased address; null unless it is two parts without white space around one @."""
     text = as_column(text)

@@ -1,18 +1,22 @@
 """The row-by-row cleaning steps. None of them shuffles."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import lru_cache
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.functions.columns import any_of, first_label
+from tillroll.functions.columns import ColumnOrName, any_of, first_label
 from tillroll.functions.contacts import EMAIL_MASK, PHONE_MASK
 from tillroll.functions.dates import DATE_FORMATS, calendar_columns, parse_date
 from tillroll.functions.text import lower_case, title_case
 
+Built = TypeVar("Built")
+
 # What makes a row unusable, in the order in which it is checked. The date must have been parsed.
 # A missing quantity is no fault, since it is filled.
 FAULTS = {
@@ -52,12 +56,13 @@ DEFAULT_RULES = CleaningRules()
 
 def parse_dates(rows: DataFrame, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Turn the text in ``transaction_date`` into a timestamp, or null if no format fits."""
-    return rows.withColumn("transaction_date", _parsed_date(tuple(formats)))
+    parsed = _built_once(rows.sparkSession.sparkContext, parse_date, "transaction_date", tuple(formats))
+    return rows.withColumn("transaction_date", parsed)
 
 
 def add_calendar(rows: DataFrame) -> DataFrame:
     """Derive the calendar columns from the parsed ``transaction_date``."""
-    return rows.withColumns(_calendar())
+    return rows.withColumns(_built_once(rows.sparkSession.sparkContext, calendar_columns, "transaction_date"))
 
 
 def has_fault(fault: str) -> Column:
@@ -100,7 +105,7 @@ def fill_quantity(rows: DataFrame, default: float = DEFAULT_RULES.default_quanti
     return rows.fillna({"quantity": float(default)})
 
 
-def standard_text(name: str, text: Column) -> Column:
+def standard_text(name: str, text: ColumnOrName) -> Column:
     """The text as the column of that name spells it: the channel in lower case, all else in title case."""
     return lower_case(text) if name == "purchase_location" else title_case(text)
 
@@ -112,7 +117,8 @@ def standardize_text(
 
     Null and blank give null, or ``null_text`` if that is set.
     """
-    cleaned = {name: _standardized(name) for name in rows.columns if name in columns}
+    context = rows.sparkSession.sparkContext
+    cleaned = {name: _built_once(context, standard_text, name, name) for name in rows.columns if name in columns}
     if null_text is not None:
         cleaned = {name: F.coalesce(text, standard_text(name, F.lit(null_text))) for name, text in cleaned.items()}
     return rows.withColumns(cleaned)
@@ -130,20 +136,10 @@ def select_curated(rows: DataFrame, *extra: str) -> DataFrame:
     return rows.select(*[name for name in schemas.FACT.names if name in present], *extra)
 
 
-# These expressions take hundreds of calls into the JVM to build, and every load or batch needs them again.
-# A Column is immutable and belongs to no DataFrame, so each is built once.
-
-
-@cache
-def _parsed_date(formats: tuple[str, ...]) -> Column:
-    return parse_date("transaction_date", formats)
-
+@lru_cache
+def _built_once(_context: SparkContext, rule: Callable[..., Built], *arguments: Hashable) -> Built:
+    """``rule(*arguments)``, remembered for as long as the Spark application lasts.
 
-@cache
-def _calendar() -> dict[str, Column]:
-    return calendar_columns("transaction_date")
-
-
-@cache
-def _standardized(name: str) -> Column:
-    return standard_text(name, F.col(name))
+    A long rule takes hundreds of calls into the JVM to build, and every load or batch needs it again.
+    """
+    return rule(*arguments)

@@ -10,33 +10,33 @@ from tillroll.operators.feeds import stack
 from tillroll.operators.lookup import lookup
 from tillroll.sources.scratch import materialize
 
-SEGMENTS = 6
+# One edit is looked for block by block, so that a long text is not copied once for each of its characters.
+BLOCK_LENGTH = 256
+
+# Two edits are looked for by cutting a text into this many segments.
+SEGMENTS = 5
 
 # A bucket with more pairs than this is split further before any of them is compared.
 PAIRS_PER_BUCKET = 4096
 
 
-def one_edit_links(texts: DataFrame) -> DataFrame:
+def one_edit_links(texts: DataFrame, block_length: int = BLOCK_LENGTH) -> DataFrame:
     """Links (``node``, ``neighbour``) that connect every two texts which are one edit apart, and no others.
 
     ``texts`` has a unique id ``node`` and a distinct ``text``. Two texts are one edit apart if deleting a
     character from one gives the other, or deleting the same position from both gives the same rest. Such
     texts are linked to one representative instead of to each other. A window below holds the texts that
-    share one rest, so its size is bounded by the alphabet times the length, whatever the number of texts.
+    share one rest, so the alphabet times the block length bounds it, whatever the number of texts.
     """
-    deleted = F.col("deleted")  # Counts from 1; position 0 leaves the text whole.
-    rest = F.concat(F.left("text", deleted - 1), F.substr("text", deleted + 1))
-    deletions = texts.withColumn("deleted", F.explode(F.sequence(F.lit(0), F.length("text"))))
-    # A 128-bit fingerprint stands in for the rest, which keeps the shuffle linear in the length of a text.
-    fingerprints = deletions.select(
-        "node", "deleted", F.xxhash64(rest).alias("high"), F.xxhash64(F.lit(1), rest).alias("low")
+    same_rest, same_deletion = Window.partitionBy("high", "low"), Window.partitionBy("high", "low", "deleted")
+    whole_text = F.max(F.when(F.col("deleted") == 0, F.col("node")))
+    return (
+        _deletions(texts, block_length)
+        .withColumns({"texts": F.count("*").over(same_rest), "whole": whole_text.over(same_rest)})
+        .where("texts > 1")
+        .select("node", F.coalesce("whole", F.min("node").over(same_deletion)).alias("neighbour"))
+        .where("node <> neighbour")
     )
-    same_rest = Window.partitionBy("high", "low")
-    shared = fingerprints.withColumns(
-        {"texts": F.count("*").over(same_rest), "whole": F.max(F.when(deleted == 0, F.col("node"))).over(same_rest)}
-    ).where("texts > 1")
-    representative = F.coalesce("whole", F.min("node").over(Window.partitionBy("high", "low", "deleted")))
-    return shared.select("node", representative.alias("neighbour")).where("node <> neighbour")
 
 
 def nearest_name(rows: DataFrame, listed: DataFrame, name: str, key: str) -> DataFrame:
@@ -76,6 +76,31 @@ def within_two_edits(probes: DataFrame, candidates: DataFrame, pairs_per_bucket:
     return compared.where("distance >= 0")
 
 
+def _deletions(texts: DataFrame, block_length: int) -> DataFrame:
+    """Per block of a text and position ``deleted`` in it, a fingerprint (``high``, ``low``) of the whole rest.
+
+    Positions count from 1, and 0 deletes nothing. A deletion pulls the next character into the block.
+    """
+    start, deleted = F.col("start"), F.col("deleted")
+
+    def outside(length: int) -> Column:
+        return F.xxhash64(F.left("text", start), F.substr("text", start + length + 1))
+
+    blocks = texts.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("text"), F.lit(block_length)))).select(
+        "node",
+        F.substring("text", start + 1, block_length).alias("block"),
+        F.substring("text", start + block_length + 1, 1).alias("next"),
+        outside(block_length).alias("outside_block"),
+        outside(block_length + 1).alias("outside_next"),
+    )
+    shortened = F.concat(F.left("block", deleted - 1), F.substr("block", deleted + 1), "next")
+    inside = F.when(deleted == 0, F.col("block")).otherwise(shortened)
+    around = F.when(deleted == 0, F.col("outside_block")).otherwise(F.col("outside_next"))
+    return blocks.withColumn("deleted", F.explode(F.sequence(F.lit(0), F.length("block")))).select(
+        "node", "deleted", F.xxhash64(around, inside).alias("high"), F.xxhash64(inside, around).alias("low")
+    )
+
+
 def _in_shared_buckets(entries: DataFrame, pairs_per_bucket: int) -> DataFrame:
     """The entries whose bucket holds both probes and candidates, and whether that bucket is ``crowded``."""
     is_probe = F.col("is_probe")

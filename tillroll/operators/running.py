@@ -99,9 +99,8 @@ def as_of_join(events: DataFrame, changes: DataFrame, key: str, event_time: str,
     change. Both sides are sorted into one timeline, so events are never paired with all of a key's changes.
     """
     change = F.struct(*order, *[name for name in changes.columns if name not in (key, *order)])
-    timeline = changes.select(key, F.col(order[0]).alias(event_time), change.alias("change")).unionByName(
-        events, allowMissingColumns=True
-    )
+    distinct_changes = changes.distinct().select(key, F.col(order[0]).alias(event_time), change.alias("change"))
+    timeline = distinct_changes.unionByName(events, allowMissingColumns=True)
     # A hash of the row ends the sort key, so that many rows of one key and one instant can still be cut apart.
     timeline = timeline.withColumns({"_is_event": F.isnull("change"), "_spread": F.hash(*timeline.columns)})
     filled = running_aggregate(

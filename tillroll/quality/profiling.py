@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions.columns import as_rows, sum_of
+from tillroll.functions.contacts import mask_emails_in, mask_phones_in
 from tillroll.functions.dates import DATE_FORMATS, parse_date
 from tillroll.functions.numbers import percent, total
 from tillroll.operators.cleaning import mask_contacts, parse_dates, standard_text
@@ -24,12 +25,15 @@ def schema_report(table: DataFrame) -> dict[str, str]:
 
 
 def preview(table: DataFrame, count: int = 3, order: str = "row_no") -> DataFrame:
-    """The first rows, with contacts masked so that they can go into a log.
+    """The first rows, with contacts masked, also inside customer names, so that they can go into a log.
 
     Only the order column is scanned in full. The bound found there lets Parquet skip almost all the rest.
     """
     last_shown = table.select(order).orderBy(order).limit(count).agg(F.max(order)).scalar()
-    return mask_contacts(table).where(F.col(order) <= last_shown).orderBy(order).limit(count)
+    shown = mask_contacts(table).where(F.col(order) <= last_shown)
+    if "customer_name" in table.columns:
+        shown = shown.withColumn("customer_name", mask_phones_in(mask_emails_in("customer_name")))
+    return shown.orderBy(order).limit(count)
 
 
 def audit_table(table: DataFrame, key: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions import contacts
 from tillroll.functions.columns import differs, named, sum_of
 from tillroll.functions.contacts import EMAIL_IN_TEXT, EMAIL_MASK, PHONE_IN_TEXT, PHONE_MASK
 from tillroll.functions.numbers import exact, ratio, total
@@ -78,12 +79,12 @@ def mask_check(table: DataFrame) -> DataFrame:
 def contact_leaks(fact: DataFrame) -> DataFrame:
     """Sales with an email or phone typed into the customer's name, and that name with them masked."""
     name = F.col("customer_name")
-    without_emails = F.regexp_replace(name, EMAIL_IN_TEXT, EMAIL_MASK)
+    without_emails = contacts.mask_emails_in(name)
     return fact.where(name.contains("@") | name.rlike(PHONE_IN_TEXT)).select(
         "transaction_id",
         F.regexp_count(name, F.lit(EMAIL_IN_TEXT)).alias("emails_found"),
         F.regexp_count(without_emails, F.lit(PHONE_IN_TEXT)).alias("phones_found"),
-        F.regexp_replace(without_emails, PHONE_IN_TEXT, PHONE_MASK).alias("customer_name_masked"),
+        contacts.mask_phones_in(without_emails).alias("customer_name_masked"),
     )
 
 

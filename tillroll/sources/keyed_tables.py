@@ -1,10 +1,14 @@
-"""Stored tables with one row per key, which take in loads without being rewritten."""
+"""Stored tables with one row per key, which take in loads without being rewritten.
+
+Plain Parquet has no ``MERGE``. A load is therefore a join with the stored keys, whose winning rows go into a
+folder of their own, and reading is a union of the folders with an anti join against the newer rows.
+"""
 
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,6 +56,7 @@ class KeyedTable(StoredTable):
         order: Sequence[str] = (),
         load_id: str | None = None,
         key_source: DataFrame | None = None,
+        within: Column | None = None,
     ) -> None:
         """Insert rows with new keys, and replace each stored row that the load's row for its key beats.
 
@@ -64,12 +69,17 @@ class KeyedTable(StoredTable):
                 stored row or the loaded one.
             load_id: A name under which the load is recorded. A load that is already recorded is skipped.
             key_source: A table that has all keys of ``rows`` and is cheaper to read.
+            within: A condition that any stored row with one of the load's keys is known to meet. Parquet
+                then skips the rest of the table.
         """
         commit = self.current()
         recorded = [load_id] if load_id else []
+        policy = keep if order else None
         if commit is None:
-            self.commit(replace(self.stage(rows), loads=recorded))
+            self.commit(replace(self.stage(rows), loads=recorded, keep=policy))
             return
+        if policy and commit.keep not in (None, policy):
+            raise ValueError(f"{self.name} keeps each key's {commit.keep} row, so a load cannot keep the {keep}")
         if load_id in commit.loads:
             return
         if self._is_due_for_compaction(commit):
@@ -77,22 +87,15 @@ class KeyedTable(StoredTable):
 
         # For a small load Spark broadcasts these keys, and the stored rows are filtered without a shuffle.
         keys = (rows if key_source is None else key_source).select(self.key).distinct()
-        rivals = self.read(commit).join(keys, self.key, "left_semi")
-        version, folder = commit.version + 1, self.new_folder()
-        winners = self._winners(rows, rivals, keep, order).withColumn("_version", F.lit(version))
-        winners.write.partitionBy("change").parquet(self.path_of(folder))
-
-        def written(change: str) -> dict[str, int]:
-            part = f"{folder}/change={change}"
-            return {part: version} if (self.location / part).exists() else {}
-
-        inserts, updates = commit.inserts | written("insert"), commit.updates | written("update")
-        self.commit(replace(commit, version=version, inserts=inserts, updates=updates, loads=commit.loads + recorded))
+        stored = self.read(commit) if within is None else self.read(commit).where(within)
+        staged = self._stage_load(self._winners(rows, stored.join(keys, self.key, "left_semi"), keep, order), commit)
+        self.commit(replace(staged, loads=commit.loads + recorded, keep=policy or commit.keep))
 
     def compact(self) -> Commit:
         """Rewrite the current rows as one folder, so that reading them needs no join."""
         commit = self.require_current()
-        compacted = replace(self.stage(self.read(commit)), base_version=commit.version, loads=commit.loads)
+        staged = self.stage(self.read(commit))
+        compacted = replace(staged, base_version=commit.version, loads=commit.loads, keep=commit.keep)
         self.commit(compacted)
         return compacted
 
@@ -127,6 +130,18 @@ class KeyedTable(StoredTable):
             .select(*stored.columns, F.when(held.isNull(), "insert").otherwise("update").alias("change"))
         )
 
+    def _stage_load(self, winners: DataFrame, commit: Commit) -> Commit:
+        """Write a load's rows to a new folder and return the commit that would add them to the table."""
+        version, folder = commit.version + 1, self.new_folder()
+        winners.withColumn("_version", F.lit(version)).write.partitionBy("change").parquet(self.path_of(folder))
+
+        def written(change: str) -> dict[str, int]:
+            part = f"{folder}/change={change}"
+            return {part: version} if (self.location / part).exists() else {}
+
+        inserts, updates = commit.inserts | written("insert"), commit.updates | written("update")
+        return replace(commit, version=version, inserts=inserts, updates=updates)
+
     def _is_due_for_compaction(self, commit: Commit) -> bool:
         folders = [*commit.inserts, *commit.updates]
         if len(folders) < self.compact_after:

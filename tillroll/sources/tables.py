@@ -34,6 +34,7 @@ class Commit:
         inserts: Folders of rows added since then, with the version that added each.
         updates: Folders of rows that replace an earlier row, likewise.
         loads: The named loads that are done.
+        keep: Whether ordered loads have let each key's 'first' or 'last' row hold.
         source_version: For a summary, the version of its source table that it reflects.
     """
 
@@ -44,6 +45,7 @@ class Commit:
     inserts: dict[str, int] = field(default_factory=dict)
     updates: dict[str, int] = field(default_factory=dict)
     loads: list[str] = field(default_factory=list)
+    keep: str | None = None
     source_version: int | None = None
 
 

@@ -80,7 +80,9 @@ def monitor_deliveries(
     )
 
     def merge(batch: DataFrame) -> None:
-        checked.upsert(batch.dropDuplicates(["delivery_id"]), keep="first", key_source=batch)
+        # A repeated delivery keeps its first time of arrival, so only the batch's own days need to be searched.
+        same_days = F.col("received_date").between(*batch.agg(F.min("received_date"), F.max("received_date")).first())
+        checked.upsert(batch.dropDuplicates(["delivery_id"]), keep="first", key_source=batch, within=same_days)
 
     return _start(flagged, merge, checked, [DELIVERY_QUALITY], interval)
 
