@@ -34,7 +34,7 @@ LEDGER_SUMMARIES = (MARKET_REVENUE, DAILY_REVENUE, WEEKLY_TOP_PRODUCTS)
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    arguments = _parser().parse_args(argv)
+    arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
     try:
@@ -220,7 +220,8 @@ def _name_and_value(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
+def build_parser() -> argparse.ArgumentParser:
+    """The commands and their options. Each command sets ``run`` to the function that carries it out."""
     pairs = {"type": _name_and_value, "action": "append", "default": []}
 
     output = argparse.ArgumentParser(add_help=False)

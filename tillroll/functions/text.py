@@ -14,6 +14,7 @@ BYTE_ORDER_MARK = chr(0xFEFF)
 
 # Unpadded ASCII text in title case. From ! to @ lie only digits and punctuation.
 _IN_TITLE_CASE = r"^[A-Z][a-z]*+(?:[ -@]++[A-Z][a-z]*+)*+[!-@]*+\z"
+_PLAIN_WORDS = r"^ *+[A-Za-z][A-Za-z ]*+[0-9]*+ *+\z"
 _CASED_OR_UNCASED_RUN = r"\p{LC}++|\P{LC}++"
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -38,14 +39,13 @@ def title_case(text: ColumnOrName) -> Column:
 
 
 def _title_case(text: Column) -> Column:
-    # Most values are in order already, and initcap gets most others right. It starts words only after a space,
-    # so the rest take the slower way of being capitalised run by run.
-    by_word = F.initcap(F.trim(text))
+    # Most values are in order already, and most others are plain words that initcap gets right. It starts words
+    # only after a space, so the rest take the slower way of being capitalised run by run.
     runs = F.regexp_extract_all(trim(text), F.lit(_CASED_OR_UNCASED_RUN), 0)
     by_run = F.array_join(F.transform(runs, F.initcap), "")
     return (
         F.when(text.rlike(_IN_TITLE_CASE), text)
-        .when(by_word.rlike(_IN_TITLE_CASE), by_word)
+        .when(text.rlike(_PLAIN_WORDS), F.initcap(F.trim(text)))
         .when(~is_blank(text), by_run)
     )
 

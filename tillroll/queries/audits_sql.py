@@ -219,8 +219,11 @@ written AS (
 contacts AS (
     SELECT customer_id, address AS contact FROM written WHERE regexp_full_match(address, '[^@{WHITE}]+@[^@{WHITE}]+')
     UNION SELECT customer_id, digits FROM written WHERE length(digits) >= 10 AND replace(digits, digits[1], '') <> ''),
-links AS (SELECT DISTINCT a.customer_id AS one, b.customer_id AS other FROM contacts a JOIN contacts b USING (contact)),
-reach AS (
-    SELECT DISTINCT customer_id AS one, customer_id AS other FROM written
-    UNION SELECT r.one, l.other FROM reach r JOIN links l ON r.other = l.one)
-SELECT one AS customer_id, min(other) AS person_id, count(*) AS accounts FROM reach GROUP BY 1"""
+people(customer_id, person_id) USING KEY (customer_id) AS (
+    SELECT DISTINCT customer_id, customer_id FROM written
+    UNION ALL
+    SELECT customer_id, min(offer)
+    FROM (SELECT contact, min(person_id) AS offer FROM people JOIN contacts USING (customer_id) GROUP BY 1)
+    JOIN contacts USING (contact) JOIN recurring.people known USING (customer_id)
+    WHERE offer < known.person_id GROUP BY 1)
+SELECT *, count(*) OVER (PARTITION BY person_id) AS accounts FROM people"""
