@@ -188,6 +188,13 @@ def test_whole_rows_are_shuffled_once_even_if_the_catalog_cannot_be_broadcast(la
     assert "Join" not in physical_plan(fact.select("city", "quantity"))
 
 
+def test_a_sale_is_filled_from_its_own_product_even_if_positions_tie(large_scale):
+    tied = [sale(n, product_id=key, price=None) | {"row_no": 1} for n in range(50) for key in (n + 50, n)]
+    products = table(large_scale, [product(key, "pen", "toys", float(key)) for key in range(100)], schemas.CATALOG)
+    fact = curate({"web": table(large_scale, tied)}, products)
+    assert sorted(fact.select("transaction_id", "product_id", "price").collect()) == [(n, n, n) for n in range(50)]
+
+
 def test_rows_that_differ_only_in_where_a_null_stands_are_no_copies(spark):
     rows = [sale(1, city="x", category=None), sale(1, city=None, category="x"), sale(1, price=0.0), sale(1, price=-0.0)]
     audit = audit_table(table(spark, [row | {"purchase_location": None} for row in rows]), "transaction_id").first()

@@ -91,6 +91,14 @@ def test_a_summary_that_missed_loads_catches_up_once(spark, ledger, catalog):
     ]
 
 
+def test_a_summary_follows_only_the_ledger_that_it_was_built_from(spark, ledger, catalog):
+    MARKET_REVENUE.refresh(ledger.table)
+    neighbour = SalesLedger(spark, ledger.table.output_dir, "other_ledger")
+    neighbour.start({"web": table(spark, [sale(9)])}, catalog)
+    with pytest.raises(ValueError, match="follows sales_ledger"):
+        MARKET_REVENUE.refresh(neighbour.table)
+
+
 def test_a_stopped_job_resumes_with_the_load_that_was_not_done(spark, awkward_dir, tmp_path, monkeypatch):
     commit = KeyedTable.commit
 

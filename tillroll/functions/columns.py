@@ -1,7 +1,7 @@
 """Small helpers for combining column expressions."""
 
 import operator
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -40,6 +40,11 @@ def sum_of(numbers: Iterable[Column]) -> Column:
     return reduce(operator.add, numbers)
 
 
+def null_bits(columns: Sequence[ColumnOrName]) -> Column:
+    """A number whose n-th bit is set where the n-th of up to 63 columns is null."""
+    return sum_of(F.when(F.isnull(column), 2**bit).otherwise(0) for bit, column in enumerate(columns))
+
+
 def differs(one: ColumnOrName, other: ColumnOrName) -> Column:
     """Whether two values differ. Null equals null and differs from any value."""
     return ~F.equal_null(one, other)

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import null_bits
 from tillroll.operators.ranking import top_per_group
 
 
@@ -25,7 +26,7 @@ def count_copies(rows: DataFrame, content: Sequence[str], keep: Sequence[str]) -
     """
     values = [F.col(name) for name in content]
     # Spark's hashes pass over nulls, so which columns are null is hashed as well.
-    nulls = F.xxhash64(*[F.isnull(value) for value in values])
+    nulls = null_bits(values)
     fingerprint = {"_high": F.xxhash64(nulls, *values), "_low": F.xxhash64(*values, nulls)}
     return dedup_rows(rows.withColumns(fingerprint).select("row_no", *keep, *fingerprint)).drop(*fingerprint)
 

@@ -24,7 +24,8 @@ from tillroll.operators.dedup import dedup_keep_first, dedup_keep_last
 from tillroll.operators.feeds import ARRIVAL_ORDER, FEED_ORDER, union_feeds
 from tillroll.sizing import fits_broadcast
 
-# Chooses at most one row per transaction, by a fixed order, from raw rows whose dates are parsed.
+# Chooses at most one row per transaction from raw rows whose dates are parsed. Its order ends with the product
+# id, so that choosing twice gives the same product even where a source repeats a position.
 Picker = Callable[[DataFrame], DataFrame]
 
 # Flags that say which of a sale's values the raw row lacked, and so depend on the catalog.
@@ -63,7 +64,7 @@ def curate_delivered(
 
 def first_rows(rows: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
     """Each transaction's first row. An unusable one wins too, so it removes the sale even if a later row is sound."""
-    return dedup_keep_first(rows.where("transaction_id IS NOT NULL"), "transaction_id", order)
+    return dedup_keep_first(rows.where("transaction_id IS NOT NULL"), "transaction_id", [*order, "product_id"])
 
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def latest_sound_deliveries(deliveries: DataFrame) -> DataFrame:
     """Each transaction's last delivery without a fault. The dates must have been parsed."""
-    return dedup_keep_last(cleaning.drop_faulty(deliveries), "transaction_id", ARRIVAL_ORDER)
+    return dedup_keep_last(cleaning.drop_faulty(deliveries), "transaction_id", [*ARRIVAL_ORDER, "product_id"])
 
 
 def complete_sales(

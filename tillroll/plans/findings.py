@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from tillroll.operators.catalog import current_catalog
 from tillroll.operators.cleaning import DEFAULT_RULES, CleaningRules
@@ -13,6 +14,7 @@ from tillroll.quality import profiling
 from tillroll.quality.cleaning_effects import cleaning_funnel, imputation_counts
 from tillroll.session import concurrently
 from tillroll.sources.readers import Sources
+from tillroll.sources.scratch import materialize
 
 log = logging.getLogger("tillroll")
 
@@ -39,18 +41,25 @@ def describe_sources(sources: Sources) -> Findings:
 
 
 def audit_sources(sources: Sources, rules: CleaningRules = DEFAULT_RULES) -> Findings:
-    """Log and return the state of the sources before cleaning, and what cleaning removes and fills."""
+    """Log and return the state of the sources before cleaning, and what cleaning removes and fills.
+
+    Whole rows are read once, for shapes, nulls and exact copies. The other reports read a few columns each.
+    """
     rows = union_feeds(sources.feeds)
 
-    def repeats_and_removals() -> Findings:
-        shapes = log_report("shapes and repeats", profiling.audit_tables(sources.tables))
-        copies = sum(row.duplicate_rows for row in shapes["shapes and repeats"] if row.table_name in sources.feeds)
-        return shapes | log_report("rows removed", cleaning_funnel(rows, rules, duplicate_rows=copies))
+    def from_whole_rows() -> Findings:
+        audited = materialize(profiling.audit_tables(sources.tables, by_column=True))
+        feeds = audited.withColumnRenamed("table_name", "source").where(F.col("source").isin(*sources.feeds))
+        copies = sum(feed.duplicate_rows for feed in feeds.collect())
+        return (
+            log_report("shapes and repeats", audited.drop("nulls_by_column"))
+            | log_report("missing values", profiling.missing_values(feeds))
+            | log_report("rows removed", cleaning_funnel(rows, rules, duplicate_rows=copies))
+        )
 
     audits = {
         "previews": lambda: describe_sources(sources),
-        "removals": repeats_and_removals,
-        "nulls": lambda: log_report("missing values", profiling.missing_audit(sources.feeds)),
+        "whole rows": from_whole_rows,
         "numbers": lambda: log_report("numeric statistics", profiling.numeric_summary(sources.feeds)),
         "fills": lambda: log_report("values filled", imputation_counts(rows, current_catalog(sources.products))),
     }

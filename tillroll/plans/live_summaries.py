@@ -36,12 +36,14 @@ class LiveSummary(ABC):
         """Bring the stored summary up to the source's current version."""
         table = self._table(source)
         held, latest = table.current(), source.require_current()
+        if held and held.source != source.name:
+            raise ValueError(f"{self.name} follows {held.source}; a summary of {source.name} needs its own name")
         if held and held.source_version == latest.version:
             return
         changes = source.changes(held.source_version, latest) if held else None
         rows = source.read(latest)
         summary = self.build(rows) if changes is None else self.update(table.read(held), changes, rows)
-        table.commit(replace(table.stage(summary), source_version=latest.version))
+        table.commit(replace(table.stage(summary), source=source.name, source_version=latest.version))
 
     def read(self, source: KeyedTable) -> DataFrame:
         """The summary as last refreshed."""

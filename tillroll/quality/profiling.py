@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.functions.columns import as_rows, sum_of
+from tillroll.functions.columns import as_rows, null_bits
 from tillroll.functions.contacts import mask_emails_in, mask_phones_in
 from tillroll.functions.dates import DATE_FORMATS, parse_date
 from tillroll.functions.numbers import percent, total
@@ -36,34 +36,41 @@ def preview(table: DataFrame, count: int = 3, order: str = "row_no") -> DataFram
     return shown.orderBy(order).limit(count)
 
 
-def audit_table(table: DataFrame, key: str) -> DataFrame:
-    """One row: the table's size, its null cells, and how many rows repeat an earlier row or an earlier key."""
+def audit_table(table: DataFrame, key: str, by_column: bool = False) -> DataFrame:
+    """One row: the table's size, its null cells, and how many rows repeat an earlier row or an earlier key.
+
+    With ``by_column`` it also has the map ``nulls_by_column``, from which `missing_values` needs no second scan.
+    """
     columns = list(schema_report(table))
-    counted = table.withColumn("nulls", sum_of(F.isnull(name).cast("int") for name in columns))
+    copies = F.col("copies")
+    bits = {name: bit for bit, name in enumerate(columns) if by_column}
     per_key = (
-        count_copies(counted, columns, keep=[key, "nulls"])
+        count_copies(table.withColumn("nulls", null_bits(columns)), columns, keep=[key, "nulls"])
         .groupBy(key)
         .agg(
-            F.sum("copies").alias("all_rows"),
+            F.sum(copies).alias("all_rows"),
             F.count("*").alias("distinct_rows"),
-            F.sum(F.col("copies") * F.col("nulls")).alias("null_cells"),
+            F.sum(copies * F.bit_count("nulls")).alias("null_cells"),
+            *[F.sum(copies * F.getbit("nulls", F.lit(bit))).alias(f"null_{name}") for name, bit in bits.items()],
         )
     )
     row_count = total("all_rows")
+    nulls = [_nulls_by_column({name: F.sum(f"null_{name}") for name in bits})] if by_column else []
     return per_key.agg(
         row_count.alias("row_count"),
         F.lit(len(columns)).alias("column_count"),
         total("null_cells").alias("null_cells"),
         (row_count - total("distinct_rows")).alias("duplicate_rows"),
         (row_count - F.count("*")).alias("duplicate_keys"),
+        *nulls,
     )
 
 
-def audit_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+def audit_tables(tables: Mapping[str, DataFrame], by_column: bool = False) -> DataFrame:
     """`audit_table` for each named table, keyed by its transaction id or, if it has none, its product id."""
 
     def audit(table: DataFrame) -> DataFrame:
-        return audit_table(table, "transaction_id" if "transaction_id" in table.columns else "product_id")
+        return audit_table(table, "transaction_id" if "transaction_id" in table.columns else "product_id", by_column)
 
     return per_feed(tables, audit).withColumnRenamed("source", "table_name")
 
@@ -72,16 +79,17 @@ def missing_audit(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Count and percent of nulls per feed and column, leaving out complete columns. Blank text is not null."""
     row_count = F.count("*")
 
-    def audit(feed: DataFrame) -> DataFrame:
-        return feed.agg(
-            as_rows(
-                {"column_name": name, "missing_count": row_count - F.count(name), "row_count": row_count}
-                for name in sorted(schema_report(feed))
-            )
-        )
+    def count_nulls(feed: DataFrame) -> DataFrame:
+        nulls = {name: row_count - F.count(name) for name in schema_report(feed)}
+        return feed.agg(row_count.alias("row_count"), _nulls_by_column(nulls))
+
+    return missing_values(per_feed(feeds, count_nulls))
 
+
+def missing_values(counts: DataFrame) -> DataFrame:
+    """The `missing_audit` from each ``source``'s ``row_count`` and ``nulls_by_column``, however they were counted."""
     return (
-        per_feed(feeds, audit)
+        counts.select("source", "row_count", F.explode("nulls_by_column").alias("column_name", "missing_count"))
         .where("missing_count > 0")
         .withColumn("missing_pct", percent("missing_count", "row_count", places=2))
         .drop("row_count")
@@ -186,3 +194,8 @@ def daily_feed_health(
             "usual_missing_pct": percent(F.sum("missing_prices").over(baseline), baseline_rows),
         }
     )
+
+
+def _nulls_by_column(counts: Mapping[str, Column]) -> Column:
+    pairs = [part for name in sorted(counts) for part in (F.lit(name), counts[name])]
+    return F.create_map(*pairs).alias("nulls_by_column")

@@ -35,7 +35,8 @@ class Commit:
         updates: Folders of rows that replace an earlier row, likewise.
         loads: The named loads that are done.
         keep: Whether ordered loads have let each key's 'first' or 'last' row hold.
-        source_version: For a summary, the version of its source table that it reflects.
+        source: For a summary, the name of the table that it follows.
+        source_version: For a summary, the version of that table that it reflects.
     """
 
     version: int
@@ -46,6 +47,7 @@ class Commit:
     updates: dict[str, int] = field(default_factory=dict)
     loads: list[str] = field(default_factory=list)
     keep: str | None = None
+    source: str | None = None
     source_version: int | None = None
 
 
