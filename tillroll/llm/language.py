@@ -21,7 +21,7 @@ from tillroll.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
-WINDOWS_AT_ONCE = 384
+WINDOWS_AT_ONCE = 768
 
 _LETTER = r"\p{L}"
 
@@ -70,7 +70,7 @@ def fit_language_model(
     texts_per_language: int = 1000,
     max_texts: int = 50_000,
     windows_per_text: int = 6,
-    units: int = 16,
+    units: int = 8,
     steps: int = 250,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of a bounded sample; rows without a language or a letter are ignored.

@@ -56,13 +56,19 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
-def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Add the columns of ``findings``, which has one row per ``row_key`` for some documents; null for the others.
+def split_off(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that surely have no finding, and the others with the columns of theirs, or nulls.
 
-    Only documents that may have a finding are joined. The rest go straight from the scan to the result.
+    ``findings`` has one row per ``row_key``. The first part goes straight from the scan to the result.
     """
     findings = materialize(findings)
     concerned = BloomFilter.of(findings.select(F.xxhash64("row_key.doc_id"))).may_hold_column(F.xxhash64("doc_id"))
     docs = docs.drop(*findings.drop("row_key").columns)
     joined = docs.where(concerned).join(findings, row_key() == findings["row_key"], "left").drop(findings["row_key"])
-    return docs.where(~concerned).unionByName(joined, allowMissingColumns=True)
+    return docs.where(~concerned), joined
+
+
+def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """A left join of documents with their findings that shuffles only the part that `split_off` joins."""
+    unconcerned, joined = split_off(docs, findings)
+    return unconcerned.unionByName(joined, allowMissingColumns=True)

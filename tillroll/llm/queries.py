@@ -4,14 +4,28 @@ They report on every row, with digests in place of long outputs, so that two run
 """
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe, decontamination, language, line_rules
+from tillroll.functions.columns import as_rows
+from tillroll.llm import byte_bpe, decontamination, grading, language, line_rules, personal_data, toxicity, url_rules
+from tillroll.llm.fragments import Similarity
+from tillroll.llm.identifiers import KINDS
+from tillroll.llm.jaccard_join import JaccardJoin
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
+# The standard URL policy, as (verdict, host, path).
+URL_POLICY = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder."""
@@ -37,6 +51,16 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from four fifths of the labels so that the rest can test it."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    model = toxicity.fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    score = F.col("toxicity")
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
+    )
+
+
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's repetition, the lines that it shares with much of its source, and whether it stays."""
     return line_rules.judge_documents(read_table(spark, data_dir, "documents")).select(
@@ -49,6 +73,38 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str, policy: Sequence[tuple[str, str, str]] = URL_POLICY) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    rules = spark.range(1).select(as_rows(dict(zip(("verdict", "host", "path"), rule)) for rule in policy))
+    judged = url_rules.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's emails, IP addresses, cards and phones, and the further identifiers that context reveals."""
+
+    def written(spans: str) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    found = personal_data.PersonalDataSearch(read_table(spark, data_dir, "documents")).spans()
+    return found.withColumn("verified", personal_data.only_verified("spans")).select(
+        "doc_id",
+        *map(count, KINDS),
+        _digest(written("verified"), ",").alias("base_sha256"),
+        F.array_join(written("spans"), ",").alias("spans"),
+        count(personal_data.DISCOVERED),
+    )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linking texts that share 90% of their three-word shingles."""
+    join = JaccardJoin(read_table(spark, data_dir, "documents"), Similarity(shingle_words=3, min_pct=90))
+    return join.components().select("doc_id", "n_shingles", "component_id", "component_size")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its token ids and of the bytes that they decode to."""
     model = tokenizer_model(tokenizer_dir)
@@ -68,6 +124,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
 
 
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade (0 junk, 1 sound but toxic, 2 sound and civil), and whether it is sound."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, 2 - F.coalesce("toxic", F.lit(0)))
+    ratings = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", grade.alias("grade"))
+    graded = grading.grade_documents(docs, grading.fit_grading_model(docs, ratings), min_grade=1)
+    return graded.select("doc_id", held_out.alias("held_out"), "expected_grade", "tail_probability", "kept")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document falls in one of some even folds. One without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -34,7 +34,7 @@ def add_text_columns(docs: DataFrame, compute: Callable[[pa.Array], Columns], co
     @F.arrow_udf(schema)
     def text_columns(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for part in _slices(texts):
+            for part in text_slices(texts):
                 yield _record_batch(compute(texts[part]), arrow_schema).to_struct_array()
 
     # As a generator the function runs once, also when its columns are first filtered on and then selected.
@@ -50,7 +50,7 @@ def map_slices(
     arrow_schema = to_arrow_schema(schema)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(batch[part] for batch in batches for part in _slices(batch["text"])):
+        for columns in work(batch[part] for batch in batches for part in text_slices(batch["text"])):
             yield _record_batch(columns, arrow_schema)
 
     return rows.withColumn("text", whole_text()).mapInArrow(task, schema)
@@ -61,16 +61,17 @@ def schema_with(rows: DataFrame, passed_on: str, columns: str) -> StructType:
     return StructType([rows.schema[passed_on], *StructType.fromDDL(columns)])
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _slices(texts: pa.Array) -> Iterator[slice]:
+def text_slices(texts: pa.Array) -> Iterator[slice]:
+    """Consecutive slices of about `SLICE_BYTES`. Each text is charged a little extra, to bound their number too."""
     sizes = pc.binary_length(texts).to_numpy() + 64
     bounds = run_bounds(np.cumsum(sizes) // SLICE_BYTES).tolist()
     return map(slice, bounds, bounds[1:])
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     def typed(values: np.ndarray | pa.Array | list, data_type: pa.DataType) -> pa.Array:
         return values.cast(data_type) if isinstance(values, pa.Array) else pa.array(values, data_type)
