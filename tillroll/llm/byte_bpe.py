@@ -16,6 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Regex, pre_tokenizers
 
 from tillroll.llm.arrays import as_lists
 from tillroll.llm.tasks import add_text_columns
@@ -26,6 +27,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A task forgets the pre-tokens that it has encoded once they take about this much memory.
 CACHE_BYTES = 48 << 20
 
+# Characters that Arrow's Unicode tables lack. The regex module takes some for letters that tokenizer libraries
+# do not know yet, so a text with any of them is split by the slower engine of the tokenizers package.
+_RECENT_CHARACTER = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}\p{Co}]"
+
 # Bytes stand for the letters U+0100 to U+01FF, none of which means anything special to SentencePiece.
 _BYTE_TO_LETTER = {value: 0x100 + value for value in range(256)}
 _LETTER_TO_BYTE = {letter: value for value, letter in _BYTE_TO_LETTER.items()}
@@ -86,6 +91,8 @@ class _Encoder(dict):
         self._model, self._split_pattern = model, split_pattern
         self._processor = SentencePieceProcessor(model_proto=model)
         self._unknown = self._processor.unk_id()
+        self._fast_splitter = regex.compile(split_pattern)
+        self._exact_splitter = pre_tokenizers.Split(Regex(split_pattern), "removed", invert=True)
         self._held_bytes = 0
 
     def __reduce__(self):
@@ -104,10 +111,15 @@ class _Encoder(dict):
         if self._held_bytes > CACHE_BYTES:
             self.clear()
             self._held_bytes = 0
-        split = regex.compile(self._split_pattern).findall
-        packed = [b"".join(map(self.__getitem__, split(text, concurrent=False))) for text in texts.to_pylist()]
+        is_recent = pc.match_substring_regex(texts, _RECENT_CHARACTER).to_pylist()
+        packed = [b"".join(map(self.__getitem__, parts)) for parts in map(self._split, texts.to_pylist(), is_recent)]
         return as_lists(np.frombuffer(b"".join(packed), "<i4"), np.array([len(ids) // 4 for ids in packed]))
 
+    def _split(self, text: str, has_recent_character: bool) -> list[str]:
+        if has_recent_character:
+            return [pre_token for pre_token, _ in self._exact_splitter.pre_tokenize_str(text)]
+        return self._fast_splitter.findall(text, concurrent=False)
+
 
 def _to_piece(token: bytes) -> str:
     return token.decode("latin-1").translate(_BYTE_TO_LETTER)
