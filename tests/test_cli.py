@@ -70,7 +70,7 @@ def test_a_load_and_then_a_catalog_change_reach_the_summaries(data, tmp_path, ca
     assert "total_revenue: 14.0" in capsys.readouterr().out
     assert run(f"show daily_revenue --output {tmp_path}") == run(f"show product_catalog --output {tmp_path}") == 0
     shown = capsys.readouterr().out.replace(" ", "")
-    assert "|2024-03-01|online|14.00|2|2.0|" in shown and "|104|Pen|Stationery|4.0|" in shown
+    assert "|2024-03-01|online|14.0|2|2.0|" in shown and "|104|Pen|Stationery|4.0|" in shown
 
 
 def test_the_monitor_catches_up_and_ends(data, tmp_path, capsys):
@@ -83,7 +83,7 @@ def test_stream_catches_up_and_ends(data, tmp_path, capsys):
     catalog = f"--catalog {data}/product_details.parquet"
     assert run(f"stream {data}/feed_deliveries.parquet {catalog} --output {tmp_path}") == 0
     assert run(f"show daily_revenue --output {tmp_path}") == 0
-    assert "|2024-03-01|online|2.50|1|1.0|" in capsys.readouterr().out.replace(" ", "")
+    assert "|2024-03-01|online|2.5|1|1.0|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_exports_prints_the_file_report(data, tmp_path, capsys):

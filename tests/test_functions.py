@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import evaluate
 from tillroll.functions import dates
 from tillroll.functions.contacts import usable_email, usable_phone
-from tillroll.functions.numbers import exact, finite, parse_id, parse_number, percent, rounded
+from tillroll.functions.numbers import exact, excess, finite, parse_id, parse_number, percent, rounded
 from tillroll.functions.records import split_record
 from tillroll.functions.text import WHITE_SPACE, lower_case, title_case, words
 
@@ -114,9 +114,11 @@ def test_rounding_agrees_with_numpy(spark):
     assert evaluate(spark, rounded("value"), numbers, "double") == np.round(numbers, 2).tolist()
 
 
-def test_money_of_any_size_becomes_an_exact_decimal(spark):
-    amounts = ["0.07", "-0.29", "1.15", "9999999999999.99", "1e17", "-2.5e30"]
+def test_money_of_any_size_is_either_an_exact_decimal_or_an_excess(spark):
+    amounts = ["0.07", "-0.29", "1.15", "9999999999999.99", "1e17", "-2.5e23"]
     check(spark, exact("value"), {float(amount): Decimal(amount) for amount in amounts} | {None: None}, "double")
+    check(spark, exact("value"), {-2.5e30: None, 1e40: None}, "double")
+    check(spark, excess("value"), {-2.5e30: -2.5e30, 1e40: 1e40, -2.5e23: None, None: None}, "double")
 
 
 def test_a_share_of_nothing_is_null(spark):

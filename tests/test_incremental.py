@@ -91,6 +91,15 @@ def test_a_summary_that_missed_loads_catches_up_once(spark, ledger, catalog):
     ]
 
 
+def test_an_absurd_quantity_is_counted_and_leaves_no_trace_once_corrected(spark, ledger, catalog):
+    def units_after(day: int, quantity: float) -> float:
+        ledger.apply_corrections(table(spark, [delivery(day, day, 4, quantity=quantity)], schemas.DELIVERIES), catalog)
+        MARKET_REVENUE.refresh(ledger.table)
+        return MARKET_REVENUE.read(ledger.table).where("city = 'Pune'").first().units_sold
+
+    assert [units_after(5, 1e24), units_after(6, 0.1)] == [1e24, 1.1]
+
+
 def test_a_summary_follows_only_the_ledger_that_it_was_built_from(spark, ledger, catalog):
     MARKET_REVENUE.refresh(ledger.table)
     neighbour = SalesLedger(spark, ledger.table.output_dir, "other_ledger")

@@ -9,21 +9,21 @@ from tillroll.queries import cleaning
 
 def test_the_token_table_leads_back_to_exactly_the_fact(large_scale, data_dir, tmp_path):
     shared = cleaning.pseudonymize_customers(large_scale, data_dir, str(tmp_path))
-    assert not {"customer_id", "customer_name"} & set(shared.columns)
+    assert not {"transaction_id", "customer_id", "customer_name", "secret"} & set(shared.columns)
 
     restored = shared.join(token_table(large_scale, str(tmp_path)).read(), "customer_token")
-    columns = [name for name in schemas.FACT.names if name != "customer_name"]
+    columns = [name for name in schemas.FACT.names if name not in ("transaction_id", "customer_name")]
     assert_same_rows(restored.select(columns).collect(), select(data_dir, f"SELECT {', '.join(columns)} FROM fact"))
 
 
 def test_tokens_last_within_a_table_and_cannot_be_derived_without_it(spark, tmp_path):
-    def tokens(folder: str, *customers: int) -> list[str]:
-        fact = fact_of(spark, [sale(n, customer_id=customer) for n, customer in enumerate(customers)])
+    def tokens(folder: str, *sales: tuple[int, int]) -> list[tuple[str, str]]:
+        fact = fact_of(spark, [sale(key, customer_id=customer, price=float(key)) for key, customer in sales])
         shared = pseudonymize_customers(fact, token_table(spark, str(tmp_path / folder)))
-        return [row.customer_token for row in shared.orderBy("transaction_id").collect()]
+        return shared.orderBy("price").select("sale_token", "customer_token").collect()
 
-    first, again, second = tokens("a", 1, 1, 2)
-    third, second_later = tokens("a", 3, 2)
-    [first_elsewhere] = tokens("b", 1)
-    assert first == again and second == second_later
-    assert len({first, second, third, first_elsewhere}) == 4
+    first, again, second = tokens("a", (1, 1), (2, 1), (3, 2))
+    second_later, third = tokens("a", (3, 2), (4, 3))
+    [first_elsewhere] = tokens("b", (1, 1))
+    assert first.customer_token == again.customer_token and second == second_later
+    assert len({*first, *again, *second, *third, *first_elsewhere}) == 9

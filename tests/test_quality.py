@@ -49,6 +49,12 @@ def test_one_broken_cell_fails_validation(fact, column, value, counted_as):
     assert counted_as is None or report[counted_as] == 1
 
 
+def test_a_fact_with_raw_contact_columns_fails_validation(fact):
+    unmasked = fact.withColumnRenamed("email_masked", "email").withColumn("Phone", F.lit("0012345678"))
+    report = validation.validate_curated(unmasked).first()
+    assert (report.passed, report.unmasked_emails, report.unmasked_phones) == (False, 3, 3)
+
+
 def test_contacts_are_found_anywhere_in_a_long_name(spark):
     filler = "x" * 200_000
     names = [f"{filler} <ada@mail.example> tel. 00123-45678.", "1 " * 50_000 + "1", "flat 123 456 789", filler]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import fact_of, physical_plan, sale, shuffled_columns
 from tests.compare import assert_same_rows
-from tillroll.plans.reporting import SUMMARIES, build_reports
+from tillroll.plans.reporting import SUMMARIES, build_reports, sum_for
 from tillroll.reports import periods, products, summaries
 from tillroll.reports.cube import dashboard_cube
 from tillroll.reports.kpis import kpi_values
@@ -66,7 +66,7 @@ def test_a_matrix_that_is_too_wide_is_refused_rather_than_cut(spark):
 
 
 def test_shared_totals_give_the_same_summaries_as_the_fact(fact):
-    for name, shared in build_reports(fact).items():
+    for name, shared in build_reports(sum_for(fact)).items():
         report, _ = SUMMARIES[name]
         assert_same_rows(shared.collect(), report(fact).collect())
 
@@ -87,7 +87,8 @@ def test_the_prior_year_ends_on_the_same_day_around_a_leap_day(spark):
 def test_the_cube_does_not_shuffle_customers_once_per_subset(fact):
     shuffles = [line for line in physical_plan(dashboard_cube(fact)).splitlines() if "Exchange" in line]
     assert not any("customer_id" in shuffle and "rolled_up" in shuffle for shuffle in shuffles)
-    assert max(len(columns) for columns in shuffled_columns(dashboard_cube(fact)) if "customer_id" in columns) <= 9
+    # Five keys, a running sum each for orders and units, and three values for the exact revenue.
+    assert max(len(columns) for columns in shuffled_columns(dashboard_cube(fact)) if "customer_id" in columns) == 10
 
 
 @pytest.mark.parametrize("filters", [["city"], ["city", "category", "payment_method"]])
@@ -97,6 +98,18 @@ def test_the_cube_takes_other_filters(fact, filters):
     assert_same_rows(cube.collect(), expected.collect())
 
 
-def test_fractions_that_add_up_to_a_whole_unit_count_as_one(spark):
-    fact = fact_of(spark, [sale(n, quantity=0.1) for n in range(10)])
-    assert kpi_values(fact).first().total_units == 1
+@pytest.mark.parametrize(("quantities", "units"), [([0.1] * 10, 1), ([2.9999996], 2), ([1e24, 0.5], 1e24)])
+def test_units_are_summed_exactly_before_the_fraction_is_cut(spark, quantities, units):
+    fact = fact_of(spark, [sale(n, quantity=quantity) for n, quantity in enumerate(quantities)])
+    assert kpi_values(fact).first().total_units == units
+
+
+def test_an_absurd_price_is_counted_and_stops_no_report(spark):
+    fact = fact_of(spark, [sale(1, price=1e40, product_id=1), sale(2), sale(3, city="Agra", price=0.07)])
+    assert summaries.revenue_by_city(fact).collect() == [("Pune", 1e40, 2, 2.0), ("Agra", 0.07, 1, 1.0)]
+    assert [row.cumulative_pct for row in products.product_contribution(fact).collect()] == [100, 100]
+
+
+def test_a_column_named_like_a_measure_changes_no_report(fact):
+    with_orders = fact.withColumn("orders", F.lit(3))
+    assert summaries.revenue_by_city(with_orders).collect() == summaries.revenue_by_city(fact).collect()

@@ -9,7 +9,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll import queries, schemas
@@ -178,10 +177,10 @@ def _published(arguments: Namespace, name: str) -> DataFrame:
         return SalesLedger(spark, arguments.output).sales()
     if name == CATALOG_TABLE:
         return CatalogStore(spark, arguments.output).products()
-    table = reload_table(spark, arguments.output, name)
-    if "units_sold" in table.columns:
-        return table.withColumn("units_sold", F.col("units_sold").cast("double"))
-    return table
+    for summary in LEDGER_SUMMARIES:
+        if name == summary.name:
+            return summary.read(SalesLedger(spark, arguments.output).table)
+    return reload_table(spark, arguments.output, name)
 
 
 def _source(arguments: Namespace, path: str, schema: StructType) -> DataFrame:

@@ -3,7 +3,7 @@
 import math
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName, apply_rule, as_column
@@ -33,12 +33,32 @@ def _cast_if_shaped(text: ColumnOrName, shape: str, data_type: str) -> Column:
     return apply_rule(trim(text), lambda value: F.when(value.rlike(shape), value.try_cast(data_type)))
 
 
-def exact(amount: ColumnOrName) -> Column:
-    """Money that is rounded to the cent as a decimal, whose sums do not depend on how rows are partitioned."""
+def exact(amount: ColumnOrName, places: int = 2) -> Column:
+    """An amount as a decimal of so many places. Null if a trillion such amounts would overflow a decimal sum."""
     amount = as_column(amount)
-    # Spark casts a double to a decimal through its text. The way through whole cents is several times faster.
-    from_cents = F.rint(amount * 100).try_cast("bigint") * Decimal("0.01")
-    return F.coalesce(from_cents, amount.cast("decimal(38, 2)"))
+    # Spark casts a double to a decimal through its text. The way through a whole number is several times faster.
+    from_whole = F.rint(amount * 10**places).try_cast("bigint") * Decimal(10) ** -places
+    return F.coalesce(from_whole, F.when(_fits_decimal(amount, places), amount.cast(f"decimal(38, {places})")))
+
+
+def excess(amount: ColumnOrName, places: int = 2) -> Column:
+    """The amount if it is too large for `exact`, and otherwise null."""
+    return F.when(~_fits_decimal(amount, places), as_column(amount))
+
+
+def recombined(exact_sum: ColumnOrName, excess_sum: ColumnOrName) -> Column:
+    """Separate sums of `exact` and `excess` as one double; 0 without values."""
+    return F.coalesce(as_column(exact_sum).cast("double"), F.lit(0.0)) + F.coalesce(excess_sum, F.lit(0.0))
+
+
+def exact_total(amount: ColumnOrName, places: int = 2, over: WindowSpec | None = None) -> Column:
+    """A sum of money that does not depend on how rows are partitioned, and that no absurd amount can overflow."""
+    sums = F.sum(exact(amount, places)), F.sum(excess(amount, places))
+    return recombined(*(part if over is None else part.over(over) for part in sums))
+
+
+def _fits_decimal(amount: ColumnOrName, places: int) -> Column:
+    return F.abs(amount) < 10.0 ** (26 - places)
 
 
 def total(number: ColumnOrName) -> Column:

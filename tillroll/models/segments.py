@@ -6,8 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import exact, total
-from tillroll.reports.totals import present
+from tillroll.functions.numbers import exact_total
 from tillroll.sources.scratch import materialize
 
 # Fitting ends once no centre moves by more than this many standard deviations.
@@ -19,9 +18,9 @@ def customer_measures(fact: DataFrame) -> DataFrame:
     by_customer = fact.groupBy("customer_id").agg(
         F.unix_date(F.to_date(F.max("transaction_date"))).alias("last_day"),
         F.count("*").alias("orders"),
-        total(exact("revenue")).alias("revenue"),
+        exact_total("revenue").alias("revenue"),
     )
-    customers = materialize(present(by_customer))
+    customers = materialize(by_customer)
     last_day = F.lit(customers.agg(F.max("last_day")).first()[0]).cast("int")
     return customers.select("customer_id", (last_day - F.col("last_day")).alias("recency_days"), "orders", "revenue")
 

@@ -6,15 +6,16 @@ between the source's commit and its own, therefore counts every change exactly o
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import total
+from tillroll.functions.columns import named
+from tillroll.functions.numbers import exact, excess, recombined, total
 from tillroll.operators.ranking import top_per_group
 from tillroll.plans.ledger import accepted
-from tillroll.reports.totals import best_first, present, totals
+from tillroll.reports.totals import Summed, best_first, totals
 from tillroll.sources.keyed_tables import KeyedTable
 from tillroll.sources.tables import StoredTable
 
@@ -47,7 +48,7 @@ class LiveSummary(ABC):
 
     def read(self, source: KeyedTable) -> DataFrame:
         """The summary as last refreshed."""
-        return present(self._table(source).read())
+        return self._table(source).read()
 
     def _table(self, source: KeyedTable) -> StoredTable:
         return StoredTable(source.spark, source.output_dir, self.name)
@@ -62,6 +63,8 @@ class LiveTotals(LiveSummary):
         measures: What one row adds to each sum, likewise.
         counter: The measure that counts rows. A group goes when it reaches 0.
         condition: Which of the source's rows count.
+        places: For each measure that is a double, the places that it is stored to as a decimal, so that adding
+            and subtracting for years leaves no rounding error. Amounts too large for that are summed beside it.
     """
 
     name: str
@@ -69,6 +72,11 @@ class LiveTotals(LiveSummary):
     measures: Mapping[str, str]
     counter: str
     condition: str = "true"
+    places: Mapping[str, int] = field(default_factory=dict)
+
+    def read(self, source: KeyedTable) -> DataFrame:
+        whole = {name: recombined(name, f"{name}_excess") for name in self.places}
+        return super().read(source).withColumns(whole).select(*self.groups, *self.measures)
 
     def build(self, rows: DataFrame) -> DataFrame:
         return self._sum(self._terms(rows.withColumn("added", F.lit(True))))
@@ -80,26 +88,21 @@ class LiveTotals(LiveSummary):
         def signed(term: Column) -> Column:
             return F.when(F.col("added"), term).otherwise(-term)
 
-        return changes.where(self.condition).select(
-            *[F.expr(group).alias(name) for name, group in self.groups.items()],
-            *[signed(F.expr(term)).alias(name) for name, term in self.measures.items()],
-        )
+        terms = {name: signed(F.expr(term)) for name, term in self.measures.items()}
+        for name, places in self.places.items():
+            terms |= {name: exact(terms[name], places), f"{name}_excess": excess(terms[name], places)}
+        groups = {name: F.expr(group) for name, group in self.groups.items()}
+        return changes.where(self.condition).select(*named(groups | terms))
 
     def _sum(self, terms: DataFrame) -> DataFrame:
-        return terms.groupBy(*self.groups).agg(*[total(name).alias(name) for name in self.measures])
+        sums = [total(name).alias(name) for name in terms.columns if name not in self.groups]
+        return terms.groupBy(*self.groups).agg(*sums)
 
 
 def sales_totals(name: str, **groups: str) -> LiveTotals:
-    """Revenue, orders and units of a `SalesLedger` per group.
-
-    The sums are decimals, so that adding and subtracting for years leaves no rounding error behind.
-    """
-    measures = {
-        "revenue": "CAST(revenue AS DECIMAL(38, 2))",
-        "orders": "1",
-        "units_sold": "CAST(quantity AS DECIMAL(38, 15))",
-    }
-    return LiveTotals(name, groups, measures, counter="orders", condition="fault IS NULL")
+    """Revenue, orders and units of a `SalesLedger` per group."""
+    measures = {"revenue": "revenue", "orders": "1", "units_sold": "quantity"}
+    return LiveTotals(name, groups, measures, "orders", "fault IS NULL", places={"revenue": 2, "units_sold": 12})
 
 
 @dataclass(frozen=True)
@@ -139,7 +142,7 @@ class LiveTopProducts(LiveSummary):
         return totals(sales, "sale_date", "product_id").select("*", self._window_starts())
 
     def _rank(self, windowed: DataFrame) -> DataFrame:
-        products = totals(windowed, "window_start", "product_id")
+        products = totals(Summed(windowed), "window_start", "product_id")
         best = top_per_group(products, ["window_start"], best_first("product_id"), self.count)
         return best.select("window_start", "place", "product_id", "revenue", "orders")
 

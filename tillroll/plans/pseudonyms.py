@@ -1,33 +1,46 @@
-"""Sales that can be shared for customer analysis without saying who the customers are.
+"""Sales that can be shared for customer analysis without naming the customers or their transactions.
 
-Masking hides contacts but leaves ids and names readable. Here each customer gets a random token instead.
-Unlike a hash of the id, a token cannot be traced back by trying all ids; only the stored table links the two.
+Masking hides contacts but leaves ids and names readable. Here each customer gets a random token instead, and each
+sale a token made from its id and a random secret. Neither can be traced back by trying all ids.
+
+This is not anonymity. Whoever also has a copy with ids, such as the masked feeds, can still match most sales by
+date, product and price, so the two copies must not go to the same people.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.lookup import lookup
 from tillroll.sources.keyed_tables import KeyedTable
+from tillroll.sources.scratch import materialize
 
 TOKEN_TABLE = "customer_tokens"
 TOKEN_LENGTH = 32
 
+_REPLACED = {"transaction_id": "sale_token", "customer_id": "customer_token"}
+
 
 def token_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """Each customer id's token. Whoever can read this table can undo the pseudonyms, so it must not be shared."""
+    """Each customer id's token and secret. Whoever can read this table can undo the pseudonyms."""
     return KeyedTable(spark, output_dir, TOKEN_TABLE, "customer_id")
 
 
 def pseudonymize_customers(fact: DataFrame, tokens: KeyedTable) -> DataFrame:
-    """The fact with ``customer_token`` in place of the customer's id and name.
+    """The fact with ``sale_token`` and ``customer_token`` in place of both ids and the customer's name.
 
-    Customers that the table lacks are added to it. The others keep their token, so that copies shared at
-    different times can be analysed together.
+    Customers that the table lacks are added to it. Tokens stay the same for as long as that table is kept, so
+    that copies shared at different times can be analysed together.
     """
-    customers = fact.select("customer_id").distinct()
-    new_token = F.substring(F.sha2(F.uuid(), 256), 1, TOKEN_LENGTH)
-    tokens.upsert(customers.withColumn("customer_token", new_token), keep="first", key_source=customers)
-
-    kept = ["customer_token" if name == "customer_id" else name for name in fact.columns if name != "customer_name"]
-    return lookup(fact, tokens.read(), "customer_id", spread_by="transaction_id").select(*kept)
+    sales = materialize(fact.drop("customer_name"))
+    customers = sales.select("customer_id").distinct()
+    drawn = customers.withColumns({"customer_token": _token(F.uuid()), "secret": _token(F.uuid())})
+    tokens.upsert(drawn, keep="first", key_source=customers)
+    return (
+        lookup(sales, tokens.read(), "customer_id", spread_by="transaction_id")
+        .withColumn("sale_token", _token(F.concat_ws(":", "secret", "transaction_id")))
+        .select(*[_REPLACED.get(name, name) for name in sales.columns])
+    )
+
+
+def _token(text: Column) -> Column:
+    return F.substring(F.sha2(text, 256), 1, TOKEN_LENGTH)

@@ -9,7 +9,7 @@ from tillroll.operators.catalog import current_catalog
 from tillroll.operators.cleaning import DEFAULT_RULES, FAULTS, CleaningRules
 from tillroll.plans.curation import curate
 from tillroll.plans.findings import Findings, audit_sources, log_report
-from tillroll.plans.reporting import build_reports
+from tillroll.plans.reporting import build_reports, sum_for
 from tillroll.quality.products import orphan_product_count
 from tillroll.quality.validation import ValidationError, validate_curated
 from tillroll.session import concurrently
@@ -76,7 +76,7 @@ def _stage_and_check(
     done = concurrently(
         spark,
         {
-            "summaries": lambda: stage_tables(spark, build_reports(stored), output_dir),
+            "summaries": lambda: stage_tables(spark, build_reports(sum_for(stored)), output_dir),
             "products": lambda: products.stage(sources.products.drop("row_no")),
             "validation": lambda: log_report("validation", validate_curated(stored)),
             "orphans": lambda: log_report("unknown products", orphan_product_count(stored, catalog)),

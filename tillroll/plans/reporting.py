@@ -6,30 +6,32 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import exact, total
+from tillroll.functions.numbers import exact_total
 from tillroll.operators.feeds import stack
 from tillroll.reports import summaries
 from tillroll.reports.kpis import kpi_summary
-from tillroll.reports.totals import MEASURES, PRODUCT, totals
+from tillroll.reports.totals import PRODUCT, Grain, Sales, Summed, shared_totals
 from tillroll.session import concurrently
-from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import publish_tables
 
 KPI_TABLE = "KPI_Summary"
 MATRIX_TABLE = "City_Category_Matrix"
 
-# The fact is summed twice, per product and per market, and each summary is derived from one of the two.
-MARKET = ("year_month", "category", "city", "purchase_location", "payment_method")
+# The grains that the fact is summed at, besides the product. Each summary is derived from one of them.
+MARKET = ("city", "category")
+TRADE = ("year_month", "purchase_location", "payment_method")
 
-# The published summaries by table name, each with its report and the totals that it starts from.
-SUMMARIES: dict[str, tuple[Callable[[DataFrame], DataFrame], tuple[str, ...]]] = {
+# Reports by table name, each with the grain of the totals that it starts from.
+Reports = Mapping[str, tuple[Callable[[Sales], DataFrame], Grain]]
+
+SUMMARIES: Reports = {
     KPI_TABLE: (kpi_summary, PRODUCT),
     "Revenue_by_Category": (summaries.revenue_by_category, MARKET),
     "Revenue_by_City": (summaries.revenue_by_city, MARKET),
     "Revenue_by_Product": (summaries.revenue_by_product, PRODUCT),
-    "Revenue_by_Channel": (summaries.revenue_by_channel, MARKET),
-    "Revenue_by_Payment": (summaries.revenue_by_payment, MARKET),
-    "Monthly_Revenue": (summaries.monthly_revenue, MARKET),
+    "Revenue_by_Channel": (summaries.revenue_by_channel, TRADE),
+    "Revenue_by_Payment": (summaries.revenue_by_payment, TRADE),
+    "Monthly_Revenue": (summaries.monthly_revenue, TRADE),
     MATRIX_TABLE: (summaries.city_category_matrix, MARKET),
 }
 
@@ -44,17 +46,20 @@ _LABELS = {
 }
 
 
-def build_reports(fact: DataFrame) -> dict[str, DataFrame]:
-    """The eight summaries by table name, from two passes over a stored fact."""
-    spark = fact.sparkSession
-    summed = {PRODUCT: totals(fact, *PRODUCT, measures=list(MEASURES)), MARKET: totals(fact, *MARKET)}
-    shared = concurrently(spark, {grain: partial(materialize, rows) for grain, rows in summed.items()})
-    return concurrently(spark, {name: partial(report, shared[grain]) for name, (report, grain) in SUMMARIES.items()})
+def sum_for(fact: DataFrame, reports: Reports = SUMMARIES) -> dict[Grain, Summed]:
+    """The totals that the reports start from, in one pass over a stored fact."""
+    return shared_totals(fact, (grain for _, grain in reports.values()))
+
+
+def build_reports(summed: Mapping[Grain, Summed], reports: Reports = SUMMARIES) -> dict[str, DataFrame]:
+    """The reports by table name, from the result of `sum_for`."""
+    spark = next(iter(summed.values())).rows.sparkSession
+    return concurrently(spark, {name: partial(report, summed[grain]) for name, (report, grain) in reports.items()})
 
 
 def publish_reports(fact: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     """Replace the eight summaries from a stored fact, without going back to the feeds, and return them."""
-    return publish_tables(fact.sparkSession, build_reports(fact), output_dir)
+    return publish_tables(fact.sparkSession, build_reports(sum_for(fact)), output_dir)
 
 
 def stack_summaries(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -77,7 +82,7 @@ def _measure(name: str, table: DataFrame) -> DataFrame:
         table = table.withColumn("revenue", F.when(F.col("kpi") == "Total Revenue", F.col("value_num")))
     elif name == MATRIX_TABLE:
         table, row_count = summaries.matrix_cells(table), F.count_distinct(F.struct("city"))
-    revenue = total(exact("revenue")) if "revenue" in table.columns else F.lit(None)
+    revenue = exact_total("revenue") if "revenue" in table.columns else F.lit(None)
     return table.agg(
         F.lit(name).alias("table_name"), row_count.alias("row_count"), revenue.cast("double").alias("revenue")
     )

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import exact, total
+from tillroll.functions.numbers import exact_total, total
 from tillroll.operators.catalog import PRODUCT_LABELS
 from tillroll.operators.cleaning import standardize_text
 from tillroll.operators.components import connected_components
 from tillroll.operators.lookup import lookup
 from tillroll.operators.near_text import nearest_name, one_edit_links
-from tillroll.reports.totals import present, totals
+from tillroll.reports.totals import Sales, totals
 from tillroll.sources.scratch import materialize
 
 
@@ -32,20 +32,20 @@ def audit_catalog(products: DataFrame, fact: DataFrame) -> DataFrame:
 
 def orphan_products(sales: DataFrame) -> DataFrame:
     """After `join_catalog`, the orders, revenue and dates of each product id that the catalog lacks."""
-    return present(
+    return (
         sales.where("NOT in_catalog")
         .groupBy("product_id")
         .agg(
             F.count("*").alias("orders"),
             F.count_if(F.isnull("revenue")).alias("unpriced_orders"),
-            total(exact("revenue")).alias("revenue"),
+            exact_total("revenue").alias("revenue"),
             F.to_date(F.min("transaction_date")).alias("first_date"),
             F.to_date(F.max("transaction_date")).alias("last_date"),
         )
     )
 
 
-def orphan_product_count(sales: DataFrame, catalog: DataFrame) -> DataFrame:
+def orphan_product_count(sales: Sales, catalog: DataFrame) -> DataFrame:
     """One row with the number of sold product ids that the catalog lacks, and of their sales."""
     unknown = _count_orders(sales, "product_id").join(catalog, "product_id", "left_anti")
     return unknown.agg(F.count("*").alias("products"), total("orders").alias("orders"))
@@ -91,5 +91,5 @@ def _links_between_spellings(names: DataFrame) -> DataFrame:
     return same_form.unionByName(one_edit_links(forms.withColumnRenamed("neighbour", "node")))
 
 
-def _count_orders(sales: DataFrame, *keys: str) -> DataFrame:
+def _count_orders(sales: Sales, *keys: str) -> DataFrame:
     return totals(sales, *keys, measures=["orders"])

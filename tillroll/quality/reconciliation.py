@@ -9,7 +9,7 @@ from tillroll.functions.dates import parse_date
 from tillroll.functions.text import title_case
 from tillroll.operators.cleaning import standard_text
 from tillroll.operators.dedup import dedup_keep_first
-from tillroll.reports.totals import present, totals
+from tillroll.reports.totals import totals
 
 COMPARED = sorted(["customer_id", "product_id", "transaction_date", *schemas.NUMBER_COLUMNS, *schemas.LABEL_COLUMNS])
 
@@ -42,7 +42,7 @@ def payment_settlements(fact: DataFrame, latest_deliveries: DataFrame) -> DataFr
     """
     resent = latest_deliveries.select("transaction_id", title_case("payment_status").alias("latest_status"))
     settled = fact.join(resent, "transaction_id")
-    return present(totals(settled, "payment_status", "latest_status", measures=["orders", "revenue"]))
+    return totals(settled, "payment_status", "latest_status", measures=["orders", "revenue"])
 
 
 def _first_rows(feed: DataFrame, side: int) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions.columns import as_rows, differs, first_label
-from tillroll.functions.numbers import exact, percent, total
-from tillroll.reports.totals import present, totals
+from tillroll.functions.numbers import exact_total, percent
+from tillroll.reports.totals import totals
 
 # What a sale says. The fact's other columns are derived from these, or only name the feed that it came by.
 SALE_DETAILS = sorted(name for name in schemas.SALE.names if name not in ("transaction_id", "email", "phone"))
@@ -48,19 +48,19 @@ def restated_months(changes: DataFrame) -> DataFrame:
         },
         otherwise="corrected",
     )
-    taken_out = {"year_month": F.col("old_month"), "orders": -1, "amount": -exact("old_revenue")}
-    put_in = {"year_month": F.col("new_month"), "orders": 1, "amount": exact("new_revenue")}
+    taken_out = {"year_month": F.col("old_month"), "orders": -1, "amount": -F.col("old_revenue")}
+    put_in = {"year_month": F.col("new_month"), "orders": 1, "amount": F.col("new_revenue")}
 
     def amount_of(name: str) -> Column:
-        return total(F.when(F.col("cause") == name, F.col("amount"))).alias(name)
+        return exact_total(F.when(F.col("cause") == name, F.col("amount"))).alias(name)
 
-    return present(
+    return (
         changes.select(cause.alias("cause"), as_rows([taken_out, put_in]))
         .where("year_month IS NOT NULL")
         .groupBy("year_month")
         .agg(
             F.sum("orders").alias("net_orders"),
-            total("amount").alias("net_change"),
+            exact_total("amount").alias("net_change"),
             *map(amount_of, ("added", "removed", "moved", "corrected")),
         )
     )
@@ -75,4 +75,4 @@ def delivery_delays(delivered_sales: DataFrame) -> DataFrame:
     delays = totals(delivered_sales.withColumn("days_late", days_late), "source", "days_late")
     of_source = Window.partitionBy("source")
     arrived = percent(F.sum("orders").over(of_source.orderBy("days_late")), F.sum("orders").over(of_source))
-    return present(delays.withColumn("arrived_pct", arrived), "source", "days_late", "orders", "revenue", "arrived_pct")
+    return delays.select("source", "days_late", "orders", "revenue", arrived.alias("arrived_pct"))

@@ -1,20 +1,35 @@
 """Checking that a curated fact is fit for reporting."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import contacts
-from tillroll.functions.columns import differs, named, sum_of
+from tillroll.functions.columns import ColumnOrName, differs, named, sum_of
 from tillroll.functions.contacts import EMAIL_IN_TEXT, EMAIL_MASK, PHONE_IN_TEXT, PHONE_MASK
-from tillroll.functions.numbers import exact, ratio, total
+from tillroll.functions.numbers import exact_total, ratio, total
 from tillroll.operators.cleaning import has_fault
 from tillroll.operators.feeds import stack
 from tillroll.operators.ranking import top_per_group
-from tillroll.reports.totals import present
+from tillroll.sources.scratch import materialize
 
 # A fact passes validation if all of these counts are 0.
 _FAILURES = ("duplicate_ids", "incomplete_rows", "bad_quantities", "unmasked_emails", "unmasked_phones")
 
+# The columns of `validate_curated`, and those of `value_ranges` after the source.
+CHECKS = (
+    *("row_count", "column_count", "null_cells", "duplicate_ids", "bad_quantities", "total_revenue"),
+    *("first_date", "last_date", "cities", "categories", "unmasked_emails", "unmasked_phones", "passed"),
+)
+RANGES = (
+    *("orders", "first_date", "last_date", "min_quantity", "max_quantity"),
+    *("total_revenue", "min_revenue", "max_revenue", "avg_revenue"),
+)
+
+# A value of one sale, and an aggregate for it that can be applied again to its own results.
+Measures = Mapping[str, tuple[Callable[[ColumnOrName], Column], ColumnOrName]]
+
 
 class ValidationError(Exception):
     """A table failed its checks and was not published."""
@@ -24,56 +39,39 @@ def validate_curated(fact: DataFrame) -> DataFrame:
     """One row that describes any table with the fact's columns, and says whether it ``passed``.
 
     It fails on a repeated or missing id, a missing date, a quantity that is not positive or an unmasked
-    contact. Other nulls are only counted.
+    contact. Every row counts as unmasked if the table lacks a masked column or still has the raw one.
+    Other nulls are only counted.
     """
-    filled_cells = sum_of(F.count(f"`{name}`") for name in fact.columns)
-    counts = fact.agg(
-        F.count("*").alias("row_count"),
-        (F.count("*") * len(fact.columns) - filled_cells).alias("null_cells"),
-        F.count_if(has_fault("missing_key") | has_fault("invalid_date")).alias("incomplete_rows"),
-        F.count_if(has_fault("invalid_quantity")).alias("bad_quantities"),
-        total(exact("revenue")).alias("total_revenue"),
-        F.to_date(F.min("transaction_date")).alias("first_date"),
-        F.to_date(F.max("transaction_date")).alias("last_date"),
-        *_unmasked_counts(),
+    return describe_fact(fact).select(*CHECKS)
+
+
+def describe_fact(fact: DataFrame) -> DataFrame:
+    """One row with both the `CHECKS` and the `RANGES`, from one pass over whole rows and one over the ids."""
+    counts = {
+        "null_cells": sum_of(F.isnull(f"`{name}`").cast("int") for name in fact.columns),
+        "incomplete_rows": has_fault("missing_key") | has_fault("invalid_date"),
+        "bad_quantities": has_fault("invalid_quantity"),
+        **_unmasked(fact),
+    }
+    measures = {name: (total, count.cast("int")) for name, count in counts.items()} | _range_measures()
+    overall = _measure(fact, measures, "city", "category").agg(
+        *_rolled_up(measures),
+        F.sort_array(F.collect_set("city")).alias("cities"),
+        F.sort_array(F.collect_set("category")).alias("categories"),
     )
     ids = fact.select("transaction_id").distinct().agg(F.count("*").alias("distinct_ids"))
-    labels = (
-        fact.select("city", "category")
-        .distinct()
-        .agg(
-            F.sort_array(F.collect_set("city")).alias("cities"),
-            F.sort_array(F.collect_set("category")).alias("categories"),
-        )
-    )
-    # Separate aggregates keep the plain counts in generated code, and only the ids are shuffled.
-    report = (
-        _side_by_side(counts, ids, labels)
-        .withColumn("column_count", F.lit(len(fact.columns)))
-        .withColumn("duplicate_ids", F.col("row_count") - F.col("distinct_ids"))
-        .withColumn("passed", F.greatest(*_FAILURES) == 0)
-    )
-    return present(
-        report,
-        "row_count",
-        "column_count",
-        "null_cells",
-        "duplicate_ids",
-        "bad_quantities",
-        "total_revenue",
-        "first_date",
-        "last_date",
-        "cities",
-        "categories",
-        "unmasked_emails",
-        "unmasked_phones",
-        "passed",
-    )
+    derived = {
+        "row_count": F.col("orders"),
+        "column_count": F.lit(len(fact.columns)),
+        "duplicate_ids": F.col("orders") - F.col("distinct_ids"),
+        "avg_revenue": ratio("total_revenue", "priced_orders"),
+    }
+    return _side_by_side(overall, ids).withColumns(derived).withColumn("passed", F.greatest(*_FAILURES) == 0)
 
 
 def mask_check(table: DataFrame) -> DataFrame:
     """One row that counts, over all rows, the emails and the phones that are not the mask."""
-    return table.agg(*_unmasked_counts())
+    return table.agg(*[F.count_if(is_unmasked).alias(name) for name, is_unmasked in _unmasked(table).items()])
 
 
 def contact_leaks(fact: DataFrame) -> DataFrame:
@@ -90,24 +88,12 @@ def contact_leaks(fact: DataFrame) -> DataFrame:
 
 def value_ranges(fact: DataFrame) -> DataFrame:
     """Orders, date and quantity ranges and revenue statistics per source, and for 'all' sources."""
-    # Each measure is an aggregate that can be applied to its own results, which gives the row for 'all'.
-    measures = {
-        "orders": (total, F.lit(1)),
-        "first_date": (F.min, F.to_date("transaction_date")),
-        "last_date": (F.max, F.to_date("transaction_date")),
-        "min_quantity": (F.min, "quantity"),
-        "max_quantity": (F.max, "quantity"),
-        "total_revenue": (total, exact("revenue")),
-        "min_revenue": (F.min, "revenue"),
-        "max_revenue": (F.max, "revenue"),
-        "priced_orders": (total, F.isnotnull("revenue").cast("int")),
-    }
-    per_source = fact.groupBy("source").agg(*named({name: over(value) for name, (over, value) in measures.items()}))
-    overall = per_source.agg(*named({name: over(name) for name, (over, _) in measures.items()}))
-    return present(
-        per_source.unionByName(overall.withColumn("source", F.lit("all")))
+    measures = _range_measures()
+    per_source = _measure(fact, measures, "source")
+    return (
+        per_source.unionByName(per_source.agg(*_rolled_up(measures)).withColumn("source", F.lit("all")))
         .withColumn("avg_revenue", ratio("total_revenue", "priced_orders"))
-        .drop("priced_orders")
+        .select("source", *RANGES)
     )
 
 
@@ -117,17 +103,43 @@ def audit_sample(fact: DataFrame, per_stratum: int = 20, seed: int = 0) -> DataF
     The sales whose ids have the smallest hashes are drawn, so the same fact always gives the same sample.
     """
     stratum = ["source", "year_month"]
-    sizes = fact.groupBy(*stratum).agg(F.count("*").alias("stratum_rows"))
-    drawn = top_per_group(fact, stratum, [F.xxhash64(F.lit(seed), "transaction_id"), "transaction_id"], per_stratum)
     shown = ("product_id", "product_name", "transaction_date", "price", "quantity", "discount", "revenue")
+    sales = materialize(fact.select("transaction_id", *stratum, *shown))
+    sizes = sales.groupBy(*stratum).agg(F.count("*").alias("stratum_rows"))
+    drawn = top_per_group(sales, stratum, [F.xxhash64(F.lit(seed), "transaction_id"), "transaction_id"], per_stratum)
     return drawn.join(sizes, stratum).select("transaction_id", *stratum, "stratum_rows", *shown)
 
 
-def _unmasked_counts() -> list[Column]:
-    return [
-        F.count_if(differs("email_masked", F.lit(EMAIL_MASK))).alias("unmasked_emails"),
-        F.count_if(differs("phone_masked", F.lit(PHONE_MASK))).alias("unmasked_phones"),
-    ]
+def _range_measures() -> Measures:
+    return {
+        "orders": (total, F.lit(1)),
+        "first_date": (F.min, F.to_date("transaction_date")),
+        "last_date": (F.max, F.to_date("transaction_date")),
+        "min_quantity": (F.min, "quantity"),
+        "max_quantity": (F.max, "quantity"),
+        "total_revenue": (exact_total, "revenue"),
+        "min_revenue": (F.min, "revenue"),
+        "max_revenue": (F.max, "revenue"),
+        "priced_orders": (total, F.isnotnull("revenue").cast("int")),
+    }
+
+
+def _measure(fact: DataFrame, measures: Measures, *keys: str) -> DataFrame:
+    return fact.groupBy(*keys).agg(*named({name: over(value) for name, (over, value) in measures.items()}))
+
+
+def _rolled_up(measures: Measures) -> list[Column]:
+    return [over(name).alias(name) for name, (over, _) in measures.items()]
+
+
+def _unmasked(table: DataFrame) -> dict[str, Column]:
+    def is_unmasked(contact: str, mask: str) -> Column:
+        present = {name.lower() for name in table.columns}
+        if contact in present or f"{contact}_masked" not in present:
+            return F.lit(True)
+        return differs(f"{contact}_masked", F.lit(mask))
+
+    return {"unmasked_emails": is_unmasked("email", EMAIL_MASK), "unmasked_phones": is_unmasked("phone", PHONE_MASK)}
 
 
 def _side_by_side(*single_rows: DataFrame) -> DataFrame:

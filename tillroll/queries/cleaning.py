@@ -58,7 +58,7 @@ def mask_contacts(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def pseudonymize_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The fact with a lasting random token in place of each customer's id and name, for sharing."""
+    """The fact with tokens in place of customers and transaction ids; they last if an output folder is given."""
     tokens = pseudonyms.token_table(spark, output_folder(spark, output_dir))
     return pseudonyms.pseudonymize_customers(sales(spark, data_dir), tokens)
 

@@ -144,14 +144,16 @@ yearly AS (
     SELECT category, product_id, year, {REVENUE} AS earned, sum(quantity) AS units
     FROM fact WHERE revenue IS NOT NULL GROUP BY ALL)
 SELECT coalesce(n.category, o.category) AS category, coalesce(n.year, o.year + 1) AS year,
-       sum(o.earned)::DOUBLE AS previous_revenue,
+       coalesce(sum(o.earned), 0)::DOUBLE AS previous_revenue,
        coalesce(sum((n.units - o.units) * o.earned::DOUBLE / o.units), 0) AS volume_effect,
        coalesce(sum(n.earned - o.earned), 0)::DOUBLE - volume_effect AS price_effect,
        coalesce(sum(n.earned) FILTER (o.year IS NULL), 0)::DOUBLE AS new_products,
-       coalesce(-sum(o.earned) FILTER (n.year IS NULL), 0)::DOUBLE AS lost_products, sum(n.earned)::DOUBLE AS revenue
+       coalesce(-sum(o.earned) FILTER (n.year IS NULL), 0)::DOUBLE AS lost_products,
+       coalesce(sum(n.earned), 0)::DOUBLE AS revenue
 FROM yearly n FULL JOIN yearly o
   ON n.category IS NOT DISTINCT FROM o.category AND n.product_id = o.product_id AND n.year = o.year + 1
-GROUP BY 1, 2 HAVING count(n.year) > 0 AND count(o.year) > 0"""
+WHERE coalesce(n.year, o.year + 1) IN (SELECT year FROM yearly INTERSECT SELECT year + 1 FROM yearly)
+GROUP BY 1, 2"""
 
 REVENUE_BY_REGION = f"""{WITH_SALES},
 places AS (SELECT row_no, {titled("city")} AS city, {titled("region_name")} AS region_name FROM city_regions),

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_number
-from tillroll.functions.numbers import ratio, total
-from tillroll.reports.totals import present, share_of_total, totals
+from tillroll.functions.numbers import exact_total, ratio, total
+from tillroll.reports.totals import Sales, share_of_total, totals
 
 
-def category_contribution(sales: DataFrame) -> DataFrame:
+def category_contribution(sales: Sales) -> DataFrame:
     """Each category's percent of all revenue, orders and units."""
-    return present(
+    return (
         totals(sales, "category")
         .transform(share_of_total, "revenue", "revenue_pct", places=2)
         .transform(share_of_total, "orders", "orders_pct", places=2)
@@ -18,14 +18,14 @@ def category_contribution(sales: DataFrame) -> DataFrame:
     )
 
 
-def category_trends(sales: DataFrame) -> DataFrame:
+def category_trends(sales: Sales) -> DataFrame:
     """Each category's monthly revenue and share, beside its revenue exactly one and twelve months before."""
     by_month = Window.partitionBy("category").orderBy(month_number("year_month"))
 
     def months_before(months: int) -> Column:
         return F.max("revenue").over(by_month.rangeBetween(-months, -months))
 
-    return present(
+    return (
         totals(sales, "category", "year_month", measures=["revenue", "orders"])
         .transform(share_of_total, "revenue", "month_share_pct", within=["year_month"])
         .withColumns({"previous_month_revenue": months_before(1), "previous_year_revenue": months_before(12)})
@@ -33,11 +33,12 @@ def category_trends(sales: DataFrame) -> DataFrame:
 
 
 def revenue_bridge(sales: DataFrame) -> DataFrame:
-    """Why each category's revenue differs from the year before, for the years where it has both.
+    """Why each category's revenue differs from the year before, for the years where the business has both.
 
     The difference is the sum of four effects. For products sold in both years, the change in units at last
     year's revenue per unit is the ``volume_effect`` and the rest the ``price_effect``, discounts included.
-    The other products are ``new_products`` or ``lost_products``. Unpriced sales take no part.
+    The other products are ``new_products`` or ``lost_products``. A category that starts or stops selling has 0
+    on the other side, so the rows of a year add up to the whole change. Unpriced sales take no part.
     """
     yearly = totals(sales.where("revenue IS NOT NULL"), "category", "product_id", "year")
     # A product's year is entered twice, as itself and as the year before the next one.
@@ -50,11 +51,15 @@ def revenue_bridge(sales: DataFrame) -> DataFrame:
     now, before = F.col("now"), F.col("before")
     volume_effect = total((now.units_sold - before.units_sold) * ratio(before.revenue, before.units_sold))
     bridge = paired.groupBy("category", "year").agg(
-        F.sum(before.revenue).alias("previous_revenue"),
+        exact_total(before.revenue).alias("previous_revenue"),
         volume_effect.alias("volume_effect"),
-        (total(now.revenue - before.revenue) - volume_effect).alias("price_effect"),
-        total(F.when(before.isNull(), now.revenue)).alias("new_products"),
-        total(F.when(now.isNull(), -before.revenue)).alias("lost_products"),
-        F.sum(now.revenue).alias("revenue"),
+        (exact_total(now.revenue - before.revenue) - volume_effect).alias("price_effect"),
+        exact_total(F.when(before.isNull(), now.revenue)).alias("new_products"),
+        exact_total(F.when(now.isNull(), -before.revenue)).alias("lost_products"),
+        exact_total(now.revenue).alias("revenue"),
+        F.count(before).alias("sold_before"),
+        F.count(now).alias("sold_now"),
     )
-    return present(bridge.dropna(subset=["previous_revenue", "revenue"]))
+    in_year = Window.partitionBy("year")
+    has_both = F.least(F.max("sold_before").over(in_year), F.max("sold_now").over(in_year)) > 0
+    return bridge.withColumn("has_both", has_both).where("has_both").drop("sold_before", "sold_now", "has_both")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import any_of, differs
-from tillroll.reports.totals import MAIN_MEASURES, present, totals
+from tillroll.reports.totals import MAIN_MEASURES, add_up, totals
 
 DASHBOARD_FILTERS = ("year_month", "category", "city", "purchase_location")
 
@@ -29,15 +29,13 @@ def dashboard_cube(sales: DataFrame, filters: Sequence[str] = DASHBOARD_FILTERS)
         visits = _flag_first_visits(visits, chain, filters)
 
     flags = [_flag_name(rolled_up) for rolled_up in range(2 ** len(filters))]
-    cells = visits.groupBy(*filters).agg(
-        *[F.sum(name).alias(name) for name in MAIN_MEASURES], *[F.count_if(name).alias(name) for name in flags]
-    )
+    cells = visits.groupBy(*filters).agg(*add_up(*MAIN_MEASURES), *[F.count_if(name).alias(name) for name in flags])
     cube = cells.cube(*filters).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
-        *[F.sum(name).alias(name) for name in MAIN_MEASURES],
+        *add_up(*MAIN_MEASURES),
         F.array(*map(F.sum, flags))[F.grouping_id()].alias("customers"),
     )
-    return present(cube, "rolled_up", *filters, *MAIN_MEASURES, "customers")
+    return cube.select("rolled_up", *filters, *MAIN_MEASURES, "customers")
 
 
 def _chains(filters: Sequence[str]) -> list[list[Subset]]:

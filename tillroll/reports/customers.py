@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_number
 from tillroll.functions.numbers import percent
-from tillroll.reports.totals import present, totals
+from tillroll.reports.totals import add_up, totals
 
 # A HyperLogLog sketch with 2^14 registers takes at most 16 KB and has a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -39,8 +39,8 @@ def customer_retention(sales: DataFrame) -> DataFrame:
         .withColumn("cohort_month", F.min("year_month").over(Window.partitionBy("customer_id")))
         .withColumn("months_since", month_number("year_month") - month_number("cohort_month"))
         .groupBy("cohort_month", "months_since")
-        .agg(F.count("*").alias("customers"), F.sum("revenue").alias("revenue"))
+        .agg(F.count("*").alias("customers"), *add_up("revenue"))
         .withColumn("cohort_size", F.max("customers").over(Window.partitionBy("cohort_month")))
         .withColumn("retention_pct", percent("customers", "cohort_size"))
     )
-    return present(cohorts, "cohort_month", "months_since", "customers", "cohort_size", "retention_pct", "revenue")
+    return cohorts.select("cohort_month", "months_since", "customers", "cohort_size", "retention_pct", "revenue")

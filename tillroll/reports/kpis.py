@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import as_rows, named
-from tillroll.functions.numbers import percent, ratio, rounded, total
-from tillroll.reports.totals import MEASURES, present, totals
+from tillroll.functions.numbers import exact_total, percent, ratio, rounded, total
+from tillroll.reports.totals import MEASURES, Sales, add_up, totals
 
 # The KPIs' published labels, in their published order, and the column of `kpi_values` behind each.
 KPI_LABELS = {
@@ -24,22 +24,21 @@ KPI_LABELS = {
 }
 
 
-def kpi_values(sales: DataFrame) -> DataFrame:
+def kpi_values(sales: Sales) -> DataFrame:
     """All KPIs as the typed columns of one row, from one pass over the sales.
 
     The top product is the name with most revenue, across ids; ties go to the smallest name.
     """
     standing = F.struct(-F.col("revenue"), "product_name", "revenue")
     overall = totals(sales, "product_name", measures=list(MEASURES)).agg(
-        *[total(name).alias(name) for name in MEASURES],
+        *add_up(*MEASURES),
         F.min(F.when(F.isnotnull("product_name"), standing)).alias("best"),
     )
     values = {
         "total_revenue": F.col("revenue"),
         "total_orders": F.col("orders"),
         "average_order_value": ratio("revenue", "priced_orders", places=2),
-        # Ten times 0.1 sums to just under 1 in doubles, which must not lose a unit.
-        "total_units": F.floor(F.round("units_sold", 6)),
+        "total_units": F.col("whole_units") + F.floor("unit_fractions"),
         "average_discount": ratio("discount_sum", "orders", places=4),
         "total_discount_value": rounded("discount_value"),
         "online_revenue": F.col("online_revenue"),
@@ -49,10 +48,10 @@ def kpi_values(sales: DataFrame) -> DataFrame:
         "top_product": F.col("best.product_name"),
         "top_product_revenue": F.col("best.revenue"),
     }
-    return present(overall.select(*named(values)))
+    return overall.select(*named(values))
 
 
-def kpi_summary(sales: DataFrame) -> DataFrame:
+def kpi_summary(sales: Sales) -> DataFrame:
     """The KPIs as twelve labelled rows. The product's name is in ``value_text``, numbers in ``value_num``."""
 
     def row(label: str, column: str) -> dict[str, object]:
@@ -63,12 +62,11 @@ def kpi_summary(sales: DataFrame) -> DataFrame:
     return kpi_values(sales).select(as_rows(row(label, column) for label, column in KPI_LABELS.items()))
 
 
-def executive_overview(sales: DataFrame) -> DataFrame:
+def executive_overview(sales: Sales) -> DataFrame:
     """One row with revenue, orders, the exact number of customers and the mean revenue of priced orders."""
-    overview = totals(sales, "customer_id", measures=["revenue", "orders", "priced_orders"]).agg(
-        total("revenue").alias("total_revenue"),
+    return totals(sales, "customer_id", measures=["revenue", "orders", "priced_orders"]).agg(
+        exact_total("revenue").alias("total_revenue"),
         total("orders").alias("total_orders"),
         F.count("customer_id").alias("total_customers"),
-        ratio(F.sum("revenue"), F.sum("priced_orders"), places=2).alias("average_order_value"),
+        ratio(exact_total("revenue"), F.sum("priced_orders"), places=2).alias("average_order_value"),
     )
-    return present(overview)

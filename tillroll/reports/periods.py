@@ -4,21 +4,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import as_rows
-from tillroll.functions.numbers import percent
-from tillroll.reports.totals import present, share_of_total, totals
+from tillroll.functions.numbers import exact_total, percent, rounded
+from tillroll.reports.totals import Sales, share_of_total, totals
 
 
-def revenue_trend(sales: DataFrame) -> DataFrame:
+def revenue_trend(sales: Sales) -> DataFrame:
     """Monthly revenue with its change from the previous month that has sales, and a running total."""
     in_time_order = Window.orderBy("year_month")
     previous = F.lag("revenue").over(in_time_order)
-    change = F.col("revenue") - previous
+    change = rounded(F.col("revenue") - previous)
     trend = {
         "revenue_change": change,
         "change_pct": percent(change, previous),
-        "running_revenue": F.sum("revenue").over(in_time_order),
+        "running_revenue": exact_total("revenue", over=in_time_order),
     }
-    return present(totals(sales, "year_month", measures=["revenue", "orders"]).withColumns(trend))
+    return totals(sales, "year_month", measures=["revenue", "orders"]).withColumns(trend)
 
 
 def period_to_date_revenue(sales: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def period_to_date_revenue(sales: DataFrame) -> DataFrame:
     def to_date(measure: str, *period: str) -> Column:
         within_period = [part for part in ("quarter", "month", "day") if part not in period]
         so_far = Window.partitionBy("city", "year", *period).orderBy(*within_period)
-        return F.coalesce(F.sum(measure).over(so_far), F.lit(0))
+        return exact_total(measure, over=so_far)
 
     sums = {
         "month_to_date": to_date("revenue", "quarter", "month"),
@@ -53,13 +53,13 @@ def period_to_date_revenue(sales: DataFrame) -> DataFrame:
     }
     # With a city's year in one place, all the windows share one shuffle and one sort.
     summed = entered.repartition("city", "year").withColumns(sums)
-    return present(summed.where("revenue IS NOT NULL"), "city", "sale_date", "revenue", *sums)
+    return summed.where("revenue IS NOT NULL").select("city", "sale_date", "revenue", *sums)
 
 
 def revenue_by_payment_status(sales: DataFrame) -> DataFrame:
     """How each month's revenue and orders per payment method divide into paid, pending, failed and so on."""
     within = ["year_month", "payment_method"]
-    return present(
+    return (
         totals(sales, *within, "payment_status", measures=["revenue", "orders"])
         .transform(share_of_total, "revenue", "revenue_pct", within)
         .transform(share_of_total, "orders", "orders_pct", within)

@@ -3,50 +3,52 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import percent, ratio
+from tillroll.functions.numbers import exact, excess, percent, ratio, recombined
 from tillroll.operators.ranking import top_per_group
 from tillroll.operators.running import running_aggregate
-from tillroll.reports.totals import MAIN_MEASURES, PRODUCT, best_first, present, totals
+from tillroll.reports.totals import MAIN_MEASURES, PRODUCT, Sales, best_first, totals
 
 
-def top_products(sales: DataFrame, count: int = 10) -> DataFrame:
+def top_products(sales: Sales, count: int = 10) -> DataFrame:
     """The products with most revenue, numbered from 1."""
     order = best_first(*PRODUCT)
     best = totals(sales, *PRODUCT).orderBy(*order).limit(count)
     placed = best.withColumn("place", F.row_number().over(Window.orderBy(*order)))
-    return present(placed, "place", *PRODUCT, *MAIN_MEASURES)
+    return placed.select("place", *PRODUCT, *MAIN_MEASURES)
 
 
-def top_products_by_city(sales: DataFrame, count: int = 5) -> DataFrame:
+def top_products_by_city(sales: Sales, count: int = 5) -> DataFrame:
     """The product ids with most revenue in each city and year, numbered from 1."""
     by_product = totals(sales, "city", "year", "product_id")
     placed = top_per_group(by_product, ["city", "year"], best_first("product_id"), count)
-    return present(placed, "city", "year", "place", "product_id", "revenue", "orders")
+    return placed.select("city", "year", "place", "product_id", "revenue", "orders")
 
 
-def units_by_product(sales: DataFrame) -> DataFrame:
+def units_by_product(sales: Sales) -> DataFrame:
     """Units sold and units per order for each product id."""
     units = totals(sales, "product_id", measures=["units_sold", "orders"])
     return units.withColumn("units_per_order", ratio("units_sold", "orders"))
 
 
-def product_contribution(sales: DataFrame) -> DataFrame:
+def product_contribution(sales: Sales) -> DataFrame:
     """Each product's place, share of revenue, and cumulative share from the best seller down."""
-    products = totals(sales, *PRODUCT, measures=["revenue"]).withColumn("products", F.lit(1))
-    ranked = running_aggregate(products, "sum", ["revenue", "products"], order_by=best_first(*PRODUCT))
+    terms = {"exact": exact("revenue"), "excess": excess("revenue"), "products": F.lit(1)}
+    products = totals(sales, *PRODUCT, measures=["revenue"]).withColumns(terms)
+    ranked = running_aggregate(products, "sum", list(terms), order_by=best_first(*PRODUCT))
+    all_revenue = recombined("total_exact", "total_excess")
     shares = {
         "place": F.col("running_products"),
-        "revenue_pct": percent("revenue", "total_revenue"),
-        "cumulative_pct": percent("running_revenue", "total_revenue"),
+        "revenue_pct": percent("revenue", all_revenue),
+        "cumulative_pct": percent(recombined("running_exact", "running_excess"), all_revenue),
     }
-    return present(ranked.withColumns(shares), *PRODUCT, "revenue", *shares)
+    return ranked.withColumns(shares).select(*PRODUCT, "revenue", *shares)
 
 
-def product_performance(sales: DataFrame) -> DataFrame:
+def product_performance(sales: Sales) -> DataFrame:
     """Each product's totals, its mean revenue per priced order and its plain mean discount."""
     averages = {
         "average_order_value": ratio("revenue", "priced_orders"),
         "average_discount": ratio("discount_sum", "orders"),
     }
     products = totals(sales, *PRODUCT, measures=[*MAIN_MEASURES, "priced_orders", "discount_sum"])
-    return present(products.withColumns(averages), *PRODUCT, *MAIN_MEASURES, *averages)
+    return products.withColumns(averages).select(*PRODUCT, *MAIN_MEASURES, *averages)

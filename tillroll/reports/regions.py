@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.cleaning import standardize_text
 from tillroll.operators.dedup import dedup_keep_last
 from tillroll.operators.near_text import nearest_name
-from tillroll.reports.totals import present, share_of_total, totals
+from tillroll.reports.totals import Sales, add_up, share_of_total, totals
 
 
 def current_regions(city_regions: DataFrame) -> DataFrame:
@@ -15,39 +15,39 @@ def current_regions(city_regions: DataFrame) -> DataFrame:
     return dedup_keep_last(cleaned, "city", ["row_no"]).drop("row_no")
 
 
-def revenue_by_region(sales: DataFrame, city_regions: DataFrame) -> DataFrame:
+def revenue_by_region(sales: Sales, city_regions: DataFrame) -> DataFrame:
     """Revenue and its share per region. Cities that the list does not place share the null region.
 
     Sales are summed per city first, so the list is joined to one row per city rather than to the fact.
     """
-    return present(
+    return (
         totals(sales, "city")
         .join(current_regions(city_regions), "city", "left")
         .groupBy("region_name")
-        .agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"), F.count("city").alias("cities"))
+        .agg(*add_up("revenue", "orders"), F.count("city").alias("cities"))
         .transform(share_of_total, "revenue", "revenue_pct", places=2)
     )
 
 
-def unlisted_cities(sales: DataFrame, city_regions: DataFrame) -> DataFrame:
+def unlisted_cities(sales: Sales, city_regions: DataFrame) -> DataFrame:
     """Cities with sales that the list of regions lacks, each with the listed city that it may be a slip for."""
     listed = current_regions(city_regions)
     unlisted = totals(sales, "city").where("city IS NOT NULL").join(listed, "city", "left_anti")
-    matched = nearest_name(present(unlisted, "city", "revenue", "orders"), listed, "city", "city")
+    matched = nearest_name(unlisted.select("city", "revenue", "orders"), listed, "city", "city")
     return matched.withColumnRenamed("match", "suggested_city")
 
 
-def city_category_performance(sales: DataFrame) -> DataFrame:
+def city_category_performance(sales: Sales) -> DataFrame:
     """Each category's revenue, share and rank within each city. Ties share a rank."""
     rank = F.rank().over(Window.partitionBy("city").orderBy(F.desc("revenue")))
-    return present(_shares_of_city(sales, "category").withColumn("city_rank", rank))
+    return _shares_of_city(sales, "category").withColumn("city_rank", rank)
 
 
-def channel_by_city(sales: DataFrame) -> DataFrame:
+def channel_by_city(sales: Sales) -> DataFrame:
     """Each sales channel's revenue, orders and share within each city."""
-    return present(_shares_of_city(sales, "purchase_location"))
+    return _shares_of_city(sales, "purchase_location")
 
 
-def _shares_of_city(sales: DataFrame, key: str) -> DataFrame:
+def _shares_of_city(sales: Sales, key: str) -> DataFrame:
     summed = totals(sales, "city", key, measures=["revenue", "orders"])
     return share_of_total(summed, "revenue", "city_share_pct", within=["city"])

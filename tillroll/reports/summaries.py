@@ -5,50 +5,52 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.reports.totals import PRODUCT, present, share_of_total, sort_by_key, sort_by_revenue, totals
+from tillroll.reports.totals import PRODUCT, Sales, Summed, share_of_total, sort_by_key, sort_by_revenue, totals
 from tillroll.sources.scratch import materialize
 
 UNKNOWN_CATEGORY = "Unknown"
 
 
-def revenue_by_category(sales: DataFrame) -> DataFrame:
+def revenue_by_category(sales: Sales) -> DataFrame:
     """Revenue, orders, units and percent of all revenue per category, highest revenue first."""
     shares = share_of_total(totals(sales, "category"), "revenue", "revenue_pct", places=2)
-    return sort_by_revenue(present(shares), "category")
+    return sort_by_revenue(shares, "category")
 
 
-def revenue_by_city(sales: DataFrame) -> DataFrame:
+def revenue_by_city(sales: Sales) -> DataFrame:
     """Revenue, orders and units per city, highest revenue first."""
-    return sort_by_revenue(present(totals(sales, "city")), "city")
+    return sort_by_revenue(totals(sales, "city"), "city")
 
 
-def revenue_by_product(sales: DataFrame) -> DataFrame:
+def revenue_by_product(sales: Sales) -> DataFrame:
     """Revenue, orders and units per product id, name and category, highest revenue first."""
-    return sort_by_revenue(present(totals(sales, *PRODUCT)), *PRODUCT)
+    return sort_by_revenue(totals(sales, *PRODUCT), *PRODUCT)
 
 
-def revenue_by_channel(sales: DataFrame) -> DataFrame:
+def revenue_by_channel(sales: Sales) -> DataFrame:
     """Revenue and orders per sales channel, in the order of the channels' names."""
     return sort_by_key(_revenue_and_orders(sales, "purchase_location"), "purchase_location")
 
 
-def revenue_by_payment(sales: DataFrame) -> DataFrame:
+def revenue_by_payment(sales: Sales) -> DataFrame:
     """Revenue and orders per payment method, whatever the payment's status, highest revenue first."""
     return sort_by_revenue(_revenue_and_orders(sales, "payment_method"), "payment_method")
 
 
-def monthly_revenue(sales: DataFrame) -> DataFrame:
+def monthly_revenue(sales: Sales) -> DataFrame:
     """Revenue and orders of each month that has sales, in time order."""
     return sort_by_key(_revenue_and_orders(sales, "year_month"), "year_month")
 
 
-def city_category_matrix(sales: DataFrame, categories: Sequence[str] | None = None) -> DataFrame:
+def city_category_matrix(sales: Sales, categories: Sequence[str] | None = None) -> DataFrame:
     """Revenue with a row per city and a column per category. Empty cells are 0, and no category is 'Unknown'.
 
     Without ``categories`` they are found in the data and put in code point order. More of them than
     ``spark.sql.pivotMaxValues`` is an error; `city_category_performance` has the figures in long form.
     """
-    cells = present(totals(sales.fillna({"category": UNKNOWN_CATEGORY}), "city", "category", measures=["revenue"]))
+    labels = {"category": UNKNOWN_CATEGORY}
+    labelled = Summed(sales.rows.fillna(labels)) if isinstance(sales, Summed) else sales.fillna(labels)
+    cells = totals(labelled, "city", "category", measures=["revenue"])
     if categories is None:
         cells = materialize(cells)
         categories = _categories_of(cells)
@@ -66,8 +68,8 @@ def matrix_cells(matrix: DataFrame) -> DataFrame:
     return matrix.toDF("city", *cells).select("city", F.explode(row).alias("category", "revenue"))
 
 
-def _revenue_and_orders(sales: DataFrame, key: str) -> DataFrame:
-    return present(totals(sales, key, measures=["revenue", "orders"]))
+def _revenue_and_orders(sales: Sales, key: str) -> DataFrame:
+    return totals(sales, key, measures=["revenue", "orders"])
 
 
 def _categories_of(cells: DataFrame) -> list[str]:

@@ -1,25 +1,46 @@
 """The additive measures that all reports are built from."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-from tillroll.functions.numbers import exact, percent, total
+from tillroll.functions.columns import ColumnOrName
+from tillroll.functions.numbers import exact_total, percent, total
+from tillroll.sources.scratch import materialize
 
 PRODUCT = ("product_id", "product_name", "category")
 
+Grain = tuple[str, ...]
+
+
+@dataclass(frozen=True)
+class Summed:
+    """`totals` at a fine grain. They stand in for the fact, so that several reports can share one pass over it."""
+
+    rows: DataFrame
+
+
+Sales = DataFrame | Summed
+
 
 def _revenue_through(channel: str) -> Column:
-    return F.when(F.col("purchase_location") == channel, exact("revenue"))
+    return F.when(F.col("purchase_location") == channel, F.col("revenue"))
+
+
+def _unit_fraction() -> Column:
+    """As a decimal, because ten times 0.1 is just under a whole unit in doubles."""
+    return F.when(F.col("quantity") % 1 != 0, (F.col("quantity").cast("decimal(38, 18)") % 1).cast("decimal(38, 18)"))
 
 
 # What one sale adds to each measure.
 MEASURES: dict[str, Callable[[], Column]] = {
-    "revenue": lambda: exact("revenue"),
+    "revenue": lambda: F.col("revenue"),
     "orders": lambda: F.lit(1),
     "units_sold": lambda: F.col("quantity"),
+    "whole_units": lambda: F.col("quantity") - F.col("quantity") % 1,
+    "unit_fractions": _unit_fraction,
     "priced_orders": lambda: F.isnotnull("revenue").cast("int"),
     "discount_sum": lambda: F.col("discount"),
     "discount_value": lambda: F.col("price") * F.col("quantity") * F.col("discount"),
@@ -28,15 +49,37 @@ MEASURES: dict[str, Callable[[], Column]] = {
 }
 MAIN_MEASURES = ("revenue", "orders", "units_sold")
 
+# The measures that are money, and to how many places each is summed exactly.
+_MONEY_PLACES = {"revenue": 2, "online_revenue": 2, "offline_revenue": 2, "discount_value": 8}
 
-def totals(sales: DataFrame, *keys: str, measures: Sequence[str] = MAIN_MEASURES) -> DataFrame:
-    """The named `MEASURES` per combination of the keys. Spark leaves out those that a report does not use.
 
-    ``sales`` is the fact, or totals at a finer grain, so that several reports can share one pass over the
-    fact. Such totals are known by their ``orders`` column.
-    """
-    is_summed = "orders" in sales.columns
-    return sales.groupBy(*keys).agg(*[total(name if is_summed else MEASURES[name]()).alias(name) for name in measures])
+def totals(sales: Sales, *keys: str, measures: Sequence[str] = MAIN_MEASURES) -> DataFrame:
+    """The named `MEASURES` per combination of the keys. Spark leaves out those that a report does not use."""
+    if isinstance(sales, Summed):
+        return sales.rows.groupBy(*keys).agg(*add_up(*measures))
+    return sales.groupBy(*keys).agg(*[_sum(name, MEASURES[name]()) for name in measures])
+
+
+def add_up(*measures: str) -> list[Column]:
+    """The aggregates that roll the named columns of `totals` up to a coarser grain."""
+    return [_sum(name, name) for name in measures]
+
+
+def shared_totals(fact: DataFrame, grains: Iterable[Grain]) -> dict[Grain, Summed]:
+    """All `MEASURES` at each of the grains, stored from a single pass over the fact."""
+    grains = list(dict.fromkeys(grains))
+    keys = list(dict.fromkeys(key for grain in grains for key in grain))
+    sums = [_sum(name, term()) for name, term in MEASURES.items()]
+    stored = materialize(fact.groupingSets(grains, *keys).agg(F.grouping_id().alias("grain"), *sums), split_by="grain")
+
+    def grouping_id(grain: Grain) -> int:
+        return sum(2**bit for bit, key in enumerate(reversed(keys)) if key not in grain)
+
+    return {grain: Summed(stored.where(f"grain = {grouping_id(grain)}").select(*grain, *MEASURES)) for grain in grains}
+
+
+def _sum(measure: str, term: ColumnOrName) -> Column:
+    return (exact_total(term, _MONEY_PLACES[measure]) if measure in _MONEY_PLACES else total(term)).alias(measure)
 
 
 def share_of_total(
@@ -46,15 +89,10 @@ def share_of_total(
 
     This is for summaries by a short list such as categories. Products need a running aggregate instead.
     """
-    return summary.withColumn(name, percent(measure, F.sum(measure).over(Window.partitionBy(*within)), places))
-
-
-def present(summary: DataFrame, *columns: str) -> DataFrame:
-    """The named columns, or else all, with exact decimals turned into doubles as the last step."""
-    decimals = {field.name for field in summary.schema if isinstance(field.dataType, DecimalType)}
-    return summary.select(
-        *[F.col(name).cast("double") if name in decimals else name for name in columns or summary.columns]
-    )
+    group = Window.partitionBy(*within)
+    is_money = measure in _MONEY_PLACES
+    whole = exact_total(measure, _MONEY_PLACES[measure], group) if is_money else F.sum(measure).over(group)
+    return summary.withColumn(name, percent(measure, whole, places))
 
 
 def sort_by_key(report: DataFrame, *keys: str) -> DataFrame:

@@ -25,13 +25,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return Location(spark, shared_folder(spark)).new_temporary_folder("tillroll").path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Compute the rows once, into a scratch table, and read them from there.
 
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, the table can
-    be read by column, and Spark knows its true size when it chooses how to join it.
+    be read by column, and Spark knows its true size when it chooses how to join it. With ``split_by``, a
+    column of few values, a filter on that column reads only its own rows.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=split_by)
     return spark.read.schema(rows.schema).parquet(path)
