@@ -89,6 +89,28 @@ def test_csv_files_of_one_table_must_share_their_header(spark, tmp_path):
         read_table(spark, str(tmp_path), schemas.CATALOG, "csv").collect()
 
 
+@pytest.mark.parametrize("line", ["2,Ink", '2,"Ink\nblue",Toys,3', "2,Ink,Toys,3,4"], ids=["cut", "line break", "long"])
+def test_a_broken_csv_record_is_refused_whichever_columns_are_used(spark, tmp_path, line):
+    (tmp_path / "list.csv").write_text(f"row_no,{CATALOG_HEADER}1,1,Pen,Toys,2\n2,{line}\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_table(spark, str(tmp_path), schemas.CATALOG, "csv").select("product_id").collect()
+
+
+def test_parquet_files_may_each_spell_a_column_their_own_way_but_not_in_two_ways(spark, tmp_path):
+    def write(name: str, ids: dict) -> None:
+        row = ids | {"product_name": "Pen", "category": "Toys", "price": 1.0}
+        pq.write_table(pa.Table.from_pylist([row]), tmp_path / f"{name}.parquet")
+
+    for name, ids in {"a": {"product_id": 1}, "b": {"Product ID": "2"}, "c": {"PRODUCT_ID": 3}}.items():
+        write(name, ids)
+    rows = read_table(spark, str(tmp_path), schemas.CATALOG).select("row_no", "product_id").collect()
+    assert sorted(rows) == [(1, 1), (2, 2), (3, 3)]
+
+    write("d", {"product_id": 4, "Product ID": "5"})
+    with pytest.raises(Exception, match=r"all mean 'product_id' in \S*d.parquet"):
+        read_table(spark, str(tmp_path), schemas.CATALOG).collect()
+
+
 def test_unknown_formats_and_missing_feeds_are_refused(spark):
     with pytest.raises(ValueError, match="xlsx"):
         load_sources(spark, {"shop": "shop.xlsx"}, "list.xlsx", "xlsx")

@@ -15,6 +15,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column name that Spark takes literally, even with dots or backticks in it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def apply_rule(value: ColumnOrName, rule: Callable[[Column], Column]) -> Column:
     """``rule(value)`` for a long rule, with the value computed once however often the rule refers to it.
 

@@ -1,5 +1,6 @@
 """Reading source tables by column name, whatever the order, case and types of their columns."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll import schemas
+from tillroll.functions.columns import quoted, sum_of
 from tillroll.functions.numbers import finite, parse_id, parse_number
 from tillroll.functions.text import BYTE_ORDER_MARK, WHITE_SPACE
 from tillroll.session import concurrently
@@ -57,7 +59,7 @@ def load_sources(
 
 def read_table(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: StructType,
     source_format: str = "parquet",
     options: Mapping[str, str] | None = None,
@@ -67,31 +69,57 @@ def read_table(
     The schema is not handed to Spark's reader, which would bind CSV columns by position and fill a
     respelled Parquet column with nulls. If the schema has a ``row_no`` and the source has none, rows are
     numbered by file name and then by their place in the file.
+
+    Parquet files may each spell a column their own way. CSV files must share one header, and a record with too
+    few or too many fields is an error; a line break inside quotes is one unless the option ``multiLine`` is set.
     """
     if source_format not in SOURCE_FORMATS:
         raise ValueError(f"Source format must be one of {SOURCE_FORMATS}, not {source_format!r}")
     if source_format == "csv":
         table = _read_csv(spark, path, options or {})
     else:
-        table = spark.read.load(path, source_format, **(options or {}))
+        table = _read_parquet(spark, path, schema, options or {})
     if "row_no" in schema.names and "row_no" not in normalized_names(table.columns):
         table = number_text_rows(table, "row_no") if source_format == "csv" else _number_parquet_rows(table)
     return conform(table, schema)
 
 
-def _read_csv(spark: SparkSession, path: str, options: Mapping[str, str]) -> DataFrame:
+def _read_csv(spark: SparkSession, path: str | list[str], options: Mapping[str, str]) -> DataFrame:
     reader = spark.read.options(**{"escape": '"', **options})
     # Spark renames repeated headers on its own, so they are looked for in the header as it was written.
     header = reader.csv(path, header=False).first() or ()
     normalized_names([name for name in header if name])
-    return reader.csv(path, header=True, enforceSchema=False)
+    # With column pruning, Spark would not notice that a record is cut short.
+    return reader.option("columnPruning", False).csv(path, header=True, enforceSchema=False, mode="FAILFAST")
+
+
+def _read_parquet(
+    spark: SparkSession, path: str | list[str], schema: StructType, options: Mapping[str, str]
+) -> DataFrame:
+    """The columns of all files, not only of the first, with the spellings of each wanted column made one."""
+    table = spark.read.load(path, "parquet", **{"mergeSchema": "true", **options})
+    spellings = defaultdict(dict)
+    for name, data_type in table.dtypes:
+        spellings[_normalized(name)][name] = data_type
+    for field in schema:
+        if len(found := spellings[field.name]) > 1:
+            values = [_convert(quoted(name), kind, field.dataType.simpleString()) for name, kind in found.items()]
+            has_several = sum_of(F.isnotnull(quoted(name)).cast("int") for name in found) > 1
+            refusal = F.concat(F.lit(f"Columns {list(found)} all mean {field.name!r} in "), "_metadata.file_path")
+            merged = F.when(has_several, F.raise_error(refusal)).otherwise(F.coalesce(*values))
+            table = table.withColumn("_merged", merged).drop(*found).withColumnRenamed("_merged", field.name)
+    return table
+
+
+def _normalized(name: str) -> str:
+    return name.removeprefix(BYTE_ORDER_MARK).strip(WHITE_SPACE).lower().replace(" ", "_")
 
 
 def normalized_names(names: Sequence[str]) -> list[str]:
     """Trim and lower-case headers and turn spaces into underscores. Two that end up alike are an error."""
     written_as: dict[str, str] = {}
     for name in names:
-        normal = name.removeprefix(BYTE_ORDER_MARK).strip(WHITE_SPACE).lower().replace(" ", "_")
+        normal = _normalized(name)
         if normal in written_as:
             raise ValueError(f"Columns {written_as[normal]!r} and {name!r} both mean {normal!r}")
         written_as[normal] = name
