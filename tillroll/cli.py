@@ -85,9 +85,9 @@ def _compare(arguments: Namespace) -> None:
 def _exports(arguments: Namespace) -> None:
     """Ingest a folder of CSV files with differing headers, and publish their curated fact."""
     spark = build_session()
-    lines = exports.export_lines(spark, arguments.folder)
-    exports.ingest_exports(spark, lines, arguments.output)
-    published = exports.curate_exports(spark, lines, _products(arguments), arguments.output, _rules(arguments))
+    parsed = exports.parse_exports(spark, arguments.folder)
+    exports.ingest_exports(spark, parsed, arguments.output)
+    published = exports.curate_exports(spark, parsed, _products(arguments), arguments.output, _rules(arguments))
     published[exports.FILE_REPORT_TABLE].orderBy("unreadable", ascending=False).show(truncate=False)
 
 

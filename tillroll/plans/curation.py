@@ -23,6 +23,7 @@ from tillroll.operators.cleaning import DEFAULT_RULES, CleaningRules
 from tillroll.operators.dedup import dedup_keep_first, dedup_keep_last
 from tillroll.operators.feeds import ARRIVAL_ORDER, FEED_ORDER, union_feeds
 from tillroll.sizing import fits_broadcast
+from tillroll.sources.scratch import materialize
 
 # Chooses at most one row per transaction from raw rows whose dates are parsed. Its order ends with the product
 # id, so that choosing twice gives the same product even where a source repeats a position.
@@ -114,7 +115,7 @@ def _entries_for_gaps(rows: DataFrame, pick: Picker, catalog: DataFrame) -> Data
     come to where the sales already lie. If a transaction's chosen row has a gap, it is also the one chosen
     among its rows with gaps. If it has none, the values go unused.
     """
-    gaps = pick(rows.where(needs_catalog())).select("transaction_id", "product_id")
-    entries = join_catalog(gaps, catalog, key_source=rows)
+    gaps = materialize(pick(rows.where(needs_catalog())).select("transaction_id", "product_id"))
+    entries = join_catalog(gaps, catalog)
     # The ids are distinct already. Saying so lets Spark skip all this for a report that uses none of the values.
     return entries.select("transaction_id", *CATALOG_VALUES.values()).dropDuplicates(["transaction_id"])

@@ -1,11 +1,13 @@
 """Jobs over CSV files of sales. Each takes a table of lines, or the path of a folder of such files."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators.catalog import current_catalog
-from tillroll.operators.cleaning import DEFAULT_RULES, CleaningRules, mask_contacts
+from tillroll.operators.cleaning import DEFAULT_RULES, CleaningRules
 from tillroll.operators.feeds import stack
 from tillroll.plans.curation import curate_rows
 from tillroll.plans.refresh import fact_table
@@ -20,41 +22,51 @@ FILE_REPORT_TABLE = "export_file_report"
 _LINE = ("file_name", "line_no")
 
 
-def export_lines(spark: SparkSession, exports: DataFrame | str) -> DataFrame:
-    """The exports as a table of lines, reading them first if they are given as a folder."""
-    return exports if isinstance(exports, DataFrame) else read_export_folder(spark, str(exports))
+@dataclass(frozen=True)
+class ParsedExports:
+    """The ``lines`` of some exports and their stored, ``parsed`` form, so that several jobs parse them once."""
+
+    lines: DataFrame
+    parsed: DataFrame
+
+
+Exports = ParsedExports | DataFrame | str
+
+
+def parse_exports(spark: SparkSession, exports: Exports) -> ParsedExports:
+    """Read and parse the exports, unless that is done. Only lines that are not 'ok' keep their text."""
+    if isinstance(exports, ParsedExports):
+        return exports
+    lines = exports if isinstance(exports, DataFrame) else read_export_folder(spark, str(exports))
+    parsed = parse_export_lines(lines).withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
+    return ParsedExports(lines, materialize(parsed, split_by="status"))
 
 
-def ingest_exports(spark: SparkSession, exports: DataFrame | str, output_dir: str) -> dict[str, DataFrame]:
+def ingest_exports(spark: SparkSession, exports: Exports, output_dir: str) -> dict[str, DataFrame]:
     """Publish the readable lines as typed raw sales, and all others in a quarantine with text and reason.
 
     Together the two tables account for every line below a header. Both hold raw contacts.
     """
-    parsed = parse_export_lines(export_lines(spark, exports))
+    parsed = parse_exports(spark, exports).parsed
     tables = {
-        RAW_TABLE: parsed.where("reason IS NULL").select(*_LINE, *schemas.SALE.names),
-        QUARANTINE_TABLE: parsed.where("reason IS NOT NULL").select(*_LINE, "status", "reason", "line_text"),
+        RAW_TABLE: parsed.where("status = 'ok'").select(*_LINE, *schemas.SALE.names),
+        QUARANTINE_TABLE: parsed.where("status <> 'ok'").select(*_LINE, "status", "reason", "line_text"),
     }
     return publish_tables(spark, tables, output_dir)
 
 
 def curate_exports(
-    spark: SparkSession,
-    exports: DataFrame | str,
-    products: DataFrame,
-    output_dir: str,
-    rules: CleaningRules = DEFAULT_RULES,
+    spark: SparkSession, exports: Exports, products: DataFrame, output_dir: str, rules: CleaningRules = DEFAULT_RULES
 ) -> dict[str, DataFrame]:
     """Publish the fact for any number of files, and a report of what became of each file's lines.
 
     Each file is one feed, and files take precedence in the order of their names.
     """
-    lines = export_lines(spark, exports)
-    parsed = materialize(mask_contacts(parse_export_lines(lines)).drop("reason", "line_text"))
-    readable = parsed.where("status = 'ok'").withColumn("source", F.col("file_name"))
+    exports = parse_exports(spark, exports)
+    readable = exports.parsed.where("status = 'ok'").withColumn("source", F.col("file_name"))
     fact = fact_table(spark, output_dir)
     staged = fact.stage(curate_rows(readable, current_catalog(products), _LINE, rules))
-    report = _file_report(lines, parsed, fact.read(staged))
+    report = _file_report(exports.lines, exports.parsed, fact.read(staged))
     return commit_tables({fact: staged} | stage_tables(spark, {FILE_REPORT_TABLE: report}, output_dir))
 
 
