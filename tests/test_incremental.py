@@ -1,17 +1,19 @@
 """Loads may be cut anywhere, come in any order, be repeated and be interrupted."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import delivery, frame, product, sale, table
+from tests.builders import delivery, frame, product, records_read, sale, settings, shuffled_columns, table, write_folder
 from tests.compare import assert_matches_sql
 from tillroll import schemas
 from tillroll.operators.catalog import current_catalog
 from tillroll.plans.backlog import split_backlog
 from tillroll.plans.catalog_store import CatalogStore
 from tillroll.plans.ledger import SalesLedger
-from tillroll.plans.live_summaries import MARKET_REVENUE, LiveTotals
+from tillroll.plans.live_summaries import MARKET_REVENUE, WEEKLY_TOP_PRODUCTS, LiveTotals
 from tillroll.queries import updates, updates_sql
 from tillroll.sources.folder import DataFolder
 from tillroll.sources.keyed_tables import KeyedTable
@@ -124,6 +126,48 @@ def test_a_stopped_job_resumes_with_the_load_that_was_not_done(spark, awkward_di
     assert SalesLedger(spark, str(tmp_path), "merged_transactions").table.current().version == 3
 
 
+def test_backlogs_of_equal_size_and_times_both_land_and_a_repeat_does_not(spark, tmp_path):
+    def backlog(*ids: int) -> str:
+        change = {"changed_at": datetime(2025, 1, 5), "is_deleted": False}
+        return write_folder(
+            tmp_path / str(ids[0]),
+            feed_deliveries=[delivery(key, 5, key) for key in ids],
+            product_updates=[product(key, "pen", "toys", 1.0) | change | {"update_id": key} for key in ids],
+        )
+
+    output_dir = str(tmp_path / "out")
+    for data_dir in (backlog(1, 2), backlog(3, 4), backlog(4, 3)):
+        sales = updates.merge_deliveries(spark, data_dir, output_dir, loads=1)
+        summary = updates.refresh_summaries_incrementally(spark, data_dir, output_dir, loads=1)
+        products = updates.upsert_catalog(spark, data_dir, output_dir, loads=1)
+    assert (sales.count(), summary.first().orders, products.count()) == (4, 4, 4)
+    assert SalesLedger(spark, output_dir, "merged_transactions").table.current().version == 3
+
+
+def test_a_small_load_and_its_summaries_read_a_small_part_of_the_ledger(large_scale, tmp_path):
+    size, number = 400_000, F.col("id")
+    varied = {
+        "row_no": number,
+        "transaction_id": number,
+        "product_id": number % 97,
+        "transaction_date": F.date_from_unix_date((18_000 + number / 200).cast("int")).cast("string"),
+    }
+    history = large_scale.range(size).withColumns({name: F.lit(value) for name, value in sale(0).items()} | varied)
+    catalog = current_catalog(table(large_scale, [], schemas.CATALOG))
+    ledger = SalesLedger(large_scale, str(tmp_path))
+    with settings(large_scale, {"parquet.page.row.count.limit": "2000"}):
+        ledger.start({"web": history}, catalog)
+        for summary in (MARKET_REVENUE, WEEKLY_TOP_PRODUCTS):
+            summary.refresh(ledger.table)
+
+    years_old = table(large_scale, [delivery(1, 5, 70_000, transaction_date="1/1/2001")], schemas.DELIVERIES)
+    assert 0 < records_read(large_scale, lambda: ledger.apply_corrections(years_old, catalog)) < size / 10
+    for summary in (MARKET_REVENUE, WEEKLY_TOP_PRODUCTS):
+        assert 0 < records_read(large_scale, partial(summary.refresh, ledger.table)) < size / 10
+    assert WEEKLY_TOP_PRODUCTS.read(ledger.table).where("window_start < '2002-01-01'").count() == 7
+    assert ledger.sales().count() == size and shuffled_columns(ledger.sales()) == []
+
+
 def test_catalog_updates_in_any_order_give_the_same_catalog(spark, awkward_dir, tmp_path):
     folder = DataFolder(spark, awkward_dir)
     store = CatalogStore(spark, str(tmp_path))

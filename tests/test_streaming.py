@@ -102,6 +102,16 @@ def test_stored_results_are_current_after_each_batch(spark, inbox, tmp_path):
         query.stop()
 
 
+def test_a_file_with_respelled_headers_is_read_in_full(spark, inbox, tmp_path):
+    deliver(inbox, delivery(1, 5, 1))
+    headers = [name.replace("_", " ").title() for name in schemas.DELIVERIES.names]
+    respelled = arrow_table([delivery(2, 5, 2)], schemas.DELIVERIES).rename_columns(headers)
+    pq.write_table(respelled, inbox / "shop [2]+100%.parquet")
+    ledger, catalog = SalesLedger(spark, str(tmp_path / "out")), current_catalog(table(spark, [], schemas.CATALOG))
+    streaming.curate_deliveries(streaming.read_deliveries(spark, str(inbox)), catalog, ledger).awaitTermination()
+    assert sorted(ledger.sales().select("transaction_id", "revenue").collect()) == [(1, 10.0), (2, 10.0)]
+
+
 def test_a_summary_added_later_catches_up_without_new_deliveries(spark, awkward_dir, tmp_path):
     updates.stream_curate_transactions(spark, awkward_dir, str(tmp_path))
     daily = updates.stream_daily_revenue(spark, awkward_dir, str(tmp_path))

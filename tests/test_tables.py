@@ -3,9 +3,11 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import frame, physical_plan
+from tillroll.sources import keyed_tables, skipping
 from tillroll.sources.keyed_tables import KeyedTable
 from tillroll.sources.scratch import materialize, shared_folder
 from tillroll.sources.tables import StoredTable, publish_tables, reload_table
@@ -54,6 +56,12 @@ def test_earlier_versions_are_listed_but_never_deleted(spark, tmp_path, rows):
     assert spark.read.parquet(*table.unused_folders()).collect() == [(1, "01", 1)]
 
 
+def test_a_plain_reader_never_adds_two_versions_together(spark, tmp_path, rows):
+    for _ in range(2):
+        StoredTable(spark, str(tmp_path), "sales").replace(rows((1, "01", 1)))
+    assert pq.read_table(tmp_path / "sales").num_rows == 0
+
+
 def test_the_second_of_two_writers_fails(spark, tmp_path, rows):
     table = StoredTable(spark, str(tmp_path), "sales")
     slow = table.stage(rows((1, "01", 1)))
@@ -113,6 +121,24 @@ def test_piled_up_loads_are_compacted_without_changing_the_rows(spark, keyed, ro
     assert keyed.changes(before - 1, latest) is None
 
 
+def test_too_many_replaced_rows_are_not_broadcast_and_lead_to_a_compaction(large_scale, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "MOST_UPDATED_ROWS", 1)
+    table = KeyedTable(large_scale, str(tmp_path), "sales", "id")
+    for stamp in (1, 2):
+        table.upsert(frame(large_scale, [(1, "01", stamp), (2, "01", stamp)], COLUMNS), keep="last")
+    assert "Broadcast" not in physical_plan(table.read())
+    table.upsert(frame(large_scale, [(3, "01", 3)], COLUMNS), keep="last")
+    assert not table.current().updates and [row.stamp for row in sorted(table.read().collect())] == [2, 2, 3]
+
+
+def test_key_ranges_cover_every_key_and_leave_out_the_widest_gaps(spark, monkeypatch):
+    monkeypatch.setattr(skipping, "MOST_RANGES", 3)
+    monkeypatch.setattr(skipping, "MOST_BLOCKS", 5)
+    keys, others = [-(2**63), -1, 0, 1000, 2000, 10**6, 2**63 - 1], [-(2**40), 2**40, None]
+    covered = skipping.covering_ranges(frame(spark, zip([*keys, None]), "id bigint"), "id")
+    assert [row.id for row in frame(spark, zip(keys + others), "id bigint").where(covered).collect()] == keys
+
+
 def test_a_loaded_table_cannot_be_misread_as_a_plain_one(spark, keyed, rows):
     keyed.upsert(rows((3, "02", 1)), keep="last")
     with pytest.raises(ValueError, match="KeyedTable"):

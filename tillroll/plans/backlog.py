@@ -6,17 +6,22 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import null_bits
+from tillroll.functions.numbers import total
+
 
 def split_backlog(backlog: DataFrame, time_column: str, loads: int) -> dict[str, DataFrame]:
     """Cut a backlog into equal spans of time, oldest first, each under an id for `KeyedTable.upsert`.
 
     The same backlog gives the same ids, so a job that is started again skips the loads that are done.
-    A backlog that has grown gives new ids, so that none of its rows is passed over.
+    The ids hold a hash of all values, so any other backlog gives new ones and none of its rows is passed over.
     """
     if loads < 1:
         raise ValueError("A backlog needs at least one load")
     time = F.col(time_column)
-    first, last, size, timed = backlog.agg(F.min(time), F.max(time), F.count("*"), F.count(time)).first()
+    row_hash = F.xxhash64(null_bits(backlog.columns), *backlog.columns).cast("decimal(38, 0)")
+    measures = F.min(time), F.max(time), F.count("*"), F.count(time), total(row_hash)
+    first, last, size, timed, content = backlog.agg(*measures).first()
     if timed < size:
         raise ValueError(f"{size - timed} rows have no {time_column} and would be in no load")
     if size == 0:
@@ -25,7 +30,7 @@ def split_backlog(backlog: DataFrame, time_column: str, loads: int) -> dict[str,
     # As text, the times reach Spark without being shifted by any time zone.
     cuts = [F.lit(str(first + (last - first) * load // loads)).cast("timestamp_ntz") for load in range(loads + 1)]
     return {
-        f"{number}/{loads} of {size} rows from {first} to {last}": backlog.where(
+        f"{number}/{loads} of {size} rows with hash {int(content) % 2**64:016x}": backlog.where(
             (time >= start) & (time <= end if number == loads else time < end)
         )
         for number, (start, end) in enumerate(pairwise(cuts), start=1)

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import named
 from tillroll.functions.numbers import exact, excess, recombined, total
 from tillroll.operators.ranking import top_per_group
-from tillroll.plans.ledger import accepted
 from tillroll.reports.totals import Summed, best_first, totals
 from tillroll.sources.keyed_tables import KeyedTable
+from tillroll.sources.manifests import Commit
+from tillroll.sources.scratch import materialize
+from tillroll.sources.skipping import covering_ranges
 from tillroll.sources.tables import StoredTable
 
 
@@ -36,9 +38,7 @@ class LiveSummary(ABC):
     def refresh(self, source: KeyedTable) -> None:
         """Bring the stored summary up to the source's current version."""
         table = self._table(source)
-        held, latest = table.current(), source.require_current()
-        if held and held.source != source.name:
-            raise ValueError(f"{self.name} follows {held.source}; a summary of {source.name} needs its own name")
+        held, latest = _following(table, source), source.require_current()
         if held and held.source_version == latest.version:
             return
         changes = source.changes(held.source_version, latest) if held else None
@@ -51,7 +51,7 @@ class LiveSummary(ABC):
         return self._table(source).read()
 
     def _table(self, source: KeyedTable) -> StoredTable:
-        return StoredTable(source.spark, source.output_dir, self.name)
+        return StoredTable(source.spark, source.output_dir, self.name, live=True)
 
 
 @dataclass(frozen=True)
@@ -84,6 +84,21 @@ class LiveTotals(LiveSummary):
     def update(self, summary: DataFrame, changes: DataFrame, rows: DataFrame) -> DataFrame:
         return self._sum(summary.unionByName(self._terms(changes))).where(F.col(self.counter) > 0)
 
+    def refresh_groups(self, table: KeyedTable, source: KeyedTable) -> None:
+        """Like `refresh`, for totals too many to rewrite: only the groups that changed are read and written."""
+        held, latest = _following(table, source), source.require_current()
+        if held and held.source_version == latest.version:
+            return
+        key = F.concat_ws("/", *self.groups)
+        changes = source.changes(held.source_version, latest) if held else None
+        if changes is None:
+            staged = table.stage(self.build(source.read(latest)).withColumn(table.key, key))
+            table.commit(replace(staged, source=source.name, source_version=latest.version))
+            return
+        moves = materialize(self._sum(self._terms(changes)).withColumn(table.key, key))
+        moved = self._sum(table.rows_for(moves).unionByName(moves).drop(table.key)).withColumn(table.key, key)
+        table.upsert(moved, keep="last", key_source=moves, reflects=(source.name, latest.version))
+
     def _terms(self, changes: DataFrame) -> DataFrame:
         def signed(term: Column) -> Column:
             return F.when(F.col("added"), term).otherwise(-term)
@@ -110,26 +125,28 @@ class LiveTopProducts(LiveSummary):
     """A `SalesLedger`'s best-selling products in windows of ``days`` days, one starting on every day.
 
     A ranking cannot be patched, so the windows that a change falls in are ranked again and the rest is kept.
+    They are ranked from stored totals per day and product, which are sorted by day, not from the ledger.
     """
 
     name: str
     count: int = 5
     days: int = 7
 
+    def refresh(self, source: KeyedTable) -> None:
+        daily = sales_totals(f"{self.name}_days", sale_date="date(transaction_date)", product_id="product_id")
+        table = KeyedTable(source.spark, source.output_dir, daily.name, "day_and_product", sort_by="sale_date")
+        daily.refresh_groups(table, source)
+        super().refresh(table)
+
     def build(self, rows: DataFrame) -> DataFrame:
-        return self._rank(self._windowed(self._sales(rows)))
+        return self._rank(self._windowed(rows))
 
     def update(self, summary: DataFrame, changes: DataFrame, rows: DataFrame) -> DataFrame:
-        # Both lists hold distinct days, so the calendar bounds their size.
-        touched = F.broadcast(self._sales(changes).select(self._window_starts()).distinct())
-        covered = touched.select(self._window_days())
-        sales = self._sales(rows).join(F.broadcast(covered.distinct()), "sale_date", "left_semi")
-        ranked = self._rank(self._windowed(sales).join(touched, "window_start", "left_semi"))
-        return summary.join(touched, "window_start", "left_anti").unionByName(ranked)
-
-    @staticmethod
-    def _sales(rows: DataFrame) -> DataFrame:
-        return accepted(rows).withColumn("sale_date", F.to_date("transaction_date"))
+        # This list holds distinct days, so the calendar bounds its size.
+        touched = materialize(changes.select(self._window_starts()).distinct())
+        days = rows.where(covering_ranges(touched.select(self._window_days()), "sale_date"))
+        ranked = self._rank(self._windowed(days).join(F.broadcast(touched), "window_start", "left_semi"))
+        return summary.join(F.broadcast(touched), "window_start", "left_anti").unionByName(ranked)
 
     def _window_starts(self) -> Column:
         return F.explode(F.array(*[F.date_sub("sale_date", days) for days in range(self.days)])).alias("window_start")
@@ -137,16 +154,26 @@ class LiveTopProducts(LiveSummary):
     def _window_days(self) -> Column:
         return F.explode(F.array(*[F.date_add("window_start", days) for days in range(self.days)])).alias("sale_date")
 
-    def _windowed(self, sales: DataFrame) -> DataFrame:
-        """Sales are summed per day and product before they are copied into each of their windows."""
-        return totals(sales, "sale_date", "product_id").select("*", self._window_starts())
+    def _windowed(self, days: DataFrame) -> DataFrame:
+        """Each product's days with sales, copied into each of their windows."""
+        return days.where("orders > 0").select(
+            "product_id", recombined("revenue", "revenue_excess").alias("revenue"), "orders", self._window_starts()
+        )
 
     def _rank(self, windowed: DataFrame) -> DataFrame:
-        products = totals(Summed(windowed), "window_start", "product_id")
+        products = totals(Summed(windowed), "window_start", "product_id", measures=["revenue", "orders"])
         best = top_per_group(products, ["window_start"], best_first("product_id"), self.count)
         return best.select("window_start", "place", "product_id", "revenue", "orders")
 
 
+def _following(table: StoredTable, source: KeyedTable) -> Commit | None:
+    """The table's current commit, which must be one that follows this source."""
+    held = table.current()
+    if held and held.source != source.name:
+        raise ValueError(f"{table.name} follows {held.source}; a summary of {source.name} needs its own name")
+    return held
+
+
 MARKET_REVENUE = sales_totals("market_revenue", year_month="year_month", category="category", city="city")
 DAILY_REVENUE = sales_totals("daily_revenue", sale_date="date(transaction_date)", purchase_location="purchase_location")
 WEEKLY_TOP_PRODUCTS = LiveTopProducts("weekly_top_products")

@@ -14,7 +14,7 @@ from tillroll.quality.products import orphan_product_count
 from tillroll.quality.validation import ValidationError, validate_curated
 from tillroll.session import concurrently
 from tillroll.sources.readers import Sources, load_sources
-from tillroll.sources.tables import Commit, StoredTable, commit_tables, stage_tables
+from tillroll.sources.tables import Staged, StoredTable, commit_tables, stage_tables
 
 FACT_TABLE = "curated_transactions"
 PRODUCT_TABLE = "product_dim"
@@ -68,7 +68,7 @@ def full_refresh(
 
 def _stage_and_check(
     spark: SparkSession, sources: Sources, output_dir: str, rules: CleaningRules
-) -> tuple[dict[StoredTable, Commit], Findings]:
+) -> tuple[Staged, Findings]:
     products, fact = StoredTable(spark, output_dir, PRODUCT_TABLE), fact_table(spark, output_dir)
     staged_fact = fact.stage(curate(sources.feeds, sources.products, rules))
     stored = fact.read(staged_fact)

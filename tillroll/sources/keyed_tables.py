@@ -2,18 +2,21 @@
 
 Plain Parquet has no ``MERGE``. A load is therefore a join with the stored keys, whose winning rows go into a
 folder of their own, and reading is a union of the folders with an anti join against the newer rows.
+Files are sorted by key, so that a load reads only the parts of them that its own keys fall in.
 """
 
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.sizing import estimated_bytes
-from tillroll.sources.tables import Commit, StoredTable
+from tillroll.sources.manifests import Commit
+from tillroll.sources.skipping import covering_ranges
+from tillroll.sources.tables import StoredTable
 
 # A load first compacts the table once this many folders of loaded rows have piled up and they hold this
 # share of its bytes, so that rewriting stays in proportion to loading. Beyond the most folders it always does.
@@ -21,11 +24,18 @@ COMPACT_AFTER = 32
 COMPACT_SHARE = 0.1
 MOST_FOLDERS = 2000
 
+# The keys of up to this many replaced rows are broadcast, so that reading needs no shuffle. Beyond that,
+# the next load compacts the table.
+MOST_UPDATED_ROWS = 5_000_000
+
 Keep = Literal["first", "last"]
 
 
 class KeyedTable(StoredTable):
-    """A load writes only the rows that it adds or replaces; reading hides the rows that were replaced."""
+    """A load writes only the rows that it adds or replaces; reading hides the rows that were replaced.
+
+    ``sort_by`` may name a column that the key determines, to sort and search by in place of the key.
+    """
 
     def __init__(
         self,
@@ -35,9 +45,11 @@ class KeyedTable(StoredTable):
         key: str,
         partition_by: Sequence[str] = (),
         compact_after: int = COMPACT_AFTER,
+        sort_by: str | None = None,
     ):
-        super().__init__(spark, output_dir, name, partition_by)
+        super().__init__(spark, output_dir, name, partition_by, live=True)
         self.key = key
+        self.sort_by = sort_by or key
         self.compact_after = compact_after
 
     def read(self, commit: Commit | None = None) -> DataFrame:
@@ -56,7 +68,7 @@ class KeyedTable(StoredTable):
         order: Sequence[str] = (),
         load_id: str | None = None,
         key_source: DataFrame | None = None,
-        within: Column | None = None,
+        reflects: tuple[str, int] | None = None,
     ) -> None:
         """Insert rows with new keys, and replace each stored row that the load's row for its key beats.
 
@@ -69,14 +81,14 @@ class KeyedTable(StoredTable):
                 stored row or the loaded one.
             load_id: A name under which the load is recorded. A load that is already recorded is skipped.
             key_source: A table that has all keys of ``rows`` and is cheaper to read.
-            within: A condition that any stored row with one of the load's keys is known to meet. Parquet
-                then skips the rest of the table.
+            reflects: The name and version of the table that this one follows, to be committed with the load.
         """
         commit = self.current()
         recorded = [load_id] if load_id else []
         policy = keep if order else None
+        followed = dict(zip(("source", "source_version"), reflects or ()))
         if commit is None:
-            self.commit(replace(self.stage(rows), loads=recorded, keep=policy))
+            self.commit(replace(self.stage(rows), loads=recorded, keep=policy, **followed))
             return
         if policy and commit.keep not in (None, policy):
             raise ValueError(f"{self.name} keeps each key's {commit.keep} row, so a load cannot keep the {keep}")
@@ -85,17 +97,22 @@ class KeyedTable(StoredTable):
         if self._is_due_for_compaction(commit):
             commit = self.compact()
 
+        stored = self.rows_for(rows if key_source is None else key_source, commit)
+        staged = self._stage_load(self._winners(rows, stored, keep, order), commit)
+        self.commit(replace(staged, loads=commit.loads + recorded, keep=policy or commit.keep, **followed))
+
+    def rows_for(self, keys: DataFrame, commit: Commit | None = None) -> DataFrame:
+        """The stored rows whose key is in that table, however long ago they were written."""
+        nearby = self.read(commit).where(covering_ranges(keys, self.sort_by))
         # For a small load Spark broadcasts these keys, and the stored rows are filtered without a shuffle.
-        keys = (rows if key_source is None else key_source).select(self.key).distinct()
-        stored = self.read(commit) if within is None else self.read(commit).where(within)
-        staged = self._stage_load(self._winners(rows, stored.join(keys, self.key, "left_semi"), keep, order), commit)
-        self.commit(replace(staged, loads=commit.loads + recorded, keep=policy or commit.keep))
+        return nearby.join(keys.select(self.key).distinct(), self.key, "left_semi")
 
     def compact(self) -> Commit:
         """Rewrite the current rows as one folder, so that reading them needs no join."""
         commit = self.require_current()
         staged = self.stage(self.read(commit))
-        compacted = replace(staged, base_version=commit.version, loads=commit.loads, keep=commit.keep)
+        lasting = {name: getattr(commit, name) for name in ("loads", "keep", "source", "source_version")}
+        compacted = replace(staged, base_version=commit.version, **lasting)
         self.commit(compacted)
         return compacted
 
@@ -116,7 +133,7 @@ class KeyedTable(StoredTable):
             inserts={folder: version for folder, version in commit.inserts.items() if version <= since},
             updates={folder: version for folder, version in commit.updates.items() if version <= since},
         )
-        went = self.read(before).join(self._read_loaded(commit, replacing).select(self.key), self.key, "left_semi")
+        went = self.rows_for(self._read_loaded(commit, replacing), before)
         return came.unionByName(went.withColumn("added", F.lit(False)))
 
     def _winners(self, rows: DataFrame, stored: DataFrame, keep: Keep, order: Sequence[str]) -> DataFrame:
@@ -133,17 +150,29 @@ class KeyedTable(StoredTable):
     def _stage_load(self, winners: DataFrame, commit: Commit) -> Commit:
         """Write a load's rows to a new folder and return the commit that would add them to the table."""
         version, folder = commit.version + 1, self.new_folder()
-        winners.withColumn("_version", F.lit(version)).write.partitionBy("change").parquet(self.path_of(folder))
+        in_key_order = winners.withColumn("_version", F.lit(version)).sortWithinPartitions("change", self.sort_by)
+        in_key_order.write.partitionBy("change").parquet(self.path_of(folder))
 
         def written(change: str) -> dict[str, int]:
             part = f"{folder}/change={change}"
-            return {part: version} if (self.location / part).exists() else {}
+            return {part: version} if (self.root / part).exists() else {}
+
+        updates = written("update")
+        return replace(
+            commit,
+            version=version,
+            inserts=commit.inserts | written("insert"),
+            updates=commit.updates | updates,
+            updated_rows=commit.updated_rows + (self._read_loaded(commit, updates).count() if updates else 0),
+        )
 
-        inserts, updates = commit.inserts | written("insert"), commit.updates | written("update")
-        return replace(commit, version=version, inserts=inserts, updates=updates)
+    def _lay_out(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(*self.partition_by, *dict.fromkeys([self.sort_by, self.key]))
 
     def _is_due_for_compaction(self, commit: Commit) -> bool:
         folders = [*commit.inserts, *commit.updates]
+        if commit.updated_rows > MOST_UPDATED_ROWS:
+            return True
         if len(folders) < self.compact_after:
             return False
         loaded, base = estimated_bytes(self._read_loaded(commit, folders)), estimated_bytes(self._read_base(commit))
@@ -157,5 +186,6 @@ class KeyedTable(StoredTable):
         if commit.updates:
             updates = self._read_loaded(commit, commit.updates).select(self.key, "_version").toDF("_key", "_newer")
             is_replaced = (F.col(self.key) == F.col("_key")) & (F.col("_version") < F.col("_newer"))
-            rows = rows.join(updates, is_replaced, "left_anti")
+            is_small = commit.updated_rows <= MOST_UPDATED_ROWS
+            rows = rows.join(F.broadcast(updates) if is_small else updates, is_replaced, "left_anti")
         return rows.drop("_version")

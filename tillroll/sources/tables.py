@@ -1,17 +1,16 @@
-"""Parquet tables that are replaced in one step, so that readers never meet a half-written one.
+"""Parquet tables that are replaced in one step, so that readers never meet a half-written table or a mix of runs.
 
-Each version is written to a new folder and then named in a small commit file::
+Each version is written to a new folder, and a manifest then names the current folder of every table::
 
-    <output>/<table>/_commits/0000000002.json
-    <output>/<table>/data-5f0c.../part-00000.parquet
+    <output>/manifests/0000000002.json
+    <output>/<table>/_versions/5f0c.../part-00000.parquet
 
-A run that stops early leaves a folder that no commit names, and the table as it was. Nothing is deleted:
+A run that stops early leaves folders that no manifest names, and the tables as they were. Parquet readers skip
+names that start with an underscore, so none of them adds two versions together. Nothing is deleted:
 `StoredTable.unused_folders` lists what a retention job may drop.
 """
 
-import json
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from uuid import uuid4
 
@@ -20,65 +19,46 @@ from pyspark.sql.types import StructType
 
 from tillroll.session import concurrently
 from tillroll.sources.files import Location
+from tillroll.sources.manifests import Commit, Manifests
 
-
-@dataclass(frozen=True)
-class Commit:
-    """One version of a table.
-
-    Attributes:
-        version: Counts up from 1.
-        schema: The columns, as Spark's JSON.
-        folder: The folder that holds the whole table as it was at ``base_version``.
-        base_version: The version whose rows that folder holds.
-        inserts: Folders of rows added since then, with the version that added each.
-        updates: Folders of rows that replace an earlier row, likewise.
-        loads: The named loads that are done.
-        keep: Whether ordered loads have let each key's 'first' or 'last' row hold.
-        source: For a summary, the name of the table that it follows.
-        source_version: For a summary, the version of that table that it reflects.
-    """
-
-    version: int
-    schema: dict
-    folder: str
-    base_version: int
-    inserts: dict[str, int] = field(default_factory=dict)
-    updates: dict[str, int] = field(default_factory=dict)
-    loads: list[str] = field(default_factory=list)
-    keep: str | None = None
-    source: str | None = None
-    source_version: int | None = None
+MANIFEST_FOLDER = "manifests"
 
 
 class StoredTable:
-    """A named table under an output folder. It has any number of readers and one writer at a time."""
+    """A named table under an output folder.
 
-    def __init__(self, spark: SparkSession, output_dir: str, name: str, partition_by: Sequence[str] = ()):
+    A ``live`` table, which loads or streams change, has manifests of its own. Its job can therefore run beside
+    the one that publishes the other tables.
+    """
+
+    def __init__(
+        self, spark: SparkSession, output_dir: str, name: str, partition_by: Sequence[str] = (), live: bool = False
+    ):
         self.spark = spark
         self.output_dir = output_dir
         self.name = name
         self.partition_by = tuple(partition_by)
-        self.location = Location(spark, f"{output_dir}/{name}")
+        self.root = Location(spark, output_dir)
+        own_manifests = self.root / f"{name}/_manifests"
+        self.manifests = Manifests(own_manifests if live or own_manifests.exists() else self.root / MANIFEST_FOLDER)
         self._last_read: tuple[str, DataFrame] | None = None
 
     def current(self) -> Commit | None:
         """The latest commit; None if the table was never written."""
-        latest = (self.location / "_commits").last_match("*.json")
-        return Commit(**json.loads(latest.read_text())) if latest else None
+        return self.manifests.current().get(self.name)
 
     def require_current(self) -> Commit:
         commit = self.current()
         if commit is None:
-            raise FileNotFoundError(f"No table has been published at {self.location.path}")
+            raise FileNotFoundError(f"No table has been published at {self.path_of(self.name)}")
         return commit
 
     def version(self, number: int) -> Commit:
         """An earlier commit. It can be read until a retention job drops its folders."""
-        commit_file = self._commit_file(number)
-        if not commit_file.exists():
-            raise FileNotFoundError(f"{self.name} has no version {number}")
-        return Commit(**json.loads(commit_file.read_text()))
+        for tables in self.manifests.history():
+            if self.name in tables and tables[self.name].version == number:
+                return tables[self.name]
+        raise FileNotFoundError(f"{self.name} has no version {number}")
 
     def read(self, commit: Commit | None = None) -> DataFrame:
         """The rows of the current version, or of the given one, with the columns and types that were written."""
@@ -98,16 +78,18 @@ class StoredTable:
     def stage(self, rows: DataFrame) -> Commit:
         """Write the next version without showing it to readers, so that it can be checked first."""
         folder = self.new_folder()
-        # Rebalancing gives each partition value files of a sound size, and splits a large value across tasks.
-        laid_out = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-        laid_out.write.partitionBy(*self.partition_by).parquet(self.path_of(folder))
+        self._lay_out(rows).write.partitionBy(*self.partition_by).parquet(self.path_of(folder))
         current = self.current()
         version = current.version + 1 if current else 1
         return Commit(version, rows.schema.toNullable().jsonValue(), folder, base_version=version)
 
+    def _lay_out(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing gives each partition value files of a sound size, and splits a large value across tasks.
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
     def commit(self, commit: Commit) -> None:
         """Make a staged version the current one. Fails if another writer has committed in the meantime."""
-        self._commit_file(commit.version).create_text(json.dumps(asdict(commit)))
+        self.manifests.add({self.name: commit})
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the table with these rows and return them as stored."""
@@ -122,40 +104,48 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of interrupted runs. Ask only while no job is writing the table."""
-        current = self.current_folders()
-        folders = [self.path_of(name) for name in self.location.names() if name.startswith("data-")]
+        current, versions = self.current_folders(), self.root / f"{self.name}/_versions"
+        folders = [(versions / name).path for name in versions.names()]
         return sorted(folder for folder in folders if not any(used.startswith(folder) for used in current))
 
-    def _commit_file(self, version: int) -> Location:
-        return self.location / f"_commits/{version:010d}.json"
-
     def path_of(self, folder: str) -> str:
-        return f"{self.location.path}/{folder}"
+        return f"{self.root.path}/{folder}"
+
+    def new_folder(self) -> str:
+        return f"{self.name}/_versions/{uuid4().hex}"
 
-    @staticmethod
-    def new_folder() -> str:
-        return f"data-{uuid4().hex}"
 
+# Versions that are written but not yet current.
+Staged = dict[StoredTable, Commit]
 
-def stage_tables(spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str) -> dict[StoredTable, Commit]:
+
+def stage_tables(spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str) -> Staged:
     """Write the next version of several tables side by side, without showing any to readers."""
     stored = {name: StoredTable(spark, output_dir, name) for name in tables}
     staged = concurrently(spark, {name: partial(stored[name].stage, rows) for name, rows in tables.items()})
     return {stored[name]: commit for name, commit in staged.items()}
 
 
-def commit_tables(staged: Mapping[StoredTable, Commit]) -> dict[str, DataFrame]:
-    """Make staged versions current and return them by name, as stored."""
-    for table, commit in staged.items():
-        table.commit(commit)
+def commit_tables(staged: Staged) -> dict[str, DataFrame]:
+    """Make staged versions of one output folder current, all or none, and return them by name, as stored."""
+    manifests, *others = {table.manifests.folder.path: table.manifests for table in staged}.values()
+    if others:
+        raise ValueError("Live tables and tables of different output folders cannot be committed together")
+    manifests.add({table.name: commit for table, commit in staged.items()})
     return {table.name: table.read(commit) for table, commit in staged.items()}
 
 
 def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
-    """Replace several tables. None changes until all are written."""
+    """Replace several tables as one unit."""
     return commit_tables(stage_tables(spark, tables, output_dir))
 
 
 def reload_table(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """Read the current version of a published table."""
     return StoredTable(spark, output_dir, name).read()
+
+
+def reload_tables(spark: SparkSession, output_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Read several published tables as of one moment, even while a job is replacing them."""
+    current = Manifests(Location(spark, output_dir) / MANIFEST_FOLDER).current()
+    return {name: StoredTable(spark, output_dir, name).read(current.get(name)) for name in names}

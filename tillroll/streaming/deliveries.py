@@ -5,7 +5,9 @@ forgotten. What has been seen is therefore kept in a stored table rather than in
 Merging a batch into that table is idempotent, so the batch that Spark replays after a stop does no harm.
 """
 
+import re
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,9 @@ from tillroll.plans.ledger import SalesLedger
 from tillroll.plans.live_summaries import LiveSummary, LiveTotals
 from tillroll.sources.files import Location
 from tillroll.sources.keyed_tables import KeyedTable
-from tillroll.sources.readers import conform
+from tillroll.sources.readers import read_table
+
+FILE_COLUMN = "delivery_file"
 
 # What the monitor counts. One delivery may meet several of these.
 DELIVERY_CHECKS = {
@@ -37,7 +41,11 @@ DELIVERY_QUALITY = LiveTotals(
 
 
 def read_deliveries(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
-    """A stream of the Parquet files that are in, or later arrive in, a folder. One file will also do."""
+    """A stream of the Parquet files that are in, or later arrive in, a folder. One file will also do.
+
+    Rows carry their `FILE_COLUMN`. A stream's schema is fixed, so a respelled column would be null in it. The
+    jobs here therefore read each batch's files again by normalised name, and stop if a column is in none of them.
+    """
     location = Location(spark, path)
     if location.is_file():
         # The file source takes only folders and patterns, so one file is named by a pattern.
@@ -45,7 +53,8 @@ def read_deliveries(spark: SparkSession, path: str, files_per_batch: int = 1000)
         path = f"{folder or '.'}/{{{name}}}"
     stream = spark.readStream.schema(schemas.DELIVERIES).option("maxFilesPerTrigger", files_per_batch)
     # By default the source would ignore a file whose timestamp is over a week older than the newest.
-    return conform(stream.option("maxFileAge", "36500d").parquet(str(path)), schemas.DELIVERIES)
+    rows = stream.option("maxFileAge", "36500d").parquet(str(path))
+    return rows.withColumn(FILE_COLUMN, F.col("_metadata.file_path"))
 
 
 def curate_deliveries(
@@ -65,26 +74,25 @@ def curate_deliveries(
 
 def checked_deliveries(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table with one row per delivery, flagged by the `DELIVERY_CHECKS`."""
-    return KeyedTable(spark, output_dir, "checked_deliveries", "delivery_id")
+    # A repeated delivery keeps its first time of arrival, so only a batch's own days need to be searched.
+    return KeyedTable(spark, output_dir, "checked_deliveries", "delivery_id", sort_by="received_date")
 
 
 def monitor_deliveries(
     deliveries: DataFrame, checked: KeyedTable, rules: CleaningRules = DEFAULT_RULES, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `checked_deliveries` and its `DELIVERY_QUALITY` current, counting each delivery once."""
-    flagged = parse_dates(deliveries, rules.date_formats).select(
-        "delivery_id",
-        "feed_name",
-        F.to_date("received_at").alias("received_date"),
-        *[F.expr(condition).eqNullSafe(True).alias(name) for name, condition in DELIVERY_CHECKS.items()],
-    )
 
     def merge(batch: DataFrame) -> None:
-        # A repeated delivery keeps its first time of arrival, so only the batch's own days need to be searched.
-        same_days = F.col("received_date").between(*batch.agg(F.min("received_date"), F.max("received_date")).first())
-        checked.upsert(batch.dropDuplicates(["delivery_id"]), keep="first", key_source=batch, within=same_days)
+        flagged = parse_dates(batch, rules.date_formats).select(
+            "delivery_id",
+            "feed_name",
+            F.to_date("received_at").alias("received_date"),
+            *[F.expr(condition).eqNullSafe(True).alias(name) for name, condition in DELIVERY_CHECKS.items()],
+        )
+        checked.upsert(flagged.dropDuplicates(["delivery_id"]), keep="first", key_source=flagged)
 
-    return _start(flagged, merge, checked, [DELIVERY_QUALITY], interval)
+    return _start(deliveries, merge, checked, [DELIVERY_QUALITY], interval)
 
 
 def _start(
@@ -99,12 +107,24 @@ def _start(
             summary.refresh(target)
 
     def take_batch(batch: DataFrame, _batch_id: int) -> None:
-        merge(batch)
+        if FILE_COLUMN not in batch.columns:
+            merge(batch)
+        elif files := _files_of(batch):
+            merge(read_table(target.spark, files, schemas.DELIVERIES))
+        else:
+            merge(target.spark.read.schema(schemas.DELIVERIES).parquet())
         refresh_summaries()
 
     # A summary that is new since the last run should not have to wait for the next delivery.
     if target.current():
         refresh_summaries()
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(take_batch).option("checkpointLocation", target.path_of("_stream"))
+    checkpoint = target.path_of(f"{target.name}/_stream")
+    needed = stream.select(FILE_COLUMN) if FILE_COLUMN in stream.columns else stream
+    writer = needed.writeStream.foreachBatch(take_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger).start()
+
+
+def _files_of(batch: DataFrame) -> list[str]:
+    """The paths of a batch's files, at most ``files_per_batch``, escaped so that none is read as a pattern."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for (uri,) in batch.distinct().collect()]
