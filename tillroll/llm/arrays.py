@@ -1,5 +1,7 @@
 """NumPy helpers for hashes and for ragged arrays, which are flat values cut into runs."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -67,6 +69,19 @@ def is_repeated(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return repeated
 
 
+def in_heaps(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """Consecutive parts joined into arrays of about this many rows."""
+    heap, rows = [], 0
+    for part in parts:
+        heap.append(part)
+        rows += len(part)
+        if rows >= size:
+            yield np.concatenate(heap)
+            heap, rows = [], 0
+    if heap:
+        yield np.concatenate(heap)
+
+
 def as_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     """One Arrow list per run."""
     return pa.ListArray.from_arrays(pa.array(bounds_of(sizes), pa.int32()), values)

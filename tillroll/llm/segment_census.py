@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import as_lists, run_bounds, run_sums
+from tillroll.llm.arrays import as_lists, in_heaps, run_bounds, run_sums
 from tillroll.llm.fragments import ShingleSets, Similarity
 from tillroll.llm.tasks import Columns, map_slices
 from tillroll.sources.scratch import materialize
@@ -46,18 +46,14 @@ def take_census(docs: DataFrame, similarity: Similarity) -> Census:
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shard_bits = max(text_bytes // TEXT_BYTES_PER_SHARD, 4 * partitions).bit_length()
 
+    def with_owner(batch: pa.RecordBatch) -> np.ndarray:
+        sets = ShingleSets(batch["text"], similarity)
+        found = sets.signatures()
+        owners = np.repeat(sets.digests[found.text, 0].view(np.int64) & _LOW_HALF, 1 << found.level)
+        return np.stack([signatures_of(found.hashes, shard_bits), owners], axis=1)
+
     def tally(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        signatures, owners = [], []
-        for batch in slices:
-            sets = ShingleSets(batch["text"], similarity)
-            found = sets.signatures()
-            signatures.append(signatures_of(found.hashes, shard_bits))
-            owners.append(np.repeat(sets.digests[found.text, 0].view(np.int64) & _LOW_HALF, 1 << found.level))
-            if sum(map(len, signatures)) >= SEGMENTS_PER_FLUSH:
-                yield _pack(np.concatenate(signatures), np.concatenate(owners))
-                signatures, owners = [], []
-        if signatures:
-            yield _pack(np.concatenate(signatures), np.concatenate(owners))
+        return (_pack(*heap.T) for heap in in_heaps(map(with_owner, slices), SEGMENTS_PER_FLUSH))
 
     columns = "shard int, entries array<bigint>, documents array<int>, mixed array<boolean>"
     packed = map_slices(docs.select("text"), tally, columns)
