@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import fact_of, product, sale, table
 from tests.compare import assert_same_rows, select
@@ -54,9 +55,17 @@ def test_every_gap_and_held_out_product_gets_a_positive_price(spark, data_dir):
     assert_equal_names_get_equal_answers(rows)
 
 
-@pytest.mark.parametrize("one_pass_words", [1000, 0], ids=["normal equations", "iterative"])
-def test_held_out_prices_beat_guessing_the_median(spark, data_root, monkeypatch, one_pass_words):
-    monkeypatch.setattr(catalog_gaps, "ONE_PASS_WORDS", one_pass_words)
+def test_the_last_of_sixty_thousand_words_is_priced_as_well_as_the_first(spark):
+    number = (F.col("id") / 2).cast("int")
+    price = F.when(number % 2 == 0, 1000.0).otherwise(1.0)
+    columns = {"product_id": F.col("id"), "product_name": F.format_string("w%05d", number), "price": price}
+    examples = spark.range(120_000).withColumns(columns)
+    estimated = catalog_gaps.regress_price(examples, examples.where("id < 40 OR id >= 119960")).collect()
+    # The penalty pulls a word that was seen twice 5% towards the mean, and further where its hashes collide.
+    assert [row.estimated_price / row.price for row in estimated] == pytest.approx([1] * 80, abs=0.15)
+
+
+def test_held_out_prices_beat_guessing_the_median(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     rows = estimates.estimate_missing_price(spark, data_dir).where("kind = 'holdout'").collect()
     [(median,)] = select(data_dir, "SELECT median(price) FROM listed WHERE price > 0 AND product_id % 5 <> 0")
@@ -119,6 +128,12 @@ def test_seasons_and_growth_are_carried_forward_despite_gaps_and_stray_dates(spa
     assert predictions(spark, history | {(1970, 1): 1e6}) == pytest.approx(expected)
 
 
+def test_every_year_of_a_long_history_counts_and_older_ones_count_less(spark):
+    flat = {(year, month): 100.0 for year in range(2014, 2025) for month in range(1, 13)}
+    long_ago, lately = (predictions(spark, flat | {(year, 1): 9000.0})["2025-01"] for year in (2015, 2020))
+    assert 110 < long_ago < lately
+
+
 def test_the_backtest_does_not_see_its_own_months(spark):
     history = {(2024, 8): 10.0, (2024, 9): 30.0, (2024, 10): 9000.0, (2024, 12): -90000.0}
     assert predictions(spark, history) == {

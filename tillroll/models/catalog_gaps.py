@@ -6,7 +6,7 @@ so every run shows how far its proposals can be trusted.
 
 from collections.abc import Callable
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +18,12 @@ from tillroll.sources.scratch import materialize
 
 HOLDOUT_DIVISOR = 5
 
-# The price model has a weight for each of the most frequent words. This bounds the model, not the data.
-PRICE_VOCABULARY = 50_000
-RIDGE_PENALTY = 0.1
+RIDGE_PENALTY = 0.2
 
-# Up to this many words, solving the normal equations in one pass is cheaper than iterating.
-ONE_PASS_WORDS = 1000
+# Every word is hashed to two of the price model's weights, so that words which collide in one differ in the other.
+WEIGHTS_PER_WORD = 16
+MOST_WEIGHTS = 1 << 22
+MOST_ITERATIONS = 1000
 
 # Takes the training examples and the rows to answer, and adds the answer to the latter.
 Model = Callable[[DataFrame, DataFrame], DataFrame]
@@ -67,25 +67,33 @@ def vote_on_category(examples: DataFrame, questions: DataFrame) -> DataFrame:
 def regress_price(examples: DataFrame, questions: DataFrame) -> DataFrame:
     """Add to rows with a ``product_name`` the price from a ridge regression of log price on the name's words.
 
-    Brand, grade and kind each act as a factor on the price. Estimates stay within the range of known prices.
+    Brand, grade and kind each act as a factor on the price, as does every other word that two examples have.
+    Estimates stay within the range of known prices. Rows must be distinct and have a ``product_id``.
     """
-    labelled = examples.select(words("product_name").alias("words"), F.ln("price").alias("label"))
+    labelled = examples.select("product_id", "product_name", F.ln("price").alias("label"))
     size, lowest, mean, highest = labelled.agg(F.count("*"), F.min("label"), F.avg("label"), F.max("label")).first()
-    counts = labelled.select(F.explode("words").alias("word")).groupBy("word").count().where("count > 1")
-    vocabulary = [row.word for row in counts.orderBy(F.desc("count"), "word").take(PRICE_VOCABULARY)]
-    if not vocabulary or lowest == highest:
+    counts = labelled.select(F.explode(words("product_name")).alias("word")).groupBy("word").count()
+    vocabulary = materialize(counts.where("count > 1"))
+    n_words = vocabulary.count()
+    if not n_words or lowest == highest:
         return questions.withColumn("estimated_price", F.exp(F.lit(mean).cast("double")))
 
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
+    def with_features(rows: DataFrame) -> DataFrame:
+        spelled = rows.select("*", F.explode_outer(words("product_name")).alias("word"))
+        both_terms = F.when(F.isnotnull("count"), F.array("word", F.concat("word", F.lit(" "))))
+        looked_up = lookup(spelled, vocabulary, "word", spread_by="product_id")
+        terms = looked_up.groupBy(*rows.columns).agg(F.flatten(F.collect_list(both_terms)).alias("terms"))
+        n_weights = min(WEIGHTS_PER_WORD * n_words, MOST_WEIGHTS)
+        return HashingTF(inputCol="terms", outputCol="features", numFeatures=n_weights).transform(terms)
+
     regression = LinearRegression(
-        regParam=RIDGE_PENALTY / size,
-        standardization=False,
-        solver="normal" if len(vocabulary) <= ONE_PASS_WORDS else "l-bfgs",
-        maxIter=50,
+        regParam=RIDGE_PENALTY / size, standardization=False, solver="l-bfgs", maxIter=MOST_ITERATIONS, tol=1e-4
     )
-    fitted = regression.fit(vectorizer.transform(labelled))
-    scored = fitted.transform(vectorizer.transform(questions.withColumn("words", words("product_name"))))
+    fitted = regression.fit(with_features(labelled))
+    if fitted.summary.totalIterations >= MOST_ITERATIONS:
+        raise RuntimeError(f"The price model did not converge in {MOST_ITERATIONS} iterations")
     log_price = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
+    scored = fitted.transform(with_features(questions))
     return scored.select(*questions.columns, F.exp(log_price).alias("estimated_price"))
 
 

@@ -1,22 +1,23 @@
 """Forecasting each category's monthly revenue from its seasons and its growth.
 
-Months are counted as by `month_number`. Which months a prediction draws on is decided once, from a few dozen
+Months are counted as by `month_number`. Which months a prediction draws on is decided once, from the
 monthly totals of the whole business. The prediction itself is then an aggregate over each category's months.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import as_rows
 from tillroll.functions.dates import month_label, month_number
-from tillroll.functions.numbers import total
-from tillroll.reports.totals import totals
+from tillroll.functions.numbers import exact_total
+from tillroll.reports.totals import Summed, totals
 from tillroll.sources.scratch import materialize
 
-# How many earlier years lend their seasons. Older sales, stray dates among them, play no part.
-YEARS_BACK = 3
+# Every earlier year lends its seasons, with this much of the weight of the year after it.
+YEARLY_DECAY = 0.8
 
 # Growth compares this many latest months with the same months of those years.
 GROWTH_MONTHS = 6
@@ -24,7 +25,7 @@ GROWTH_MONTHS = 6
 # A category is not believed to grow more than this many times as fast as the whole business.
 GROWTH_LIMIT = 3
 
-# A month with fewer orders than this share of a busy month's (the upper quartile) is a gap in the history.
+# A month with fewer orders than this share of a typical order's month is a gap in the history, or a stray date.
 GAP_SHARE = 0.1
 
 
@@ -38,8 +39,8 @@ def forecast_category_revenue(sales: DataFrame, horizon: int = 3) -> DataFrame:
     if not 1 <= horizon <= 12:
         raise ValueError("The horizon must be 1 to 12 months")
     monthly = materialize(totals(sales, "category", "year_month").withColumn("month", month_number("year_month")))
-    overall = totals(monthly, "month").orderBy(F.desc("month")).take(12 * YEARS_BACK + GROWTH_MONTHS + horizon)
-    latest = overall[0].month if overall else 0
+    overall = totals(Summed(monthly), "month").collect()
+    latest = max((row.month for row in overall), default=0)
 
     predictions = []
     for kind, origin in (("backtest", latest - horizon), ("forecast", latest)):
@@ -63,12 +64,19 @@ def forecast_category_revenue(sales: DataFrame, horizon: int = 3) -> DataFrame:
 
 def _trading_months(known: Sequence[Row]) -> dict[int, float]:
     """All categories' revenue by month, without the gaps."""
-    busy = sorted(row.orders for row in known)[len(known) * 3 // 4] if known else 0
-    return {row.month: float(row.revenue) for row in known if row.orders >= GAP_SHARE * busy}
+    sizes = sorted(row.orders for row in known)
+    half = sum(sizes) / 2
+    busy = next((size for size, so_far in zip(sizes, accumulate(sizes)) if so_far >= half), 0)
+    return {row.month: row.revenue for row in known if row.orders >= GAP_SHARE * busy}
 
 
 def _revenue_in(months: Sequence[int]) -> Column:
-    return total(F.when(F.col("month").isin(*months), F.col("revenue"))).cast("double")
+    return exact_total(F.when(F.col("month").isin(*months), F.col("revenue")))
+
+
+def _weighted_revenue(weights: Mapping[int, float]) -> Column:
+    weight = F.try_element_at(F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values()))), "month")
+    return exact_total(F.col("revenue") * weight, places=8)
 
 
 def _prediction(month: int, origin: int, trading: Mapping[int, float]) -> Column:
@@ -80,15 +88,17 @@ def _prediction(month: int, origin: int, trading: Mapping[int, float]) -> Column
 
     # Growth is measured only on months that can be compared with a year before.
     compared = [past for past in recent if past - 12 in trading]
-    whole_years = range(12, 12 * YEARS_BACK + 1, 12)
+    whole_years = range(12, month - min(trading) + 1, 12)
     lags = [lag for lag in whole_years if all(past - lag in trading for past in (*compared, month))]
-    earlier = [past - lag for lag in lags for past in compared]
-    all_earlier = sum(trading[past] for past in earlier)
+    weights = {lag: YEARLY_DECAY ** (lag // 12 - 1) for lag in lags}
+    earlier = {past - lag: weight for lag, weight in weights.items() for past in compared}
+    all_earlier = sum(trading[past] * weight for past, weight in earlier.items())
     if all_earlier <= 0:
         return recent_mean
 
     overall_growth = sum(trading[past] for past in compared) / all_earlier
-    own_earlier = _revenue_in(earlier)
+    own_earlier = _weighted_revenue(earlier)
     own_growth = F.least(_revenue_in(compared) / own_earlier, F.lit(GROWTH_LIMIT * overall_growth))
-    seasonal = _revenue_in([month - lag for lag in lags]) * (own_growth + overall_growth) / 2
+    same_month = _weighted_revenue({month - lag: weight for lag, weight in weights.items()})
+    seasonal = same_month * (own_growth + overall_growth) / 2
     return F.when(own_earlier > 0, seasonal).otherwise(recent_mean)
