@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tests.brute_force import components, edit_distance
 from tests.builders import frame, physical_plan
 from tests.compare import assert_same_rows
+from tillroll.operators import near_text
 from tillroll.operators.components import connected_components
 from tillroll.operators.lookup import lookup
-from tillroll.operators.near_text import one_edit_links, within_two_edits
+from tillroll.operators.near_text import nearest_name, one_edit_links, within_two_edits
 from tillroll.operators.running import as_of_join, exact_quantiles, running_aggregate
 
 
@@ -146,3 +147,30 @@ def test_no_pair_within_two_edits_is_missed(spark, pairs_per_bucket):
     expected = {pair for pair in distances if pair[2] <= 2}
     assert min(Counter(pair[2] for pair in expected).values()) >= 20
     assert set(map(tuple, found.collect())) == expected
+
+
+def nearest_names(session, probes: list[str], candidates: list[str]) -> list[tuple]:
+    tables = (frame(session, enumerate(texts), "id bigint, name string") for texts in (probes, candidates))
+    return [row[1:] for row in sorted(nearest_name(*tables, "name", "id").select("id", "distance", "match").collect())]
+
+
+def test_the_nearest_name_is_the_one_that_brute_force_finds(large_scale):
+    texts = random_texts(seed=2, count=400, longest=9)
+    probes, candidates = [*texts[:200], "zzz"], texts[170:]
+    nearest = [min((edit_distance(probe, text), n) for n, text in enumerate(candidates)) for probe in probes]
+    assert {0, 1, 2, 3} <= {distance for distance, _ in nearest}
+    assert nearest_names(large_scale, probes, candidates) == [best if best[0] <= 2 else (None, None) for best in nearest]
+
+
+def test_pairs_grow_no_faster_than_a_family_of_model_codes(spark, monkeypatch):
+    counts, near_pairs = [], near_text._near_pairs
+
+    def counting(*arguments):
+        counts.append((pairs := near_pairs(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(near_text, "_near_pairs", counting)
+    names = [f"acme kettle {code:05d}" for code in random.Random(0).sample(range(100_000), 8800)]
+    for size in (200, 800):
+        assert all(distance <= 2 for distance, _ in nearest_names(spark, names[:size], names[size : 11 * size]))
+    assert counts[1] <= 4 * counts[0]

@@ -44,36 +44,80 @@ def nearest_name(rows: DataFrame, listed: DataFrame, name: str, key: str) -> Dat
 
     Both tables have the columns ``name`` and ``key``. Case is ignored, and ties go to the smallest key.
     The new columns are null if no listed name is within two edits.
+
+    Names that are at most one edit from a listed one are settled first, without forming pairs. The more crowded
+    a family of names is, such as one name with many model codes, the fewer are left for the search by pairs.
     """
     rows = materialize(rows.withColumn("probe", F.lower(name)))
     probes = rows.select(F.col("probe").alias("text")).dropna().distinct()
     candidates = listed.dropna(subset=name).groupBy(F.lower(name).alias("text")).agg(F.min(key).alias("id"))
-    best = within_two_edits(probes, candidates).groupBy("probe").agg(F.min(F.struct("distance", "id")).alias("best"))
-    matched = lookup(rows, best, "probe", spread_by=key)
+    texts = _numbered(probes, candidates)
+    settled = materialize(_within_one_edit(texts))
+    further = _near_pairs(texts.join(settled, "node", "left_anti"), PAIRS_PER_BUCKET)
+    best = stack([settled, further]).groupBy("node").agg(F.min(F.struct("distance", "id")).alias("best"))
+    by_name = texts.join(best, "node").select(F.col("text").alias("probe"), "best")
+    matched = lookup(rows, by_name, "probe", spread_by=key)
     return matched.withColumns({"match": F.col("best.id"), "distance": F.col("best.distance")}).drop("probe", "best")
 
 
 def within_two_edits(probes: DataFrame, candidates: DataFrame, pairs_per_bucket: int = PAIRS_PER_BUCKET) -> DataFrame:
-    """Every ``probe`` and candidate ``id`` whose Levenshtein ``distance`` is at most 2. A pair may repeat.
+    """Every ``probe`` and candidate ``id`` whose Levenshtein ``distance`` is at most 2, once.
 
     Both inputs have a distinct ``text``, and candidates an ``id``. Two edits touch at most two segments of a
     candidate, so a near pair agrees on everything outside some two segments and meets in the bucket for
     that choice. Pairs in small buckets are compared outright. In a crowded bucket only the two segments
     that were left out still differ, so the same rule splits it again on those. No near pair is missed.
     """
+    return _near_pairs(_numbered(probes, candidates), pairs_per_bucket).select("probe", "id", "distance")
+
+
+def _numbered(probes: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Both kinds of text in one stored table, each with a ``node`` number that stands in for it."""
     both = stack([probes.withColumn("is_probe", F.lit(True)), candidates.withColumn("is_probe", F.lit(False))])
     # A probe makes far more entries than a candidate, so both kinds are mixed evenly over the tasks.
-    mixed = materialize(both.repartition("text", "is_probe"))
-    entries = mixed.withColumns({"bucket": F.lit(0).cast("bigint"), "rest": F.col("text")})
+    return materialize(both.repartition("text", "is_probe").withColumn("node", F.monotonically_increasing_id()))
+
+
+def _within_one_edit(texts: DataFrame) -> DataFrame:
+    """Each probe's ``node`` with the smallest ``distance`` and ``id``, if that distance is 0 or 1.
+
+    The windows are those of `one_edit_links`. Where neither text or both are whole, the same position must have
+    been deleted; where only one is whole, any position will do.
+    """
+    same_rest, same_deletion = Window.partitionBy("high", "low"), Window.partitionBy("high", "low", "deleted")
+    is_whole = F.col("deleted") == 0
+    whole, shortened = (F.min(F.when(kind, F.col("id"))).over(same_rest) for kind in (is_whole, ~is_whole))
+    nearest = F.when(is_whole, F.coalesce("whole", "shortened")).otherwise(F.least("whole", "alike"))
+    distance = F.when(is_whole & F.isnotnull("whole"), 0).otherwise(1)
+    return (
+        _deletions(texts, BLOCK_LENGTH)
+        .withColumns({"whole": whole, "shortened": shortened})
+        .withColumn("alike", F.min("id").over(same_deletion))
+        .where(F.col("is_probe") & nearest.isNotNull())
+        .groupBy("node")
+        .agg(F.min(F.struct(distance.alias("distance"), nearest.alias("id"))).alias("best"))
+        .select("node", "best.*")
+    )
+
+
+def _near_pairs(texts: DataFrame, pairs_per_bucket: int) -> DataFrame:
+    """`within_two_edits` for `_numbered` texts. Entries carry numbers, and only distinct pairs get their texts."""
+    entries = texts.select("node", "is_probe", F.lit(0).cast("bigint").alias("bucket"), F.col("text").alias("rest"))
     pairs = []
     while not pairs or not entries.isEmpty():
         met = _in_shared_buckets(_leave_out_two_segments(entries), pairs_per_bucket)
-        few_probes = met.where("is_probe AND NOT crowded").select("bucket", F.col("text").alias("probe"))
-        few_candidates = met.where("NOT is_probe AND NOT crowded").select("bucket", "text", "id")
-        pairs.append(few_probes.join(few_candidates, "bucket"))
+        few_probes = met.where("is_probe AND NOT crowded").select("bucket", "node")
+        few_candidates = met.where("NOT is_probe AND NOT crowded").select("bucket", F.col("node").alias("other"))
+        pairs.append(few_probes.join(few_candidates, "bucket").drop("bucket"))
         entries = met.where("crowded").drop("crowded")
-    compared = stack(pairs).select("probe", "id", F.levenshtein("probe", "text", threshold=2).alias("distance"))
-    return compared.where("distance >= 0")
+    return (
+        stack(pairs)
+        .distinct()
+        .join(texts.select("node", F.col("text").alias("probe")), "node")
+        .join(texts.select(F.col("node").alias("other"), "text", "id"), "other")
+        .select("node", "probe", "id", F.levenshtein("probe", "text", threshold=2).alias("distance"))
+        .where("distance >= 0")
+    )
 
 
 def _deletions(texts: DataFrame, block_length: int) -> DataFrame:
@@ -81,13 +125,13 @@ def _deletions(texts: DataFrame, block_length: int) -> DataFrame:
 
     Positions count from 1, and 0 deletes nothing. A deletion pulls the next character into the block.
     """
-    start, deleted = F.col("start"), F.col("deleted")
+    start, deleted, carried = F.col("start"), F.col("deleted"), texts.drop("text").columns
 
     def outside(length: int) -> Column:
         return F.xxhash64(F.left("text", start), F.substr("text", start + length + 1))
 
     blocks = texts.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("text"), F.lit(block_length)))).select(
-        "node",
+        *carried,
         F.substring("text", start + 1, block_length).alias("block"),
         F.substring("text", start + block_length + 1, 1).alias("next"),
         outside(block_length).alias("outside_block"),
@@ -97,7 +141,7 @@ def _deletions(texts: DataFrame, block_length: int) -> DataFrame:
     inside = F.when(deleted == 0, F.col("block")).otherwise(shortened)
     around = F.when(deleted == 0, F.col("outside_block")).otherwise(F.col("outside_next"))
     return blocks.withColumn("deleted", F.explode(F.sequence(F.lit(0), F.length("block")))).select(
-        "node", "deleted", F.xxhash64(around, inside).alias("high"), F.xxhash64(inside, around).alias("low")
+        *carried, "deleted", F.xxhash64(around, inside).alias("high"), F.xxhash64(inside, around).alias("low")
     )
 
 
@@ -111,7 +155,7 @@ def _in_shared_buckets(entries: DataFrame, pairs_per_bucket: int) -> DataFrame:
     # A rest of two characters cannot be split further; the alphabet bounds the size of its bucket.
     crowded = (F.col("pairs") > pairs_per_bucket) & (F.col("longest") > 2)
     buckets = materialize(sizes.where("pairs > 0").select("bucket", crowded.alias("crowded")))
-    return materialize(lookup(entries, buckets, "bucket", spread_by="text", how="inner").distinct())
+    return materialize(lookup(entries, buckets, "bucket", spread_by="node", how="inner").distinct())
 
 
 def _leave_out_two_segments(entries: DataFrame) -> DataFrame:
@@ -143,9 +187,8 @@ def _leave_out_two_segments(entries: DataFrame) -> DataFrame:
     second_start, second_end = boundary(second) + first_growth, boundary(second + 1) + first_growth + second_growth
     kept = F.left(rest, first_start), between(first_end, second_start), F.substr(rest, second_end + 1)
     return cuts.where((size >= 0) & (first_end >= first_start) & (second_end >= second_start)).select(
-        "text",
+        "node",
         "is_probe",
-        "id",
         F.xxhash64("bucket", size, first, second, *kept).alias("bucket"),
         F.concat(between(first_start, first_end), between(second_start, second_end)).alias("rest"),
     )
