@@ -72,6 +72,14 @@ def test_a_load_and_then_a_catalog_change_reach_the_summaries(data, tmp_path, ca
     shown = capsys.readouterr().out.replace(" ", "")
     assert "|2024-03-01|online|14.0|2|2.0|" in shown and "|104|Pen|Stationery|4.0|" in shown
 
+    regions = f"--regions {data}/city_regions.parquet"
+    assert run(f"republish {shared}") == run(f"pages {regions} --output {tmp_path}") == run(f"star {regions} {shared}") == 0
+    capsys.readouterr()
+    for command in ("show KPI_Summary --output", "show kpi_summary --output", "query kpi_summary --data"):
+        assert run(f"{command} {tmp_path}") == 0
+        assert "|TotalRevenue|14.0|" in capsys.readouterr().out.replace(" ", "")
+    assert run(f"show dim_date --output {tmp_path}/star") == 0
+
 
 def test_the_monitor_catches_up_and_ends(data, tmp_path, capsys):
     assert run(f"monitor {data}/feed_deliveries.parquet --output {tmp_path}") == 0

@@ -101,9 +101,8 @@ def test_kpis_come_in_their_fixed_order(feeds, products):
     ]
 
 
-@pytest.mark.parametrize("known_copies", [None, 1])
-def test_the_funnel_accounts_for_every_row(feeds, known_copies):
-    assert cleaning_funnel(union_feeds(feeds), duplicate_rows=known_copies).collect() == [
+def test_the_funnel_accounts_for_every_row(feeds):
+    assert cleaning_funnel(union_feeds(feeds)).collect() == [
         (1, "duplicate_row", 14, 1, 13),
         (2, "duplicate_id", 13, 3, 10),
         (3, "missing_key", 10, 2, 8),

@@ -2,106 +2,13 @@
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from importlib import import_module
 
 import pytest
 
 from tests.compare import assert_matches_sql
 from tillroll import queries
-from tillroll.queries import (
-    audits,
-    audits_sql,
-    cleaning,
-    cleaning_sql,
-    dashboard,
-    dashboard_sql,
-    estimates,
-    estimates_sql,
-    publishing,
-    publishing_sql,
-    updates,
-    updates_sql,
-)
-
-SQL_OF = {
-    publishing.full_refresh: publishing_sql.FULL_REFRESH,
-    publishing.curate_transactions: publishing_sql.CURATE_TRANSACTIONS,
-    publishing.rebuild_reports: publishing_sql.REBUILD_REPORTS,
-    publishing.validate_published_fact: publishing_sql.VALIDATE_PUBLISHED_FACT,
-    publishing.ingest_csv_exports: publishing_sql.INGEST_CSV_EXPORTS,
-    publishing.curate_csv_exports: publishing_sql.CURATE_CSV_EXPORTS,
-    publishing.export_file_report: publishing_sql.EXPORT_FILE_REPORT,
-    publishing.export_schema_drift: publishing_sql.EXPORT_SCHEMA_DRIFT,
-    cleaning.dedup_exact_rows: cleaning_sql.DEDUP_EXACT_ROWS,
-    cleaning.dedup_transactions: cleaning_sql.DEDUP_TRANSACTIONS,
-    cleaning.repair_missing_values: cleaning_sql.REPAIR_MISSING_VALUES,
-    cleaning.standardize_text: cleaning_sql.STANDARDIZE_TEXT,
-    cleaning.parse_dates: cleaning_sql.PARSE_DATES,
-    cleaning.conform_products: cleaning_sql.CONFORM_PRODUCTS,
-    cleaning.attach_standard_price: cleaning_sql.ATTACH_STANDARD_PRICE,
-    cleaning.mask_contacts: cleaning_sql.MASK_CONTACTS,
-    cleaning.quarantine_rejected_rows: cleaning_sql.QUARANTINE_REJECTED_ROWS,
-    audits.audit_raw_feeds: audits_sql.AUDIT_RAW_FEEDS,
-    audits.missing_value_audit: audits_sql.MISSING_VALUE_AUDIT,
-    audits.numeric_summary: audits_sql.NUMERIC_SUMMARY,
-    audits.approx_frequent_keys: audits_sql.APPROX_FREQUENT_KEYS,
-    audits.validate_prices: audits_sql.VALIDATE_PRICES,
-    audits.date_format_audit: audits_sql.DATE_FORMAT_AUDIT,
-    audits.daily_feed_health: audits_sql.DAILY_FEED_HEALTH,
-    audits.categorical_value_sets: audits_sql.CATEGORICAL_VALUE_SETS,
-    audits.cleaning_funnel: audits_sql.CLEANING_FUNNEL,
-    audits.imputation_counts: audits_sql.IMPUTATION_COUNTS,
-    audits.recoverable_transactions: audits_sql.RECOVERABLE_TRANSACTIONS,
-    audits.reconcile_feeds: audits_sql.RECONCILE_FEEDS,
-    audits.payment_settlements: audits_sql.PAYMENT_SETTLEMENTS,
-    audits.curated_value_ranges: audits_sql.CURATED_VALUE_RANGES,
-    audits.contact_leak_scan: audits_sql.CONTACT_LEAK_SCAN,
-    audits.price_outliers: audits_sql.PRICE_OUTLIERS,
-    audits.suspected_double_entries: audits_sql.SUSPECTED_DOUBLE_ENTRIES,
-    audits.audit_catalog: audits_sql.AUDIT_CATALOG,
-    audits.orphan_products: audits_sql.ORPHAN_PRODUCTS,
-    audits.cluster_product_names: audits_sql.CLUSTER_PRODUCT_NAMES,
-    audits.resolve_customer_identities: audits_sql.RESOLVE_CUSTOMER_IDENTITIES,
-    dashboard.kpi_summary: dashboard_sql.KPI_SUMMARY,
-    dashboard.executive_overview: dashboard_sql.EXECUTIVE_OVERVIEW,
-    dashboard.revenue_by_category: dashboard_sql.REVENUE_BY_CATEGORY,
-    dashboard.revenue_by_city: dashboard_sql.REVENUE_BY_CITY,
-    dashboard.revenue_by_product: dashboard_sql.REVENUE_BY_PRODUCT,
-    dashboard.revenue_by_channel: dashboard_sql.REVENUE_BY_CHANNEL,
-    dashboard.revenue_by_payment: dashboard_sql.REVENUE_BY_PAYMENT,
-    dashboard.monthly_revenue: dashboard_sql.MONTHLY_REVENUE,
-    dashboard.city_category_matrix: dashboard_sql.CITY_CATEGORY_MATRIX,
-    dashboard.revenue_trend: dashboard_sql.REVENUE_TREND,
-    dashboard.period_to_date_revenue: dashboard_sql.PERIOD_TO_DATE_REVENUE,
-    dashboard.revenue_by_payment_status: dashboard_sql.REVENUE_BY_PAYMENT_STATUS,
-    dashboard.customer_retention: dashboard_sql.CUSTOMER_RETENTION,
-    dashboard.top_products: dashboard_sql.TOP_PRODUCTS,
-    dashboard.top_products_by_city: dashboard_sql.TOP_PRODUCTS_BY_CITY,
-    dashboard.units_by_product: dashboard_sql.UNITS_BY_PRODUCT,
-    dashboard.product_contribution: dashboard_sql.PRODUCT_CONTRIBUTION,
-    dashboard.product_performance: dashboard_sql.PRODUCT_PERFORMANCE,
-    dashboard.category_contribution: dashboard_sql.CATEGORY_CONTRIBUTION,
-    dashboard.category_trends: dashboard_sql.CATEGORY_TRENDS,
-    dashboard.revenue_bridge: dashboard_sql.REVENUE_BRIDGE,
-    dashboard.revenue_by_region: dashboard_sql.REVENUE_BY_REGION,
-    dashboard.city_category_performance: dashboard_sql.CITY_CATEGORY_PERFORMANCE,
-    dashboard.channel_by_city: dashboard_sql.CHANNEL_BY_CITY,
-    dashboard.dashboard_cube: dashboard_sql.DASHBOARD_CUBE,
-    updates.merge_deliveries: updates_sql.MERGE_DELIVERIES,
-    updates.upsert_corrections: updates_sql.UPSERT_CORRECTIONS,
-    updates.refresh_summaries_incrementally: updates_sql.REFRESH_SUMMARIES_INCREMENTALLY,
-    updates.corrected_sales: updates_sql.CORRECTED_SALES,
-    updates.restated_months: updates_sql.RESTATED_MONTHS,
-    updates.delivery_delays: updates_sql.DELIVERY_DELAYS,
-    updates.upsert_catalog: updates_sql.UPSERT_CATALOG,
-    updates.restate_after_catalog_update: updates_sql.RESTATE_AFTER_CATALOG_UPDATE,
-    updates.catalog_history: updates_sql.CATALOG_HISTORY,
-    updates.standard_price_as_of_sale: updates_sql.STANDARD_PRICE_AS_OF_SALE,
-    updates.stream_curate_transactions: updates_sql.STREAM_CURATE_TRANSACTIONS,
-    updates.stream_daily_revenue: updates_sql.STREAM_DAILY_REVENUE,
-    updates.stream_top_products: updates_sql.STREAM_TOP_PRODUCTS,
-    updates.stream_quality_monitor: updates_sql.STREAM_QUALITY_MONITOR,
-    estimates.discount_response: estimates_sql.DISCOUNT_RESPONSE,
-}
+from tillroll.queries import audits, cleaning, dashboard, estimates
 
 # Other modules check these by brute force, error bounds, a round trip or held-out accuracy.
 WITHOUT_SQL = {
@@ -117,6 +24,13 @@ WITHOUT_SQL = {
     estimates.segment_customers,
 }
 
+# Every other query has its SQL under its own name, in the module beside its own.
+SQL_OF = {
+    query: getattr(import_module(f"{query.__module__}_sql"), name.upper())
+    for name, query in queries.by_name().items()
+    if query not in WITHOUT_SQL
+}
+
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, large_scale, data_root, awkward_dir, empty_dir) -> Iterator[dict[tuple, Future]]:

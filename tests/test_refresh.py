@@ -1,17 +1,26 @@
 """The full refresh from files to published tables. All names and contacts here are made up."""
 
 import csv
+import json
 import logging
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import product, sale, table
+from tests.builders import product, records_read, sale, table, write_folder
 from tests.compare import assert_same_rows
 from tillroll import schemas
-from tillroll.plans import raw_copies, refresh, reporting
+from tillroll.operators.catalog import current_catalog
+from tillroll.operators.feeds import union_feeds
+from tillroll.plans import raw_copies, refresh, reporting, star_schema
+from tillroll.quality import cleaning_effects, profiling
+from tillroll.quality.feed_census import FeedCensus
 from tillroll.quality.validation import ValidationError
 from tillroll.queries import audits, publishing
+from tillroll.sources.files import Location
+from tillroll.sources.folder import DataFolder
 from tillroll.sources.tables import StoredTable, reload_table
 
 TABLES = [refresh.PRODUCT_TABLE, refresh.FACT_TABLE, *reporting.SUMMARIES]
@@ -77,23 +86,78 @@ def test_the_run_reports_what_it_found_without_showing_contacts(spark, first_run
     assert "mail.example" not in everything and "0012345678" not in everything
 
 
-def test_a_rerun_after_a_stop_leaves_the_same_tables(spark, run, first_run, output_dir, monkeypatch):
-    before = published(spark, output_dir)
-    commit = StoredTable.commit
+def revenues_seen_by_another_tool(output_dir) -> list[float]:
+    """The revenue in each current table that has some, found as the README describes."""
+    tables = json.loads(max(Path(output_dir, "manifests").glob("*.json")).read_text())["tables"]
+    stored = [pq.read_table(Path(output_dir, tables[name]["folder"])) for name in TABLES]
+    return [sum(rows["revenue"].to_pylist()) for rows in stored if "revenue" in rows.column_names]
+
+
+def test_a_stop_during_a_rerun_on_changed_input_shows_all_old_or_all_new_tables(spark, tmp_path, monkeypatch):
+    output_dir = str(tmp_path / "out")
+    old, new = (write_folder(tmp_path / str(price), retail_data1=[sale(1, price=price)]) for price in (1.0, 2.0))
+    publishing.full_refresh(spark, old, output_dir)
+    create_text, seen = Location.create_text, []
 
-    def stop_halfway(stored, version):
-        if stored.name == "Revenue_by_City":
-            raise OSError("stopped")
-        commit(stored, version)
+    def watch_and_stop(location, text):
+        seen.append(revenues_seen_by_another_tool(output_dir))
+        create_text(location, text)
+        seen.append(revenues_seen_by_another_tool(output_dir))
+        raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(StoredTable, "commit", stop_halfway)
-        run(output_dir)
-    assert published(spark, output_dir) == before
-    run(output_dir)
+        patch.setattr(Location, "create_text", watch_and_stop)
+        publishing.full_refresh(spark, new, output_dir)
+    assert seen == [[1.0] * 7, [2.0] * 7]
+    before = published(spark, output_dir)
+    publishing.full_refresh(spark, new, output_dir)
     assert published(spark, output_dir) == before
 
 
+@pytest.mark.parametrize(
+    ("readable", "limit", "message"), [(0, 100, "No sale of web"), (30, 5, "Over 5% of web's .*'missing_key': 90")]
+)
+def test_a_feed_of_unreadable_ids_leaves_the_old_tables(spark, first_run, output_dir, tmp_path, readable, limit, message):
+    feeds = {
+        "shops": write_csv(tmp_path / "shops.csv", [sale(-n) for n in range(1, 3000)]),
+        "web": write_csv(tmp_path / "web.csv", [*map(sale, range(readable)), *(sale(f"T-{n}") for n in range(90))]),
+    }
+    catalog = write_csv(tmp_path / "list.csv", [product(104, "pen", "stationery", 2.5)])
+    with pytest.raises(ValidationError, match=message):
+        refresh.full_refresh(spark, feeds, catalog, output_dir, "csv", max_faulty_pct=limit)
+    assert revenues_seen_by_another_tool(output_dir) == [22.5] * 7
+
+
+def test_the_census_gives_what_the_separate_audits_give(spark, awkward_dir):
+    sources = DataFolder(spark, awkward_dir).sources()
+    rows, catalog = union_feeds(sources.feeds), current_catalog(sources.products)
+    census = FeedCensus(sources.feeds, catalog)
+    assert_same_rows(census.shapes(), profiling.audit_tables(sources.feeds).collect())
+    assert_same_rows(census.missing_values(), profiling.missing_audit(sources.feeds).collect())
+    assert census.funnel() == cleaning_effects.cleaning_funnel(rows).collect()
+    assert census.fills() == cleaning_effects.imputation_counts(rows, catalog).collect()
+
+
+def test_a_refresh_reads_no_more_than_eight_times_its_input(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    size = sum(source.count() for source in DataFolder(spark, data_dir).sources().tables.values())
+    assert records_read(spark, lambda: publishing.full_refresh(spark, data_dir).collect()) <= 8 * size
+
+
+def test_a_star_schema_with_a_gap_is_not_published(spark, tmp_path, monkeypatch):
+    build_dimensions = star_schema.build_dimensions
+
+    def without_null_city(*tables):
+        dimensions = build_dimensions(*tables)
+        return dimensions | {"dim_city": dimensions["dim_city"].dropna(subset="city")}
+
+    monkeypatch.setattr(star_schema, "build_dimensions", without_null_city)
+    data_dir = write_folder(tmp_path / "in", retail_data1=[sale(1), sale(2, city=None)])
+    with pytest.raises(ValidationError, match="city dimension has 0 rows for None"):
+        publishing.publish_star_schema(spark, data_dir, str(tmp_path))
+    assert refresh.fact_table(spark, str(tmp_path)).current() is None
+
+
 def test_a_fact_that_fails_validation_is_not_published(spark, run, first_run, output_dir, monkeypatch):
     before = published(spark, output_dir)
     curate = refresh.curate

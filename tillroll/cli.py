@@ -15,15 +15,15 @@ from tillroll import queries, schemas
 from tillroll.functions.dates import DATE_FORMATS
 from tillroll.operators.catalog import current_catalog
 from tillroll.operators.cleaning import CleaningRules
-from tillroll.plans import exports, refresh, reporting
+from tillroll.plans import dashboard_pages, exports, refresh, reporting, star_schema
 from tillroll.plans.catalog_store import CATALOG_TABLE, CatalogStore
 from tillroll.plans.ledger import LEDGER_TABLE, SalesLedger
 from tillroll.plans.live_summaries import DAILY_REVENUE, MARKET_REVENUE, WEEKLY_TOP_PRODUCTS
-from tillroll.quality.restatements import compare_facts, restated_months
+from tillroll.quality.restatements import compare_facts, compare_refreshes, restated_months
 from tillroll.quality.validation import ValidationError, validate_curated
 from tillroll.session import build_session
 from tillroll.sources.readers import SOURCE_FORMATS, read_table
-from tillroll.sources.tables import StoredTable, reload_table
+from tillroll.sources.tables import StoredTable, reload_table, reload_tables
 from tillroll.sources.writers import EXPORT_FORMATS, export_table
 from tillroll.streaming import deliveries
 
@@ -55,6 +55,7 @@ def _refresh(arguments: Namespace) -> None:
         text_ids=arguments.text_ids,
         options=dict(arguments.option),
         max_faulty_pct=arguments.max_faulty_pct,
+        allow_lost_feeds=arguments.allow_lost_feeds,
     )
     reporting.measure_tables(done.tables).show(truncate=False)
 
@@ -65,6 +66,24 @@ def _reports(arguments: Namespace) -> None:
     reporting.measure_tables(published).show(truncate=False)
 
 
+def _republish(arguments: Namespace) -> None:
+    """Replace the ten tables from the ledger, so that merged deliveries reach the KPIs and summaries."""
+    done = refresh.republish(_stored_sales(arguments), _products(arguments), arguments.output)
+    reporting.measure_tables(done.tables).show(truncate=False)
+
+
+def _pages(arguments: Namespace) -> None:
+    """Publish the tables of the dashboard's four pages from stored sales."""
+    city_regions = _source(arguments, arguments.regions, schemas.CITY_REGIONS)
+    dashboard_pages.publish_pages(_stored_sales(arguments), city_regions, arguments.output)
+
+
+def _star(arguments: Namespace) -> None:
+    """Publish stored sales with date, product, customer and city dimensions, in the subfolder 'star'."""
+    lists = _products(arguments), _source(arguments, arguments.regions, schemas.CITY_REGIONS)
+    star_schema.publish_star_schema(_stored_sales(arguments), *lists, f"{arguments.output}/star")
+
+
 def _validate(arguments: Namespace) -> int:
     """Check a published fact; the exit status is 1 if it fails."""
     report = validate_curated(_published(arguments, arguments.table)).first()
@@ -78,8 +97,9 @@ def _compare(arguments: Namespace) -> None:
     table = refresh.fact_table(build_session(), arguments.output)
     current = table.require_current()
     earlier = table.version(arguments.version or current.version - 1)
-    changes = compare_facts(table.read(earlier), table.read(current))
-    _deliver(changes if arguments.sales else restated_months(changes).orderBy("year_month"), arguments)
+    old, new = table.read(earlier), table.read(current)
+    by_month = restated_months(compare_facts(old, new)).orderBy("year_month")
+    _deliver(compare_refreshes(old, new) if arguments.sales else by_month, arguments)
 
 
 def _exports(arguments: Namespace) -> None:
@@ -137,8 +157,8 @@ def _show(arguments: Namespace) -> None:
 
 def _handover(arguments: Namespace) -> None:
     """Copy the ten tables of a refresh into plain folders, for a dashboard tool to load."""
-    for name in (refresh.PRODUCT_TABLE, refresh.FACT_TABLE, *reporting.SUMMARIES):
-        export_table(_published(arguments, name), f"{arguments.folder}/{name}", arguments.save_format)
+    for name, table in reload_tables(build_session(), arguments.output, refresh.DASHBOARD_TABLES).items():
+        export_table(table, f"{arguments.folder}/{name}", arguments.save_format)
 
 
 def _folders(arguments: Namespace) -> None:
@@ -183,6 +203,10 @@ def _published(arguments: Namespace, name: str) -> DataFrame:
     return reload_table(spark, arguments.output, name)
 
 
+def _stored_sales(arguments: Namespace) -> DataFrame:
+    return refresh.stored_sales(build_session(), arguments.output, arguments.table)
+
+
 def _source(arguments: Namespace, path: str, schema: StructType) -> DataFrame:
     return read_table(build_session(), path, schema, arguments.format, dict(arguments.option))
 
@@ -226,10 +250,17 @@ def build_parser() -> argparse.ArgumentParser:
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", required=True, help="the folder of published tables")
 
-    curation = argparse.ArgumentParser(add_help=False)
-    curation.add_argument("--catalog", required=True, help="the product list")
-    curation.add_argument("--format", choices=SOURCE_FORMATS, default="parquet", help="of the tables to read")
-    curation.add_argument("--option", **pairs, metavar="NAME=VALUE", help="for Spark's reader, such as 'sep=;'")
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--table", help="the stored sales to start from; by default the ledger, or else the fact")
+
+    reading = argparse.ArgumentParser(add_help=False)
+    reading.add_argument("--format", choices=SOURCE_FORMATS, default="parquet", help="of the tables to read")
+    reading.add_argument("--option", **pairs, metavar="NAME=VALUE", help="for Spark's reader, such as 'sep=;'")
+
+    listed = argparse.ArgumentParser(add_help=False, parents=[reading])
+    listed.add_argument("--catalog", required=True, help="the product list")
+
+    curation = argparse.ArgumentParser(add_help=False, parents=[listed])
     curation.add_argument("--date-format", action="append", help="an accepted date form such as d/M/yyyy; repeatable")
     curation.add_argument("--prefer-catalog", action="store_true", help="let catalog names overrule those on sales")
 
@@ -259,7 +290,11 @@ def build_parser() -> argparse.ArgumentParser:
     full.add_argument("--feed", **pairs, required=True, metavar="NAME=PATH", help="repeatable; the first wins")
     full.add_argument("--text-ids", action="store_true", help="identifiers are codes, not numbers")
     full.add_argument("--max-faulty-pct", type=float, default=100, help="publish nothing if more sales are faulty")
+    full.add_argument("--allow-lost-feeds", action="store_true", help="publish even if a feed has no usable row")
     command("reports", _reports, output)
+    command("republish", _republish, stored, listed, output)
+    for name, run, shared in (("pages", _pages, reading), ("star", _star, listed)):
+        command(name, run, stored, shared, output).add_argument("--regions", required=True, help="the list of cities")
     command("validate", _validate, output).add_argument("table", nargs="?", default=refresh.FACT_TABLE)
     compare = command("compare", _compare, output, result)
     compare.add_argument("--version", type=int, help="the earlier version; by default the one before the current")

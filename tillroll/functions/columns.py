@@ -4,7 +4,7 @@ import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -68,3 +68,8 @@ def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
     """For use in ``select``: one output row per record, whose values are columns or constants."""
     structs = [F.struct(*[F.lit(value).alias(name) for name, value in record.items()]) for record in records]
     return F.inline(F.array(*structs))
+
+
+def literal_table(spark: SparkSession, records: Iterable[Mapping[str, object]]) -> DataFrame:
+    """A few records as a table. Unlike ``createDataFrame``, this starts no Python worker."""
+    return spark.range(1, numPartitions=1).select(as_rows(records))

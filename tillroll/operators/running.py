@@ -73,12 +73,14 @@ def running_aggregate(
 def exact_quantiles(
     frequencies: DataFrame, group_by: Sequence[str], value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Exact quantiles per group, interpolated linearly between neighbours, and the group's ``value_count``.
+    """Exact quantiles per group, interpolated linearly between neighbours, and the group's other statistics.
 
+    Those are ``value_count``, ``mean``, the sample's ``std``, ``min_value`` and ``max_value``.
     ``frequencies`` is the result of ``groupBy(*group_by, value).count()`` over non-null values. Unlike
     Spark's ``percentile``, this never holds a group's values in one task's memory.
     """
-    ranked = running_aggregate(frequencies, "sum", ["count"], order_by=[value], group_by=group_by)
+    weighted = frequencies.withColumn("sum", F.col("count") * F.col(value))
+    ranked = running_aggregate(weighted, "sum", ["count", "sum"], order_by=[value], group_by=group_by)
 
     def value_at(index: Column) -> Column:
         return F.min(F.when(F.col("running_count") > index, F.col(value)))
@@ -88,8 +90,17 @@ def exact_quantiles(
         below, above, weight = value_at(F.floor(position)), value_at(F.ceil(position)), F.max(position % 1)
         return F.when(below == above, below).otherwise(below * (1 - weight) + above * weight)
 
-    measures = {name: quantile(float(fraction)) for name, fraction in quantiles.items()}
-    return ranked.groupBy(*group_by).agg(F.sum("count").alias("value_count"), *named(measures))
+    mean = F.col("total_sum") / F.col("total_count")
+    squares = F.sum(F.col("count") * (F.col(value) - mean) ** 2)
+    measures = {
+        "value_count": F.sum("count"),
+        "mean": F.max(mean),
+        "std": F.sqrt(F.try_divide(squares, F.sum("count") - 1)),
+        "min_value": F.min(value),
+        **{name: quantile(float(fraction)) for name, fraction in quantiles.items()},
+        "max_value": F.max(value),
+    }
+    return ranked.groupBy(*group_by).agg(*named(measures))
 
 
 def as_of_join(events: DataFrame, changes: DataFrame, key: str, event_time: str, order: Sequence[str]) -> DataFrame:

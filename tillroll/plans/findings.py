@@ -1,32 +1,34 @@
-"""Small reports that a job writes to its log as it runs."""
+"""Small reports that a job writes to its log as it runs, and the report that it stores with its tables."""
 
 import logging
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import literal_table
 from tillroll.operators.catalog import current_catalog
 from tillroll.operators.cleaning import DEFAULT_RULES, CleaningRules
-from tillroll.operators.feeds import union_feeds
+from tillroll.operators.feeds import stack, union_feeds
+from tillroll.operators.ranking import top_per_group
 from tillroll.quality import profiling
-from tillroll.quality.cleaning_effects import cleaning_funnel, imputation_counts
+from tillroll.quality.feed_census import FeedCensus
+from tillroll.quality.validation import RANGES
 from tillroll.session import concurrently
-from tillroll.sources.readers import Sources
-from tillroll.sources.scratch import materialize
+from tillroll.sources.readers import CATALOG_NAME, Sources
 
 log = logging.getLogger("tillroll")
 
 # The rows of each logged report, by its title.
 Findings = dict[str, list[Row]]
 
+LOGGED_VALUES = 25
+
 
 def log_report(title: str, report: DataFrame) -> Findings:
     """Log and return a report that has a few rows per table or column, however large the data is."""
-    rows = report.collect()
-    log.info("%s%s", title, "".join(f"\n  {_line(row.asDict())}" for row in rows))
-    return {title: rows}
+    return _log_rows(title, report.collect())
 
 
 def describe_sources(sources: Sources) -> Findings:
@@ -40,30 +42,59 @@ def describe_sources(sources: Sources) -> Findings:
     return _merged(concurrently(sources.products.sparkSession, previews))
 
 
-def audit_sources(sources: Sources, rules: CleaningRules = DEFAULT_RULES) -> Findings:
+def audit_sources(sources: Sources, rules: CleaningRules = DEFAULT_RULES) -> tuple[Findings, DataFrame]:
     """Log and return the state of the sources before cleaning, and what cleaning removes and fills.
 
-    Whole rows are read once, for shapes, nulls and exact copies. The other reports read a few columns each.
+    Also returns the `FeedCensus.value_sets`, of which only the commonest values are logged.
     """
-    rows = union_feeds(sources.feeds)
-
-    def from_whole_rows() -> Findings:
-        audited = materialize(profiling.audit_tables(sources.tables, by_column=True))
-        feeds = audited.withColumnRenamed("table_name", "source").where(F.col("source").isin(*sources.feeds))
-        copies = sum(feed.duplicate_rows for feed in feeds.collect())
-        return (
-            log_report("shapes and repeats", audited.drop("nulls_by_column"))
-            | log_report("missing values", profiling.missing_values(feeds))
-            | log_report("rows removed", cleaning_funnel(rows, rules, duplicate_rows=copies))
-        )
+
+    def count_rows() -> tuple[FeedCensus, Findings]:
+        census = FeedCensus(sources.feeds, current_catalog(sources.products), rules)
+        commonest = top_per_group(census.value_sets(), ["column_name"], [F.desc("row_count")], LOGGED_VALUES)
+        return census, log_report("commonest labels", commonest)
 
     audits = {
+        "rows": count_rows,
+        "catalog": lambda: profiling.audit_tables({CATALOG_NAME: sources.products}).collect(),
         "previews": lambda: describe_sources(sources),
-        "whole rows": from_whole_rows,
         "numbers": lambda: log_report("numeric statistics", profiling.numeric_summary(sources.feeds)),
-        "fills": lambda: log_report("values filled", imputation_counts(rows, current_catalog(sources.products))),
     }
-    return _merged(concurrently(rows.sparkSession, audits))
+    (census, labels), catalog_shape, previews, numbers = concurrently(sources.products.sparkSession, audits).values()
+    counts = (
+        _log_rows("shapes and repeats", census.shapes() + catalog_shape)
+        | _log_rows("missing values", census.missing_values())
+        | _log_rows("rows removed", census.funnel())
+        | _log_rows("transactions lost", census.losses())
+        | _log_rows("values filled", census.fills())
+    )
+    return previews | numbers | counts | labels, census.value_sets()
+
+
+def run_report(spark: SparkSession, findings: Findings, value_sets: DataFrame | None = None) -> DataFrame:
+    """A run's main findings as rows of ``section`` and ``item``. A run that read no feeds has only the fact's."""
+    [fact], [unknown] = findings["validation"], findings["unknown products"]
+    figures = [
+        *[("rows_read", row.table_name, row.row_count) for row in findings.get("shapes and repeats", [])],
+        *[("rows_removed", row.step, row.rows_removed) for row in findings.get("rows removed", [])],
+        *[("values_filled", row.column_name, row.filled_count) for row in findings.get("values filled", [])],
+        *[("fact", name, fact[name]) for name in RANGES],
+        ("fact", "unmatched_sales", unknown.orders),
+    ]
+
+    def record(section: str, item: str, value: object) -> dict[str, object]:
+        number, text = (None, value and str(value)) if section == "fact" and item.endswith("_date") else (value, None)
+        return {"section": section, "item": item, "value_num": number, "value_text": text}
+
+    types = {"value_num": F.col("value_num").cast("double"), "value_text": F.col("value_text").cast("string")}
+    parts = [literal_table(spark, (record(*figure) for figure in figures)).withColumns(types)]
+    if value_sets is not None:
+        parts.append(value_sets.select("column_name", "clean_value", "row_count").toDF("section", "item", "value_num"))
+    return stack(parts)
+
+
+def _log_rows(title: str, rows: list[Row]) -> Findings:
+    log.info("%s%s", title, "".join(f"\n  {_line(row.asDict())}" for row in rows))
+    return {title: rows}
 
 
 def _merged(parts: Mapping[str, Findings]) -> Findings:

@@ -5,26 +5,30 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from tillroll.operators.catalog import current_catalog
 from tillroll.operators.cleaning import DEFAULT_RULES, FAULTS, CleaningRules
 from tillroll.plans.curation import curate
-from tillroll.plans.findings import Findings, audit_sources, log_report
-from tillroll.plans.reporting import build_reports, sum_for
+from tillroll.plans.findings import Findings, audit_sources, log_report, run_report
+from tillroll.plans.ledger import LEDGER_TABLE, SalesLedger
+from tillroll.plans.reporting import SUMMARIES, build_reports, sum_for
 from tillroll.quality.products import orphan_product_count
-from tillroll.quality.validation import ValidationError, validate_curated
+from tillroll.quality.validation import CHECKS, RANGES, ValidationError, describe_fact
+from tillroll.reports.totals import PRODUCT
 from tillroll.session import concurrently
-from tillroll.sources.readers import Sources, load_sources
+from tillroll.sources.readers import load_sources
 from tillroll.sources.tables import Staged, StoredTable, commit_tables, stage_tables
 
 FACT_TABLE = "curated_transactions"
 PRODUCT_TABLE = "product_dim"
+REPORT_TABLE = "refresh_report"
+DASHBOARD_TABLES = (PRODUCT_TABLE, FACT_TABLE, *SUMMARIES)
 
 
 @dataclass(frozen=True)
 class Refresh:
-    """The ten published tables as read back from storage, and the reports that were logged."""
+    """The ten published tables and the run's report as read back from storage, and the findings that were logged."""
 
     tables: dict[str, DataFrame]
+    report: DataFrame
     findings: Findings
 
 
@@ -33,6 +37,14 @@ def fact_table(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, output_dir, FACT_TABLE, partition_by=["year_month"])
 
 
+def stored_sales(spark: SparkSession, output_dir: str, name: str | None = None) -> DataFrame:
+    """The sales in the published fact or in the ledger of that name. By default, a ledger if there is one."""
+    ledger = SalesLedger(spark, output_dir, name or LEDGER_TABLE)
+    if ledger.table.current():
+        return ledger.sales()
+    return StoredTable(spark, output_dir, name or FACT_TABLE).read()
+
+
 def full_refresh(
     spark: SparkSession,
     feed_paths: Mapping[str, str],
@@ -44,53 +56,72 @@ def full_refresh(
     text_ids: bool = False,
     options: Mapping[str, str] | None = None,
     max_faulty_pct: float = 100.0,
+    allow_lost_feeds: bool = False,
 ) -> Refresh:
     """Run the whole job and replace the ten published tables. The sources are as for `load_sources`.
 
-    All tables are written, and the fact is read back and validated, before any is shown to readers. A run
-    that stops or fails its checks leaves the earlier tables in place and can simply be started again.
+    All tables are written, and the fact is read back and validated, before they are shown to readers as one
+    unit. A run that stops or fails its checks leaves the earlier tables in place and can simply be started again.
 
-    The run also fails if over ``max_faulty_pct`` percent of the transactions are dropped as faulty, as they
-    are when a source changes how it writes its dates or ids.
+    A source that changes how it writes its dates or ids loses its sales in cleaning. The run therefore fails if
+    over ``max_faulty_pct`` percent of any feed's transactions are faulty or, unless ``allow_lost_feeds`` is set,
+    if a feed has rows but no usable one.
     """
     sources = load_sources(spark, feed_paths, catalog_path, source_format, text_ids=text_ids, options=options)
-    done = concurrently(
-        spark,
-        {
-            "audit": lambda: audit_sources(sources, rules),
-            "tables": lambda: _stage_and_check(spark, sources, output_dir, rules),
-        },
-    )
-    staged, checks = done["tables"]
-    _check_losses(done["audit"]["rows removed"], max_faulty_pct)
-    return Refresh(commit_tables(staged), done["audit"] | checks)
 
+    def stage() -> tuple[Staged, Findings]:
+        return _stage_and_check(curate(sources.feeds, sources.products, rules), sources.products, output_dir)
+
+    done = concurrently(spark, {"tables": stage, "audit": lambda: audit_sources(sources, rules)})
+    (staged, checks), (audit, value_sets) = done["tables"], done["audit"]
+    _check_losses(audit["transactions lost"], checks["validation"][0].orders, max_faulty_pct, allow_lost_feeds)
+    return _publish(staged, run_report(spark, audit | checks, value_sets), audit | checks, output_dir)
 
-def _stage_and_check(
-    spark: SparkSession, sources: Sources, output_dir: str, rules: CleaningRules
-) -> tuple[Staged, Findings]:
-    products, fact = StoredTable(spark, output_dir, PRODUCT_TABLE), fact_table(spark, output_dir)
-    staged_fact = fact.stage(curate(sources.feeds, sources.products, rules))
+
+def republish(fact: DataFrame, products: DataFrame, output_dir: str) -> Refresh:
+    """Replace the ten tables from a stored fact, such as a ledger's, without going back to the feeds."""
+    staged, checks = _stage_and_check(fact, products, output_dir)
+    return _publish(staged, run_report(fact.sparkSession, checks), checks, output_dir)
+
+
+def _stage_and_check(sales: DataFrame, products: DataFrame, output_dir: str) -> tuple[Staged, Findings]:
+    spark = sales.sparkSession
+    fact = fact_table(spark, output_dir)
+    staged_fact = fact.stage(sales)
     stored = fact.read(staged_fact)
-    catalog = current_catalog(sources.products)
+
+    def summarize() -> tuple[Staged, Findings]:
+        summed = sum_for(stored)
+        unknown = orphan_product_count(summed[PRODUCT], products)
+        steps = {
+            "summaries": lambda: stage_tables(spark, build_reports(summed), output_dir),
+            "unknown": lambda: log_report("unknown products", unknown),
+        }
+        return tuple(concurrently(spark, steps).values())
+
     done = concurrently(
         spark,
         {
-            "summaries": lambda: stage_tables(spark, build_reports(sum_for(stored)), output_dir),
-            "products": lambda: products.stage(sources.products.drop("row_no")),
-            "validation": lambda: log_report("validation", validate_curated(stored)),
-            "orphans": lambda: log_report("unknown products", orphan_product_count(stored, catalog)),
+            "summaries": summarize,
+            "products": lambda: stage_tables(spark, {PRODUCT_TABLE: products.drop("row_no")}, output_dir),
+            "checks": lambda: log_report("validation", describe_fact(stored).select(*dict.fromkeys(CHECKS + RANGES))),
         },
     )
-    checks = done["validation"] | done["orphans"]
-    [validation] = checks["validation"]
+    (summaries, unknown), [validation] = done["summaries"], done["checks"]["validation"]
     if not validation.passed:
         raise ValidationError(f"The curated fact failed its checks: {validation}")
-    return {products: done["products"], fact: staged_fact, **done["summaries"]}, checks
+    return done["products"] | {fact: staged_fact} | summaries, done["checks"] | unknown
+
+
+def _publish(staged: Staged, report: DataFrame, findings: Findings, output_dir: str) -> Refresh:
+    tables = commit_tables(staged | stage_tables(report.sparkSession, {REPORT_TABLE: report}, output_dir))
+    return Refresh({name: tables[name] for name in DASHBOARD_TABLES}, tables[REPORT_TABLE], findings)
 
 
-def _check_losses(funnel: Sequence[Row], max_faulty_pct: float) -> None:
-    faulty = {row.step: row.rows_removed for row in funnel if row.step in FAULTS}
-    transactions = funnel[-1].rows_after + sum(faulty.values())
-    if 100 * sum(faulty.values()) > max_faulty_pct * transactions:
-        raise ValidationError(f"Over {max_faulty_pct}% of {transactions} transactions are faulty: {faulty}")
+def _check_losses(feeds: Sequence[Row], orders: int, max_faulty_pct: float, allow_lost_feeds: bool) -> None:
+    for feed in feeds:
+        faulty = {fault: feed[fault] for fault in FAULTS}
+        if 100 * sum(faulty.values()) > max_faulty_pct * feed.transactions:
+            raise ValidationError(f"Over {max_faulty_pct}% of {feed.source}'s transactions are faulty: {faulty}")
+        if feed.transactions and not (feed.sound_rows and orders or allow_lost_feeds):
+            raise ValidationError(f"No sale of {feed.source} is usable: {faulty}")

@@ -19,22 +19,12 @@ def identified_rows(rows: DataFrame) -> DataFrame:
     return cleaning.drop_missing_keys(firsts)
 
 
-def cleaning_funnel(
-    rows: DataFrame, rules: CleaningRules = DEFAULT_RULES, duplicate_rows: int | None = None
-) -> DataFrame:
-    """Rows before, removed and left at each of the five steps that drop rows.
-
-    Finding exact copies means reading every column and shuffling once more. A caller that has counted them
-    already can spare that by passing ``duplicate_rows``.
-    """
+def cleaning_funnel(rows: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Rows before, removed and left at each of the five steps that drop rows."""
     checked = _with_faults(rows.withColumn("date_text", F.col("transaction_date")), rules)
-    if duplicate_rows is None:
-        content = [name for name in checked.columns if name not in ("source", *FEED_ORDER, "transaction_date", "fault")]
-        versions = count_copies(checked, content, keep=["transaction_id", "feed_no", "fault"])
-        distinct_rows = total("versions")
-    else:
-        versions = checked.withColumn("copies", F.lit(1))
-        distinct_rows = total("copies") - duplicate_rows
+    content = [name for name in checked.columns if name not in ("source", *FEED_ORDER, "transaction_date", "fault")]
+    versions = count_copies(checked, content, keep=["transaction_id", "feed_no", "fault"])
+    distinct_rows = total("versions")
     per_id = versions.groupBy("transaction_id").agg(
         F.sum("copies").alias("copies"),
         F.count("*").alias("versions"),

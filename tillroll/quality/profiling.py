@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.functions.columns import as_rows, null_bits
+from tillroll.functions.columns import as_rows, literal_table, named, null_bits
 from tillroll.functions.contacts import mask_emails_in, mask_phones_in
 from tillroll.functions.dates import DATE_FORMATS, parse_date
 from tillroll.functions.numbers import percent, total
@@ -16,6 +16,7 @@ from tillroll.operators.feeds import per_feed, union_feeds
 from tillroll.operators.running import exact_quantiles
 
 BASELINE_DAYS = 28
+PREVIEW_SLACK = 1000
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
@@ -27,96 +28,65 @@ def schema_report(table: DataFrame) -> dict[str, str]:
 def preview(table: DataFrame, count: int = 3, order: str = "row_no") -> DataFrame:
     """The first rows, with contacts masked, also inside customer names, so that they can go into a log.
 
-    Only the order column is scanned in full. The bound found there lets Parquet skip almost all the rest.
+    Rows are usually numbered from 1, and Parquet then skips all but the first pages.
     """
-    last_shown = table.select(order).orderBy(order).limit(count).agg(F.max(order)).scalar()
-    shown = mask_contacts(table).where(F.col(order) <= last_shown)
+    early = table.where(F.col(order) <= count + PREVIEW_SLACK)
+    shown = mask_contacts(early if len(early.select(order).take(count)) == count else table)
     if "customer_name" in table.columns:
         shown = shown.withColumn("customer_name", mask_phones_in(mask_emails_in("customer_name")))
     return shown.orderBy(order).limit(count)
 
 
-def audit_table(table: DataFrame, key: str, by_column: bool = False) -> DataFrame:
-    """One row: the table's size, its null cells, and how many rows repeat an earlier row or an earlier key.
-
-    With ``by_column`` it also has the map ``nulls_by_column``, from which `missing_values` needs no second scan.
-    """
+def audit_table(table: DataFrame, key: str) -> DataFrame:
+    """One row: the table's size, its null cells, and how many rows repeat an earlier row or an earlier key."""
     columns = list(schema_report(table))
-    copies = F.col("copies")
-    bits = {name: bit for bit, name in enumerate(columns) if by_column}
     per_key = (
         count_copies(table.withColumn("nulls", null_bits(columns)), columns, keep=[key, "nulls"])
         .groupBy(key)
         .agg(
-            F.sum(copies).alias("all_rows"),
+            F.sum("copies").alias("all_rows"),
             F.count("*").alias("distinct_rows"),
-            F.sum(copies * F.bit_count("nulls")).alias("null_cells"),
-            *[F.sum(copies * F.getbit("nulls", F.lit(bit))).alias(f"null_{name}") for name, bit in bits.items()],
+            F.sum(F.col("copies") * F.bit_count("nulls")).alias("null_cells"),
         )
     )
     row_count = total("all_rows")
-    nulls = [_nulls_by_column({name: F.sum(f"null_{name}") for name in bits})] if by_column else []
     return per_key.agg(
         row_count.alias("row_count"),
         F.lit(len(columns)).alias("column_count"),
         total("null_cells").alias("null_cells"),
         (row_count - total("distinct_rows")).alias("duplicate_rows"),
         (row_count - F.count("*")).alias("duplicate_keys"),
-        *nulls,
     )
 
 
-def audit_tables(tables: Mapping[str, DataFrame], by_column: bool = False) -> DataFrame:
+def audit_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """`audit_table` for each named table, keyed by its transaction id or, if it has none, its product id."""
 
     def audit(table: DataFrame) -> DataFrame:
-        return audit_table(table, "transaction_id" if "transaction_id" in table.columns else "product_id", by_column)
+        return audit_table(table, "transaction_id" if "transaction_id" in table.columns else "product_id")
 
     return per_feed(tables, audit).withColumnRenamed("source", "table_name")
 
 
 def missing_audit(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Count and percent of nulls per feed and column, leaving out complete columns. Blank text is not null."""
-    row_count = F.count("*")
 
     def count_nulls(feed: DataFrame) -> DataFrame:
-        nulls = {name: row_count - F.count(name) for name in schema_report(feed)}
-        return feed.agg(row_count.alias("row_count"), _nulls_by_column(nulls))
+        filled = as_rows({"column_name": name, "filled": F.count(name)} for name in schema_report(feed))
+        return feed.agg(F.count("*").alias("row_count"), filled)
 
-    return missing_values(per_feed(feeds, count_nulls))
-
-
-def missing_values(counts: DataFrame) -> DataFrame:
-    """The `missing_audit` from each ``source``'s ``row_count`` and ``nulls_by_column``, however they were counted."""
-    return (
-        counts.select("source", "row_count", F.explode("nulls_by_column").alias("column_name", "missing_count"))
-        .where("missing_count > 0")
-        .withColumn("missing_pct", percent("missing_count", "row_count", places=2))
-        .drop("row_count")
-    )
+    missing = F.col("row_count") - F.col("filled")
+    counts = {"missing_count": missing, "missing_pct": percent(missing, "row_count", places=2)}
+    return per_feed(feeds, count_nulls).where(missing > 0).select("source", "column_name", *named(counts))
 
 
 def numeric_summary(feeds: Mapping[str, DataFrame], columns: Sequence[str] = schemas.NUMBER_COLUMNS) -> DataFrame:
-    """Count, mean, sample standard deviation, extremes and exact quartiles per feed and column."""
-    moments = as_rows(
-        {
-            "column_name": name,
-            "value_count": F.count(name),
-            "mean": F.avg(name),
-            "std": F.stddev_samp(name),
-            "min_value": F.min(name),
-            "max_value": F.max(name),
-        }
-        for name in columns
-    )
-    described = per_feed(feeds, lambda feed: feed.agg(moments))
-
+    """Count, mean, sample standard deviation, extremes and exact quartiles per feed and column, from one scan."""
     group = ["source", "column_name"]
     values = union_feeds(feeds).unpivot("source", list(columns), "column_name", "value").where("value IS NOT NULL")
-    quartiles = exact_quantiles(values.groupBy(*group, "value").count(), group, "value", QUARTILES)
-    return described.join(quartiles.drop("value_count"), group, "left").select(
-        *group, "value_count", "mean", "std", "min_value", *QUARTILES, "max_value"
-    )
+    described = exact_quantiles(values.groupBy(*group, "value").count(), group, "value", QUARTILES)
+    every = literal_table(values.sparkSession, ({"source": f, "column_name": c} for f in feeds for c in columns))
+    return every.join(described, group, "left").fillna({"value_count": 0})
 
 
 def validate_prices(feeds: Mapping[str, DataFrame]) -> DataFrame:
@@ -135,13 +105,18 @@ def validate_prices(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def distinct_values(
-    rows: DataFrame, columns: Sequence[str] = ("category", "purchase_location", "payment_method", "city")
+    rows: DataFrame,
+    columns: Sequence[str] = ("category", "purchase_location", "payment_method", "city"),
+    weight: str | None = None,
 ) -> DataFrame:
     """The cleaned values of raw text columns, with the rows and the raw spellings behind each.
 
-    Rows are counted per spelling first, so each spelling is cleaned once.
+    Rows are counted per spelling first, so each spelling is cleaned once. ``weight`` may name a column that says
+    how many rows each one stands for.
     """
-    spellings = rows.unpivot([], list(columns), "column_name", "raw").groupBy("column_name", "raw").count()
+    weighted = rows.withColumn("count", F.col(weight) if weight else F.lit(1))
+    cells = weighted.unpivot("count", list(columns), "column_name", "raw")
+    spellings = cells.groupBy("column_name", "raw").agg(F.sum("count").alias("count"))
     cleaned = F.coalesce(*[F.when(F.col("column_name") == name, standard_text(name, F.col("raw"))) for name in columns])
     return (
         spellings.withColumn("clean_value", cleaned)
@@ -194,8 +169,3 @@ def daily_feed_health(
             "usual_missing_pct": percent(F.sum("missing_prices").over(baseline), baseline_rows),
         }
     )
-
-
-def _nulls_by_column(counts: Mapping[str, Column]) -> Column:
-    pairs = [part for name in sorted(counts) for part in (F.lit(name), counts[name])]
-    return F.create_map(*pairs).alias("nulls_by_column")

@@ -1,5 +1,7 @@
 """How figures that were already published move: between two versions of the fact, and as late sales arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,17 +14,17 @@ from tillroll.reports.totals import totals
 SALE_DETAILS = sorted(name for name in schemas.SALE.names if name not in ("transaction_id", "email", "phone"))
 
 
-def compare_facts(old: DataFrame, new: DataFrame) -> DataFrame:
+def compare_facts(old: DataFrame, new: DataFrame, compared: Sequence[str] = SALE_DETAILS) -> DataFrame:
     """The sales that were 'added', 'removed' or 'changed', with their month and revenue on either side.
 
-    For a changed sale, ``changed_columns`` names the `SALE_DETAILS` that differ.
+    For a changed sale, ``changed_columns`` names those of the ``compared`` columns that differ.
     """
-    sale = F.struct(*SALE_DETAILS, "year_month", "revenue")
+    sale = F.struct(*dict.fromkeys([*compared, "year_month", "revenue"]))
     paired = old.select("transaction_id", sale.alias("old")).join(
         new.select("transaction_id", sale.alias("new")), "transaction_id", "full"
     )
     change = first_label({"added": F.isnull("old"), "removed": F.isnull("new")}, otherwise="changed")
-    changed_columns = F.concat_ws(",", *[F.when(differs(f"old.{name}", f"new.{name}"), name) for name in SALE_DETAILS])
+    changed_columns = F.concat_ws(",", *[F.when(differs(f"old.{name}", f"new.{name}"), name) for name in compared])
     return paired.where(differs("old", "new")).select(
         "transaction_id",
         change.alias("change"),
@@ -34,6 +36,13 @@ def compare_facts(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def compare_refreshes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """`compare_facts` for two stored facts in every column, so that a sale that only changed its feed shows too."""
+    names = {"change": "status", "changed_columns": "differing_columns"}
+    changes = compare_facts(old, new, sorted(set(schemas.FACT.names) - {"transaction_id"}))
+    return changes.withColumnsRenamed(names | {"old_month": "old_year_month", "new_month": "new_year_month"})
+
+
 def restated_months(changes: DataFrame) -> DataFrame:
     """Per month that the result of `compare_facts` touches, its ``net_change`` in revenue and the four causes.
 

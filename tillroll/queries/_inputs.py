@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.catalog import current_catalog
 from tillroll.operators.feeds import union_feeds
 from tillroll.plans.curation import curate_rows
-from tillroll.sources.folder import DataFolder
+from tillroll.plans.refresh import stored_sales
+from tillroll.sources.files import Location
+from tillroll.sources.folder import FEED_NAMES, DataFolder
 from tillroll.sources.scratch import scratch_folder
 
 
@@ -27,7 +29,12 @@ def sales_and_catalog(spark: SparkSession, data_dir: str, with_entries: bool = F
 
 
 def sales(spark: SparkSession, data_dir: str, with_entries: bool = False) -> DataFrame:
-    """The result of `curate_rows`, as a plan that reads only the columns a query uses."""
+    """The result of `curate_rows`, as a plan that reads only the columns a query uses.
+
+    If the folder is one that a job has published to, and has no feeds, its stored sales are read instead.
+    """
+    if not with_entries and not Location(spark, DataFolder(spark, data_dir).feed_paths[FEED_NAMES[0]]).exists():
+        return stored_sales(spark, str(data_dir))
     return curate_rows(*rows_and_catalog(spark, data_dir), with_entries=with_entries)
 
 

@@ -1,9 +1,12 @@
-"""The KPIs, summaries and dashboard tables, computed straight from the source tables."""
+"""The KPIs, summaries and dashboard tables, computed straight from the source tables.
+
+Given an output folder instead, they read the ledger or the fact that is stored there and curate nothing.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.queries._inputs import output_folder, sales
-from tillroll.reports import categories, cube, customers, kpis, periods, products, regions, summaries
+from tillroll.reports import assortment, categories, cube, customers, kpis, periods, products, regions, summaries
 from tillroll.sources.folder import DataFolder
 from tillroll.sources.tables import StoredTable
 
@@ -99,6 +102,16 @@ def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.product_performance(sales(spark, data_dir))
 
 
+def like_for_like_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's monthly price index over products sold in both months, without slipped decimal points."""
+    return assortment.like_for_like_prices(sales(spark, data_dir))
+
+
+def dormant_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that sold for six months in a row and then not for two, as after a stock-out or a change of code."""
+    return assortment.dormant_products(sales(spark, data_dir))
+
+
 def category_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """What percent of revenue, orders and units each category accounts for."""
     return categories.category_contribution(sales(spark, data_dir))

@@ -175,3 +175,33 @@ SELECT grouping(year_month, category, city, purchase_location)::INT AS rolled_up
        year_month, category, city, purchase_location, {REVENUE}::DOUBLE AS revenue, count(*) AS orders,
        sum(quantity) AS units_sold, count(DISTINCT customer_id) AS customers
 FROM fact GROUP BY CUBE (year_month, category, city, purchase_location) HAVING count(*) > 0"""
+
+LIKE_FOR_LIKE_PRICES = f"""{WITH_SALES},
+medians AS (
+    SELECT category, product_id, year_month, year * 12 + month AS month_no,
+           list_sort(list(price))[(count(*) + 1) // 2] AS price
+    FROM fact WHERE price > 0 GROUP BY 1, 2, 3, 4),
+compared AS (
+    SELECT n.category, n.year_month, n.price / o.price AS change, n.price > 3 * o.price OR o.price > 3 * n.price AS slip
+    FROM medians n LEFT JOIN medians o
+      ON n.category IS NOT DISTINCT FROM o.category AND n.product_id = o.product_id AND n.month_no = o.month_no + 1),
+ratios AS (
+    SELECT category, year_month, count(*) FILTER (NOT slip) AS matched_products,
+           count(*) FILTER (slip) AS excluded_products, exp(avg(ln(if(slip, NULL, change)))) AS price_ratio
+    FROM compared GROUP BY 1, 2)
+SELECT *, 100 * product(coalesce(price_ratio, 1)) OVER (PARTITION BY category ORDER BY year_month) AS price_index
+FROM ratios"""
+
+DORMANT_PRODUCTS = f"""{WITH_SALES},
+sold AS (SELECT *, dense_rank() OVER (ORDER BY year_month) AS month_no FROM fact),
+runs AS (
+    SELECT product_id, min(year_month) AS first_month, max(transaction_date)::DATE AS last_sale_date,
+           count(DISTINCT year_month)::INT AS steady_months, max(month_no) AS last_month_no, count(*) AS orders,
+           {REVENUE}::DOUBLE AS earned
+    FROM (SELECT *, month_no - dense_rank() OVER (PARTITION BY product_id ORDER BY year_month) AS run FROM sold)
+    GROUP BY product_id, run HAVING steady_months >= 6)
+SELECT r.product_id, first_month, last_sale_date, steady_months,
+       (coalesce(min(month_no) - 1, (SELECT max(month_no) FROM sold)) - last_month_no)::INT AS silent_months,
+       orders, earned AS revenue, min(transaction_date)::DATE AS resumed_date
+FROM runs r LEFT JOIN sold s ON r.product_id = s.product_id AND month_no > last_month_no
+GROUP BY 1, 2, 3, 4, orders, earned, last_month_no HAVING silent_months >= 2"""

@@ -5,19 +5,54 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators.feeds import stack
-from tillroll.plans import exports, refresh, reporting
+from tillroll.plans import dashboard_pages, exports, refresh, reporting, star_schema
 from tillroll.plans.curation import curate
 from tillroll.quality.validation import validate_curated
+from tillroll.queries import updates
 from tillroll.queries._inputs import output_folder
 from tillroll.sources.csv_exports import schema_drift
 from tillroll.sources.folder import DataFolder
+from tillroll.sources.tables import reload_tables
 
 
 def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Audit, curate, summarise, validate and publish; returns each stored table's rows and revenue."""
+    return reporting.measure_tables(_refresh(spark, data_dir, output_dir).tables)
+
+
+def refresh_run_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the full refresh; returns its stored report of rows read, removed and filled, labels and ranges."""
+    return _refresh(spark, data_dir, output_dir).report
+
+
+def republish_dashboard_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the ten tables from the extracts and again with the deliveries; returns what a reader finds each time."""
+    folder, output_dir = DataFolder(spark, data_dir), output_folder(spark, output_dir)
+    sources = folder.sources()
+
+    def publish(run_no: int, fact: DataFrame) -> DataFrame:
+        refresh.republish(fact, sources.products, output_dir)
+        found = reload_tables(spark, output_dir, refresh.DASHBOARD_TABLES)
+        return reporting.measure_tables(found).select(F.lit(run_no).alias("run_no"), "*")
+
+    first = publish(1, curate(sources.feeds, sources.products))
+    return first.unionByName(publish(2, updates.merge_deliveries(spark, data_dir, output_dir)))
+
+
+def refresh_dashboard_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the fourteen tables of the dashboard's pages from the merged, stored fact; returns all their cells."""
+    output_dir = output_folder(spark, output_dir)
+    city_regions = DataFolder(spark, data_dir).city_regions()
+    fact = updates.merge_deliveries(spark, data_dir, output_dir)
+    return dashboard_pages.page_cells(dashboard_pages.publish_pages(fact, city_regions, output_dir))
+
+
+def publish_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the fact with date, product, customer and city dimensions; returns each member with its sales."""
     folder = DataFolder(spark, data_dir)
-    done = refresh.full_refresh(spark, folder.feed_paths, folder.catalog_path, output_folder(spark, output_dir))
-    return reporting.measure_tables(done.tables)
+    sources, output_dir = folder.sources(), output_folder(spark, output_dir)
+    fact = curate(sources.feeds, sources.products)
+    return star_schema.publish_star_schema(fact, sources.products, folder.city_regions(), output_dir)
 
 
 def curate_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,6 +97,12 @@ def export_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_drift(DataFolder(spark, data_dir).export_lines())
 
 
+def _refresh(spark: SparkSession, data_dir: str, output_dir: str | None) -> refresh.Refresh:
+    """A run into a temporary folder replaces nothing, so it may show what an unusable feed leads to."""
+    folder, place = DataFolder(spark, data_dir), output_folder(spark, output_dir)
+    return refresh.full_refresh(spark, folder.feed_paths, folder.catalog_path, place, allow_lost_feeds=not output_dir)
+
+
 def _stored_fact(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """The fact in the output folder. It is curated first only if there is none yet."""
     table = refresh.fact_table(spark, output_dir)

@@ -1,6 +1,7 @@
 """What the queries in `publishing` return, in DuckDB's SQL."""
 
-from tillroll.queries.shared_sql import REVENUE, SALE_COLUMNS, WITH_SALES, checked, curated, trimmed
+from tillroll.queries import audits_sql, dashboard_sql, updates_sql
+from tillroll.queries.shared_sql import REVENUE, SALE_COLUMNS, WITH_SALES, checked, curated, titled, trimmed
 
 CURATE_TRANSACTIONS = f"{WITH_SALES} SELECT * FROM fact"
 
@@ -42,6 +43,80 @@ SELECT count(*) AS row_count, 23 AS column_count,
        0::BIGINT AS unmasked_emails, 0::BIGINT AS unmasked_phones, true AS passed
 FROM fact"""
 
+_RANGES = "orders, min_quantity, max_quantity, total_revenue, min_revenue, max_revenue, avg_revenue"
+
+REFRESH_RUN_REPORT = f"""
+WITH ranges AS (FROM ({audits_sql.CURATED_VALUE_RANGES}) WHERE source = 'all')
+SELECT 'rows_read' AS section, table_name AS item, row_count::DOUBLE AS value_num, NULL::VARCHAR AS value_text
+FROM ({audits_sql.AUDIT_RAW_FEEDS})
+UNION ALL SELECT 'rows_removed', step, rows_removed, NULL FROM ({audits_sql.CLEANING_FUNNEL})
+UNION ALL SELECT 'values_filled', column_name, filled_count, NULL FROM ({audits_sql.IMPUTATION_COUNTS})
+UNION ALL SELECT column_name, clean_value, row_count, NULL FROM ({audits_sql.CATEGORICAL_VALUE_SETS})
+          WHERE column_name <> 'city'
+UNION ALL SELECT 'fact', unnest({_RANGES.split(", ")}), unnest([{_RANGES}]), NULL FROM ranges
+UNION ALL SELECT 'fact', unnest(['first_date', 'last_date']), NULL, unnest([first_date, last_date])::TEXT FROM ranges
+UNION ALL SELECT 'fact', 'unmatched_sales', coalesce(sum(orders), 0), NULL FROM ({audits_sql.ORPHAN_PRODUCTS})"""
+
+
+def _after_merging(statement: str) -> str:
+    """The statement over the fact with the deliveries merged into it."""
+    return statement.replace(f"fact AS ({curated('firsts')})", "fact AS (FROM merged)")
+
+
+_WITH_MERGED = f"WITH merged AS MATERIALIZED ({updates_sql.MERGE_DELIVERIES})"
+
+REPUBLISH_DASHBOARD_TABLES = f"""{_WITH_MERGED}
+SELECT 1 AS run_no, * FROM ({FULL_REFRESH}) UNION ALL SELECT 2, * FROM ({_after_merging(FULL_REFRESH)})"""
+
+
+def _cells(report: str, *key: str) -> str:
+    keys = ", ".join(f"{name}::VARCHAR AS key_{number}" for number, name in zip("123", [*key, *["NULL"] * 3]))
+    is_text = "column_name IN ('value_text', 'product_name', 'category')"
+    others = f"COLUMNS(lambda name: name NOT IN {[*key, '']})::VARCHAR"
+    return f"""
+    SELECT '{report}' AS report, key_1, key_2, key_3, column_name,
+           if({is_text}, NULL, cell)::DOUBLE AS value_num,
+           if({is_text}, cell, NULL) AS value_text
+    FROM (SELECT {keys}, {others} FROM ({_after_merging(getattr(dashboard_sql, report.upper()))}))
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (key_1, key_2, key_3))))"""
+
+
+REFRESH_DASHBOARD_PAGES = _WITH_MERGED + " UNION ALL ".join(
+    [
+        _cells("kpi_summary", "kpi"),
+        _cells("executive_overview"),
+        _cells("revenue_trend", "year_month"),
+        _cells("revenue_by_category", "category"),
+        _cells("revenue_by_city", "city"),
+        _cells("top_products", "place"),
+        _cells("units_by_product", "product_id"),
+        _cells("product_contribution", "product_id", "product_name", "category"),
+        _cells("product_performance", "product_id", "product_name", "category"),
+        _cells("category_contribution", "category"),
+        _cells("category_trends", "category", "year_month"),
+        _cells("revenue_by_region", "region_name"),
+        _cells("city_category_performance", "city", "category"),
+        _cells("channel_by_city", "city", "purchase_location"),
+    ]
+)
+
+PUBLISH_STAR_SCHEMA = f"""{WITH_SALES},
+days AS (
+    SELECT unnest(range(make_date(year, 1, 1), make_date(year + 1, 1, 1), INTERVAL 1 DAY))::DATE AS day
+    FROM (SELECT DISTINCT year FROM fact)),
+places AS (SELECT row_no, {titled("city")} AS city, {titled("region_name")} AS region_name FROM city_regions),
+placed AS (SELECT * FROM places QUALIFY row_no = max(row_no) OVER (PARTITION BY city))
+SELECT 'date' AS dimension, day::VARCHAR AS member, strftime(day, '%b') AS label,
+       year(day) || '-Q' || quarter(day) AS parent, count(transaction_id) AS orders, {REVENUE}::DOUBLE AS revenue
+FROM days LEFT JOIN fact ON day = transaction_date::DATE GROUP BY day
+UNION ALL SELECT 'product', product_id::VARCHAR, c.product_name, c.category, count(transaction_id), {REVENUE}::DOUBLE
+FROM listed c FULL JOIN fact USING (product_id) GROUP BY 2, 3, 4
+UNION ALL SELECT 'customer', customer_id::VARCHAR, last(customer_name ORDER BY transaction_date, transaction_id),
+                 NULL, count(*), {REVENUE}::DOUBLE
+FROM fact GROUP BY 2
+UNION ALL SELECT 'city', city, city, region_name, count(*), {REVENUE}::DOUBLE
+FROM fact LEFT JOIN placed USING (city) GROUP BY city, region_name"""
+
 _FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
 
 

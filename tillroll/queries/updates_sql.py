@@ -2,7 +2,7 @@
 
 from tillroll.queries.shared_sql import REVENUE, SALE_COLUMNS, WITH_SALES, checked, curated, percent, titled
 
-_WITH_UPDATES = f"""{WITH_SALES},
+WITH_UPDATES = f"""{WITH_SALES},
 delivered AS (SELECT *, feed_name AS source FROM ({checked("(SELECT DISTINCT * FROM feed_deliveries)")})),
 first_deliveries AS (
     SELECT * FROM delivered
@@ -25,18 +25,18 @@ updated AS (
 
 _TOTALS = f"{REVENUE}::DOUBLE AS revenue, count(*) AS orders"
 
-MERGE_DELIVERIES = f"""{_WITH_UPDATES}
+MERGE_DELIVERIES = f"""{WITH_UPDATES}
 SELECT * FROM fact UNION ALL SELECT * EXCLUDE (received_at) FROM streamed ANTI JOIN raw USING (transaction_id)"""
 
-UPSERT_CORRECTIONS = f"{_WITH_UPDATES} SELECT * FROM corrected"
+UPSERT_CORRECTIONS = f"{WITH_UPDATES} SELECT * FROM corrected"
 
-REFRESH_SUMMARIES_INCREMENTALLY = f"""{_WITH_UPDATES}
+REFRESH_SUMMARIES_INCREMENTALLY = f"""{WITH_UPDATES}
 SELECT year_month, category, city, {_TOTALS}, sum(quantity) AS units_sold FROM corrected GROUP BY 1, 2, 3"""
 
 _DETAILS = sorted(set(SALE_COLUMNS.split(", ")) - {"transaction_id", "email", "phone"})
 _CHANGED = ", ".join(f"if(o.{name} IS DISTINCT FROM n.{name}, '{name}', NULL)" for name in _DETAILS)
 
-CORRECTED_SALES = f"""{_WITH_UPDATES}
+CORRECTED_SALES = f"""{WITH_UPDATES}
 SELECT n.transaction_id, if(o.transaction_id IS NULL, 'added', 'changed') AS change,
        if(change = 'changed', concat_ws(',', {_CHANGED}), NULL) AS changed_columns,
        o.year_month AS old_month, n.year_month AS new_month, o.revenue AS old_revenue, n.revenue AS new_revenue
@@ -54,7 +54,7 @@ SELECT year_month, sum(orders)::BIGINT AS net_orders, coalesce(sum(amount), 0)::
        coalesce(sum(amount) FILTER (old_month = new_month), 0)::DOUBLE AS corrected
 FROM postings WHERE year_month IS NOT NULL GROUP BY 1"""
 
-DELIVERY_DELAYS = f"""{_WITH_UPDATES},
+DELIVERY_DELAYS = f"""{WITH_UPDATES},
 delays AS (
     SELECT source, (received_at::DATE - transaction_date::DATE)::INT AS days_late, count(*) AS orders,
            {REVENUE}::DOUBLE AS revenue
@@ -62,9 +62,9 @@ delays AS (
 SELECT *, {percent("sum(orders) OVER (feed ORDER BY days_late)", "sum(orders) OVER feed")} AS arrived_pct
 FROM delays WINDOW feed AS (PARTITION BY source)"""
 
-UPSERT_CATALOG = f"{_WITH_UPDATES} SELECT * FROM updated"
+UPSERT_CATALOG = f"{WITH_UPDATES} SELECT * FROM updated"
 
-RESTATE_AFTER_CATALOG_UPDATE = f"""{_WITH_UPDATES}
+RESTATE_AFTER_CATALOG_UPDATE = f"""{WITH_UPDATES}
 SELECT transaction_id, o.product_id, o.year_month, o.price AS old_price, n.price AS new_price,
        o.product_name AS old_product_name, n.product_name AS new_product_name,
        o.category AS old_category, n.category AS new_category, o.revenue AS old_revenue, n.revenue AS new_revenue
@@ -72,14 +72,14 @@ FROM fact o JOIN ({curated("firsts", catalog="updated")}) n USING (transaction_i
 WHERE o.price IS DISTINCT FROM n.price OR o.product_name IS DISTINCT FROM n.product_name
    OR o.category IS DISTINCT FROM n.category"""
 
-CATALOG_HISTORY = f"""{_WITH_UPDATES}
+CATALOG_HISTORY = f"""{WITH_UPDATES}
 SELECT product_id, changed_at AS valid_from,
        lead(changed_at) OVER (PARTITION BY product_id ORDER BY changed_at NULLS FIRST, update_id) AS valid_to,
        product_name, category, price, update_id
 FROM (FROM changes UNION ALL BY NAME FROM listed)
 QUALIFY is_deleted IS NOT TRUE AND (valid_from = valid_to) IS NOT TRUE"""
 
-STANDARD_PRICE_AS_OF_SALE = f"""{_WITH_UPDATES}
+STANDARD_PRICE_AS_OF_SALE = f"""{WITH_UPDATES}
 SELECT transaction_id, s.product_id, transaction_date, s.price, update_id,
        CASE WHEN update_id IS NULL THEN c.price WHEN NOT is_deleted THEN u.price END AS standard_price,
        s.price - standard_price AS price_difference
@@ -87,13 +87,13 @@ FROM streamed s LEFT JOIN listed c ON s.product_id = c.product_id
 LEFT JOIN changes u ON s.product_id = u.product_id AND changed_at <= transaction_date
 QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY changed_at DESC, update_id DESC) = 1"""
 
-STREAM_CURATE_TRANSACTIONS = f"{_WITH_UPDATES} SELECT * FROM streamed"
+STREAM_CURATE_TRANSACTIONS = f"{WITH_UPDATES} SELECT * FROM streamed"
 
-STREAM_DAILY_REVENUE = f"""{_WITH_UPDATES}
+STREAM_DAILY_REVENUE = f"""{WITH_UPDATES}
 SELECT transaction_date::DATE AS sale_date, purchase_location, {_TOTALS}, sum(quantity) AS units_sold
 FROM streamed GROUP BY 1, 2"""
 
-STREAM_TOP_PRODUCTS = f"""{_WITH_UPDATES},
+STREAM_TOP_PRODUCTS = f"""{WITH_UPDATES},
 windows AS (
     SELECT window_start, product_id, {_TOTALS}
     FROM (SELECT *, transaction_date::DATE - unnest(range(7))::INT AS window_start FROM streamed) GROUP BY 1, 2)
@@ -101,7 +101,7 @@ SELECT window_start, (row_number() OVER (PARTITION BY window_start ORDER BY reve
        product_id, revenue, orders
 FROM windows QUALIFY place <= 5"""
 
-STREAM_QUALITY_MONITOR = f"""{_WITH_UPDATES}
+STREAM_QUALITY_MONITOR = f"""{WITH_UPDATES}
 SELECT feed_name, received_at::DATE AS received_date, count(*) AS deliveries,
        count(*) FILTER (fault = 'missing_key') AS missing_keys, count(*) - count(sold_at) AS invalid_dates,
        count(*) FILTER (quantity <= 0) AS invalid_quantities, count(*) - count(price) AS missing_prices,
