@@ -7,10 +7,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.arrays import in_heaps
 from tillroll.llm.prefilter import BloomFilter
 from tillroll.llm.tasks import Columns, map_slices
 from tillroll.llm.words import ALPHANUMERIC, LOWER_CASE, Texts, Words
 
+# A task adds up this many matches at a time, so that a common phrase leaves it as a few rows.
+MATCHES_PER_FLUSH = 1 << 22
+
 
 def plain_words(texts: pa.Array) -> Words:
     """Words without punctuation or case. Every character outside ASCII counts as a letter."""
@@ -24,13 +28,16 @@ def count_phrases(docs: DataFrame, wanted: DataFrame, sizes: Sequence[int]) -> D
     """
     bloom = BloomFilter.of(wanted.select("shingle"))
 
-    def count(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def matches(slices: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in slices:
             words = plain_words(batch["text"])
-            for size in sizes:
-                _, hashes = words.shingles(size)
-                found, counts = np.unique(hashes[bloom.may_hold(hashes)], return_counts=True)
-                yield {"shingle": found.view(np.int64), "occurrences": counts}
+            for _, hashes in map(words.shingles, sizes):
+                yield hashes[bloom.may_hold(hashes)]
+
+    def count(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for found in in_heaps(matches(slices), MATCHES_PER_FLUSH):
+            shingles, counts = np.unique(found, return_counts=True)
+            yield {"shingle": shingles.view(np.int64), "occurrences": counts}
 
     counted = map_slices(docs.select("text"), count, "shingle bigint, occurrences bigint")
     return counted.groupBy("shingle").agg(F.sum("occurrences").alias("occurrences"))
