@@ -44,10 +44,14 @@ class Similarity:
 
 
 class Signatures(NamedTuple):
-    """Runs of segment ``hashes``, one run per ``text`` and ``level``. A linked set shares ``needed`` of a run."""
+    """Runs of segment ``hashes``, one run per ``text`` and ``level``. A linked set shares ``needed`` of a run.
+
+    A run's ``owner`` is a hash of its set and level.
+    """
 
     text: np.ndarray
     level: np.ndarray
+    owner: np.ndarray
     needed: np.ndarray
     hashes: np.ndarray
 
@@ -87,17 +91,21 @@ class ShingleSets:
         members, segment_sizes = self._cut(text, level)
         run, fragment = spread(1 << level)
         names = ((1 << level)[run] + fragment).astype(np.uint64)
-        return Signatures(text, level, needed, mix(run_sums(members, bounds_of(segment_sizes)) + names))
+        hashes = mix(run_sums(members, bounds_of(segment_sizes)) + names)
+        return Signatures(text, level, self.digests[text, 1] ^ mix(level), needed, hashes)
+
+    def segments(self) -> pa.ListArray:
+        """For each set, its n-grams in each counting fragment."""
+        segments = as_lists(self.hashes.view(np.int64), self._segment_sizes(COUNTING_LEVEL))
+        return as_lists(segments, np.full(len(self.sizes), 2**COUNTING_LEVEL))
 
-    def segments(self, wanted: np.ndarray) -> pa.ListArray:
-        """For the texts of the mask, the n-grams in each counting fragment. The others get an empty list."""
-        members, sizes = self._cut(np.flatnonzero(wanted), np.full(wanted.sum(), COUNTING_LEVEL))
-        return as_lists(as_lists(members.view(np.int64), sizes), wanted * 2**COUNTING_LEVEL)
+    def parities(self) -> pa.ListArray:
+        """For each set, a bit per fine fragment that is set if the segment's size is odd."""
+        bits = np.packbits(self._segment_sizes(PARITY_LEVEL).astype(np.uint8) & 1)
+        return as_lists(bits.view(np.int64), np.full(len(self.sizes), PARITY_WORDS))
 
-    def parities(self, wanted: np.ndarray) -> pa.ListArray:
-        """For the texts of the mask, a bit per fine fragment that is set if the segment's size is odd."""
-        _, sizes = self._cut(np.flatnonzero(wanted), np.full(wanted.sum(), PARITY_LEVEL))
-        return as_lists(np.packbits(sizes & 1).view(np.int64), wanted * PARITY_WORDS)
+    def _segment_sizes(self, level: int) -> np.ndarray:
+        return self._cut(np.arange(len(self.sizes)), np.full(len(self.sizes), level))[1]
 
     def _cut(self, text: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The n-grams of the listed texts, end to end, and the sizes of their segments at the listed levels."""

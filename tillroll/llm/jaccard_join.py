@@ -5,7 +5,8 @@ fragment separately and summed per pair. The fragments also say which pairs are
 
 1. Linked sets are equal in a known number of fine fragments. A census of all segments rules out the sets with
    too few shared ones, and sorts the others into buckets by their rarest, which keeps boilerplate out.
-2. A pair from one bucket is counted only if the sizes and the parities of its segments allow a link.
+2. Only sets in a bucket are read again for their n-grams. A pair from one bucket is counted only if
+   the sizes and the parities of its segments allow a link.
 
 No step samples or estimates. N-grams and sets are compared by hashes, which is the only source of error.
 See Rong et al., "Fast and Scalable Distributed Set Similarity Joins for Big Data Analytics" (2017), and Deng et
@@ -18,10 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import sum_of
-from tillroll.llm.arrays import as_lists, bounds_of, run_sums
+from tillroll.functions.numbers import total
+from tillroll.llm.arrays import as_lists
 from tillroll.llm.fragments import PARITY_WORDS, ShingleSets, Similarity
-from tillroll.llm.prefilter import BloomFilter, row_key, split_off
-from tillroll.llm.segment_census import Census, signatures_of, take_census
+from tillroll.llm.prefilter import row_key, split_off
+from tillroll.llm.segment_census import crowded_segments, shared_segments
 from tillroll.llm.tasks import Columns, add_text_columns
 from tillroll.operators.components import connected_components
 from tillroll.operators.lookup import lookup
@@ -39,14 +41,20 @@ class JaccardJoin:
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity()):
-        census = take_census(docs, similarity)
+        docs = docs.select("doc_id", "text")
         self._min_pct = similarity.min_pct
-        self._sets = materialize(_describe_sets(docs, similarity, census))
-        self._buckets = materialize(_rarest_buckets(self._per_set("signatures"), census))
+        self._documents = materialize(_describe_documents(docs, similarity))
+        self._sets = materialize(_distinct_sets(self._documents))
+
+        runs = self._documents.select("set_id", F.inline("runs"))
+        n_segments = runs.agg(total("segments")).first()[0]
+        shared = shared_segments(docs, similarity, n_segments, self._documents.select(F.explode("crowded")))
+        self._buckets = materialize(_rarest_buckets(shared, runs.distinct()))
+        self._contents = materialize(_contents(docs, self._sets.join(self._buckets, "set_id", "left_semi"), similarity))
 
     def membership(self) -> DataFrame:
         """Each document's ``doc_id``, ``set_id`` and ``n_shingles``."""
-        return self._sets.select("row_key.doc_id", "set_id", "n_shingles")
+        return self._documents.select("row_key.doc_id", "set_id", "n_shingles")
 
     def links(self) -> DataFrame:
         """Every link between different sets, once: ``one``, ``other``, their ``overlap`` and ``similarity``.
@@ -69,11 +77,9 @@ class JaccardJoin:
         bridges = _as_edges(self._count_overlaps(self._pairs_across(grouped)))
         groups = connected_components(bridges.unionByName(groups.withColumnRenamed("root", "neighbour")))
 
-        documents = self._sets.select("row_key", "set_id", "n_shingles")
-        rank = F.struct(F.isnull("row_key.doc_id").alias("unnamed"), "row_key")
-        sets = documents.where("n_shingles > 0").groupBy("set_id")
-        sets = materialize(sets.agg(F.min(rank).alias("first"), F.count("*").alias("n")).transform(_with_group, groups))
-        totals = sets.groupBy("group").agg(F.min("first")["row_key"].alias("kept"), F.sum("n").alias("size"))
+        documents = self._documents.select("row_key", "set_id", "n_shingles")
+        sets = materialize(self._sets.transform(_with_group, groups))
+        totals = sets.groupBy("group").agg(F.min("first")["row_key"].alias("kept"), F.sum("copies").alias("size"))
         per_set = lookup(sets, totals, "group", spread_by="set_id", how="inner").where("size > 1")
         kept = F.coalesce("kept", "row_key")
         return lookup(documents, per_set.select("set_id", "kept", "size"), "set_id", spread_by="row_key").select(
@@ -85,11 +91,6 @@ class JaccardJoin:
             (kept == F.col("row_key")).alias("keeper"),
         )
 
-    def _per_set(self, *columns: str, where: Column | None = None) -> DataFrame:
-        """One row for each set that may have a link."""
-        rows = self._sets.where("may_link" if where is None else F.col("may_link") & where)
-        return rows.select("set_id", *columns).dropDuplicates(["set_id"])
-
     def _pairs_with_leaders(self) -> DataFrame:
         """Each set with the most central set of all its buckets."""
         leaders = self._buckets.groupBy("bucket").agg(F.max(F.struct("centrality", "set_id")).alias("leader"))
@@ -119,7 +120,7 @@ class JaccardJoin:
             .where("rows > 0")
         )
         members = lookup(grouped, undecided, "bucket", spread_by="set_id", how="inner", key_source=self._buckets)
-        members = materialize(members).join(self._per_set("n_shingles", "parities"), "set_id")
+        members = materialize(members).join(self._contents.drop("segments"), "set_id")
 
         def tiles(sets: DataFrame, own: str, copied: str) -> DataFrame:
             placed = sets.withColumn(own, F.pmod(F.hash("set_id"), F.col(own)))
@@ -141,11 +142,7 @@ class JaccardJoin:
 
     def _count_overlaps(self, pairs: DataFrame) -> DataFrame:
         """The pairs that are links: join their segments fragment by fragment, and sum the partial overlaps."""
-        pairs = materialize(pairs)
-        paired = BloomFilter.of(pairs.select(F.explode(F.array(F.xxhash64("one"), F.xxhash64("other")))))
-        segments = self._per_set("segments", where=paired.may_hold_column(F.xxhash64("set_id"))).select(
-            "set_id", F.posexplode("segments")
-        )
+        segments = self._contents.select("set_id", F.posexplode("segments"))
         partial = (
             pairs.join(segments.toDF("one", "fragment", "ones"), "one")
             .join(segments.toDF("other", "fragment", "others"), ["other", "fragment"])
@@ -178,58 +175,65 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return single.unionByName(joined.where("_keeper IS NOT FALSE").drop("_keeper").dropDuplicates(["doc_id", "text"]))
 
 
-def _describe_sets(docs: DataFrame, similarity: Similarity, census: Census) -> DataFrame:
-    """Each document's set. Its contents are given only if it has enough shared segments, so that it ``may_link``."""
-    shared, shard_bits = BloomFilter.of(census.shared.select("signature")), census.shard_bits
+def _describe_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document's set, the ``runs`` of segments that it enters the census with, and the ``crowded`` ones."""
 
     def describe(texts: pa.Array) -> Columns:
         sets = ShingleSets(texts, similarity)
-        text, level, needed, hashes = sets.signatures()
-        signatures = signatures_of(hashes, shard_bits)
-        is_shared = shared.may_hold(signatures)
-        has_enough = run_sums(is_shared, bounds_of(1 << level)) >= needed
-        run = np.repeat(np.arange(len(text)), 1 << level)
-        useful = is_shared & has_enough[run]
-        run = run[useful]
-        counts = np.bincount(text[run], minlength=len(texts))
-        fields = {"signature": signatures[useful], "level": level[run], "needed": needed[run]}
+        found = sets.signatures()
+        runs = {"owner": found.owner.view(np.int64), "segments": 1 << found.level, "needed": found.needed}
         return {
             "set_id": [digest.tobytes() for digest in sets.digests],
             "n_shingles": sets.sizes,
-            "may_link": counts > 0,
-            "signatures": as_lists(pa.record_batch(fields).to_struct_array(), counts),
-            "segments": sets.segments(counts > 0),
-            "parities": sets.parities(counts > 0),
+            "runs": as_lists(pa.record_batch(runs).to_struct_array(), np.bincount(found.text, minlength=len(texts))),
+            "crowded": crowded_segments(found, len(texts)),
         }
 
-    columns = """set_id binary, n_shingles bigint, may_link boolean, segments array<array<bigint>>,
-        parities array<bigint>, signatures array<struct<signature: bigint, level: int, needed: int>>"""
+    columns = """set_id binary, n_shingles bigint, crowded array<bigint>,
+        runs array<struct<owner: bigint, segments: int, needed: int>>"""
     return add_text_columns(docs.select(row_key().alias("row_key"), "text"), describe, columns).drop("text")
 
 
-def _rarest_buckets(sets: DataFrame, census: Census) -> DataFrame:
+def _distinct_sets(documents: DataFrame) -> DataFrame:
+    """Each non-empty set with the ``first`` of its documents and the number of ``copies``."""
+    rank = F.struct(F.isnull("row_key.doc_id").alias("unnamed"), "row_key")
+    by_set = documents.where("n_shingles > 0").groupBy("set_id")
+    return by_set.agg(F.min(rank).alias("first"), F.count("*").alias("copies"))
+
+
+def _rarest_buckets(shared: DataFrame, runs: DataFrame) -> DataFrame:
     """The buckets in which each set is sure to meet all its partners, and its ``centrality``.
 
     Linked sets share ``needed`` segments, so the rarest of those is not among the ``needed - 1`` commonest of
-    either. A set is central if its segments are common, as those of a much-copied original are.
+    either. A set is central if its segments are common, as those of a much-edited original are.
     """
-    in_buckets = (
-        sets.select("set_id", F.inline("signatures"))
-        .join(census.shared, "signature")
-        .groupBy("set_id", "level", "needed", "bucket")
-        .count()
-    )
-    of_set = Window.partitionBy("set_id", "level")
-    at_least_as_common = F.sum("count").over(of_set.orderBy(F.desc("bucket")))
-    mean_documents = F.sum(F.col("count") * F.shiftright("bucket", 32)).over(of_set) / F.pow(2, "level")
+    of_run = Window.partitionBy("owner", "set_id")
+    at_least_as_common = F.sum("count").over(of_run.orderBy(F.desc("bucket")))
+    mean_owners = F.sum(F.col("count") * F.shiftright("bucket", 32)).over(of_run) / F.col("segments")
     return (
-        in_buckets.withColumns({"is_rare": at_least_as_common >= F.col("needed"), "centrality": mean_documents})
+        shared.groupBy("owner", "bucket")
+        .count()
+        .join(runs, "owner")
+        .withColumns({"is_rare": at_least_as_common >= F.col("needed"), "centrality": mean_owners})
         .where("is_rare")
         .groupBy("set_id", "bucket")
         .agg(F.max("centrality").alias("centrality"))
     )
 
 
+def _contents(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``segments`` and ``parities`` of some distinct sets, from the text of each one's first document."""
+
+    def cut(texts: pa.Array) -> Columns:
+        found = ShingleSets(texts, similarity)
+        return {"n_shingles": found.sizes, "segments": found.segments(), "parities": found.parities()}
+
+    _, joined = split_off(docs, sets.select("first.row_key", "set_id"))
+    texts = joined.where("set_id IS NOT NULL").dropDuplicates(["set_id"]).select("set_id", "text")
+    columns = "n_shingles bigint, segments array<array<bigint>>, parities array<bigint>"
+    return add_text_columns(texts, cut, columns).drop("text")
+
+
 def _as_edges(links: DataFrame) -> DataFrame:
     return links.select(F.col("one").alias("node"), F.col("other").alias("neighbour"))
 

@@ -1,12 +1,12 @@
 """Which segments occur in more than one n-gram set, counted exactly over the whole corpus.
 
-Nearly all segments are unique, so a row for each would be the largest shuffle by far. Instead a task adds up its
-own segments and sends one packed array per *shard* of the hash range, at about eight bytes a segment. Shards grow
-in number with the corpus and not in size, and a segment that a third of all documents have is one entry per array.
+Nearly all segments are unique, so a row for each would be the largest shuffle by far. Instead a task sends one
+packed array per *shard* of the hash range, at twelve bytes a segment, and only shared segments become rows. Shards
+grow in number with the corpus and not in size. A *crowded* segment would overfill its shard, so it is salted over
+shards of their own and counted afterwards by an ordinary aggregate.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,77 +14,81 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import as_lists, in_heaps, run_bounds, run_sums
-from tillroll.llm.fragments import ShingleSets, Similarity
+from tillroll.llm.arrays import as_lists, in_heaps, mix, once_per_owner, run_bounds
+from tillroll.llm.fragments import ShingleSets, Signatures, Similarity
+from tillroll.llm.prefilter import BloomFilter
 from tillroll.llm.tasks import Columns, map_slices
+from tillroll.operators.lookup import lookup
 from tillroll.sources.scratch import materialize
 
-TEXT_BYTES_PER_SHARD = 8 << 20
-SEGMENTS_PER_FLUSH = 1 << 19
+SEGMENTS_PER_SHARD = 1 << 20
+SEGMENTS_PER_FLUSH = 1 << 20
 
-_LOW_HALF = 0xFFFFFFFF
-
-
-@dataclass(frozen=True)
-class Census:
-    """The stored table ``shared`` of ``signature`` and ``bucket``, for signatures of 32 + ``shard_bits`` bits.
+# A segment is crowded if this many texts of any one slice have it, as is bound to happen to a common one.
+CROWD = 4
 
-    Segments that the same documents have get the same bucket number, and rarer segments get lower ones.
-    """
+_LOW_HALF = 0xFFFFFFFF
+_MOST_COUNTED = 2**31 - 1
 
-    shared: DataFrame
-    shard_bits: int
 
+def crowded_segments(found: Signatures, n_texts: int) -> pa.ListArray:
+    """The hashes of a slice's crowded segments, each listed with the first text that has it."""
+    _, first, counts = np.unique(found.hashes, return_index=True, return_counts=True)
+    first = np.sort(first[counts >= CROWD])
+    text = np.repeat(found.text, 1 << found.level)[first]
+    return as_lists(found.hashes[first].view(np.int64), np.bincount(text, minlength=n_texts))
 
-def signatures_of(hashes: np.ndarray, shard_bits: int) -> np.ndarray:
-    """Segment hashes cut to a shard number and 32 bits. A collision adds a candidate and loses nothing."""
-    return (hashes >> (32 - shard_bits)).view(np.int64)
 
+def shared_segments(docs: DataFrame, similarity: Similarity, n_segments: int, crowded: DataFrame) -> DataFrame:
+    """A row of ``owner`` and ``bucket`` for each segment that another owner has too.
 
-def take_census(docs: DataFrame, similarity: Similarity) -> Census:
-    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    Segments with the same owners get the same bucket, whose upper half is the number of those owners.
+    ``n_segments`` and the stored hashes of the `crowded_segments` decide only how the work is divided.
+    """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shard_bits = max(text_bytes // TEXT_BYTES_PER_SHARD, 4 * partitions).bit_length()
-
-    def with_owner(batch: pa.RecordBatch) -> np.ndarray:
-        sets = ShingleSets(batch["text"], similarity)
-        found = sets.signatures()
-        owners = np.repeat(sets.digests[found.text, 0].view(np.int64) & _LOW_HALF, 1 << found.level)
-        return np.stack([signatures_of(found.hashes, shard_bits), owners], axis=1)
-
-    def tally(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (_pack(*heap.T) for heap in in_heaps(map(with_owner, slices), SEGMENTS_PER_FLUSH))
-
-    columns = "shard int, entries array<bigint>, documents array<int>, mixed array<boolean>"
-    packed = map_slices(docs.select("text"), tally, columns)
-    shared = packed.groupBy("shard").applyInArrow(_shared_in_shard, "signature bigint, bucket bigint")
-    return Census(materialize(shared), shard_bits)
-
-
-def _pack(signatures: np.ndarray, owners: np.ndarray) -> Columns:
-    """One entry per signature: its low half, then a tag of its one owner or, if ``mixed``, the sum of all tags."""
-    order = np.argsort(signatures)
+    shard_bits = max(n_segments // SEGMENTS_PER_SHARD, 4 * partitions).bit_length()
+    crowds = BloomFilter.of(crowded)
+
+    def with_owners(batch: pa.RecordBatch) -> np.ndarray:
+        found = ShingleSets(batch["text"], similarity).signatures()
+        return np.stack([found.hashes, np.repeat(found.owner, 1 << found.level)], axis=1)
+
+    def pack(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for heap in in_heaps(map(with_owners, slices), SEGMENTS_PER_FLUSH):
+            hashes, owners = heap[once_per_owner(*heap.T)].T
+            is_crowded = crowds.may_hold(hashes)
+            shards = (np.where(is_crowded, mix(hashes ^ owners), hashes) >> (64 - shard_bits)).astype(np.int32)
+            shards[is_crowded] = ~shards[is_crowded]
+            order = np.argsort(shards)
+            bounds = run_bounds(shards[order])
+            yield {
+                "shard": shards[order[bounds[:-1]]],
+                # Within a shard 32 bits will do, since a collision only adds a candidate.
+                "signatures": as_lists(hashes[order].astype(np.int32), np.diff(bounds)),
+                "owners": as_lists(owners[order].view(np.int64), np.diff(bounds)),
+            }
+
+    packed = map_slices(docs.select("text"), pack, "shard int, signatures array<int>, owners array<bigint>")
+    rows = materialize(packed.groupBy("shard").applyInArrow(_count_shard, "owner bigint, bucket bigint, signature int"))
+
+    uncounted = rows.where("bucket IS NULL").drop("bucket")
+    bucket = F.shiftleft(F.least(F.count("*"), F.lit(_MOST_COUNTED)), 32) + F.bit_xor("owner").bitwiseAND(_LOW_HALF)
+    buckets = uncounted.groupBy("signature").agg(bucket.alias("bucket")).where(F.shiftright("bucket", 32) > 1)
+    counted = lookup(uncounted, buckets, "signature", spread_by="owner", how="inner")
+    return rows.where("bucket IS NOT NULL").unionByName(counted).drop("signature")
+
+
+def _count_shard(packed: pa.Table) -> pa.Table:
+    """The shard's shared segments with their bucket or, if it holds crowded ones, all with their signature."""
+    signatures, owners = (pc.list_flatten(packed[name]).to_numpy() for name in ("signatures", "owners"))
+    distinct = once_per_owner(owners.view(np.uint64), signatures)
+    order = distinct[np.argsort(signatures[distinct])]
     signatures, owners = signatures[order], owners[order]
+    if packed["shard"][0].as_py() < 0:
+        return pa.table({"owner": owners, "bucket": pa.nulls(len(owners), pa.int64()), "signature": signatures})
+
     bounds = run_bounds(signatures)
-    heads = bounds[:-1]
-    mixed = np.minimum.reduceat(owners, heads) != np.maximum.reduceat(owners, heads)
-    tags = np.where(mixed, run_sums(owners, bounds) & _LOW_HALF, owners[heads])
-    shards = signatures[heads] >> 32
-    shard_bounds = run_bounds(shards)
-    lists = {"entries": signatures[heads] << 32 | tags, "documents": np.diff(bounds), "mixed": mixed}
-    return {name: as_lists(values, np.diff(shard_bounds)) for name, values in lists.items()} | {
-        "shard": shards[shard_bounds[:-1]]
-    }
-
-
-def _shared_in_shard(packed: pa.Table) -> pa.Table:
-    entries, documents, mixed = (pc.list_flatten(packed[name]).to_numpy() for name in ("entries", "documents", "mixed"))
-    order = np.argsort(entries)
-    entries, documents, mixed = entries[order], documents[order].astype(np.int64), mixed[order]
-    low_halves = entries >> 32 & _LOW_HALF
-    bounds = run_bounds(low_halves)
-    shared = (entries[bounds[:-1]] != entries[bounds[1:] - 1]) | (run_sums(mixed, bounds) > 0)
-    owners = run_sums((entries & _LOW_HALF) * np.where(mixed, 1, documents), bounds) & _LOW_HALF
-    buckets = np.minimum(run_sums(documents, bounds), 2**31 - 1) << 32 | owners
-    signatures = packed["shard"][0].as_py() << 32 | low_halves[bounds[:-1]]
-    return pa.table({"signature": signatures[shared], "bucket": buckets[shared]})
+    sizes = np.diff(bounds)
+    buckets = sizes << 32 | np.bitwise_xor.reduceat(owners, bounds[:-1]) & _LOW_HALF
+    rows = {"owner": owners, "bucket": buckets.repeat(sizes), "signature": pa.nulls(len(owners), pa.int32())}
+    return pa.table(rows).filter((sizes > 1).repeat(sizes))

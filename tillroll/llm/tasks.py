@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillroll.functions.columns import quoted
 from tillroll.llm.arrays import run_bounds
 
 # A slice holds at most this much text, plus one whole text. Its working arrays then fit the processor's cache.
@@ -38,7 +39,7 @@ def add_text_columns(docs: DataFrame, compute: Callable[[pa.Array], Columns], co
                 yield _record_batch(compute(texts[part]), arrow_schema).to_struct_array()
 
     # As a generator the function runs once, also when its columns are first filtered on and then selected.
-    others = [_quoted(name) for name in docs.columns if name.lower() not in schema.names]
+    others = [quoted(name) for name in docs.columns if name.lower() not in schema.names]
     return docs.select(*others, F.inline_outer(F.array(text_columns(whole_text()))))
 
 
@@ -68,10 +69,6 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     return map(slice, bounds, bounds[1:])
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     def typed(values: np.ndarray | pa.Array | list, data_type: pa.DataType) -> pa.Array:
         return values.cast(data_type) if isinstance(values, pa.Array) else pa.array(values, data_type)
