@@ -109,9 +109,9 @@ def _frequent_lines(lines: DataFrame, measured: DataFrame, rules: LineRules) ->
     documents = F.count_distinct("row_key.text_hash")
     hosts = measured.groupBy("host_key").agg(documents.alias("of_host"))
     counts = lines.groupBy("host_key", "line").agg(documents.alias("with_line"))
+    repeated = materialize(counts.where(F.col("with_line") > rules.max_documents))
     return (
-        counts.where(F.col("with_line") > rules.max_documents)
-        .join(hosts, "host_key")
+        lookup(repeated, hosts, "host_key", spread_by="line", how="inner")
         .where(F.col("with_line") > rules.max_host_share * F.col("of_host"))
         .select("line")
     )
