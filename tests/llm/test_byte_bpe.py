@@ -38,8 +38,8 @@ def test_ids_match_tiktoken_and_decode_to_the_text(spark, name):
 def test_every_code_point_is_split_as_tiktoken_splits_it(spark):
     # These merges apply only if a character stays in one pre-token with the letter, digit or sign before it.
     ranks = SINGLE_BYTES | {bytes([lead, b]): 256 * (n + 1) + b for n, lead in enumerate(b"a1!") for b in range(256)}
-    points = [chr(point) for point in range(0x110000) if not 0xD800 <= point <= 0xDFFF and not 0x40000 < point < 0xE0000]
-    texts = ["".join(f"a{c}\n1{c}\n!{c}\n" for c in points[start : start + 500]) for start in range(0, 270_000, 500)]
+    points = list(map(chr, [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE1000)]))
+    texts = ["".join(f"a{c}\n1{c}\n!{c}\n" for c in points[at : at + 500]) for at in range(0, len(points), 500)]
     encoded = byte_bpe.encode(documents(spark, enumerate(texts)), byte_bpe.serialize_model(ranks))
     found = encoded.select("doc_id", "token_ids").toArrow().sort_by("doc_id")["token_ids"].to_numpy()
     expected = encoder_for(ranks)

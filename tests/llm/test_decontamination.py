@@ -52,7 +52,8 @@ def test_only_contaminated_rows_are_dropped_even_under_a_shared_id(spark):
 
 
 def test_lower_containment_allows_for_a_replaced_word(spark):
-    edited = [(n, " ".join("other" if at % 8 == 4 and at < 8 * n else w for at, w in enumerate(PASSAGE))) for n in (1, 2)]
+    once = " ".join(PASSAGE).replace(PASSAGE[4], "other")
+    edited = [(1, once), (2, once.replace(PASSAGE[12], "other"))]
     rule = OverlapRule(window_words=25, shingle_words=2, min_containment_pct=90)
     found = find_overlaps(documents(spark, edited), benchmark(spark, ITEMS[:1]), rule)
     assert found.select("row_key.doc_id", "start", "end", "containment").collect() == [(1, 0, 25, 22 / 24)]
@@ -78,7 +79,8 @@ def test_either_table_may_be_empty(spark, docs, items, expected):
 
 def test_the_query_matches_brute_force(spark, data_root):
     folder = data_root / "sf0.01"
-    docs, items = stored_rows(folder, "documents", "doc_id", "text"), stored_rows(folder, "benchmark", "item_id", "text")
+    docs = stored_rows(folder, "documents", "doc_id", "text")
+    items = stored_rows(folder, "benchmark", "item_id", "text")
     expected = [
         (doc_id, words, hit, len(ids), brute_force.sha256(",".join(sorted(map(str, ids)))), hit > 0)
         for doc_id, words, hit, ids in brute_force.contamination(docs, items)

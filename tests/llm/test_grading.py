@@ -57,7 +57,8 @@ def test_averaged_shards_grade_unseen_texts_in_order(spark, monkeypatch):
 def test_fewer_than_two_grades_give_a_constant(spark, grades, expected):
     docs = documents(spark, [(1, "some words")])
     model = grading.fit_grading_model(docs, ratings(spark, grades))
-    assert grading.grade_documents(docs, model, 1).select("expected_grade", "tail_probability", "kept").first() == expected
+    graded = grading.grade_documents(docs, model, 1)
+    assert graded.select("expected_grade", "tail_probability", "kept").first() == expected
     assert grading.grade_documents(documents(spark, []), model, 1).collect() == []
 
 

@@ -26,7 +26,8 @@ def edited(text: str, edits: int, chooser: random.Random) -> str:
 def families() -> list[tuple]:
     """Near copies on both sides of any threshold, a chain of sliding texts, and a passage that many texts share."""
     chooser = random.Random(0)
-    texts = [edited(prose(size, size), n % 7 * (1 + size // 60), chooser) for size in (2, 9, 26, 85, 190) for n in range(30)]
+    sizes = 2, 9, 26, 85, 190
+    texts = [edited(prose(size, size), n % 7 * (1 + size // 60), chooser) for size in sizes for n in range(30)]
     chain = prose(3, 200).split()
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 100, 5)]
     texts += [f"{prose(4, 50)} {prose(100 + n, n)}" for n in range(25)]

@@ -9,7 +9,8 @@ COLUMNS = "doc_id bigint, text string, source string"
 
 
 def test_measures_match_brute_force_on_odd_rows(large_scale):
-    texts = ["a\n\na\n \n \na \nA\na\r\n<#>|", "la " * 12, "a b c d e " * 2 + prose(1, 40), "a b c d e " * 2 + prose(2, 39)]
+    twice = "a b c d e " * 2
+    texts = ["a\n\na\n \n \na \nA\na\r\n<#>|", "la " * 12, twice + prose(1, 40), twice + prose(2, 39)]
     rows = [(*row, None) for row in [*enumerate(texts), *ODD_ROWS]]
     judged = judge_documents(documents(large_scale, rows, COLUMNS)).select("doc_id", *MEASURES, "kept").collect()
     assert bag(row[:-1] for row in judged) == bag((key, *brute_force.text_measures(text)) for key, text, _ in rows)

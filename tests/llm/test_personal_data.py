@@ -22,7 +22,7 @@ def test_the_linear_scans_find_what_the_plain_patterns_find(text):
     assert verified_spans(text) == brute_force.personal_spans(text)
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "a@", " @a.b", "+1", "+1 (", "0" * 5000 + "."], ids=lambda unit: unit[:5])
+@pytest.mark.parametrize("unit", ["a", "1", "1.", "a@", " @a.b", "+1", "+1 (", "0" * 5000 + "."], ids=range(8))
 def test_long_runs_take_no_quadratic_time(unit):
     text, started = unit * (300_000 // len(unit)), time.process_time()
     verified_spans(text)
@@ -41,9 +41,10 @@ def test_patterns_lead_from_seeds_to_identifiers_two_steps_away(spark):
     known = frame(spark, [("B-0000",), ("B-1111",), ("B-2222",), (None,)], "text string")
 
     search = PersonalDataSearch(documents(spark, rows), known=known)
-    found = [(span.kind, rows[row.doc_id][1][span.start : span.end]) for row in search.spans().collect() for span in row.spans]
+    spans = search.spans().selectExpr("doc_id", "inline(spans)").collect()
+    found = [(kind, rows[doc_id][1][start:end]) for doc_id, kind, start, end in spans]
     discovered = [*handles, "MC-7781"] * 2 + ["B-0000", "B-1111", "B-2222", "B-3333"]
-    assert bag(found) == bag([("email", value) for value in emails * 2] + [("identifier", value) for value in discovered])
+    assert bag(found) == bag(("email" if "@" in value else "identifier", value) for value in emails * 2 + discovered)
     believed = {row.pattern for row in search.patterns.collect()}
     assert believed == {"reach me _", "me _", "member code _", "code _", "_ holds badge"}
 

@@ -1,5 +1,8 @@
 """The pipeline from documents to tokens. The address here is made up for the tests."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
@@ -38,3 +41,10 @@ def test_an_empty_table_stays_empty_and_loses_its_extra_columns(spark, folder, n
     result = stage(spark, corpus(spark, []), folder)
     assert result.collect() == []
     assert name == "tokens" or result.dtypes == frame(spark, [], COLUMNS).dtypes
+
+
+def test_the_example_in_the_readme_runs(spark, data_root, tmp_path):
+    readme = Path(queries.__file__).with_name("README.md").read_text(encoding="utf-8")
+    [example] = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
+    exec(example, {"spark": spark, "data_dir": str(data_root / "sf0.001"), "output_dir": str(tmp_path)})
+    assert spark.read.parquet(str(tmp_path / "tokens")).count() > 50

@@ -29,7 +29,8 @@ ODD_URLS = [
 
 
 def judged(session, urls, rules):
-    pages = documents(session, [(None if n % 9 == 0 else n // 2, url) for n, url in enumerate(urls)], "page_id int, url string")
+    rows = [(None if n % 9 == 0 else n // 2, url) for n, url in enumerate(urls)]
+    pages = documents(session, rows, "page_id int, url string")
     return judge_urls(pages, frame(session, rules, "verdict string, host string, path string"))
 
 
@@ -53,8 +54,8 @@ def test_deeply_nested_and_tied_rules_match_brute_force(large_scale):
 
 
 def test_incomplete_rules_are_ignored_and_a_null_path_fits_all(spark):
-    rules = [("block", None, "/"), ("block", "", "/"), (None, "org", "/"), ("maybe", "org", "/"), ("block", "ORG", None)]
-    assert_verdicts(judged(spark, ODD_URLS, rules), ODD_URLS, [("block", "org", "")])
+    rules = [("block", None, "/"), ("block", "", "/"), (None, "org", "/"), ("maybe", "org", "/")]
+    assert_verdicts(judged(spark, ODD_URLS, [*rules, ("block", "ORG", None)]), ODD_URLS, [("block", "org", "")])
 
 
 @pytest.mark.parametrize(("urls", "rules"), [([], queries.URL_POLICY), (ODD_URLS, [])], ids=["no pages", "no rules"])
