@@ -73,7 +73,8 @@ def test_a_load_and_then_a_catalog_change_reach_the_summaries(data, tmp_path, ca
     assert "|2024-03-01|online|14.0|2|2.0|" in shown and "|104|Pen|Stationery|4.0|" in shown
 
     regions = f"--regions {data}/city_regions.parquet"
-    assert run(f"republish {shared}") == run(f"pages {regions} --output {tmp_path}") == run(f"star {regions} {shared}") == 0
+    assert run(f"republish {shared}") == 0
+    assert run(f"pages {regions} --output {tmp_path}") == run(f"star {regions} {shared}") == 0
     capsys.readouterr()
     for command in ("show KPI_Summary --output", "show kpi_summary --output", "query kpi_summary --data"):
         assert run(f"{command} {tmp_path}") == 0

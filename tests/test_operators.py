@@ -159,7 +159,8 @@ def test_the_nearest_name_is_the_one_that_brute_force_finds(large_scale):
     probes, candidates = [*texts[:200], "zzz"], texts[170:]
     nearest = [min((edit_distance(probe, text), n) for n, text in enumerate(candidates)) for probe in probes]
     assert {0, 1, 2, 3} <= {distance for distance, _ in nearest}
-    assert nearest_names(large_scale, probes, candidates) == [best if best[0] <= 2 else (None, None) for best in nearest]
+    expected = [best if best[0] <= 2 else (None, None) for best in nearest]
+    assert nearest_names(large_scale, probes, candidates) == expected
 
 
 def test_pairs_grow_no_faster_than_a_family_of_model_codes(spark, monkeypatch):

@@ -117,7 +117,7 @@ def test_a_stop_during_a_rerun_on_changed_input_shows_all_old_or_all_new_tables(
 @pytest.mark.parametrize(
     ("readable", "limit", "message"), [(0, 100, "No sale of web"), (30, 5, "Over 5% of web's .*'missing_key': 90")]
 )
-def test_a_feed_of_unreadable_ids_leaves_the_old_tables(spark, first_run, output_dir, tmp_path, readable, limit, message):
+def test_unreadable_ids_leave_the_old_tables(spark, first_run, output_dir, tmp_path, readable, limit, message):
     feeds = {
         "shops": write_csv(tmp_path / "shops.csv", [sale(-n) for n in range(1, 3000)]),
         "web": write_csv(tmp_path / "web.csv", [*map(sale, range(readable)), *(sale(f"T-{n}") for n in range(90))]),

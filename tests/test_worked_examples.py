@@ -147,7 +147,7 @@ def test_feeds_conflict_on_values_but_not_on_spelling(check):
 
 
 def test_feed_health_looks_back_exactly_four_weeks(check):
-    rows = sales("transaction_date price", ("1/1/2024", None), ("1/1/2024", 1.0), ("29/1/2024", 1.0), ("30/1/2024", 1.0))
+    rows = sales("transaction_date price", ("1/1/2024", None), *[(f"{day}/1/2024", 1.0) for day in (1, 29, 30)])
     expected = [
         ("retail_data1", date(2024, 1, 1), 2, 1, None, 0.0, None),
         ("retail_data1", date(2024, 1, 29), 1, 0, 27, 2 / 28, 50.0),
@@ -168,7 +168,7 @@ def test_the_catalog_audit_judges_each_products_last_entry(check):
 
 def test_outliers_lie_strictly_beyond_three_times_the_median(check):
     prices = [3.0, 4.0, 10.0, 14.0, 36.0, 37.0, 0.0, None]
-    rows = sales("product_id price", *[(1, price) for price in prices], *[(2, price) for price in (1.0, 1.0, 1.0, 99.0)])
+    rows = sales("product_id price", *[(1, price) for price in prices], *[(2, 1.0)] * 3, (2, 99.0))
     check(audits.price_outliers, [(1, 1, 3.0, 12.0, 6, "low"), (6, 1, 37.0, 12.0, 6, "high")], retail_data1=rows)
 
 
@@ -181,7 +181,7 @@ def test_conforming_takes_only_what_the_catalog_has(check):
             (3, 3, "Pen", "Stationery", False, False, False),
         ],
         retail_data1=sales("product_id", (1,), (2,), (3,)),
-        product_details=[product(1, "old", "old", 1.0), product(1, " PEN", "office", 1.0), product(2, "ink", None, 1.0)],
+        product_details=[product(1, "a", "b", 1.0), product(1, " PEN", "office", 1.0), product(2, "ink", None, 1.0)],
     )
 
 
@@ -209,7 +209,8 @@ def test_a_payment_is_settled_by_its_latest_sound_delivery(check):
 
 def test_delays_count_each_sales_first_delivery(check):
     arrivals = [(1, 1, 1), (1, 1, 1), (2, 9, 1), (3, 4, 2), (4, 4, 3), (5, 4, 4)]
-    rows = [delivery(*arrival, transaction_date="1/1/2025", price=None if arrival[2] == 4 else 2.0) for arrival in arrivals]
+    rows = [delivery(*arrival, transaction_date="1/1/2025", price=2.0) for arrival in arrivals]
+    rows[-1]["price"] = None
     check(updates.delivery_delays, [("shop", 0, 1, 2.0, 25.0), ("shop", 3, 3, 4.0, 100.0)], feed_deliveries=rows)
 
 
@@ -226,5 +227,5 @@ def test_catalog_history_skips_overruled_changes_and_has_a_gap_while_withdrawn(c
             (1, datetime(2025, 1, 9), None, "Pen", None, 4.0, 4),
         ],
         product_details=[product(1, "pen", "toys", 1.0)],
-        product_updates=[change(2, 2, 3.0), change(1, 2, 2.0), change(3, 5, None), change(4, 9, 4.0), change(4, 9, 4.0)],
+        product_updates=[change(2, 2, 3.0), change(1, 2, 2.0), change(3, 5, None), *[change(4, 9, 4.0)] * 2],
     )

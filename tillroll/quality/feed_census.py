@@ -70,8 +70,9 @@ class FeedCensus:
         removed = {"duplicate_row": before - distinct, "duplicate_id": distinct - _sum(self._first_rows, "rows")}
         steps = []
         for step_no, (step, count) in enumerate((removed | _by_fault(self._first_rows)).items(), start=1):
-            steps += [Row(step_no=step_no, step=step, rows_before=before, rows_removed=count, rows_after=before - count)]
-            before -= count
+            after = before - count
+            steps.append(Row(step_no=step_no, step=step, rows_before=before, rows_removed=count, rows_after=after))
+            before = after
         return steps
 
     def fills(self) -> list[Row]:
