@@ -17,6 +17,7 @@ from tillroll.quality.feed_census import FeedCensus
 from tillroll.quality.validation import RANGES
 from tillroll.session import concurrently
 from tillroll.sources.readers import CATALOG_NAME, Sources
+from tillroll.sources.scratch import materialize
 
 log = logging.getLogger("tillroll")
 
@@ -48,10 +49,11 @@ def audit_sources(sources: Sources, rules: CleaningRules = DEFAULT_RULES) -> tup
     Also returns the `FeedCensus.value_sets`, of which only the commonest values are logged.
     """
 
-    def count_rows() -> tuple[FeedCensus, Findings]:
+    def count_rows() -> tuple[FeedCensus, DataFrame, Findings]:
         census = FeedCensus(sources.feeds, current_catalog(sources.products), rules)
-        commonest = top_per_group(census.value_sets(), ["column_name"], [F.desc("row_count")], LOGGED_VALUES)
-        return census, log_report("commonest labels", commonest)
+        value_sets = materialize(census.value_sets())
+        commonest = top_per_group(value_sets, ["column_name"], [F.desc("row_count")], LOGGED_VALUES)
+        return census, value_sets, log_report("commonest labels", commonest)
 
     audits = {
         "rows": count_rows,
@@ -59,7 +61,8 @@ def audit_sources(sources: Sources, rules: CleaningRules = DEFAULT_RULES) -> tup
         "previews": lambda: describe_sources(sources),
         "numbers": lambda: log_report("numeric statistics", profiling.numeric_summary(sources.feeds)),
     }
-    (census, labels), catalog_shape, previews, numbers = concurrently(sources.products.sparkSession, audits).values()
+    counted, catalog_shape, previews, numbers = concurrently(sources.products.sparkSession, audits).values()
+    census, value_sets, labels = counted
     counts = (
         _log_rows("shapes and repeats", census.shapes() + catalog_shape)
         | _log_rows("missing values", census.missing_values())
@@ -67,7 +70,7 @@ def audit_sources(sources: Sources, rules: CleaningRules = DEFAULT_RULES) -> tup
         | _log_rows("transactions lost", census.losses())
         | _log_rows("values filled", census.fills())
     )
-    return previews | numbers | counts | labels, census.value_sets()
+    return previews | numbers | counts | labels, value_sets
 
 
 def run_report(spark: SparkSession, findings: Findings, value_sets: DataFrame | None = None) -> DataFrame:
