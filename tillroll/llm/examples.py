@@ -14,14 +14,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_example
     Ids are chosen by their hash, so the sample does not depend on how the tables are laid out. Labels without
     a value or a document are ignored. Where an id or a text has several labels, the highest holds.
     """
-    chosen = (
+    labelled = materialize(
         labels.groupBy("doc_id")
         .agg(F.max(F.col(column).try_cast("int")).alias("label"))
         .dropna()
         .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
     )
+    # The lowest hashes surely lie in this share of the range, and only that share reaches the task that ranks them.
+    share = (2 * max_examples + 100) / max(labelled.count(), 1)
+    lot = F.xxhash64("doc_id")
+    chosen = labelled.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot).limit(max_examples)
     # The broadcast has at most max_examples rows, and keeps the corpus from being shuffled.
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     one_per_id = top_per_group(texts.withColumn("draw", F.xxhash64("text")), ["doc_id"], ["draw"], 1)
