@@ -1,7 +1,7 @@
 """Finding and redacting personal data, by bootstrapping from the identifiers that their form gives away.
 
 Those identifiers are the seeds, and the words around them are patterns, such as ``reach me _``. Patterns and the
-values seen in them form a graph. In each round a pattern is scored by how many of its values are known, and the
+values seen in them form a graph. In each pass a pattern is scored by how many of its values are known, and the
 other values of confident patterns become known. These are then redacted wherever they stand.
 
 See Agichtein and Gravano, "Snowball" (2000), and Pantel and Pennacchiotti, "Espresso" (2006).
