@@ -5,8 +5,9 @@ fragment separately and summed per pair. The fragments also say which pairs are
 
 1. Linked sets are equal in a known number of fine fragments. A census of all segments rules out the sets with
    too few shared ones, and sorts the others into buckets by their rarest, which keeps boilerplate out.
-2. Only sets in a bucket are read again for their n-grams. A pair from one bucket is counted only if
-   the sizes and the parities of its segments allow a link.
+2. The buckets that one central set leads form a *circle*, so that near copies meet once and not in each bucket.
+3. Only sets in a circle are read again for their n-grams. A pair from one circle is counted only if the sizes and
+   the parities of its segments allow a link.
 
 No step samples or estimates. N-grams and sets are compared by hashes, which is the only source of error.
 See Rong et al., "Fast and Scalable Distributed Set Similarity Joins for Big Data Analytics" (2017), and Deng et
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import sum_of
+from tillroll.functions.columns import named, sum_of
 from tillroll.functions.numbers import total
 from tillroll.llm.arrays import as_lists
 from tillroll.llm.fragments import PARITY_WORDS, ShingleSets, Similarity
@@ -29,7 +30,7 @@ from tillroll.operators.components import connected_components
 from tillroll.operators.lookup import lookup
 from tillroll.sources.scratch import materialize
 
-# A large bucket is searched in tiles of about this many sets a side, which go to different tasks.
+# A large circle is searched in tiles of about this many sets a side, which go to different tasks.
 TILE_SETS = 1024
 
 
@@ -49,8 +50,8 @@ class JaccardJoin:
         runs = self._documents.select("set_id", F.inline("runs"))
         n_segments = runs.agg(total("segments")).first()[0]
         shared = shared_segments(docs, similarity, n_segments, self._documents.select(F.explode("crowded")))
-        self._buckets = materialize(_rarest_buckets(shared, runs.distinct()))
-        self._contents = materialize(_contents(docs, self._sets.join(self._buckets, "set_id", "left_semi"), similarity))
+        self._circles = materialize(_circles(materialize(_rarest_buckets(shared, runs.distinct()))))
+        self._contents = materialize(_contents(docs, self._sets.join(self._circles, "set_id", "left_semi"), similarity))
 
     def membership(self) -> DataFrame:
         """Each document's ``doc_id``, ``set_id`` and ``n_shingles``."""
@@ -61,7 +62,7 @@ class JaccardJoin:
 
         A family of near copies has a link for each pair. `components` avoids that cost.
         """
-        return self._count_overlaps(self._pairs_across(self._buckets.withColumn("group", F.col("set_id"))))
+        return self._count_overlaps(self._pairs_across(self._circles.withColumn("group", F.col("set_id"))))
 
     def components(self) -> DataFrame:
         """Per document: ``doc_id``, ``row_key``, ``n_shingles``, and the documents that links lead to.
@@ -73,7 +74,7 @@ class JaccardJoin:
         that, only pairs that are not yet connected need to be looked at, and all of those are.
         """
         groups = connected_components(_as_edges(self._count_overlaps(self._pairs_with_leaders())))
-        grouped = self._buckets.transform(_with_group, groups)
+        grouped = self._circles.transform(_with_group, groups)
         bridges = _as_edges(self._count_overlaps(self._pairs_across(grouped)))
         groups = connected_components(bridges.unionByName(groups.withColumnRenamed("root", "neighbour")))
 
@@ -92,54 +93,57 @@ class JaccardJoin:
         )
 
     def _pairs_with_leaders(self) -> DataFrame:
-        """Each set with the most central set of all its buckets."""
-        leaders = self._buckets.groupBy("bucket").agg(F.max(F.struct("centrality", "set_id")).alias("leader"))
-        return (
-            lookup(self._buckets, leaders, "bucket", spread_by="set_id", how="inner")
-            .groupBy(F.col("set_id").alias("one"))
-            .agg(F.max("leader")["set_id"].alias("other"))
-            .where("one <> other")
-        )
+        """Each set with the most central of those of its leaders that the bounds allow a link with."""
+        followers = self._circles.where("set_id <> leader").join(self._profiles("a"), "set_id")
+        leaders = self._profiles("b").withColumnRenamed("set_id", "leader")
+        pairs = lookup(followers, leaders, "leader", spread_by="set_id", how="inner", key_source=self._circles)
+        best = F.max(F.struct("centrality", "leader"))["leader"].alias("other")
+        return pairs.where(self._may_link()).groupBy(F.col("set_id").alias("one")).agg(best)
 
     def _pairs_across(self, grouped: DataFrame) -> DataFrame:
-        """The pairs that share a bucket, lie in different groups and pass the size and parity bounds.
+        """The pairs that share a circle and lie in different groups, where the bounds allow a link.
 
-        One set of such a pair lies outside the bucket's largest group, so that group never meets itself.
+        One set of such a pair lies outside the circle's largest group, so that group never meets itself.
         """
         undecided = (
-            grouped.groupBy("bucket", "group")
+            grouped.groupBy("leader", "group")
             .count()
-            .groupBy("bucket")
+            .groupBy("leader")
             .agg(F.max(F.struct("count", "group")).alias("largest"), F.sum("count").alias("sets"))
             .select(
-                "bucket",
+                "leader",
                 F.col("largest.group").alias("main_group"),
                 F.ceil((F.col("sets") - F.col("largest.count")) / TILE_SETS).alias("rows"),
                 F.ceil(F.col("sets") / TILE_SETS).alias("columns"),
             )
             .where("rows > 0")
         )
-        members = lookup(grouped, undecided, "bucket", spread_by="set_id", how="inner", key_source=self._buckets)
-        members = materialize(members).join(self._contents.drop("segments"), "set_id")
-
-        def tiles(sets: DataFrame, own: str, copied: str) -> DataFrame:
-            placed = sets.withColumn(own, F.pmod(F.hash("set_id"), F.col(own)))
-            return placed.withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
-
-        outsiders = tiles(members.where("group <> main_group"), own="rows", copied="columns").alias("a")
-        everyone = tiles(members, own="columns", copied="rows").alias("b")
-        sizes = F.col("a.n_shingles"), F.col("b.n_shingles")
-        parity_differences = sum_of(
-            F.bit_count(F.col("a.parities")[word].bitwiseXOR(F.col("b.parities")[word])) for word in range(PARITY_WORDS)
-        )
+        members = lookup(grouped, undecided, "leader", spread_by="set_id", how="inner", key_source=self._circles)
+        members = materialize(members)
+
+        def tiles(sets: DataFrame, side: str, own: str, copied: str) -> DataFrame:
+            placed = sets.join(self._profiles(side), "set_id").withColumn(own, F.pmod(F.hash("set_id"), F.col(own)))
+            return placed.withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(copied) - 1))).alias(side)
+
         return (
-            outsiders.join(everyone, ["bucket", "rows", "columns"])
-            .where("b.group = b.main_group OR a.group < b.group")
-            .where(self._allows(F.abs(sizes[0] - sizes[1]), *sizes) & self._allows(parity_differences, *sizes))
-            .select(F.col("a.set_id").alias("one"), F.col("b.set_id").alias("other"))
+            tiles(members.where("group <> main_group"), "a", own="rows", copied="columns")
+            .join(tiles(members, "b", own="columns", copied="rows"), ["leader", "rows", "columns"])
+            .where(F.expr("b.group = b.main_group OR a.group < b.group") & self._may_link())
+            .select(F.least("a.set_id", "b.set_id").alias("one"), F.greatest("a.set_id", "b.set_id").alias("other"))
             .distinct()
         )
 
+    def _profiles(self, side: str) -> DataFrame:
+        """Each set's size and parities for one side of a pair. As plain columns they compile to a tight loop."""
+        words = {f"{side}_{word}": F.coalesce(F.col("parities")[word], F.lit(0)) for word in range(PARITY_WORDS)}
+        return self._contents.select("set_id", F.col("n_shingles").alias(f"{side}_size"), *named(words))
+
+    def _may_link(self) -> Column:
+        """Two sets differ in at least as many n-grams as their sizes do, and as their parities do in bits."""
+        flipped = (F.col(f"a_{word}").bitwiseXOR(F.col(f"b_{word}")) for word in range(PARITY_WORDS))
+        differences = F.greatest(F.abs(F.col("a_size") - F.col("b_size")), sum_of(map(F.bit_count, flipped)))
+        return (100 + self._min_pct) * differences <= (100 - self._min_pct) * (F.col("a_size") + F.col("b_size"))
+
     def _count_overlaps(self, pairs: DataFrame) -> DataFrame:
         """The pairs that are links: join their segments fragment by fragment, and sum the partial overlaps."""
         segments = self._contents.select("set_id", F.posexplode("segments"))
@@ -156,10 +160,6 @@ class JaccardJoin:
             .select("one", "other", "overlap", (F.col("overlap") / F.col("union")).alias("similarity"))
         )
 
-    def _allows(self, differences: Column, one_size: Column, other_size: Column) -> Column:
-        """Whether sets of these sizes are linked if they differ in this many n-grams."""
-        return (100 + self._min_pct) * differences <= (100 - self._min_pct) * (one_size + other_size)
-
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The keeper of each component. Of rows that repeat both an id and a text, one stays."""
@@ -211,7 +211,8 @@ def _rarest_buckets(shared: DataFrame, runs: DataFrame) -> DataFrame:
     at_least_as_common = F.sum("count").over(of_run.orderBy(F.desc("bucket")))
     mean_owners = F.sum(F.col("count") * F.shiftright("bucket", 32)).over(of_run) / F.col("segments")
     return (
-        shared.groupBy("owner", "bucket")
+        shared.repartition("owner")
+        .groupBy("owner", "bucket")
         .count()
         .join(runs, "owner")
         .withColumns({"is_rare": at_least_as_common >= F.col("needed"), "centrality": mean_owners})
@@ -221,6 +222,18 @@ def _rarest_buckets(shared: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def _circles(buckets: DataFrame) -> DataFrame:
+    """Each set with the most central set of every bucket that it shares: the ``leader`` and its ``centrality``."""
+    leaders = (
+        buckets.groupBy("bucket")
+        .agg(F.max(F.struct("centrality", F.col("set_id").alias("leader"))).alias("best"), F.count("*").alias("sets"))
+        .where("sets > 1")
+        .select("bucket", "best.*")
+    )
+    led = lookup(buckets.drop("centrality"), leaders, "bucket", spread_by="set_id", how="inner")
+    return led.groupBy("leader", "set_id").agg(F.max("centrality").alias("centrality"))
+
+
 def _contents(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``segments`` and ``parities`` of some distinct sets, from the text of each one's first document."""
 
