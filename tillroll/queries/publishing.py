@@ -12,6 +12,7 @@ from tillroll.queries import updates
 from tillroll.queries._inputs import output_folder
 from tillroll.sources.csv_exports import schema_drift
 from tillroll.sources.folder import DataFolder
+from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import reload_tables
 
 
@@ -33,7 +34,7 @@ def republish_dashboard_tables(spark: SparkSession, data_dir: str, output_dir: s
     def publish(run_no: int, fact: DataFrame) -> DataFrame:
         refresh.republish(fact, sources.products, output_dir)
         found = reload_tables(spark, output_dir, refresh.DASHBOARD_TABLES)
-        return reporting.measure_tables(found).select(F.lit(run_no).alias("run_no"), "*")
+        return materialize(reporting.measure_tables(found)).select(F.lit(run_no).alias("run_no"), "*")
 
     first = publish(1, curate(sources.feeds, sources.products))
     return first.unionByName(publish(2, updates.merge_deliveries(spark, data_dir, output_dir)))
