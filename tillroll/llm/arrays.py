@@ -1,4 +1,4 @@
-"""NumPy helpers for hashes and for ragged arrays, which are flat values cut into runs."""
+"""NumPy helpers, mostly for hashes and for ragged arrays, which are flat values cut into runs."""
 
 from collections.abc import Iterable, Iterator
 
@@ -10,6 +10,11 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
+def logistic(log_odds: np.ndarray) -> np.ndarray:
+    """Probabilities for log-odds, without overflow."""
+    return 0.5 + 0.5 * np.tanh(log_odds / 2)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers one-to-one into evenly spread unsigned 64-bit hashes."""
     mixed = values.astype(np.uint64, copy=False) + GOLDEN

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from tillroll.llm.arrays import logistic
+
 _BINS = 32
 _RIDGE = 1.0
 _FOLDS = 3
@@ -47,10 +49,6 @@ class CalibratedTrees:
         return (1 - _TIE_BREAK) * np.interp(log_odds, self.log_odds, self.frequencies) + _TIE_BREAK * logistic(log_odds)
 
 
-def logistic(log_odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)
-
-
 def fit_calibrated(rows: np.ndarray, labels: np.ndarray) -> CalibratedTrees:
     """Fit trees to 0/1 labels, and calibrate them on scores from trees that did not see the scored rows."""
     fold, unseen = np.arange(len(rows)) % _FOLDS, np.zeros(len(rows))

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tillroll.llm.boosting import logistic
+from tillroll.llm.arrays import logistic
 
 
 class SparseRows(NamedTuple):
