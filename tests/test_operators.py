@@ -75,10 +75,13 @@ def test_exact_quantiles_agree_with_numpy(large_scale):
     values = frame(large_scale, rows, "name string, value double")
     fractions = {"lowest": 0.0, "p25": 0.25, "p50": 0.5, "p99": 0.99, "highest": 1.0}
     found = exact_quantiles(values.groupBy("name", "value").count(), ["name"], "value", fractions)
-    expected = [
-        (name, len(group), *np.quantile(group, list(fractions.values())).tolist()) for name, group in groups.items()
-    ]
-    assert_same_rows(found.collect(), expected)
+
+    def statistics(group: list[float]) -> list:
+        std = float(np.std(group, ddof=1)) if len(group) > 1 else None
+        quantiles = np.quantile(group, list(fractions.values())).tolist()
+        return [len(group), float(np.mean(group)), std, min(group), *quantiles, max(group)]
+
+    assert_same_rows(found.collect(), [(name, *statistics(group)) for name, group in groups.items()])
 
 
 def test_as_of_join_finds_the_latest_change_up_to_each_event(large_scale):
