@@ -116,7 +116,8 @@ def redact(docs: DataFrame, settings: Bootstrap = Bootstrap(), known: DataFrame
     spans = PersonalDataSearch(docs, settings, known).spans().where(F.size("spans") > 0)
     clean, joined = split_off(docs, spans.select("row_key", F.col("spans").alias("_spans")).distinct())
     text = F.when(F.isnull("_spans"), F.col("text")).otherwise(redacted(whole_text(), "_spans"))
-    return clean.unionByName(joined.withColumn("text", text).drop("_spans"))
+    # In a stage of its own, this step does not need a second Python worker beside that of the filter.
+    return clean.unionByName(joined.hint("rebalance").withColumn("text", text).drop("_spans"))
 
 
 def _graph(mentions: DataFrame, docs: DataFrame, settings: Bootstrap) -> DataFrame:

@@ -16,6 +16,9 @@ from tillroll.llm.arrays import run_bounds
 # A slice holds at most this much text, plus one whole text. Its working arrays then fit the processor's cache.
 SLICE_BYTES = 1 << 19
 
+# Spark's default of 64 MB a batch is held several times over outside the heap, in the JVM and in each worker.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 
@@ -31,12 +34,14 @@ def add_text_columns(docs: DataFrame, compute: Callable[[pa.Array], Columns], co
     """
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
+    _prefer_small_batches(docs)
 
     @F.arrow_udf(schema)
     def text_columns(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for part in text_slices(texts):
                 yield _record_batch(compute(texts[part]), arrow_schema).to_struct_array()
+        _release_memory()
 
     # As a generator the function runs once, also when its columns are first filtered on and then selected.
     others = [quoted(name) for name in docs.columns if name.lower() not in schema.names]
@@ -49,10 +54,12 @@ def map_slices(
     """The rows that ``work`` yields, in any number, from the slices of one task's rows."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
+    _prefer_small_batches(rows)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batch[part] for batch in batches for part in text_slices(batch["text"])):
             yield _record_batch(columns, arrow_schema)
+        _release_memory()
 
     return rows.withColumn("text", whole_text()).mapInArrow(task, schema)
 
@@ -69,6 +76,18 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     return map(slice, bounds, bounds[1:])
 
 
+def _prefer_small_batches(rows: DataFrame) -> None:
+    """Give the session a batch size that suits long texts, unless it has chosen one."""
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Workers wait for further tasks, and would otherwise keep the most memory that any task has needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     def typed(values: np.ndarray | pa.Array | list, data_type: pa.DataType) -> pa.Array:
         return values.cast(data_type) if isinstance(values, pa.Array) else pa.array(values, data_type)
