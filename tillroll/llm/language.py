@@ -87,8 +87,10 @@ def fit_language_model(
         F.substring("bytes", F.pmod(F.hash("draw", F.lit(number)), places) + 1, WINDOW_BYTES)
         for number in range(windows_per_text)
     ]
-    drawn = usable.select("lang", "draw", F.array(*windows).alias("windows"))
-    sample = top_per_group(drawn, ["lang"], ["draw"], texts_per_language).orderBy("place", "lang").take(max_texts)
+    # Texts compete for one of their language's slots, so that no task has to rank a whole language.
+    slot = F.pmod("draw", F.lit(texts_per_language)).alias("slot")
+    drawn = usable.select("lang", slot, "draw", F.array(*windows).alias("windows"))
+    sample = top_per_group(drawn, ["lang", "slot"], ["draw"], 1).orderBy("slot", "lang").take(max_texts)
     if not sample:
         return LanguageModel((UNDETERMINED,), gru.new_network(1, 1, np.random.default_rng(0)))
 
