@@ -9,16 +9,6 @@ from pyspark.sql import DataFrame
 
 from tillroll.queries.shared_sql import WITH_SALES
 
-TABLES = (
-    "retail_data1",
-    "retail_data2",
-    "product_details",
-    "city_regions",
-    "feed_deliveries",
-    "product_updates",
-    "export_lines",
-)
-
 SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -34,9 +24,8 @@ SPARK_TYPES = {
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each source table."""
     database = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return database
 
 
