@@ -1,19 +1,12 @@
 """The corpus queries that SQL can state return what it states."""
 
-import duckdb
 import pytest
 
-from tests.compare import SPARK_TYPES, assert_same_rows
+from tests.compare import assert_matches_sql
 from tillroll.llm import queries, queries_sql
 
 
 @pytest.mark.parametrize("query", [queries.benchmark_contamination, queries.line_quality, queries.url_verdicts])
 def test_a_corpus_query_matches_its_sql(spark, data_root, query):
-    folder = data_root / "sf0.01"
-    result = query(spark, str(folder))
-    with duckdb.connect() as database:
-        for name in ("documents", "benchmark", "pages"):
-            database.execute(f"CREATE VIEW {name} AS FROM '{folder / name}.parquet'")
-        expected = database.sql(getattr(queries_sql, query.__name__.upper()))
-        assert result.dtypes == [(name, SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
-        assert_same_rows(result.collect(), expected.fetchall())
+    folder = str(data_root / "sf0.01")
+    assert_matches_sql(query(spark, folder), getattr(queries_sql, query.__name__.upper()), folder)
