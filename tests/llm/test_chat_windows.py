@@ -74,5 +74,17 @@ def test_every_turn_and_target_comes_back_once_and_in_order(large_scale, monkeyp
         assert done == len(turns)
 
 
+def test_a_block_is_whole_only_if_it_holds_all_of_its_conversation(spark, monkeypatch):
+    monkeypatch.setattr(chat_windows, "BLOCK_TURNS", 4)
+    rows = [(length, turn, "assistant", "x") for length in (4, 5) for turn in range(length)]
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")
+    blocks = chat_windows.format_blocks(turns, Budget(2, history_turns=0), lambda text: F.lit(1))
+    assert sorted(blocks.select("conv_id", "block", "is_whole", "windows.first_turn").collect()) == [
+        (4, 0, True, [0, 2]),
+        (5, 0, False, [0, 2]),
+        (5, 1, False, [4]),
+    ]
+
+
 def test_an_empty_table_has_no_windows(spark):
     assert windows_of(spark, [], Budget()) == []

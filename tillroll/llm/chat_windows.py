@@ -64,12 +64,23 @@ def format_windows(
         ``end`` (exclusive) of each new assistant text; and ``over_budget``. That is true where one turn, with
         the system turn, is too long by itself. Such a turn gets a window of its own and is never cut.
     """
+    # Every block has a window. The outer form keeps Spark from formatting it again only to filter on that.
+    return format_blocks(turns, budget, count_tokens).select("conv_id", F.inline_outer("windows"))
+
+
+def format_blocks(
+    turns: DataFrame, budget: Budget = Budget(), count_tokens: Callable[[Column], Column] = estimate_tokens
+) -> DataFrame:
+    """The ``windows`` of `format_windows` in order, in one row per ``conv_id`` and ``block`` of `BLOCK_TURNS` turns.
+
+    Most conversations have one block, which then ``is_whole``. Work on all their windows needs no further shuffle.
+    """
     role = F.coalesce(F.col("role").cast("string"), F.lit(""))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     written = turns.select("conv_id", "turn", F.url_encode(role).alias("role"), escape(text).alias("text"))
     counted = _in_blocks(written, budget).withColumn("tokens", count_tokens(_render(F.struct("role", "text"))))
     turn = F.struct("place", F.isnull("turn"), "turn", "role", "text", "tokens")
-    blocks = counted.groupBy("conv_id", "block").agg(
+    blocks = counted.groupBy("conv_id", "block", "is_whole").agg(
         F.sort_array(F.collect_list(turn)).alias("turns"),
         F.count_if(F.col("place") < F.col("block") * BLOCK_TURNS).cast("int").alias("borrowed"),
     )
@@ -80,7 +91,8 @@ def format_windows(
             "before": _prefix_sums(F.col("turns.tokens")),
         }
     )
-    return _write_windows(measured.withColumn("openings", _window_openings(budget)), budget)
+    opened = measured.withColumn("openings", _window_openings(budget))
+    return opened.select("conv_id", "block", "is_whole", _written_windows(budget).alias("windows"))
 
 
 def read_turns(text: Column | str) -> Column:
@@ -125,7 +137,8 @@ def _in_blocks(turns: DataFrame, budget: Budget) -> DataFrame:
     high = F.least(last, (F.col("block") + 1) * BLOCK_TURNS - 1)
     lent = F.when(is_pinned & (low > 0), F.array(first)).otherwise(F.array())
     places = F.concat(lent, F.when(low <= high, F.sequence(low, high)).otherwise(F.array()))
-    return short.unionByName(spread.select(*turns.columns, "block", F.explode(places).alias("place")))
+    placed = spread.select(*turns.columns, "block", F.explode(places).alias("place"))
+    return short.withColumn("is_whole", F.lit(True)).unionByName(placed.withColumn("is_whole", F.lit(False)))
 
 
 def _window_openings(budget: Budget) -> Column:
@@ -148,38 +161,40 @@ def _window_openings(budget: Budget) -> Column:
     return F.aggregate(F.sequence("borrowed", F.size("turns") - 1), opening(F.col("borrowed")), take)
 
 
-def _write_windows(blocks: DataFrame, budget: Budget) -> DataFrame:
+def _written_windows(budget: Budget) -> Column:
+    """The text and loss mask of the window that follows each of a block's ``openings``."""
     before, pinned = F.col("before"), F.col("pinned")
 
-    def window(opening: Column, number: Column) -> Column:
+    def cut(opening: Column, number: Column) -> Column:
         history, new = opening["history"], opening["new"]
         end = F.coalesce(F.get("openings", number + 1)["new"], F.size("turns"))
+        turns = F.concat(F.slice("turns", 1, pinned), F.slice("turns", history + 1, end - history))
         fields = {
             "first_turn": F.col("block") * BLOCK_TURNS + new - F.col("borrowed"),
-            "turns": F.concat(F.slice("turns", 1, pinned), F.slice("turns", history + 1, end - history)),
+            "turns": turns,
+            "offsets": _prefix_sums(F.transform(turns, lambda turn: F.length(_render(turn)))),
             "n_tokens": before[pinned] + before[end] - before[history],
             "n_repeated": pinned + new - history,
         }
         return F.struct(*named(fields))
 
-    def loss_span(turn: Column, index: Column) -> Column:
-        start = F.col("offsets")[index] + F.length(_heading(turn))
-        span = F.struct(start.alias("start"), (F.col("offsets")[index + 1] - len(TURN_END)).alias("end"))
-        return F.when((index >= F.col("n_repeated")) & (turn["role"] == ASSISTANT), span)
-
-    return (
-        blocks.select("conv_id", F.inline(F.transform("openings", window)))
-        .withColumn("offsets", _prefix_sums(F.transform("turns", lambda turn: F.length(_render(turn)))))
-        .select(
-            "conv_id",
-            "first_turn",
-            F.array_join(F.transform("turns", _render), "").alias("text"),
-            "n_tokens",
-            "n_repeated",
-            F.array_compact(F.transform("turns", loss_span)).alias("loss_spans"),
-            (F.col("n_tokens") > budget.max_tokens).alias("over_budget"),
-        )
-    )
+    def write(window: Column) -> Column:
+        def loss_span(turn: Column, index: Column) -> Column:
+            start = window["offsets"][index] + F.length(_heading(turn))
+            span = F.struct(start.alias("start"), (window["offsets"][index + 1] - len(TURN_END)).alias("end"))
+            return F.when((index >= window["n_repeated"]) & (turn["role"] == ASSISTANT), span)
+
+        fields = {
+            "first_turn": window["first_turn"],
+            "text": F.array_join(F.transform(window["turns"], _render), ""),
+            "n_tokens": window["n_tokens"],
+            "n_repeated": window["n_repeated"],
+            "loss_spans": F.array_compact(F.transform(window["turns"], loss_span)),
+            "over_budget": window["n_tokens"] > budget.max_tokens,
+        }
+        return F.struct(*named(fields))
+
+    return F.transform(F.transform("openings", cut), write)
 
 
 def _heading(turn: Column) -> Column:
