@@ -1,6 +1,7 @@
 """The Jaccard join, against a comparison of all pairs."""
 
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -49,6 +50,17 @@ def test_links_and_components_match_brute_force(spark, monkeypatch, size, min_pc
     assert bag(found) == bag(brute_force.components(rows, size, min_pct))
 
 
+def test_link_counts_include_copies_and_match_brute_force(spark):
+    rows = families()
+    sets = [brute_force.shingle_set(text, 5) for _, text in rows]
+    copies = Counter(filter(None, sets))
+    partners = Counter({shingles: count - 1 for shingles, count in copies.items()})
+    for one, other in brute_force.linked_sets(set(sets), 80):
+        partners.update({one: copies[other], other: copies[one]})
+    found = JaccardJoin(documents(spark, rows)).link_counts().select("doc_id", "n_links").collect()
+    assert bag(found) == bag((doc_id, partners[shingles]) for (doc_id, _), shingles in zip(rows, sets))
+
+
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
 @given(st.integers(1, 700), st.integers(20, 100), st.floats(0, 1), st.integers())
 def test_sets_right_at_the_threshold_share_enough_segments(common, min_pct, split, seed):
@@ -86,8 +98,9 @@ def test_one_document_of_each_group_stays(large_scale):
     assert bag(kept) == bag({*rows[1:3], *ODD_ROWS})
 
 
-def test_an_empty_table_has_no_components(spark):
-    assert JaccardJoin(documents(spark, [])).components().collect() == []
+def test_an_empty_table_has_no_components_or_links(spark):
+    join = JaccardJoin(documents(spark, []))
+    assert join.components().collect() == join.link_counts().collect() == []
 
 
 def test_the_query_matches_brute_force(spark, data_root):

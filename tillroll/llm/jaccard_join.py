@@ -64,6 +64,25 @@ class JaccardJoin:
         """
         return self._count_overlaps(self._pairs_across(self._circles.withColumn("group", F.col("set_id"))))
 
+    def link_counts(self) -> DataFrame:
+        """Per document: ``doc_id``, ``row_key`` and ``n_links``, the number of other rows that it is linked with.
+
+        This costs what `links` does. Copies count, but never become pairs: a set stands for all its documents.
+        """
+        ends = F.expr("stack(2, one, other, other, one) AS (set_id, partner)")
+        copies = self._sets.select("set_id", "copies")
+        linked = materialize(self.links().select(ends))
+        per_set = (
+            lookup(linked, copies.toDF("partner", "copies"), "partner", spread_by="set_id", how="inner")
+            .drop("partner")
+            .unionByName(copies)
+            .groupBy("set_id")
+            .agg((F.sum("copies") - 1).alias("n_links"))
+            .where("n_links > 0")
+        )
+        counted = lookup(self._documents.select("row_key", "set_id"), per_set, "set_id", spread_by="row_key")
+        return counted.select("row_key.doc_id", "row_key", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
     def components(self) -> DataFrame:
         """Per document: ``doc_id``, ``row_key``, ``n_shingles``, and the documents that links lead to.
 
