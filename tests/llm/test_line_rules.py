@@ -1,8 +1,12 @@
 """Repetition within texts, and lines that recur across a host."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+from tests.compare import assert_matches_sql
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, stored_rows
-from tillroll.llm import queries
+from tillroll.llm import queries, queries_sql
 from tillroll.llm.line_rules import MEASURES, LineRules, clean_documents, judge_documents
 
 COLUMNS = "doc_id bigint, text string, source string"
@@ -31,6 +35,21 @@ def test_a_line_goes_only_where_its_host_repeats_it(spark):
     assert bag(cleaned) == bag(shortened + elsewhere + copies)
 
 
+def test_the_line_limit_is_the_same_for_a_small_and_a_large_host(spark, tmp_path):
+    footers = ["in fifty"] * 50 + ["in six"] * 6 + ["in five"] * 5
+    pages = [(host, n) for host, size in (("small", 100), ("large", 100_000)) for n in range(size)]
+    columns = {
+        "doc_id": range(len(pages)),
+        "text": ["\n".join([prose(n, 10), *footers[n : n + 1]]) for _, n in pages],
+        "source": [host for host, _ in pages],
+    }
+    pq.write_table(pa.table(columns), tmp_path / "documents.parquet")
+    shortened = queries.line_quality(spark, str(tmp_path)).where("n_removed_lines > 0")
+    found = [(*pages[row.doc_id], row.n_removed_words) for row in shortened.collect()]
+    assert bag(found) == bag((host, n, 2) for host in ("small", "large") for n in range(56))
+    assert_matches_sql(shortened, f"FROM ({queries_sql.LINE_QUALITY}) WHERE n_removed_lines > 0", str(tmp_path))
+
+
 def test_a_large_host_tolerates_more_repeats(spark):
     rows = [(n, f"{prose(n, 20)}\n{'rare' if n < 10 else 'common'} line", "host") for n in range(100)]
     judged = judge_documents(documents(spark, rows, COLUMNS), rules=LineRules(max_host_share=0.1))

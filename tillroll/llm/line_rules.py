@@ -32,16 +32,18 @@ class LineRules:
     """The limits for lines and documents.
 
     Attributes:
-        max_documents, max_host_share: A line is removed from a host's documents if more of them have it than
-            both this number and this share. Exact copies of a text count as one document, so that a text is
-            not lost for having been copied.
+        max_documents: A line is removed from a host's documents if more than this many have it, however large
+            the host is. Exact copies of a text count as one document, so that a text is not lost for having
+            been copied.
+        max_host_share: If above 0, a line also stays unless more than this share of the host's documents have
+            it. A document's verdict then depends on how many unrelated ones its host has.
         min_words: A document needs this many words, before and after lines are removed.
         max_repeat_pct: The most words, in percent, that may lie in five-word windows that recur in the text.
         max_removed_pct: A document that loses more of its words than this is depleted.
     """
 
     max_documents: int = 5
-    max_host_share: float = 0.002
+    max_host_share: float = 0.0
     min_words: int = 10
     max_repeat_pct: int = 20
     max_removed_pct: int = 70
@@ -107,11 +109,13 @@ def clean_documents(docs: DataFrame, host: str = "source", rules: LineRules = Li
 
 def _frequent_lines(lines: DataFrame, measured: DataFrame, rules: LineRules) -> DataFrame:
     documents = F.count_distinct("row_key.text_hash")
-    hosts = measured.groupBy("host_key").agg(documents.alias("of_host"))
     counts = lines.groupBy("host_key", "line").agg(documents.alias("with_line"))
-    repeated = materialize(counts.where(F.col("with_line") > rules.max_documents))
+    repeated = counts.where(F.col("with_line") > rules.max_documents)
+    if not rules.max_host_share:
+        return repeated.select("line")
+    hosts = measured.groupBy("host_key").agg(documents.alias("of_host"))
     return (
-        lookup(repeated, hosts, "host_key", spread_by="line", how="inner")
+        lookup(materialize(repeated), hosts, "host_key", spread_by="line", how="inner")
         .where(F.col("with_line") > rules.max_host_share * F.col("of_host"))
         .select("line")
     )

@@ -62,7 +62,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's repetition, the lines that it shares with much of its source, and whether it stays."""
+    """Each document's repetition, the lines that many documents of its source share, and whether it stays."""
     return line_rules.judge_documents(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         *line_rules.MEASURES,

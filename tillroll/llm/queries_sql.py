@@ -42,12 +42,11 @@ lines AS (
     SELECT *, {_words(f"regexp_replace({_lower('line')}, '[0-9]', '0', 'g')", _SPACED_WORD)} AS normal
     FROM (SELECT doc_id, source, md5(body) AS version, unnest(string_split(body, chr(10))) AS line FROM docs)
     WHERE len(normal) > 0),
-hosts AS (SELECT doc_id, count(DISTINCT row(text)) OVER (PARTITION BY source) AS of_host FROM documents),
 by_line AS (
     SELECT doc_id, count(line) - count(DISTINCT line) AS n_dup_lines, count(line) FILTER (goes) AS n_removed_lines,
            coalesce(sum(len(normal)) FILTER (goes), 0)::BIGINT AS n_removed_words
-    FROM (SELECT *, count(DISTINCT version) OVER (PARTITION BY source, normal) > greatest(5, 0.002 * of_host) AS goes
-          FROM hosts LEFT JOIN lines USING (doc_id))
+    FROM (SELECT *, count(DISTINCT version) OVER (PARTITION BY source, normal) > 5 AS goes
+          FROM (SELECT doc_id FROM docs) LEFT JOIN lines USING (doc_id))
     GROUP BY 1),
 recurring AS (FROM ({_windows("docs", "doc_id", "5")}) QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1),
 repeats AS (
