@@ -10,8 +10,8 @@ from tests.builders import frame
 from tests.llm import brute_force
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, bag, documents, prose, stored_rows
 from tillroll.llm import queries
-from tillroll.llm.identifiers import KINDS, candidate_spans, verified_spans
-from tillroll.llm.personal_data import PersonalDataSearch, redact
+from tillroll.llm.identifiers import KINDS, candidate_spans, filler_spans, verified_spans
+from tillroll.llm.personal_data import CUES, PersonalDataSearch, redact
 
 PIECES = ["a", "@", "@b.c", ".", "+", "+1", " ", "-", "(", "é", "1.2", "255", "256", "007", "4111111111111111", "٣"]
 
@@ -30,6 +30,38 @@ def test_long_runs_take_no_quadratic_time(unit):
     assert time.process_time() - started < 5
 
 
+@pytest.mark.parametrize("unit", ["a", "a.", "1 ", "a=", "=“", "token ", "token=", "token '", ": "], ids=range(9))
+def test_fillers_take_no_quadratic_time(unit):
+    started = time.process_time()
+    list(filler_spans(unit * (300_000 // len(unit)), CUES))
+    assert time.process_time() - started < 5
+
+
+def test_cued_learned_and_known_values_are_redacted_whatever_their_form(spark):
+    # These credentials, names and numbers are made up for the test.
+    cases = {
+        "password=hunter2": "password=[IDENTIFIER]",
+        "é password=correcthorse.": "é password=[IDENTIFIER].",
+        '{"API_KEY": "two plain words"}': '{"API_KEY": "[IDENTIFIER]"}',
+        "user=ada&passwd=abc123!x$y": "user=ada&passwd=[IDENTIFIER]",
+        "ssn 123 45 6789 on file": "ssn [IDENTIFIER] on file",
+        "IBAN GB00 TEST 1234 5698 7654 32, thanks": "IBAN [IDENTIFIER], thanks",
+        "token=ada@mail.example/secret": "token=[EMAIL]/[IDENTIFIER]",
+        "😀 try hunter2 or correcthorse, not correcthorses": "😀 try [IDENTIFIER] or [IDENTIFIER], not correcthorses",
+        "it was 123 45 6789": "it was [IDENTIFIER]",
+        "token: the": "token: [IDENTIFIER]",
+        "the password policy of the firm, the 12 and the 34": "the password policy of the firm, the 12 and the 34",
+        "reach me 55 01 now": "reach me [IDENTIFIER] now",
+        "signed by Q-7781": "signed by [IDENTIFIER]",
+    }
+    names = ["Zoë Nobody", "x1", "#swordfish"]
+    cases |= {f"signed by {name}": "signed by [IDENTIFIER]" for name in names}
+    cases |= {f"reach me user{n}@mail.example": "reach me [EMAIL]" for n in range(3)}
+    known = frame(spark, [(name,) for name in [*names, ""]], "text string")
+    redacted = redact(documents(spark, list(enumerate(cases))), known=known).select("doc_id", "text").collect()
+    assert sorted(redacted) == list(enumerate(cases.values()))
+
+
 def test_patterns_lead_from_seeds_to_identifiers_two_steps_away(spark):
     emails, handles = [f"user{n}@mail.example" for n in range(20)], [f"handle-{n}{n}" for n in range(5)]
     phrases = [f"reach me {value}" for value in emails + handles]

@@ -2,7 +2,7 @@
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -20,6 +20,18 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _PHONE_BEFORE_NUMBER = re.compile(r"\+[0-9](?:[ ().-]{0,2}[0-9]){8,14}(?=[.,]? [0-9])")
 
+# A code of any length, and the further groups that it may be written in. It is tried only where a word starts.
+_SHORT_CODE = r"(?<![A-Za-z0-9._/@+-])[A-Za-z._/+-]*[0-9@][A-Za-z0-9._/@+-]*"
+_GROUPS = r"(?:(?<=[A-Za-z0-9])[ \xa0](?:[A-Za-z]{0,4}[0-9][A-Za-z0-9./-]*|[A-Z]{2,4}\b))*"
+_QUOTED = r""""((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|“([^“”\n]+)”"""
+_GROUPED = re.compile(f"({_SHORT_CODE}{_GROUPS})")
+_ASSIGNED = re.compile(rf"[=:][ \t]*(?:{_QUOTED}|([^\s=:&;,]+))")
+_AFTER_CUE = (
+    rf"""["'”\]]*[ \t]*(?:=>|:=|=+|:)[ \t]*(?:{_QUOTED}|((?:[A-Z]{{1,4}} )?{_SHORT_CODE}{_GROUPS}\S*|\S+))"""
+    rf"|[ \t#]+(?:{_QUOTED}|((?:[A-Z]{{1,4}} )?{_SHORT_CODE}{_GROUPS}\S*))"
+)
+_CLOSING = ".,;:)]}\"'”"
+
 MIN_CODE_CHARS = 6
 
 
@@ -48,6 +60,31 @@ def candidate_spans(text: str) -> Iterator[tuple[int, int, bool]]:
             yield start, start + len(code), bool(_CARD.fullmatch(code)) and _is_card(code)
 
 
+def filler_spans(text: str, cues: Sequence[str]) -> Iterator[tuple[int, int, bool]]:
+    """``(start, end, cued)`` for values that only their context could give away. They may overlap.
+
+    These are codes of any length or in groups, anything after ``=`` or ``:``, and anything in quotes after a cue.
+    A plain word after a mere space is prose, as in "password policy".
+    """
+    if cues:
+        names = "|".join("[ _.-]+".join(map(re.escape, cue.split())) for cue in cues)
+        for match in re.finditer(rf"(?<![A-Za-z0-9])(?i:{names})(?:{_AFTER_CUE})", text):
+            yield *_value_span(match), True
+    for pattern in (_GROUPED, _ASSIGNED):
+        yield from ((*_value_span(match), False) for match in pattern.finditer(text))
+
+
+def is_distinctive(value: str) -> bool:
+    """Whether a value is too long and too odd to be an everyday word or number."""
+    return len(value) >= MIN_CODE_CHARS and ("@" in value or bool(_digits(value)))
+
+
+def _value_span(match: re.Match) -> Span:
+    """All that is between the quotes or, without quotes, all but the punctuation that ends a clause."""
+    start, end = match.span(match.lastindex)
+    return start, end if end < match.end() else start + len(match[match.lastindex].rstrip(_CLOSING))
+
+
 def _emails(text: str) -> Iterator[Span]:
     floor = 0
     for match in _EMAIL_DOMAIN.finditer(text):

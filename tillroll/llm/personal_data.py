@@ -4,22 +4,27 @@ Those identifiers are the seeds, and the words around them are patterns, such as
 values seen in them form a graph. In each pass a pattern is scored by how many of its values are known, and the
 other values of confident patterns become known. These are then redacted wherever they stand.
 
+Words, short codes and numbers in groups are too common to score patterns by. Such a *filler* is redacted where it
+follows a cue or fills the gap of a believed pattern, and elsewhere too unless it is an everyday word or number.
+
 See Agichtein and Gravano, "Snowball" (2000), and Pantel and Pennacchiotti, "Espresso" (2006).
 """
 
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import as_lists, ranges_as_lists
-from tillroll.llm.identifiers import KINDS, candidate_spans, verified_spans
+from tillroll.llm.arrays import as_lists, ranges_as_lists, run_bounds
+from tillroll.llm.identifiers import KINDS, candidate_spans, filler_spans, is_distinctive, verified_spans
 from tillroll.llm.phrases import count_phrases, plain_words
-from tillroll.llm.prefilter import row_key, split_off
-from tillroll.llm.tasks import Columns, add_text_columns, whole_text
+from tillroll.llm.prefilter import BloomFilter, row_key, split_off
+from tillroll.llm.tasks import Columns, add_text_columns, map_slices, whole_text
 from tillroll.llm.words import Texts, Words, byte_class, hash_spans
 from tillroll.operators.lookup import lookup
 from tillroll.sources.scratch import materialize
@@ -33,10 +38,14 @@ CUES = ("password", "passwd", "token", "api key", "ssn", "iban", "passport numbe
 _CONTEXT_SIZES = np.array([1, 2, 2])
 _CONTEXT_IS_BEFORE = np.array([True, True, False])
 
-_DIGIT_OR_AT = byte_class(rb"[0-9@]")
+# Every candidate and filler has one of these bytes in or beside it. The last one ends an opening curly quote.
+_TELLING = byte_class(rb"""[0-9@=:"'\x9C]""")
 _CHARACTER_START = byte_class(rb"[^\x80-\xBF]")
-_MENTIONS = """mentions array<struct<kind: string, start: int, end: int, is_seed: boolean, value: bigint,
-    contexts: array<struct<pattern: string, shingle: bigint>>>>"""
+_LETTER_OR_DIGIT = byte_class(rb"[0-9A-Za-z]")
+_WORDED = re.compile(r"\w(?:.*\w)?", re.DOTALL)
+_PLACE = "start: int, end: int, value: bigint, contexts: array<struct<pattern: string, shingle: bigint>>"
+_MENTIONS = f"""mentions array<struct<kind: string, is_seed: boolean, {_PLACE}>>,
+    fillers array<struct<is_cued: boolean, is_distinctive: boolean, head: bigint, bytes: int, {_PLACE}>>"""
 
 
 @dataclass(frozen=True)
@@ -62,8 +71,9 @@ class Bootstrap:
 class PersonalDataSearch:
     """The personal data in a corpus. Making one reads the corpus and bootstraps until no pattern is added.
 
-    ``known`` may list further seeds in a ``text`` column. Identifiers are stored only as hashes, except where one
-    is among the context words of another.
+    ``known`` may list further seeds of any form in a ``text`` column. They are found as they are spelled, but not
+    within a longer word. Identifiers are stored only as hashes, except where one is among the context words of
+    another.
 
     Attributes:
         patterns: The believed patterns, each with its ``confidence`` and the ``support`` of known values.
@@ -71,12 +81,21 @@ class PersonalDataSearch:
 
     def __init__(self, docs: DataFrame, settings: Bootstrap = Bootstrap(), known: DataFrame | None = None):
         keyed = docs.select(row_key().alias("row_key"), "text")
-        self._documents = materialize(add_text_columns(keyed, _find_mentions, _MENTIONS).drop("text"))
+        found = add_text_columns(keyed, lambda texts: _find_mentions(texts, settings.cues), _MENTIONS)
+        self._documents = materialize(found.drop("text"))
         self._mentions = self._documents.select("row_key", F.inline("mentions"))
         seeds = self._mentions.where("is_seed").select("value")
         if known is not None:
-            seeds = seeds.union(add_text_columns(known.select("text"), _hash_values, "value bigint").select("value"))
-        self.patterns, self._values = _bootstrap(_graph(self._mentions, docs, settings), seeds, settings)
+            described = add_text_columns(known.select("text"), _describe_values, "value bigint, head bigint, bytes int")
+            listed = materialize(described.drop("text").where("bytes > 0"))
+            self._add_mentions(keyed, listed)
+            seeds = seeds.union(listed.select("value"))
+        self.patterns, values = _bootstrap(_graph(self._mentions, docs, settings), seeds, settings)
+
+        self._fillers = materialize(_believed_fillers(self._documents, self.patterns, settings))
+        rare = _rare_values(self._fillers, keyed, settings)
+        self._add_mentions(keyed, rare)
+        self._values = materialize(values.select("value").union(rare.select("value")).distinct())
 
     def spans(self) -> DataFrame:
         """Per document: ``doc_id``, ``row_key`` and ``spans`` of ``kind``, ``start`` and ``end``.
@@ -85,10 +104,14 @@ class PersonalDataSearch:
         then those of the kind ``identifier``, which overlap none of them. A null text has none.
         """
         candidates = self._mentions.where(F.col("kind") == DISCOVERED).drop("contexts")
+        span = F.struct(F.lit(DISCOVERED).alias("kind"), "start", "end")
         discovered = (
-            lookup(candidates, self._values.select("value"), "value", spread_by="row_key", how="inner")
+            lookup(candidates, self._values, "value", spread_by="row_key", how="inner")
+            .select("row_key", "start", "end")
+            .union(self._fillers.select("row_key", "start", "end"))
+            .transform(_merge_overlaps)
             .groupBy("row_key")
-            .agg(F.sort_array(F.collect_set(F.struct("kind", "start", "end"))).alias("discovered"))
+            .agg(F.sort_array(F.collect_list(span)).alias("discovered"))
         )
         verified = F.transform(only_verified("mentions"), lambda span: span.dropFields("is_seed", "value", "contexts"))
         return (
@@ -97,6 +120,60 @@ class PersonalDataSearch:
             .select("row_key.doc_id", "row_key", F.concat("verified", F.nvl("discovered", F.array())).alias("spans"))
         )
 
+    def _add_mentions(self, keyed: DataFrame, wanted: DataFrame) -> None:
+        """Make a candidate of every place where one of these stored values stands, whatever its form."""
+        if wanted.isEmpty():
+            return
+        found = add_text_columns(keyed, _ValueSearch(wanted).mentions, f"found array<struct<{_PLACE}>>")
+        places = materialize(found.select("row_key", F.inline("found")))
+        exact = lookup(places, wanted.select("value").distinct(), "value", spread_by="row_key", how="inner")
+        added = exact.withColumns({"kind": F.lit(DISCOVERED), "is_seed": F.lit(False)})
+        self._mentions = self._mentions.unionByName(added)
+
+
+class _ValueSearch:
+    """Finds values by their hash, that of their first word (``head``) and their ``bytes``, and a few others too."""
+
+    def __init__(self, wanted: DataFrame):
+        self._bloom = BloomFilter.of(wanted.select(F.explode(F.array(F.bitwise_not("head"), "value"))))
+        self._lengths = [length for (length,) in wanted.select("bytes").distinct().collect()]
+
+    def counts(self, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in slices:
+            values, counts = np.unique(self._matches(Texts(batch["text"]))[:, -1], return_counts=True)
+            yield {"value": values, "occurrences": counts}
+
+    def mentions(self, strings: pa.Array) -> Columns:
+        texts = Texts(strings)
+        matches = self._matches(texts)
+        characters = np.flatnonzero(texts.mask(_CHARACTER_START))
+        first_character = np.searchsorted(characters, texts.bounds[matches[:, :1]])
+        matches[:, 1:3] = np.searchsorted(characters, matches[:, 1:3]) - first_character
+
+        bounds = run_bounds(matches[:, 0])
+        searched, found = matches[bounds[:-1], 0], []
+        for number, text in enumerate(strings.take(searched).to_pylist()):
+            spans = matches[bounds[number] : bounds[number + 1], 1:].tolist()
+            found += [(number, *span) for span in _new_parts(text, spans, _spans_of(text))]
+        found = np.array(found, [("text", int), ("start", int), ("end", int), ("value", np.int64)])
+        fields = _describe_spans(strings.take(searched), found) | {"value": found["value"].copy()}
+        del fields["head"], fields["bytes"]
+        return {"found": _per_text(fields, searched[found["text"]], len(strings))}
+
+    def _matches(self, texts: Texts) -> np.ndarray:
+        """Rows of text, first byte, end and hash, in the order of the texts."""
+        is_edge = _word_edges(texts)
+        edges = np.flatnonzero(is_edge)
+        heads = edges[:-1][self._bloom.may_hold(~hash_spans(texts.data, edges[:-1], edges[1:]))]
+        text, found = np.searchsorted(texts.bounds, heads, side="right") - 1, []
+        for length in self._lengths:
+            fits = (heads + length < texts.bounds[text + 1]) & is_edge.take(heads + length, mode="clip")
+            starts = heads[fits]
+            values = hash_spans(texts.data, starts, starts + length).view(np.int64)
+            found.append(np.stack([text[fits], starts, starts + length, values], axis=1)[self._bloom.may_hold(values)])
+        found = np.concatenate(found)
+        return found[np.argsort(found[:, 1])]
+
 
 def only_verified(spans: Column | str) -> Column:
     """The spans that were recognised by their form."""
@@ -161,23 +238,111 @@ def _bootstrap(graph: DataFrame, seeds: DataFrame, settings: Bootstrap) -> tuple
         values = materialize(values.unionByName(supported).groupBy("value").agg(F.max("score").alias("score")))
 
 
-def _find_mentions(all_texts: pa.Array) -> Columns:
-    """The verified spans and possible identifiers of each text, with the hash of the value and its contexts."""
-    searched = np.flatnonzero(Texts(all_texts).count(_DIGIT_OR_AT))
-    strings = all_texts.take(searched)
-    found = [(number, *span) for number, text in enumerate(strings.to_pylist()) for span in _spans_of(text)]
-    found = np.array(found, [("text", int), ("kind", object), ("start", int), ("end", int), ("is_seed", bool)])
+def _believed_fillers(documents: DataFrame, patterns: DataFrame, settings: Bootstrap) -> DataFrame:
+    """The fillers that follow a cue or fill the gap of a believed pattern, with the ``copies`` of their row."""
+    fillers = documents.select("row_key", F.inline("fillers"))
+    cues = [f"{cue} _" for cue in settings.cues]
+    is_cued = F.col("is_cued") | F.exists("contexts", lambda context: context["pattern"].isin(cues))
+    gaps = fillers.where(~is_cued).withColumn("pattern", F.explode("contexts.pattern")).drop("contexts")
+    believed = lookup(gaps, patterns.select("pattern"), "pattern", spread_by="row_key", how="inner")
+    place = ["row_key", "start", "end", "value", "head", "bytes", "is_distinctive"]
+    return (
+        believed.unionByName(fillers.where(is_cued), allowMissingColumns=True)
+        .repartition("row_key")
+        .groupBy(*place, "pattern")
+        .count()
+        .groupBy(*place)
+        .agg(F.max("count").alias("copies"))
+    )
+
+
+def _rare_values(fillers: DataFrame, docs: DataFrame, settings: Bootstrap) -> DataFrame:
+    """The stored values of those fillers that are identifiers wherever they stand, unlike that of "token: the"."""
+    if fillers.isEmpty():
+        return fillers
+    values = fillers.groupBy("value", "head", "bytes", "is_distinctive").agg(F.sum("copies").alias("filled"))
+    values = materialize(values)
+    doubtful = values.where("NOT is_distinctive")
+    if doubtful.isEmpty():
+        return values
+    counted = map_slices(docs.select("text"), _ValueSearch(doubtful).counts, "value bigint, occurrences bigint")
+    totals = counted.groupBy("value").agg(F.sum("occurrences").alias("occurrences"))
+    is_selective = F.col("filled") >= settings.min_selectivity * F.col("occurrences")
+    return materialize(values.join(totals, "value", "left").where(F.col("is_distinctive") | is_selective))
+
+
+def _merge_overlaps(spans: DataFrame) -> DataFrame:
+    """One span for each run of overlapping or equal spans of a document."""
+    in_order = Window.partitionBy("row_key").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("opening", F.when(F.col("start") >= F.coalesce(reached, F.lit(0)), F.col("start")))
+        .withColumn("start", F.max("opening").over(in_order))
+        .groupBy("row_key", "start")
+        .agg(F.max("end").alias("end"))
+    )
+
+
+def _find_mentions(all_texts: pa.Array, cues: Sequence[str]) -> Columns:
+    """The verified spans, possible identifiers and fillers of each text, with their hashes and contexts."""
+    searched = np.flatnonzero(Texts(all_texts).count(_TELLING))
+    strings, mentions, fillers = all_texts.take(searched), [], []
+    for number, text in enumerate(strings.to_pylist()):
+        spans = _spans_of(text)
+        mentions += [(number, start, end, kind, is_seed) for kind, start, end, is_seed in spans]
+        # Of equal spans the cued one sorts last, and stays.
+        parts = {(start, end): cued for start, end, cued in sorted(_new_parts(text, filler_spans(text, cues), spans))}
+        fillers += [(number, *span, cued, is_distinctive(text[slice(*span)])) for span, cued in parts.items()]
+
+    def listed(rows: list[tuple], **own: type) -> pa.ListArray:
+        found = np.array(rows, [("text", int), ("start", int), ("end", int), *own.items()])
+        fields = {name: pa.array(found[name].tolist()) for name in own} | _describe_spans(strings, found)
+        if "kind" in own:
+            del fields["head"], fields["bytes"]
+        return _per_text(fields, searched[found["text"]], len(all_texts))
+
+    return {
+        "mentions": listed(mentions, kind=object, is_seed=bool),
+        "fillers": listed(fillers, is_cued=bool, is_distinctive=bool),
+    }
 
+
+def _describe_spans(strings: pa.Array, found: np.ndarray) -> dict:
+    """The hashes and contexts of spans, which are given by ``text``, ``start`` and ``end`` in code points."""
+    used, text = np.unique(found["text"], return_inverse=True)
+    strings = strings.take(used)
     texts = Texts(strings)
     byte_of_character = np.flatnonzero(texts.mask(_CHARACTER_START))
-    first_character = np.searchsorted(byte_of_character, texts.bounds[found["text"]])
+    first_character = np.searchsorted(byte_of_character, texts.bounds[text])
     starts, ends = (byte_of_character[first_character + found[side]] for side in ("start", "end"))
-    fields = {name: pa.array(found[name].tolist()) for name in ("kind", "start", "end", "is_seed")} | {
+    return {
+        "head": _heads(texts, starts, ends),
+        "bytes": ends - starts,
+        "start": found["start"].copy(),
+        "end": found["end"].copy(),
         "value": hash_spans(texts.data, starts, ends).view(np.int64),
-        "contexts": _contexts(plain_words(strings), found["text"], starts, ends),
+        "contexts": _contexts(plain_words(strings), text, starts, ends),
     }
-    counts = np.bincount(searched[found["text"]], minlength=len(all_texts))
-    return {"mentions": as_lists(pa.record_batch(fields).to_struct_array(), counts)}
+
+
+def _per_text(fields: dict, text: np.ndarray, n_texts: int) -> pa.ListArray:
+    return as_lists(pa.record_batch(fields).to_struct_array(), np.bincount(text, minlength=n_texts))
+
+
+def _new_parts(text: str, spans: Iterable[Sequence], found: list[tuple[str, int, int, bool]]) -> Iterator[tuple]:
+    """The spans that are not yet ``found``. Of one that overlaps a verified span, the worded parts around that."""
+    old, is_free = {(start, end) for _, start, end, _ in found}, np.ones(len(text), bool)
+    for kind, start, end, _ in found:
+        is_free[start:end] = kind == DISCOVERED
+    for start, end, note in spans:
+        if start == end or (start, end) in old:
+            continue
+        if is_free[start:end].all():
+            yield start, end, note
+            continue
+        cuts = start + np.flatnonzero(np.diff(is_free[start:end], prepend=False, append=False))
+        parts = (_WORDED.search(text, *part) for part in cuts.reshape(-1, 2).tolist())
+        yield from ((*part.span(), note) for part in parts if part)
 
 
 def _spans_of(text: str) -> list[tuple[str, int, int, bool]]:
@@ -207,9 +372,24 @@ def _contexts(words: Words, text: np.ndarray, starts: np.ndarray, ends: np.ndarr
     return as_lists(pa.record_batch(fields).to_struct_array(), fits.sum(axis=1))
 
 
-def _hash_values(strings: pa.Array) -> Columns:
+def _describe_values(strings: pa.Array) -> Columns:
     texts = Texts(strings)
-    return {"value": hash_spans(texts.data, texts.bounds[:-1], texts.bounds[1:] - 1).view(np.int64)}
+    starts, ends = texts.bounds[:-1], texts.bounds[1:] - 1
+    value = hash_spans(texts.data, starts, ends).view(np.int64)
+    return {"value": value, "head": _heads(texts, starts, ends), "bytes": ends - starts}
+
+
+def _word_edges(texts: Texts) -> np.ndarray:
+    """Whether a value may start at each byte, or end before it: not within a run of ASCII letters and digits."""
+    inside = texts.mask(_LETTER_OR_DIGIT)
+    return texts.mask(_CHARACTER_START) & ~(inside & np.roll(inside, 1))
+
+
+def _heads(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each span of bytes up to the first of the `_word_edges` within it."""
+    edges = np.append(np.flatnonzero(_word_edges(texts)), len(texts.data))
+    following = edges[np.searchsorted(edges, starts, side="right")]
+    return hash_spans(texts.data, starts, np.minimum(following, ends)).view(np.int64)
 
 
 def _replace(text: str, spans: list[dict]) -> str:
