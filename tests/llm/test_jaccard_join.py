@@ -61,6 +61,19 @@ def test_link_counts_include_copies_and_match_brute_force(spark):
     assert bag(found) == bag((doc_id, partners[shingles]) for (doc_id, _), shingles in zip(rows, sets))
 
 
+def test_the_query_counts_each_link_once_across_tiles_and_circles(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(jaccard_join, "TILE_SETS", 8)
+    rows = families()
+    documents(spark, rows).select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    sets = [brute_force.shingle_set(text, 3) for _, text in rows]
+    copies = Counter(filter(None, sets))
+    partners = Counter({shingles: count - 1 for shingles, count in copies.items()})
+    for one, other in brute_force.linked_sets(set(sets), 90):
+        partners.update({one: copies[other], other: copies[one]})
+    found = queries.near_duplicate_components(spark, str(tmp_path)).select("doc_id", "n_links").collect()
+    assert bag(found) == bag((doc_id, partners[shingles]) for (doc_id, _), shingles in zip(rows, sets))
+
+
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
 @given(st.integers(1, 700), st.integers(20, 100), st.floats(0, 1), st.integers())
 def test_sets_right_at_the_threshold_share_enough_segments(common, min_pct, split, seed):
@@ -105,5 +118,5 @@ def test_an_empty_table_has_no_components_or_links(spark):
 
 def test_the_query_matches_brute_force(spark, data_root):
     folder = data_root / "sf0.01"
-    found = queries.near_duplicate_components(spark, str(folder)).drop("component_size").collect()
+    found = queries.near_duplicate_components(spark, str(folder)).drop("component_size", "n_links").collect()
     assert bag(found) == bag(brute_force.components(stored_rows(folder, "documents", "doc_id", "text"), 3, 90))

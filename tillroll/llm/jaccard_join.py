@@ -14,14 +14,17 @@ See Rong et al., "Fast and Scalable Distributed Set Similarity Joins for Big Dat
 al., "An Efficient Partition Based Method for Exact Set Similarity Joins" (2015).
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named, sum_of
 from tillroll.functions.numbers import total
-from tillroll.llm.arrays import as_lists
+from tillroll.llm.arrays import as_lists, run_bounds, spread
 from tillroll.llm.fragments import PARITY_WORDS, ShingleSets, Similarity
 from tillroll.llm.prefilter import row_key, split_off
 from tillroll.llm.segment_census import crowded_segments, shared_segments
@@ -33,6 +36,10 @@ from tillroll.sources.scratch import materialize
 # A large circle is searched in tiles of about this many sets a side, which go to different tasks.
 TILE_SETS = 1024
 
+# A tile that holds its sets' n-grams has about this many a side at most, and compares them a fragment at a time.
+TILE_SHINGLES = 1 << 20
+FRAGMENT_SHINGLES = 2048
+
 
 class JaccardJoin:
     """The links between documents. Making one reads the corpus and stores what its methods need.
@@ -67,14 +74,13 @@ class JaccardJoin:
     def link_counts(self) -> DataFrame:
         """Per document: ``doc_id``, ``row_key`` and ``n_links``, the number of other rows that it is linked with.
 
-        This costs what `links` does. Copies count, but never become pairs: a set stands for all its documents.
+        Links are tested and summed within tiles, so no pair becomes a row. The comparisons still grow with the
+        square of a family's distinct sets. Copies count, but are not compared: a set stands for all its documents.
         """
-        ends = F.expr("stack(2, one, other, other, one) AS (set_id, partner)")
         copies = self._sets.select("set_id", "copies")
-        linked = materialize(self.links().select(ends))
-        per_set = (
-            lookup(linked, copies.toDF("partner", "copies"), "partner", spread_by="set_id", how="inner")
-            .drop("partner")
+        tiles = self._tiles().groupBy("leader", "row", "column")
+        per_set = materialize(
+            tiles.applyInArrow(_count_tile_links(self._min_pct), "set_id binary, copies bigint")
             .unionByName(copies)
             .groupBy("set_id")
             .agg((F.sum("copies") - 1).alias("n_links"))
@@ -111,6 +117,37 @@ class JaccardJoin:
             (kept == F.col("row_key")).alias("keeper"),
         )
 
+    def _tiles(self) -> DataFrame:
+        """Each circle cut into blocks, with every set's n-grams in one tile for each block that it has to meet.
+
+        Two sets may share several circles. ``earlier`` names those of a set that come before this one.
+        """
+        sized = self._circles.join(self._contents.select("set_id", "n_shingles"), "set_id")
+        needed = F.greatest(F.count("*") / TILE_SETS, F.sum("n_shingles") / TILE_SHINGLES)
+        blocks = sized.groupBy("leader").agg(F.ceil(needed).alias("blocks"))
+        circles = (
+            lookup(self._circles, blocks, "leader", spread_by="set_id", how="inner")
+            .groupBy("set_id")
+            .agg(F.sort_array(F.collect_list(F.struct("leader", "blocks"))).alias("circles"))
+        )
+        block = F.pmod(F.xxhash64("set_id"), F.col("circle.blocks"))
+        return (
+            circles.join(self._sets.select("set_id", "copies"), "set_id")
+            .join(self._contents.select("set_id", F.flatten("segments").alias("shingles")), "set_id")
+            .select("*", F.posexplode("circles").alias("place", "circle"))
+            .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("circle.blocks") - 1)))
+            .select(
+                "circle.leader",
+                F.least(block, "met").alias("row"),
+                F.greatest(block, "met").alias("column"),
+                block.alias("block"),
+                "set_id",
+                "copies",
+                "shingles",
+                F.transform(F.slice("circles.leader", 1, "place"), lambda leader: F.xxhash64(leader)).alias("earlier"),
+            )
+        )
+
     def _pairs_with_leaders(self) -> DataFrame:
         """Each set with the most central of those of its leaders that the bounds allow a link with."""
         followers = self._circles.where("set_id <> leader").join(self._profiles("a"), "set_id")
@@ -266,6 +303,44 @@ def _contents(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
     return add_text_columns(texts, cut, columns).drop("text")
 
 
+def _count_tile_links(min_pct: int) -> Callable[[pa.Table], pa.Table]:
+    """A function from a tile to its sets, each with the summed ``copies`` of those that it is linked with there."""
+
+    def count(tile: pa.Table) -> pa.Table:
+        block, copies = tile["block"].to_numpy(), tile["copies"].to_numpy()
+        rows, columns = (block == tile[side][0].as_py() for side in ("row", "column"))
+        sizes = pc.list_value_length(tile["shingles"]).to_numpy().astype(np.int64)
+        overlaps = _overlap_matrix(tile["shingles"], rows, columns)
+        linked = 100 * overlaps >= min_pct * (sizes[rows, None] + sizes[columns] - overlaps)
+        linked &= _overlap_matrix(tile["earlier"], rows, columns) == 0
+        if (rows & columns).any():
+            linked = np.triu(linked, 1)
+        partners = np.zeros(len(tile), np.int64)
+        partners[rows] += linked @ copies[columns]
+        partners[columns] += copies[rows] @ linked
+        return pa.table({"set_id": tile["set_id"], "copies": partners}).filter(partners > 0)
+
+    return count
+
+
+def _overlap_matrix(sets: pa.ChunkedArray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """How many values each set marked in ``rows`` shares with each other set marked in ``columns``."""
+    values = pc.list_flatten(sets).to_numpy()
+    order = np.argsort(values)
+    owners = np.repeat(np.arange(len(sets)), pc.list_value_length(sets).to_numpy())[order]
+    counts = np.diff(run_bounds(values[order]))
+    owners, (value, _) = owners[np.repeat(counts > 1, counts)], spread(counts[counts > 1])
+
+    overlaps = np.zeros((rows.sum(), columns.sum()), np.int64)
+    fragment, place = np.divmod(value, FRAGMENT_SHINGLES)
+    bounds = run_bounds(fragment)
+    for start, end in zip(bounds, bounds[1:]):
+        holds = np.zeros((len(sets), place[end - 1] + 1), np.float32)
+        holds[owners[start:end], place[start:end]] = 1
+        overlaps += (holds[rows] @ holds[columns].T).astype(np.int64)
+    return overlaps
+
+
 def _as_edges(links: DataFrame) -> DataFrame:
     return links.select(F.col("one").alias("node"), F.col("other").alias("neighbour"))
 

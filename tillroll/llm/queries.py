@@ -100,9 +100,11 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, linking texts that share 90% of their three-word shingles."""
+    """Each document's group of near copies and number of links, to texts that share 90% of three-word shingles."""
     join = JaccardJoin(read_table(spark, data_dir, "documents"), Similarity(shingle_words=3, min_pct=90))
-    return join.components().select("doc_id", "n_shingles", "component_id", "component_size")
+    linked = join.link_counts().where("n_links > 0").select("row_key", "n_links").distinct()
+    counted = join.components().join(linked, "row_key", "left").fillna(0, "n_links")
+    return counted.select("doc_id", "n_shingles", "component_id", "component_size", "n_links")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
