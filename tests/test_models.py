@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import fact_of, product, sale, table
+from tests.builders import fact_of, frame, product, sale, table
 from tests.compare import assert_same_rows, select
 from tillroll import schemas
-from tillroll.models import catalog_gaps
+from tillroll.models import catalog_gaps, ridge
 from tillroll.models.forecast import forecast_category_revenue
 from tillroll.models.segments import segment_customers
 from tillroll.operators.catalog import current_catalog
@@ -65,6 +65,24 @@ def test_the_last_of_sixty_thousand_words_is_priced_as_well_as_the_first(spark):
     assert [row.estimated_price / row.price for row in estimated] == pytest.approx([1] * 80, abs=0.15)
 
 
+def test_a_large_vocabulary_gets_the_exact_fit_without_a_vector_of_all_weights(spark, monkeypatch):
+    monkeypatch.setattr(catalog_gaps.LinearRegression, "fit", lambda *_: pytest.fail("All weights were collected"))
+    monkeypatch.setattr(ridge, "USES_PER_SALT", 100)
+    random, size = np.random.default_rng(0), 2400
+    chosen = np.column_stack([np.arange(size) // 2, 1200 + random.integers(5, size=size)])
+    uses = np.column_stack([np.eye(1205)[chosen].sum(axis=1), np.ones(size)])
+    labels = uses @ random.normal(size=1206) + random.normal(scale=0.1, size=size)
+    penalties = np.diag([catalog_gaps.RIDGE_PENALTY / labels.std(ddof=1) / 2] * 1205 + [0])
+    weights = np.linalg.solve(uses.T @ uses + penalties, uses.T @ labels)
+
+    rows = [(n, f"w{rare} w{common}", math.exp(labels[n])) for n, (rare, common) in enumerate(chosen)]
+    named = frame(spark, [*rows, (size, "--", None)], "product_id bigint, product_name string, price double")
+    *estimated, wordless = sorted(catalog_gaps.regress_price(named.dropna(), named).collect())
+    expected = np.exp(np.clip(uses @ weights, labels.min(), labels.max()))
+    assert [row.estimated_price for row in estimated] == pytest.approx(expected, rel=0.005)
+    assert wordless.estimated_price == pytest.approx(math.exp(weights[-1]), rel=0.05)
+
+
 def test_held_out_prices_beat_guessing_the_median(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     rows = estimates.estimate_missing_price(spark, data_dir).where("kind = 'holdout'").collect()

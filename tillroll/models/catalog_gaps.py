@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import words
+from tillroll.models import ridge
 from tillroll.operators.feeds import stack
 from tillroll.operators.lookup import lookup
 from tillroll.sources.scratch import materialize
@@ -20,10 +21,13 @@ HOLDOUT_DIVISOR = 5
 
 RIDGE_PENALTY = 0.2
 
-# Every word is hashed to two of the price model's weights, so that words which collide in one differ in the other.
+# Spark's regression collects vectors of all weights in every iteration. With more words they stay in a table.
+MOST_HASHED_WORDS = 1024
+
+# Every word is hashed to two of that regression's weights, so that words which collide in one differ in the other.
 WEIGHTS_PER_WORD = 16
-MOST_WEIGHTS = 1 << 22
 MOST_ITERATIONS = 1000
+TOLERANCE = 1e-4
 
 # Takes the training examples and the rows to answer, and adds the answer to the latter.
 Model = Callable[[DataFrame, DataFrame], DataFrame]
@@ -78,23 +82,47 @@ def regress_price(examples: DataFrame, questions: DataFrame) -> DataFrame:
     if not n_words or lowest == highest:
         return questions.withColumn("estimated_price", F.exp(F.lit(mean).cast("double")))
 
+    if n_words <= MOST_HASHED_WORDS:
+        scored = _predict_from_vector(labelled, questions, vocabulary, size, n_words)
+    else:
+        scored = _predict_from_table(labelled, questions, vocabulary)
+    log_price = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
+    return scored.select(*questions.columns, F.exp(log_price).alias("estimated_price"))
+
+
+def _predict_from_vector(
+    labelled: DataFrame, questions: DataFrame, vocabulary: DataFrame, size: int, n_words: int
+) -> DataFrame:
     def with_features(rows: DataFrame) -> DataFrame:
-        spelled = rows.select("*", F.explode_outer(words("product_name")).alias("word"))
         both_terms = F.when(F.isnotnull("count"), F.array("word", F.concat("word", F.lit(" "))))
-        looked_up = lookup(spelled, vocabulary, "word", spread_by="product_id")
-        terms = looked_up.groupBy(*rows.columns).agg(F.flatten(F.collect_list(both_terms)).alias("terms"))
-        n_weights = min(WEIGHTS_PER_WORD * n_words, MOST_WEIGHTS)
+        terms = _over_words(rows, vocabulary, F.flatten(F.collect_list(both_terms)).alias("terms"))
+        n_weights = WEIGHTS_PER_WORD * n_words
         return HashingTF(inputCol="terms", outputCol="features", numFeatures=n_weights).transform(terms)
 
     regression = LinearRegression(
-        regParam=RIDGE_PENALTY / size, standardization=False, solver="l-bfgs", maxIter=MOST_ITERATIONS, tol=1e-4
+        regParam=RIDGE_PENALTY / size, standardization=False, solver="l-bfgs", maxIter=MOST_ITERATIONS, tol=TOLERANCE
     )
     fitted = regression.fit(with_features(labelled))
     if fitted.summary.totalIterations >= MOST_ITERATIONS:
         raise RuntimeError(f"The price model did not converge in {MOST_ITERATIONS} iterations")
-    log_price = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
-    scored = fitted.transform(with_features(questions))
-    return scored.select(*questions.columns, F.exp(log_price).alias("estimated_price"))
+    return fitted.transform(with_features(questions))
+
+
+def _predict_from_table(labelled: DataFrame, questions: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    known_words = F.collect_list(F.when(F.isnotnull("count"), F.col("word"))).alias("words")
+    # The penalty that Spark's regression applies: it divides by the labels' deviation, and a word has two weights.
+    penalty = RIDGE_PENALTY / labelled.agg(F.stddev("label")).first()[0] / 2
+    weights = ridge.word_weights(_over_words(labelled, vocabulary, known_words), penalty, TOLERANCE, MOST_ITERATIONS)
+    intercept = weights.where(F.col("word") == ridge.INTERCEPT).first().weight
+    # Added in sorted order, so that equal names get exactly equal sums.
+    prediction = F.aggregate(F.sort_array(F.collect_list("weight")), F.lit(intercept), lambda total, term: total + term)
+    return _over_words(questions, weights, prediction.alias("prediction"))
+
+
+def _over_words(rows: DataFrame, by_word: DataFrame, aggregate: Column) -> DataFrame:
+    """Add to each row an aggregate over the table's entries for the words of its name."""
+    spelled = rows.select("*", F.explode_outer(words("product_name")).alias("word"))
+    return lookup(spelled, by_word, "word", spread_by="product_id").groupBy(*rows.columns).agg(aggregate)
 
 
 def _propose(fact: DataFrame, known: DataFrame, target: str, model: Model) -> DataFrame:
