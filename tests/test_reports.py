@@ -1,14 +1,18 @@
 """What comparing unordered rows with SQL cannot show: order, ties, the wide matrix and exactness."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import fact_of, physical_plan, sale, shuffled_columns
 from tests.compare import assert_same_rows
 from tillroll.plans.reporting import SUMMARIES, build_reports, sum_for
+from tillroll.reports import cube as cubes
 from tillroll.reports import periods, products, summaries
 from tillroll.reports.cube import dashboard_cube
 from tillroll.reports.kpis import kpi_values
+from tillroll.sizing import estimated_bytes
 
 
 @pytest.fixture(scope="module")
@@ -91,6 +95,15 @@ def test_the_cube_does_not_shuffle_customers_once_per_subset(fact):
     assert max(len(columns) for columns in shuffled_columns(dashboard_cube(fact)) if "customer_id" in columns) == 10
 
 
+@pytest.mark.parametrize("copies", [1, 2])
+def test_the_cube_sorts_more_sales_in_more_tasks_rather_than_larger_ones(fact, monkeypatch, copies):
+    monkeypatch.setattr(cubes, "BYTES_PER_TASK", estimated_bytes(fact) // 100)
+    cube = dashboard_cube(fact.union(fact) if copies == 2 else fact)
+    # Spark does not merge partitions whose number was asked for.
+    [tasks] = re.findall(r"hashpartitioning\(customer_id#\w+, (\d+)\), REPARTITION_BY_NUM", physical_plan(cube))
+    assert int(tasks) >= 100 * copies
+
+
 @pytest.mark.parametrize("filters", [["city"], ["city", "category", "payment_method"]])
 def test_the_cube_takes_other_filters(fact, filters):
     expected = fact.cube(*filters).agg(F.grouping_id(), F.count_distinct("customer_id"))

@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import any_of, differs
 from tillroll.reports.totals import MAIN_MEASURES, add_up, totals
+from tillroll.sizing import source_bytes
 
 DASHBOARD_FILTERS = ("year_month", "category", "city", "purchase_location")
 
+# A task holds its customers' rows once per chain. Spark sizes tasks by their shuffled bytes alone, which would
+# make these far too large, so there is one for every so many bytes of the sales' files.
+BYTES_PER_TASK = 8 << 20
+
 Subset = tuple[str, ...]
 
 
@@ -25,6 +30,8 @@ def dashboard_cube(sales: DataFrame, filters: Sequence[str] = DASHBOARD_FILTERS)
     the finest cells only. A customer's window has at most one row per such cell, however many their sales.
     """
     visits = totals(sales, "customer_id", *filters)
+    tasks = max(source_bytes(visits) // BYTES_PER_TASK + 1, sales.sparkSession.sparkContext.defaultParallelism)
+    visits = visits.repartition(tasks, "customer_id")
     for chain in _chains(filters):
         visits = _flag_first_visits(visits, chain, filters)
 

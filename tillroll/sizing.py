@@ -8,6 +8,14 @@ def estimated_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def source_bytes(table: DataFrame) -> int:
+    """The size of what the table is computed from, as far as Spark knows it. Joins do not inflate this figure."""
+    unknown = table.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    sources = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (sources.apply(number).stats().sizeInBytes() for number in range(sources.size()))
+    return sum(size for size in sizes if size < unknown)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark would broadcast the table by itself, under ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
