@@ -9,12 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import product, records_read, sale, table, write_folder
+from tests.builders import delivery, product, records_read, sale, table, write_folder
 from tests.compare import assert_same_rows
 from tillroll import schemas
 from tillroll.operators.catalog import current_catalog
 from tillroll.operators.feeds import union_feeds
-from tillroll.plans import raw_copies, refresh, reporting, star_schema
+from tillroll.plans import curation, raw_copies, refresh, reporting, star_schema
 from tillroll.quality import cleaning_effects, profiling
 from tillroll.quality.feed_census import FeedCensus
 from tillroll.quality.validation import ValidationError
@@ -144,6 +144,22 @@ def test_a_refresh_reads_no_more_than_eight_times_its_input(spark, data_root):
     assert records_read(spark, lambda: publishing.full_refresh(spark, data_dir).collect()) <= 8 * size
 
 
+def test_republishing_curates_the_feeds_once_and_can_be_repeated(spark, tmp_path, monkeypatch):
+    data_dir = write_folder(tmp_path / "in", retail_data1=[sale(1)], feed_deliveries=[delivery(1, 5, 2)])
+    complete_sales, from_feeds = curation.complete_sales, []
+
+    def watched(rows, *arguments, **options):
+        from_feeds.append("feed_no" in rows.columns)
+        return complete_sales(rows, *arguments, **options)
+
+    monkeypatch.setattr(curation, "complete_sales", watched)
+    for calls in (1, 2):
+        found = publishing.republish_dashboard_tables(spark, data_dir, str(tmp_path / "out"))
+        facts = found.where(F.col("table_name") == refresh.FACT_TABLE).drop("table_name")
+        assert sorted(facts.collect()) == [(1, 1, 10.0), (2, 2, 20.0)]
+        assert sum(from_feeds) == calls
+
+
 def test_a_star_schema_with_a_gap_is_not_published(spark, tmp_path, monkeypatch):
     build_dimensions = star_schema.build_dimensions
 

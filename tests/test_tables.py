@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import frame, physical_plan
-from tillroll.sources import keyed_tables, skipping
+from tillroll.sources import keyed_tables, skipping, tables
 from tillroll.sources.keyed_tables import KeyedTable
 from tillroll.sources.scratch import materialize, shared_folder
 from tillroll.sources.tables import StoredTable, publish_tables, reload_table
@@ -40,6 +40,15 @@ def test_a_table_comes_back_with_its_columns_in_order(spark, tmp_path, rows):
         assert sorted(stored.collect()) == values
 
 
+@pytest.mark.parametrize(("most_gathered", "files"), [(1 << 20, 2), (100, 4)])
+def test_only_a_small_table_is_shuffled_into_its_partitions(spark, tmp_path, rows, monkeypatch, most_gathered, files):
+    monkeypatch.setattr(tables, "MOST_GATHERED_BYTES", most_gathered)
+    one_task = materialize(rows((1, "01", 1), (2, "02", 2)).coalesce(1))
+    stored = StoredTable(spark, str(tmp_path), "sales", partition_by=["month"]).replace(one_task.union(one_task))
+    assert sorted(stored.collect()) == [(1, "01", 1)] * 2 + [(2, "02", 2)] * 2
+    assert len(list(tmp_path.glob("sales/_versions/*/month=*/*.parquet"))) == files
+
+
 def test_no_table_changes_unless_all_are_written(spark, tmp_path, rows):
     old, new = rows((1, "01", 1)), rows((2, "02", 2))
     publish_tables(spark, {"a": old, "b": old}, str(tmp_path))

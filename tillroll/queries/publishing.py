@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
+from tillroll.operators.catalog import current_catalog
 from tillroll.operators.feeds import stack
 from tillroll.plans import dashboard_pages, exports, refresh, reporting, star_schema
 from tillroll.plans.curation import curate
+from tillroll.plans.ledger import SalesLedger
 from tillroll.quality.validation import validate_curated
 from tillroll.queries import updates
 from tillroll.queries._inputs import output_folder
@@ -36,7 +38,13 @@ def republish_dashboard_tables(spark: SparkSession, data_dir: str, output_dir: s
         found = reload_tables(spark, output_dir, refresh.DASHBOARD_TABLES)
         return materialize(reporting.measure_tables(found)).select(F.lit(run_no).alias("run_no"), "*")
 
-    first = publish(1, curate(sources.feeds, sources.products))
+    ledger = SalesLedger(spark, output_dir, updates.MERGED_TABLE)
+    if ledger.table.current() is None:
+        # A new ledger holds just the curated extracts, so the feeds are curated once for both runs.
+        ledger.start(sources.feeds, current_catalog(sources.products))
+        first = publish(1, ledger.sales())
+    else:
+        first = publish(1, curate(sources.feeds, sources.products))
     return first.unionByName(publish(2, updates.merge_deliveries(spark, data_dir, output_dir)))
 
 

@@ -23,13 +23,15 @@ from tillroll.streaming import deliveries as streaming
 # How many loads a backlog is cut into. A stop costs at most one load's work.
 LOADS = 2
 
+MERGED_TABLE = "merged_transactions"
+
 
 def merge_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = LOADS
 ) -> DataFrame:
     """Add delivered sales to the stored fact load by load, with the result of curating everything again."""
     folder = DataFolder(spark, data_dir)
-    ledger, catalog = _started_ledger(folder, output_dir, "merged_transactions")
+    ledger, catalog = _started_ledger(folder, output_dir, MERGED_TABLE)
     for load_id, load in split_backlog(folder.deliveries(), "received_at", loads).items():
         ledger.add_new_sales(load, catalog, load_id)
     return ledger.sales()

@@ -18,11 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillroll.session import concurrently
+from tillroll.sizing import source_bytes
 from tillroll.sources.files import Location
 from tillroll.sources.manifests import Commit, Manifests
 
 MANIFEST_FOLDER = "manifests"
 
+# Rows from up to this many bytes of files are gathered by partition value, since their files would else be tiny.
+# Beyond that each task writes its own file per value: shuffled, rows take three times the space that they do stored.
+MOST_GATHERED_BYTES = 32 << 20
+
 
 class StoredTable:
     """A named table under an output folder.
@@ -84,8 +89,9 @@ class StoredTable:
         return Commit(version, rows.schema.toNullable().jsonValue(), folder, base_version=version)
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gives each partition value files of a sound size, and splits a large value across tasks.
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        if self.partition_by and source_bytes(rows) <= MOST_GATHERED_BYTES:
+            return rows.hint("rebalance", *self.partition_by)
+        return rows
 
     def commit(self, commit: Commit) -> None:
         """Make a staged version the current one. Fails if another writer has committed in the meantime."""
