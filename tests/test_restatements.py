@@ -1,9 +1,13 @@
 """Comparing two versions of the fact, by sale and by month."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import fact_of, sale
-from tillroll.quality.restatements import compare_facts, restated_months
+from tests.compare import assert_same_rows
+from tillroll.operators import sieve
+from tillroll.quality import restatements
+from tillroll.quality.restatements import compare_facts, compare_refreshes, restated_months
 
 
 @pytest.fixture(scope="module")
@@ -33,3 +37,29 @@ def test_each_months_change_is_split_by_cause(changes):
         ("2024-03", -2, -19.5, 0.0, -10.0, -10.0, 0.5),
         ("2024-04", 2, 12.0, 0.0, 0.0, 12.0, 0.0),
     ]
+
+
+def test_only_sales_that_differ_are_joined_whole(spark, monkeypatch):
+    same = [sale(n) for n in range(10, 500)]
+    old = fact_of(spark, [*same, sale(1), sale(2, city=None, category="x")])
+    new = fact_of(spark, [*same, sale(3), sale(2, city="x", category=None)])
+    joined = []
+
+    def watched(old, new, compared):
+        joined.extend([old.count(), new.count()])
+        return compare_facts(old, new, compared)
+
+    monkeypatch.setattr(restatements, "compare_facts", watched)
+    found = sorted(row[:3] for row in compare_refreshes(old, new).collect())
+    assert found == [(1, "removed", None), (2, "changed", "category,city"), (3, "added", None)]
+    assert joined == [2, 2]
+
+
+@pytest.mark.parametrize("cells", [1, sieve.CELLS])
+def test_odd_ids_and_an_overfull_filter_change_no_comparison(spark, monkeypatch, cells):
+    monkeypatch.setattr(sieve, "CELLS", cells)
+    fact = fact_of(spark, [sale(n, price=float(n % 7 == 0)) for n in range(200)])
+    old = fact.withColumn("transaction_id", F.expr("nullif(transaction_id % 150, 3)"))
+    new = fact.withColumn("transaction_id", F.expr("CAST(nullif(transaction_id, 5) AS INT)"))
+    expected = compare_facts(old, new, sorted(fact.drop("transaction_id").columns))
+    assert_same_rows(compare_refreshes(old, new).collect(), expected.collect())

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.functions.columns import as_rows, differs, first_label
+from tillroll.functions.columns import as_rows, differs, first_label, null_bits
 from tillroll.functions.numbers import exact_total, percent
+from tillroll.operators.sieve import sieve
 from tillroll.reports.totals import totals
 
 # What a sale says. The fact's other columns are derived from these, or only name the feed that it came by.
@@ -37,9 +38,15 @@ def compare_facts(old: DataFrame, new: DataFrame, compared: Sequence[str] = SALE
 
 
 def compare_refreshes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """`compare_facts` for two stored facts in every column, so that a sale that only changed its feed shows too."""
+    """`compare_facts` for two stored facts in every column, so that a sale that only changed its feed shows too.
+
+    Most sales are the same in both. They are set aside by a 128-bit fingerprint, and only the others are
+    shuffled whole and compared column by column.
+    """
     names = {"change": "status", "changed_columns": "differing_columns"}
-    changes = compare_facts(old, new, sorted(set(schemas.FACT.names) - {"transaction_id"}))
+    compared = sorted(set(schemas.FACT.names) - {"transaction_id"})
+    unequal = _unequal_ids(old, new, compared)
+    changes = compare_facts(sieve(old, unequal, "transaction_id"), sieve(new, unequal, "transaction_id"), compared)
     return changes.withColumnsRenamed(names | {"old_month": "old_year_month", "new_month": "new_year_month"})
 
 
@@ -85,3 +92,14 @@ def delivery_delays(delivered_sales: DataFrame) -> DataFrame:
     of_source = Window.partitionBy("source")
     arrived = percent(F.sum("orders").over(of_source.orderBy("days_late")), F.sum("orders").over(of_source))
     return delays.select("source", "days_late", "orders", "revenue", arrived.alias("arrived_pct"))
+
+
+def _unequal_ids(old: DataFrame, new: DataFrame, compared: Sequence[str]) -> DataFrame:
+    """The transaction ids that only one fact has, or whose fingerprints differ."""
+    # Spark's hashes pass over nulls, so which columns are null is hashed as well.
+    nulls = null_bits(compared)
+    high, low = F.xxhash64(nulls, *compared), F.xxhash64(*compared, nulls)
+    paired = old.select("transaction_id", high.alias("old_high"), low.alias("old_low")).join(
+        new.select("transaction_id", high.alias("new_high"), low.alias("new_low")), "transaction_id", "full"
+    )
+    return paired.where(differs("old_high", "new_high") | differs("old_low", "new_low")).select("transaction_id")
